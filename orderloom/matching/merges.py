@@ -24,7 +24,7 @@ def merge_log(customers: DimensionBuild) -> DataFrame:
 
 def golden_records(customers: DimensionBuild) -> DataFrame:
     """Each named member, with every gap of its surviving record filled from the best duplicate that has a value."""
-    record = customers.ranked_record
+    record = customers.dimension.ranked_record
     best = customers.candidates.groupBy("company_norm").agg(
         F.min(record).alias("survivor"),
         *(F.min(F.when(F.col(field).isNotNull(), record))[field].alias(field) for field in GAP_FIELDS),

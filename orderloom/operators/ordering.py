@@ -56,13 +56,13 @@ def running_totals(
     )
     earlier_slices = Window.partitionBy(*group_by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(
-        *piece,
+        F.struct(*piece).alias("_piece"),
         *(F.sum(name).over(earlier_slices).alias(name) for name in (position, *sums)),
         *(F.max(name).over(earlier_slices).alias(name) for name in maxima),
     ).where(F.col(position).isNotNull())
 
     # Only a slice's first group can have begun earlier, so at most one row per slice is broadcast.
-    joined = slices.join(F.broadcast(carried), piece, "left")
+    joined = slices.join(F.broadcast(carried), F.struct(*piece) == F.col("_piece"), "left")
     within = Window.partitionBy(*piece).orderBy(*order_by)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = within.rowsBetween(Window.unboundedPreceding, -1)

@@ -36,9 +36,15 @@ class Stage:
 
 
 class Refresh:
-    """The five stages between a folder of Parquet exports and an output folder of layers."""
+    """The five stages between a folder of Parquet exports and an output folder of layers.
 
-    def __init__(self, spark: SparkSession, input_folder: str, output_folder: str, key_mode: KeyMode = KeyMode.SOURCE):
+    Without an `input_folder` there is no "extract" stage: the raw CSV files are then put into raw/sql and raw/access
+    of the output folder by `snapshot` or by the systems' own export tools.
+    """
+
+    def __init__(
+        self, spark: SparkSession, input_folder: str | None, output_folder: str, key_mode: KeyMode = KeyMode.SOURCE
+    ):
         self.spark = spark
         self.output_folder = output_folder
         raw = f"{output_folder}/raw"
@@ -81,13 +87,15 @@ class Refresh:
                 depends_on=lambda: [warehouse.stamp()],
             ),
         }
-
-    def run(self, stages: Sequence[str] = STAGE_NAMES, force: bool = False) -> dict[str, dict[str, int]]:
-        """Bring the named stages up to date, or with `force` redo them, and return the row counts of each."""
-        unknown = set(stages) - set(STAGE_NAMES)
-        if unknown:
-            raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGE_NAMES}")
-        return {name: self._run_stage(name, force) for name in STAGE_NAMES if name in stages}
+        if input_folder is None:
+            del self.stages["extract"]
+
+    def run(self, stages: Sequence[str] | None = None, force: bool = False) -> dict[str, dict[str, int]]:
+        """Bring all or the named stages up to date, or with `force` redo them, and return the row counts of each."""
+        wanted = set(self.stages if stages is None else stages)
+        if unknown := wanted - set(self.stages):
+            raise InputError(f"Cannot run {sorted(unknown)}; the stages of this refresh are {list(self.stages)}")
+        return {name: self._run_stage(name, force) for name in self.stages if name in wanted}
 
     def kpis(self) -> DataFrame:
         """The KPIs as the last run wrote them."""

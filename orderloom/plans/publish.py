@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.errors import EmptyWarehouseError
+from orderloom.errors import EmptyWarehouseError, MissingTableError
 from orderloom.functions.numbers import MONEY
 from orderloom.operators.groups import union_all
 from orderloom.quality.profiles import audit_load
@@ -32,15 +32,22 @@ CHART_COLUMNS = ("source", "date", "delivered", "revenue", "client", "employee",
 DATASET_REPORT = f"dataset string, row_count bigint, total_revenue {MONEY}, total_orders bigint"
 
 
-def write_summaries(spark: SparkSession, summaries: Mapping[str, DataFrame], summary_folder: str) -> None:
-    """Write KPI summaries as CSV, each in its own row order, replacing earlier ones."""
-    layer = Layer(spark, summary_folder)
-
+def _replace_csv_files(layer: Layer, tables: Mapping[str, DataFrame]) -> dict[str, int]:
     def write(name: str) -> tuple[str, int]:
-        return f"{name}.csv", write_csv(summaries[name], layer.path(f"{name}.csv"))
+        return f"{name}.csv", write_csv(tables[name], layer.path(f"{name}.csv"))
 
     with layer.rewriting() as row_counts:
-        row_counts.update(run_concurrently(spark, write, summaries))
+        row_counts.update(run_concurrently(layer.spark, write, tables))
+    return row_counts
+
+
+def publish_as_csv(spark: SparkSession, layer_folder: str, csv_folder: str) -> dict[str, int]:
+    """Copy the staged, warehouse or dashboard tables to CSV for tools that need it, and return their row counts."""
+    layer = Layer(spark, layer_folder)
+    names = layer.row_counts()
+    if not names:
+        raise MissingTableError(f"No tables have been stored in {layer_folder}")
+    return _replace_csv_files(Layer(spark, csv_folder), {name: layer.read(name) for name in names})
 
 
 def read_summary(spark: SparkSession, summary_folder: str, name: str) -> DataFrame:
@@ -74,7 +81,7 @@ def publish_kpis(spark: SparkSession, warehouse_folder: str, summary_folder: str
         "orders_by_employee": kpis.by_employee(star),
         "orders_by_month": kpis.by_month(star),
     }
-    write_summaries(spark, summaries, summary_folder)
+    _replace_csv_files(Layer(spark, summary_folder), summaries)
     return read_summary(spark, summary_folder, "global_kpis")
 
 

@@ -20,6 +20,8 @@ DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    # Left unset, this is NUL, which the parser would then drop from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -31,11 +33,11 @@ def header_column(header: str) -> Column:
     return F.col("`" + header.replace("`", "``") + "`")
 
 
-def write_csv(rows: DataFrame, path: str) -> int:
-    """Write `rows` in their order, replacing an earlier copy, and return how many were written."""
+def write_csv(rows: DataFrame, path: str, replace: bool = True) -> int:
+    """Write `rows` in their order and return how many there were. Without `replace`, an earlier copy is an error."""
     written = Observation()
     as_text = rows.select(*(header_column(name).cast("string") for name in rows.columns))
-    writer = as_text.observe(written, F.count("*").alias("records")).write.mode("overwrite")
+    writer = as_text.observe(written, F.count("*").alias("records")).write.mode("overwrite" if replace else "error")
     writer.options(**DIALECT, emptyValue="", lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
     return written.get["records"]
 
@@ -60,7 +62,12 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> Dat
 
 
 def _typed(text: Column, data_type: str, label: str) -> Column:
-    return text if data_type == "string" else cast_strict(text, data_type, label)
+    if data_type == "string":
+        return text
+    if data_type.endswith("int"):
+        # Many tools write an integer column that has gaps as 1.0, 2.0 and so on.
+        text = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+    return cast_strict(text, data_type, label)
 
 
 def read_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:

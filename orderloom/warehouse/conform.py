@@ -5,6 +5,7 @@ A new system needs only a `Source`: its name, its rank and which of its columns
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from orderloom.errors import MissingColumnError
 from orderloom.functions.dates import parse_timestamp_strict
 from orderloom.functions.numbers import canonical_id, id_as_text, number_or_zero
 from orderloom.functions.text import null_if_empty
+from orderloom.sources.csv_files import header_column
 from orderloom.warehouse.staging import delivered_flag
 
 ORDER_COLUMNS = ("orderid", "date", "shipped", "delivered", "source", "c_ref", "e_ref")
@@ -32,18 +34,16 @@ class Feed:
         """One column per role. An optional role that is not described, or whose column is absent, is null."""
         rows = self.rows if isinstance(self.rows, DataFrame) else self.rows()
         present = rows.columns
-        columns = []
-        for role in required + optional:
-            player = self.roles.get(role)
-            if isinstance(player, Column):
-                columns.append(player.alias(role))
-            elif player in present:
-                columns.append(F.col(f"`{player}`").alias(role))
-            elif role in optional:
-                columns.append(F.lit(None).cast("string").alias(role))
-            else:
-                raise MissingColumnError(table, player or role)
-        return rows.select(*columns)
+
+        def player(role: str) -> Column:
+            described = self.roles.get(role)
+            if isinstance(described, Column):
+                return described.alias(role)
+            if described not in present and role in required:
+                raise MissingColumnError(table, described or role)
+            return _renamed(described if described in present else None, role)
+
+        return rows.select(*map(player, required + optional))
 
 
 @dataclass(frozen=True, eq=False)
@@ -66,32 +66,54 @@ class Source:
     lines: Feed
 
 
-def conform_members(feed: Feed, source: str, table: str, id_column: str, attributes: tuple[str, ...]) -> DataFrame:
-    """Customers or employees with a text id, empty if missing, and their attributes, of which the name is first."""
-    return feed.project(f"{source} {table}", (id_column, attributes[0]), attributes[1:]).select(
+def conform_members(source: Source, feed: str, id_column: str, attributes: tuple[str, ...]) -> DataFrame:
+    """Customers or employees with a text id, empty if missing, their attributes, name first, and source and rank."""
+    records = getattr(source, feed).project(f"{source.name} {feed}", (id_column, attributes[0]), attributes[1:])
+    return records.select(_member_columns(source.name, source.rank, id_column, attributes))
+
+
+def conform_orders(feed: Feed, source: str) -> DataFrame:
+    """Order headers as `ORDER_COLUMNS`. Missing ids are empty, and a date that cannot be read fails the job."""
+    flagged = "delivered" in feed.roles
+    required = ("orderid", "c_ref", "e_ref", "date", "delivered" if flagged else "shipped")
+    orders = feed.project(f"{source} orders", required, ("shipped",) if flagged else ())
+    return orders.select(_order_columns(source, tuple(orders.dtypes)))
+
+
+def conform_lines(feed: Feed, source: str) -> DataFrame:
+    """Order lines with a canonical `orderid` and their gross `amount`. Discounts are ignored."""
+    lines = feed.project(f"{source} order lines", ("orderid", "unit_price", "quantity"))
+    return lines.select(_line_columns(source, tuple(lines.dtypes))).selectExpr("*", "unit_price * quantity AS amount")
+
+
+# The projections below are cached, because building one takes hundreds of calls into the JVM.
+
+
+@cache
+def _renamed(column: str | None, role: str) -> Column:
+    return (F.lit(None).cast("string") if column is None else header_column(column)).alias(role)
+
+
+@cache
+def _member_columns(source: str, rank: int, id_column: str, attributes: tuple[str, ...]) -> list[Column]:
+    return [
         id_as_text(F.col(id_column)).alias(id_column),
         *(null_if_empty(F.col(attribute).cast("string")).alias(attribute) for attribute in attributes),
         F.lit(source).alias("source"),
-    )
+        F.lit(rank).alias("rank"),
+    ]
 
 
-def conform_orders(feed: Feed, source: str) -> DataFrame:
-    """Order headers as `ORDER_COLUMNS`. Missing ids are empty, and a date that cannot be read fails the job."""
-    required = ("orderid", "c_ref", "e_ref", "date")
-    if "delivered" in feed.roles:
-        orders = feed.project(f"{source} orders", (*required, "delivered"), ("shipped",))
-        delivered = F.zeroifnull(F.col("delivered").cast("int"))
-    else:
-        orders = feed.project(f"{source} orders", (*required, "shipped"))
-        delivered = delivered_flag(F.col("shipped"))
-    types = dict(orders.dtypes)
-
-    def moment(role: str) -> Column | str:
-        if types[role] == "timestamp_ntz":
-            return role
-        return parse_timestamp_strict(F.col(role), f"{source} orders.{role}").alias(role)
-
-    return orders.select(
+@cache
+def _order_columns(source: str, dtypes: tuple[tuple[str, str], ...]) -> list[Column]:
+    types = dict(dtypes)
+
+    def moment(role: str) -> Column:
+        typed = types[role] == "timestamp_ntz"
+        return F.col(role) if typed else parse_timestamp_strict(F.col(role), f"{source} orders.{role}").alias(role)
+
+    delivered = F.zeroifnull(F.col("delivered").cast("int")) if "delivered" in types else delivered_flag(F.col("shipped"))
+    return [
         id_as_text(F.col("orderid")).alias("orderid"),
         moment("date"),
         moment("shipped"),
@@ -99,16 +121,15 @@ def conform_orders(feed: Feed, source: str) -> DataFrame:
         F.lit(source).alias("source"),
         id_as_text(F.col("c_ref")).alias("c_ref"),
         id_as_text(F.col("e_ref")).alias("e_ref"),
-    )
+    ]
 
 
-def conform_lines(feed: Feed, source: str) -> DataFrame:
-    """Order lines with a canonical `orderid` and their gross `amount`. Discounts are ignored."""
-    lines = feed.project(f"{source} order lines", ("orderid", "unit_price", "quantity"))
-    types = dict(lines.dtypes)
+@cache
+def _line_columns(source: str, dtypes: tuple[tuple[str, str], ...]) -> list[Column]:
+    types = dict(dtypes)
     orderid = F.col("orderid").cast("string")
-    return lines.select(
+    return [
         F.lit(source).alias("source"),
         (id_as_text(orderid) if types["orderid"].endswith("int") else canonical_id(orderid)).alias("orderid"),
         *(number_or_zero(F.col(role), types[role] == "string").alias(role) for role in ("unit_price", "quantity")),
-    ).withColumn("amount", F.col("unit_price") * F.col("quantity"))
+    ]

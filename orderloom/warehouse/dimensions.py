@@ -50,6 +50,16 @@ class Dimension:
     def member_columns(self) -> tuple[str, ...]:
         return self.source_id, *self.attributes, "source", self.match
 
+    @cached_property
+    def name_key(self) -> Column:
+        """The match key of a candidate's name."""
+        return match_key(F.col(self.attributes[0]))
+
+    @cached_property
+    def ranked_record(self) -> Column:
+        """A candidate as a struct that sorts the survivor first: by source rank, then id, then attributes."""
+        return nulls_last("rank", self.source_id, *self.attributes, "source")
+
     def labels_among(self, columns: Collection[str]) -> list[str]:
         """Those of the columns that this dimension provides."""
         return [label for label in self.labels if label in columns]
@@ -108,24 +118,14 @@ class DimensionBuild:
     def candidates(self) -> DataFrame:
         """Every record of every source, with its match key and its source's `rank`."""
         dim = self.dimension
-        records = union_all(
-            conform_members(getattr(source, dim.feed), source.name, dim.feed, dim.source_id, dim.attributes).withColumn(
-                "rank", F.lit(source.rank)
-            )
-            for source in self.sources
-        )
-        return records.withColumn(dim.match, match_key(F.col(dim.attributes[0])))
-
-    @property
-    def ranked_record(self) -> Column:
-        """A candidate as a struct that sorts the survivor first: by source rank, then id, then attributes."""
-        return nulls_last("rank", self.dimension.source_id, *self.dimension.attributes, "source")
+        records = union_all(conform_members(source, dim.feed, dim.source_id, dim.attributes) for source in self.sources)
+        return records.withColumn(dim.match, dim.name_key)
 
     @cached_property
     def members(self) -> DataFrame:
         """One whole surviving record per match key."""
         *record, match = self.dimension.member_columns
-        best = self.candidates.groupBy(match).agg(F.min(self.ranked_record).alias("best"))
+        best = self.candidates.groupBy(match).agg(F.min(self.dimension.ranked_record).alias("best"))
         return best.select(*(f"best.{column}" for column in record), match)
 
     def with_keys(self, per_member: DataFrame) -> DataFrame:
@@ -138,21 +138,21 @@ class DimensionBuild:
         return self.with_keys(self.members)
 
     def identities(self, mode: KeyMode = KeyMode.SOURCE) -> DataFrame:
-        """The match key that each non-empty id stands for.
+        """The match key that each id stands for. The empty id becomes null, so that it matches nothing.
 
         An id on several names gets the last, which has the largest surrogate key; so a lookup never doubles an order.
         """
         dim = self.dimension
         records, scope = (self.candidates, ["source"]) if mode is KeyMode.SOURCE else (self.members, [])
-        known = records.where(F.col(dim.source_id) != "")
-        return known.groupBy(dim.source_id, *scope).agg(F.max(dim.match).alias(dim.match))
+        source_id = null_if_empty(F.col(dim.source_id)).alias(dim.source_id)
+        return records.groupBy(source_id, *scope).agg(F.max(dim.match).alias(dim.match))
 
     def crosswalk(self) -> DataFrame:
         """The surrogate key of every source id, and whether that id is the one that its member kept."""
         dim = self.dimension
         kept = self.table.select(dim.match, dim.key, F.struct("source", dim.source_id).alias("kept"))
         is_survivor = F.col("kept") == F.struct("source", dim.source_id)
-        mapped = look_up(self.identities(), Lookup(kept, [dim.match], "inner"))
+        mapped = look_up(self.identities().dropna(subset=dim.source_id), Lookup(kept, [dim.match], "inner"))
         return mapped.select("source", dim.source_id, dim.key, dim.match, is_survivor.alias("is_survivor"))
 
     def lookup(self, labels: Sequence[str], mode: KeyMode = KeyMode.SOURCE, how: str = "inner") -> Lookup:

@@ -1,9 +1,11 @@
 """Staging the hand-kept `access` tables: standard names, clean ids, readable dates and match keys.
 
-No row is dropped and no value makes a row fail. Columns are found by name and unknown ones are ignored.
+No row is dropped and no value makes a row fail. Columns are found by name and unknown ones are ignored. The
+projections are cached because building one takes hundreds of calls into the JVM.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,24 +14,26 @@ from orderloom.errors import MissingColumnError
 from orderloom.functions.dates import parse_timestamp_lenient
 from orderloom.functions.numbers import canonical_id, number_or_zero
 from orderloom.functions.text import full_name, match_key, null_if_empty
+from orderloom.sources.tables import SCHEMAS
 
-# The staged name of each address field of a contact card.
+# The address fields of a contact card, by their staged names.
 ADDRESS_FIELDS = {
     "address": "address",
     "city": "city",
-    "state_province": "region",
-    "zip_postal_code": "postalcode",
-    "country_region": "country",
+    "region": "state_province",
+    "postalcode": "zip_postal_code",
+    "country": "country_region",
 }
 
 
-def conform_columns(raw: DataFrame, table: str, required: Sequence[str]) -> Callable[[str], Column]:
-    """Check the required columns, and return a reader of text columns that gives null for empty and absent ones."""
+def conform_columns(raw: DataFrame, table: str, required: Sequence[str]) -> DataFrame:
+    """Refuse an export that lacks a required column, and add the table's other absent columns as nulls."""
     present = raw.columns
     for column in required:
         if column not in present:
             raise MissingColumnError(table, column)
-    return lambda column: null_if_empty(F.col(column)) if column in present else F.lit(None).cast("string")
+    absent = {name: F.lit(None).cast(kind) for name, kind in SCHEMAS[table].types.items() if name not in present}
+    return raw.withColumns(absent) if absent else raw
 
 
 def delivered_flag(shipped: Column) -> Column:
@@ -37,48 +41,58 @@ def delivered_flag(shipped: Column) -> Column:
     return shipped.isNotNull().cast("int")
 
 
-def stage_customers(raw: DataFrame) -> DataFrame:
-    """Customer cards with a clean id and the match key of the company."""
-    text = conform_columns(raw, "customers", required=["id", "company"])
-    return raw.select(
+def _unchanged(**columns: str) -> list[Column]:
+    return [null_if_empty(F.col(raw)).alias(staged) for staged, raw in columns.items()]
+
+
+@cache
+def _customer_columns() -> list[Column]:
+    return [
         canonical_id(F.col("id")).alias("customer_source_id"),
-        text("company").alias("companyname"),
-        full_name(text("first_name"), text("last_name")).alias("contactname"),
-        *(text(column).alias(staged) for column, staged in ADDRESS_FIELDS.items()),
-        text("business_phone").alias("phone"),
-        text("fax_number").alias("fax"),
+        *_unchanged(companyname="company"),
+        full_name(F.col("first_name"), F.col("last_name")).alias("contactname"),
+        *_unchanged(**ADDRESS_FIELDS, phone="business_phone", fax="fax_number"),
         match_key(F.col("company")).alias("company_norm"),
-    )
+    ]
 
 
-def stage_employees(raw: DataFrame) -> DataFrame:
-    """Employee cards with a clean id and the match key of the full name."""
-    text = conform_columns(raw, "employees", required=["id"])
-    named = raw.select(
+@cache
+def _employee_columns() -> list[Column]:
+    return [
         canonical_id(F.col("id")).alias("employee_source_id"),
-        text("first_name").alias("firstname"),
-        text("last_name").alias("lastname"),
-        text("job_title").alias("title"),
-        *(text(column).alias(staged) for column, staged in ADDRESS_FIELDS.items()),
-        text("notes").alias("notes"),
-        full_name(text("first_name"), text("last_name")).alias("emp_norm"),
-    )
-    return named.withColumn("emp_norm", match_key(F.col("emp_norm")))
+        *_unchanged(firstname="first_name", lastname="last_name", title="job_title", **ADDRESS_FIELDS, notes="notes"),
+        match_key(full_name(F.col("first_name"), F.col("last_name"))).alias("emp_norm"),
+    ]
 
 
-def stage_orders(raw: DataFrame) -> DataFrame:
-    """Order headers with clean ids, lenient dates, freight and the delivered flag."""
-    required = ["order_id", "customer_id", "employee_id", "order_date", "shipped_date"]
-    text = conform_columns(raw, "orders", required)
-    return raw.select(
+@cache
+def _order_columns() -> list[Column]:
+    return [
         canonical_id(F.col("order_id")).alias("order_source_id"),
         canonical_id(F.col("customer_id")).alias("customer_id_ref"),
         canonical_id(F.col("employee_id")).alias("employee_id_ref"),
         parse_timestamp_lenient(F.col("order_date")).alias("orderdate"),
         parse_timestamp_lenient(F.col("shipped_date")).alias("shippeddate"),
-        text("ship_country_region").alias("shipcountry"),
-        number_or_zero(text("shipping_fee")).alias("freight"),
-    ).withColumn("delivered", delivered_flag(F.col("shippeddate")))
+        *_unchanged(shipcountry="ship_country_region"),
+        number_or_zero(F.col("shipping_fee")).alias("freight"),
+    ]
+
+
+def stage_customers(raw: DataFrame) -> DataFrame:
+    """Customer cards with a clean id and the match key of the company."""
+    return conform_columns(raw, "access_customers", required=["id", "company"]).select(_customer_columns())
+
+
+def stage_employees(raw: DataFrame) -> DataFrame:
+    """Employee cards with a clean id and the match key of the full name."""
+    return conform_columns(raw, "access_employees", required=["id"]).select(_employee_columns())
+
+
+def stage_orders(raw: DataFrame) -> DataFrame:
+    """Order headers with clean ids, lenient dates, freight and the delivered flag."""
+    required = ["order_id", "customer_id", "employee_id", "order_date", "shipped_date"]
+    staged = conform_columns(raw, "access_orders", required).select(_order_columns())
+    return staged.withColumn("delivered", delivered_flag(F.col("shippeddate")))
 
 
 STAGES = {"customers": stage_customers, "employees": stage_employees, "orders": stage_orders}
