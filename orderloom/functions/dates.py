@@ -3,19 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TIME = r"(?<time>[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?"
-_YEAR = r"(?!0000)(?<year>[0-9]{4})"
-_YEAR_FIRST = _YEAR + r"-(?<month>[0-9]{2})-(?<day>[0-9]{2})" + _TIME
-_DAY_FIRST = r"(?<day>[0-9]{1,2})/(?<month>[0-9]{1,2})/" + _YEAR + _TIME
+_YEAR_FIRST = r"(?!0000)([0-9]{4})-([0-9]{2})-([0-9]{2})"
+_DAY_FIRST = r"([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})"
+_TIME = r"([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?"
+_READABLE = rf"(?U)\A\s*+(?:{_YEAR_FIRST}|{_DAY_FIRST}){_TIME}\s*+\z"
+# Year, month and day from whichever layout matched, then the time.
+_AS_ISO = "$1$6-$2$5-$3$4$7"
 
 
 def parse_timestamp_lenient(raw: Column) -> Column:
     """Read yyyy-MM-dd or day-first d/M/yyyy, with an optional HH:mm:ss. Anything else is null, never an error."""
-    iso = F.when(raw.rlike(rf"\A{_YEAR_FIRST}\z"), raw)
-    for layout in (_DAY_FIRST, _YEAR_FIRST):
-        padded = rf"(?U)\A\s*+{layout}\s*+\z"
-        iso = iso.when(raw.rlike(padded), F.regexp_replace(raw, padded, "${year}-${month}-${day}${time}"))
-    return iso.try_cast("timestamp_ntz")
+    iso = F.when(raw.rlike(rf"\A{_YEAR_FIRST}{_TIME}\z"), raw)
+    return iso.when(raw.rlike(_READABLE), F.regexp_replace(raw, _READABLE, _AS_ISO)).try_cast("timestamp_ntz")
 
 
 def cast_strict(raw: Column, data_type: str, label: str) -> Column:

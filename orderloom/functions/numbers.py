@@ -13,11 +13,14 @@ MONEY = "decimal(37,8)"
 INTEGER_TEXT = r"(?U)\A\s*+[+-]?[0-9]++\s*+\z"
 DECIMAL_TEXT = (
     r"(?U)\A\s*+(?<sign>[+-]?)(?=\.?[0-9])(?<whole>[0-9]*+)\.?(?<fraction>[0-9]*+)"
-    r"(?:[eE](?<powerSign>[+-]?)(?<power>[0-9]++))?\s*+\z"
+    r"(?:[eE](?<powerSign>[+-]?)0*(?<power>[0-9]{1,9}+)[0-9]*+)?\s*+\z"
 )
 # The spellings that nearly all values have, and that need no further checks.
 _USUAL_ID = r"\A[1-9][0-9]{0,17}(?:\.0)?\z"
 _USUAL_NUMBER = r"\A[0-9]{1,13}(?:\.[0-9]*+)?\z"
+# Numbers that are settled by their exponent alone, because expanding them could stall or fail a task.
+_VANISHING = r"\A[^1-9]*[eE]|[eE]-0*+[0-9]{7}"
+_ASTRONOMICAL = r"[^1-9eE]*+[1-9][^eE]*+[eE]\+?0*+[0-9]{7}"
 
 
 def _whole_part(number: Column) -> Column:
@@ -27,8 +30,8 @@ def _whole_part(number: Column) -> Column:
     """
     digits = F.regexp_replace(number, DECIMAL_TEXT, "${sign}00${whole}${fraction}")
     point = F.length(F.regexp_replace(number, DECIMAL_TEXT, "${sign}00${whole}"))
-    power = F.regexp_replace(number, DECIMAL_TEXT, "${powerSign}0${power}").cast("double")
-    kept = F.least(F.greatest(point + power, F.lit(2)), F.length(number) + 22).cast("int")
+    power = F.regexp_replace(number, DECIMAL_TEXT, "${powerSign}0${power}").cast("int")
+    kept = F.least(F.greatest(point + power, F.lit(2)), F.length(number) + 22)
     return F.rpad(digits, kept, "0").try_cast("long")
 
 
@@ -47,11 +50,9 @@ def id_as_text(value: Column) -> Column:
 
 def parse_number(raw: Column) -> Column:
     """Decimal text rounded to four places; null for other text and for magnitudes of 10^14 or more."""
-    text = strip(raw)
-    magnitude = F.abs(text.cast("double"))
-    # Extreme exponents are settled on the double: expanding them as decimals could stall a task.
-    unusual = F.when(magnitude < 1e-5, F.lit(0).cast(NUMBER)).when(magnitude < 1e15, text.try_cast(NUMBER))
-    return F.when(raw.rlike(_USUAL_NUMBER), raw.cast(NUMBER)).when(raw.rlike(DECIMAL_TEXT), unusual)
+    unusual = F.when(raw.rlike(_VANISHING), F.lit(0).cast(NUMBER)).otherwise(strip(raw).try_cast(NUMBER))
+    is_number = raw.rlike(rf"\A(?!{_ASTRONOMICAL}){DECIMAL_TEXT}")
+    return F.when(raw.rlike(_USUAL_NUMBER), raw.cast(NUMBER)).when(is_number, unusual)
 
 
 def number_or_zero(value: Column, is_text: bool = True) -> Column:

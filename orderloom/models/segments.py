@@ -1,18 +1,19 @@
 """Grouping customers by how recently, how often and how much they order."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import money_sum
+from orderloom.session import run_concurrently
 from orderloom.sources.scratch import materialize_measured
 from orderloom.warehouse.star import Star
 
 MEASURES = ("recency_days", "orders", "revenue")
 
 
-def segment_customers(star: Star, segments: int = 5, seed: int = 0) -> DataFrame:
+def segment_customers(star: Star, segments: int = 5, starts: int = 2) -> DataFrame:
     """Each customer with a dated order, and its k-means `segment` over the standardised logarithms of `MEASURES`."""
     totals = (
         star.facts("customer_key", "day", "revenue")
@@ -30,5 +31,10 @@ def segment_customers(star: Star, segments: int = 5, seed: int = 0) -> DataFrame
     spreads = customers.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
     point = [(value - mean) / (deviation or 1.0) for value, (mean, deviation) in zip(logs, spreads, strict=True)]
     points = customers.withColumn("features", array_to_vector(F.array(*point)))
-    model = KMeans(k=segments, seed=seed, maxIter=30, tol=1e-2, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, maxIter=20, tol=0.02, predictionCol="segment").fit(points)
+
+    # A single start now and then settles on a poor grouping.
+    best = min(run_concurrently(points.sparkSession, fit, range(starts)), key=lambda model: model.summary.trainingCost)
+    return best.transform(points).drop("features")

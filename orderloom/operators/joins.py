@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,14 +28,21 @@ class Lookup:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether everything that `rows` are read from fits the session's broadcast limit.
+    """Whether `rows` fit the session's broadcast limit, going by the sizes of the files that they are read from.
 
-    This goes by the sizes of the input files, which are known, rather than by the planner's guess at the size of a
-    join. Inputs of unknown size, such as a database, are never small.
+    The planner's own estimate allows for unread columns, but multiplies the sides of a join; so the plain sum of the
+    inputs counts too. Inputs of unknown size, such as a database, are never small.
     """
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size())) <= limit
+    query = rows._jdf.queryExecution()
+    inputs = query.analyzed().collectLeaves()
+    if sum(_bytes(inputs.apply(index)) for index in range(inputs.size())) <= limit:
+        return True
+    return limit > 0 and _bytes(query.optimizedPlan()) <= limit
+
+
+def _bytes(plan: JavaObject) -> int:
+    return int(plan.stats().sizeInBytes())
 
 
 def look_up(rows: DataFrame, *lookups: Lookup) -> DataFrame:

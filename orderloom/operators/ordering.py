@@ -25,7 +25,7 @@ def number_rows(rows: DataFrame, name: str, order_by: SortKeys, after: int = 0)
     in_order = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order_by, "_origin")
     placed = materialize(in_order.select(*rows.columns, F.monotonically_increasing_id().alias("_place")), name)
     range_id = F.shiftright("_place", _PLACE_BITS).cast("int")
-    sizes = dict(placed.groupBy(range_id).count().collect())
+    sizes = dict(placed.groupBy(range_id).count().collect()) if len(placed.inputFiles()) > 1 else {}
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
     first_key = F.from_json(F.lit(str(list(firsts))), "array<bigint>")[range_id]
     return placed.select((first_key + F.col("_place") % (1 << _PLACE_BITS)).alias(name), *rows.columns)

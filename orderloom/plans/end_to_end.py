@@ -58,7 +58,7 @@ class Refresh:
             return {name: ExportedSystem.warehouse_inputs(spark, input_folder, name) for name in (SQL, ACCESS)}
 
         def star() -> LiveStar:
-            return LiveStar(read_stored_sources(spark, raw, staged.folder), key_mode)
+            return LiveStar(spark, read_stored_sources(spark, raw, staged.folder), key_mode)
 
         self.stages = {
             "extract": Stage(

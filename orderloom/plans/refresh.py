@@ -1,5 +1,6 @@
 """Rebuilding the stored warehouse: the customer, employee and day dimensions and the order fact."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +35,7 @@ def read_stored_sources(spark: SparkSession, raw_folder: str, staged_folder: str
 
     def raw(table: str) -> DataFrame:
         path = Layer(spark, f"{raw_folder}/{SQL}").require(f"{WAREHOUSE_INPUTS[table]}.csv")
-        # The build passes over these tables several times, and the text should be parsed only once.
-        return materialize(read_export(spark, path, f"{SQL}_{table}"), table)
+        return read_export(spark, path, f"{SQL}_{table}")
 
     def staged(table: str) -> DataFrame:
         return Layer(spark, staged_folder).read(staged_name(table))
@@ -43,8 +43,12 @@ def read_stored_sources(spark: SparkSession, raw_folder: str, staged_folder: str
     def read_lines(system: str) -> DataFrame:
         return find_line_file(spark, f"{raw_folder}/{system}", ORDER_ID_HEADERS[system]).rows
 
-    lines = {system: Feed(partial(read_lines, system), {role: role for role in LINE_COLUMNS}) for system in (SQL, ACCESS)}
-    return sql_source(raw, lines[SQL]), access_source(staged, lines[ACCESS])
+    def lines(system: str) -> Feed:
+        return Feed(partial(read_lines, system), {role: role for role in LINE_COLUMNS})
+
+    sql = sql_source(raw, lines(SQL))
+    parsed_once = {table: replace(getattr(sql, table), read_once=True) for table in ("customers", "employees", "orders")}
+    return replace(sql, **parsed_once), access_source(staged, lines(ACCESS))
 
 
 def refresh_warehouse(star: LiveStar, warehouse_folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # No result depends on these settings; they only make the jobs cheaper.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -17,6 +18,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Above 2,000 partitions Spark averages block sizes, which would hide skew from the adaptive planner.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Lookups need no sort where the measured partitions fit in memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # The streams keep one row of state per order or update for good, which is more than a heap should hold.
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The jobs share most of their generated code, so it pays to compile each piece once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -42,3 +49,8 @@ def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def run_all(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run different jobs at the same time, and return their results in order."""
+    return run_concurrently(spark, lambda job: job(), jobs)

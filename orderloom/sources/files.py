@@ -36,6 +36,21 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return digest.hexdigest()
 
 
+def parquet_columns(spark: SparkSession, file: str) -> set[str]:
+    """The lower-cased column names in one Parquet file's footer, read without starting a Spark job."""
+    _, location = _locate(spark, file)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema = reader.readFooter(spark._jsc.hadoopConfiguration(), location).getFileMetaData().getSchema()
+    return {schema.getFieldName(index).lower() for index in range(schema.getFieldCount())}
+
+
+def create_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder that goes when the application ends. One that is already there is left alone."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location) and file_system.mkdirs(location):
+        file_system.deleteOnExit(location)
+
+
 def write_marker(spark: SparkSession, path: str, content: dict) -> None:
     """Write a small JSON file, replacing its earlier content."""
     file_system, location = _locate(spark, path)

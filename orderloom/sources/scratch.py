@@ -5,7 +5,11 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from orderloom.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CLEANING_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
+_RUN_ID = uuid.uuid4().hex
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -20,8 +24,11 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh path. All those of one application lie in one folder, for the cluster's retention policy to expire."""
-    return f"{_shared_folder(spark)}/orderloom-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    """A fresh path in this run's own folder. If Spark is set to clean its checkpoints, that goes when the run ends."""
+    run_folder = f"{_shared_folder(spark)}/orderloom-{_RUN_ID}"
+    if spark.conf.get(CLEANING_SETTING, "false").lower() == "true":
+        files.create_temporary_folder(spark, run_folder)
+    return f"{run_folder}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

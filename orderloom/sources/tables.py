@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -94,13 +95,20 @@ def table_path(folder: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, table: str, required: bool = True) -> DataFrame:
-    """Read a table under its declared schema. An absent table that is not required reads as empty."""
-    path = table_path(folder, table)
-    if files.exists(spark, path):
-        return spark.read.schema(SCHEMAS[table].ddl).parquet(path)
-    if required:
-        raise MissingTableError(f"Table '{table}' was not found at {path}")
-    return small_table(spark, [], SCHEMAS[table].ddl)
+    """Read a table under its declared schema. An absent table that is not required reads as empty.
+
+    A declared column that the export lacks is left out. Spark would fill it with nulls, and a job that needs the
+    column would then give wrong results instead of failing.
+    """
+    path, schema = table_path(folder, table), SCHEMAS[table]
+    if not files.exists(spark, path):
+        if required:
+            raise MissingTableError(f"Table '{table}' was not found at {path}")
+        return small_table(spark, [], schema.ddl)
+    rows = spark.read.schema(schema.ddl).parquet(path)
+    first_file = next(iter(rows._jdf.inputFiles()), None)
+    absent = set(schema.types) - files.parquet_columns(spark, unquote(first_file)) if first_file else ()
+    return rows.drop(*absent) if absent else rows
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:

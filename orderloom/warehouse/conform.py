@@ -15,6 +15,7 @@ from orderloom.functions.dates import parse_timestamp_strict
 from orderloom.functions.numbers import canonical_id, id_as_text, number_or_zero
 from orderloom.functions.text import null_if_empty
 from orderloom.sources.csv_files import header_column
+from orderloom.sources.scratch import materialize
 from orderloom.warehouse.staging import delivered_flag
 
 ORDER_COLUMNS = ("orderid", "date", "shipped", "delivered", "source", "c_ref", "e_ref")
@@ -25,10 +26,13 @@ class Feed:
     """One table of a source, with the column name or expression that plays each role.
 
     `rows` may be a function that opens the table, so that a job touches only the tables that it needs.
+    A build passes over customers, employees and orders several times; set `read_once` where a pass is dear or may
+    see other rows, as with CSV files or a live database.
     """
 
     rows: DataFrame | Callable[[], DataFrame]
     roles: Mapping[str, Column | str]
+    read_once: bool = False
 
     def project(self, table: str, required: tuple[str, ...], optional: tuple[str, ...] = ()) -> DataFrame:
         """One column per role. An optional role that is not described, or whose column is absent, is null."""
@@ -43,7 +47,8 @@ class Feed:
                 raise MissingColumnError(table, described or role)
             return _renamed(described if described in present else None, role)
 
-        return rows.select(*map(player, required + optional))
+        projected = rows.select(*map(player, required + optional))
+        return materialize(projected, "feed") if self.read_once else projected
 
 
 @dataclass(frozen=True, eq=False)

@@ -73,7 +73,7 @@ def legacy_key_map(spark: SparkSession, folder: str) -> DataFrame:
     star = LiveStar.from_exports(spark, folder, KeyMode.LEGACY)
     employees, customers = star.member_lookups({CUSTOMERS.key, EMPLOYEES.key})
     return union_all(
-        lookup.table.toDF("source_id", "member_key").select(F.lit(dimension).alias("dimension"), "*")
+        lookup.table.toDF("source_id", "member_key").dropna().select(F.lit(dimension).alias("dimension"), "*")
         for dimension, lookup in {"customer": customers, "employee": employees}.items()
     )
 

@@ -17,7 +17,7 @@ from orderloom.functions.numbers import money_sum
 from orderloom.operators.groups import union_all
 from orderloom.operators.joins import Lookup, look_up
 from orderloom.operators.ordering import number_rows
-from orderloom.session import Result, run_concurrently
+from orderloom.session import Result, run_all, run_concurrently
 from orderloom.sources.layers import Layer
 from orderloom.sources.scratch import materialize
 from orderloom.warehouse.conform import ORDER_COLUMNS, Source, conform_lines, conform_orders
@@ -81,9 +81,10 @@ class Star(ABC):
 class LiveStar(Star):
     """The star that any number of sources add up to, computed from their tables as they are now."""
 
-    def __init__(self, sources: Sequence[Source], key_mode: KeyMode = KeyMode.SOURCE):
+    def __init__(self, spark: SparkSession, sources: Sequence[Source], key_mode: KeyMode = KeyMode.SOURCE):
         if not len(sources) == len({source.name for source in sources}) == len({source.rank for source in sources}):
             raise ValueError("Every source needs its own name and its own rank")
+        self.spark = spark
         self.sources = sources
         self.key_mode = KeyMode(key_mode)
         self.customers = DimensionBuild(CUSTOMERS, sources)
@@ -92,7 +93,7 @@ class LiveStar(Star):
     @classmethod
     def from_exports(cls, spark: SparkSession, folder: str, key_mode: KeyMode = KeyMode.SOURCE) -> "LiveStar":
         """The star of both order systems, from a folder of their Parquet exports."""
-        return cls(read_sources(spark, folder), key_mode)
+        return cls(spark, read_sources(spark, folder), key_mode)
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -129,15 +130,19 @@ class LiveStar(Star):
         return self.judged_orders(*ORDER_COLUMNS, "revenue").dropna(subset="reason")
 
     def _for_both_dimensions(self, step: Callable[[DimensionBuild], Result]) -> list[Result]:
-        return run_concurrently(self.orders.sparkSession, step, [self.employees, self.customers])
+        return run_concurrently(self.spark, step, [self.employees, self.customers])
 
     def _resolve(self, columns: set[str], how: str) -> DataFrame:
-        lookups = self.member_lookups(columns, how)
-        wanted = {"source", "c_ref", "e_ref", *columns, *(["orderid"] if "revenue" in columns else [])}
-        orders = self.orders.select(*(column for column in ORDER_COLUMNS if column in wanted))
-        if "revenue" in columns:
-            return resolve_orders(orders, self.order_revenue, *lookups)
-        return look_up(orders, *lookups)
+        priced = "revenue" in columns
+        lookups, orders, revenue = run_all(
+            self.spark,
+            lambda: self.member_lookups(columns, how),
+            lambda: self.orders,
+            lambda: self.order_revenue if priced else None,
+        )
+        wanted = {"source", "c_ref", "e_ref", *columns, *(["orderid"] if priced else [])}
+        orders = orders.select(*(column for column in ORDER_COLUMNS if column in wanted))
+        return resolve_orders(orders, revenue, *lookups) if priced else look_up(orders, *lookups)
 
     def _join(self, columns: set[str]) -> DataFrame:
         if "fact_key" not in columns:

@@ -63,7 +63,7 @@ ODD_ROWS = {
         (900001, "a1b", "d’éon-ǽ", 900002),
         (900002, "Иван", "петров", 900003),
         (900003, "", "Nameless", 900001),
-        (-900004, "Self", "Manager", -900004),
+        (-900004, " Self ", 'Man"ager,\r\n😀 ', -900004),
         (9223372036854775807, "Last", "Id", 900003),
     ),
     "access_employees": records(

@@ -114,7 +114,7 @@ def test_canonical_id_agrees_with_exact_arithmetic(spark):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_number_or_zero(spark, ansi):
     readable = {".5": "0.5", "7.": "7", " +4\t": "4", "1e1": "10", "19.989999771118164": "19.99", "-0.00005": "-0.0001"}
-    zeros = [None, "", "12,50", "$8.00", "12D", "NaN", "Infinity", "1e14", "1e999999999", "1e-999999999"]
+    zeros = [None, "", "12,50", "$8.00", "12D", "NaN", "Infinity", "1e14", "1e2147483647", "1e-999999999", "0e50"]
     expected = {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(zeros, 0)
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert apply(spark, number_or_zero, expected) == expected

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from orderloom.cli import available_queries
@@ -33,9 +35,21 @@ ROWS_WITHOUT_DATA = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, odd_exports, request):
+    """The selected comparisons, run side by side: on tables this small, one query keeps only one core busy."""
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, odd_exports), sql_definition(name), odd_exports)
+
+    selected = [test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
-def test_query_matches_its_definition(spark, odd_exports, name):
-    assert_matches_sql(QUERIES[name](spark, odd_exports), sql_definition(name), odd_exports)
+def test_query_matches_its_definition(comparisons, name):
+    comparisons[name].result()
 
 
 def test_every_query_copes_with_empty_tables(spark, empty_exports):

@@ -1,8 +1,10 @@
 """The star of the miniature exports, against results worked out by hand."""
 
+import re
 from collections import Counter
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from orderloom.warehouse.staging import stage_customers, stage_employees, stage_
 from orderloom.warehouse.star import LiveStar, StoredStar
 from orderloom.warehouse.systems import read_sources
 from tests.samples import MINIATURE
-from tests.support import bag_of, physical_plan, rows_of, write_exports
+from tests.support import bag_of, physical_plan, rows_of, source_table, write_exports
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +65,20 @@ def test_a_report_plans_only_the_work_behind_its_columns(spark, miniature):
     assert [column for column in ("unit_price", "company_name", "last_name", "order_date") if column in plan] == []
 
 
+def test_cleaning_compiles_to_methods_that_the_jvm_will_optimise(spark, miniature, capsys):
+    """The JVM only interprets a method of over 8,000 bytes, and staging orders has the most cleaning in one."""
+    stage_orders(read_table(spark, miniature, "access_orders")).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
+def test_a_column_missing_from_a_parquet_export_is_not_read_as_null(spark, tmp_path):
+    folder = write_exports(tmp_path / "with space & 100%", MINIATURE)
+    orders = source_table("sql_orders", MINIATURE["sql_orders"]).drop_columns("customer_id")
+    pq.write_table(orders, f"{folder}/sql_orders.parquet")
+    with pytest.raises(MissingColumnError, match="'sql orders' lacks the required column 'customer_id'"):
+        LiveStar.from_exports(spark, folder).fact_table()
+
+
 def test_a_third_source_is_only_a_description(spark, miniature):
     def feed(rows, ddl, **roles):
         return Feed(small_table(spark, rows, ddl), roles)
@@ -83,7 +99,7 @@ def test_a_third_source_is_only_a_description(spark, miniature):
         ),
         lines=feed([(10, 0.1, 3), (10, float("nan"), 1)], "no int, each double, n int", orderid="no", unit_price="each", quantity="n"),
     )
-    star = LiveStar([*read_sources(spark, miniature), shop])
+    star = LiveStar(spark, [*read_sources(spark, miniature), shop])
     facts = star.facts("fact_key", "source", "country", "employee_key", "delivered", "revenue")
     assert sorted(rows_of(facts.withColumn("revenue", F.col("revenue").cast("double")))) == [
         (1, "shop", "Peru", 1, 1, 0.3),
@@ -93,7 +109,7 @@ def test_a_third_source_is_only_a_description(spark, miniature):
         (5, "access", "Peru", 2, 0, 0),
     ]
     with pytest.raises(ValueError, match="own name and its own rank"):
-        LiveStar([shop, shop])
+        LiveStar(spark, [shop, shop])
 
 
 def test_absent_order_lines_mean_zero_revenue_but_absent_orders_are_an_error(spark, tmp_path):
