@@ -57,7 +57,8 @@ def _snapshot(options: argparse.Namespace) -> None:
 
 def _analyst_report(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
-    for name, dataset in publish_analyst_report(spark, f"{options.output}/warehouse", f"{options.output}/report").items():
+    datasets = publish_analyst_report(spark, f"{options.output}/warehouse", f"{options.output}/report")
+    for name, dataset in datasets.items():
         print(name)
         dataset.show(truncate=False)
 

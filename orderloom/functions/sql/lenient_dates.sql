@@ -6,7 +6,8 @@ WITH trimmed AS (
 )
 SELECT raw_text,
        CASE WHEN regexp_full_match(text, '(\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4})([ T]\d\d:\d\d:\d\d)?')
-            THEN try_strptime(replace(text, 'T', ' '), ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%d/%m/%Y', '%d/%m/%Y %H:%M:%S'])
+            THEN try_strptime(replace(text, 'T', ' '),
+                              ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%d/%m/%Y', '%d/%m/%Y %H:%M:%S'])
        END AS parsed,
        occurrences
 FROM trimmed

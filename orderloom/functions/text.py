@@ -94,12 +94,9 @@ def phone_key(phone: Column) -> Column:
 
 def trigrams(text: Column) -> Column:
     """The distinct runs of three consecutive characters, without padding."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - 2, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda start: F.substring(text, start, 3)))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
-def trigram_similarity(a: Column, b: Column) -> Column:
-    """The number of trigrams in both texts over the number in either."""
-    return F.array_size(F.array_intersect(trigrams(a), trigrams(b))) / F.array_size(
-        F.array_union(trigrams(a), trigrams(b))
-    )
+def jaccard(a: Column, b: Column) -> Column:
+    """The number of elements in both arrays over the number in either; 0 if both are empty."""
+    return F.array_size(F.array_intersect(a, b)) / F.greatest(F.array_size(F.array_union(a, b)), F.lit(1))

@@ -20,10 +20,10 @@ def entity_clusters(records: DataFrame) -> DataFrame:
     """
     keyed = records.select(match_key(F.col("name")).alias("company_norm"), phone_key(F.col("phone")).alias("phone"))
     keyed = materialize(keyed, "phones")
-    callable_members = keyed.dropna().where(~F.col("company_norm").isin(*PLACEHOLDER_NAMES))
-    holders = callable_members.groupBy("phone").agg(F.min("company_norm").alias("first"), F.max("company_norm").alias("last"))
+    linkable = keyed.dropna().where(~F.col("company_norm").isin(*PLACEHOLDER_NAMES))
+    holders = linkable.groupBy("phone").agg(F.min("company_norm").alias("first"), F.max("company_norm").alias("last"))
     shared = Lookup(holders.where(F.col("first") != F.col("last")), ["phone"], "inner")
-    followers = connected_components(look_up(callable_members, shared).select("company_norm", "first"))
+    followers = connected_components(look_up(linkable, shared).select("company_norm", "first"))
     followers = followers.toDF("company_norm", "cluster_name")
 
     members = keyed.select("company_norm", F.col("company_norm").alias("cluster_name")).unionByName(followers)

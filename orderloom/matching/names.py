@@ -43,12 +43,13 @@ def cross_script_matches(dimension: DataFrame) -> DataFrame:
     """
     members = dimension.select("customer_key", "company_norm", "source")
     plain = members.where(is_ascii(F.col("company_norm")))
-    foreign = members.where(~is_ascii(F.col("company_norm"))).withColumn("as", latin_spellings(F.col("company_norm")))
+    foreign = members.where(~is_ascii(F.col("company_norm")))
+    foreign = foreign.withColumn("latin", latin_spellings(F.col("company_norm"))).select(*members.columns, "latin.*")
 
     def known(spelling: str) -> Lookup:
-        return Lookup(plain.select(F.col("company_norm").alias(spelling), F.lit(1).alias(f"{spelling}_known")), [spelling])
+        return Lookup(plain.select("company_norm", "customer_key").toDF(spelling, f"{spelling}_known"), [spelling])
 
-    spelled = look_up(materialize(foreign.select(*members.columns, "as.*"), "spelled"), known("usual"), known("alternative"))
+    spelled = look_up(materialize(foreign, "spelled"), known("usual"), known("alternative"))
     takes_alternative = F.isnull("usual_known") & F.col("alternative_known").isNotNull()
     chosen = F.when(takes_alternative, F.col("alternative")).otherwise(F.col("usual"))
     named = spelled.select(*members.columns, chosen.alias("latin_name")).unionByName(

@@ -8,5 +8,6 @@ near AS (
 )
 SELECT name_a, name_b, levenshtein(
     array_to_string([chr(list_position(letters, letter)) FOR letter IN string_split(name_a, '')], ''),
-    array_to_string([chr(list_position(letters, letter)) FOR letter IN string_split(name_b, '')], ''))::INTEGER AS distance
+    array_to_string([chr(list_position(letters, letter)) FOR letter IN string_split(name_b, '')], '')
+)::INTEGER AS distance
 FROM near WHERE distance <= 2

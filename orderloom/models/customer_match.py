@@ -1,12 +1,13 @@
 """Whether a `sql` and an `access` customer record are one company, learned from clerks' verdicts."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import canonical_id
-from orderloom.functions.text import match_key, null_if_empty, phone_key, trigram_similarity
+from orderloom.functions.text import jaccard, match_key, null_if_empty, phone_key, trigrams
 from orderloom.models.classifier import fit_chance
 from orderloom.operators.joins import Lookup, look_up
 from orderloom.sources.scratch import materialize
@@ -23,10 +24,13 @@ COMPARED = {
 }
 
 
-def _card(columns: list[str]) -> Column:
-    """A record's compared fields as match keys, then its phone; null where it has none."""
-    keys = F.transform(F.transform(F.array(*columns), match_key), null_if_empty)
-    return F.concat(keys, F.array(phone_key(F.col("phone"))))
+def _card(columns: Iterable[str]) -> Column:
+    return F.array(*columns, phone_key(F.col("phone")))
+
+
+def _similarity(a: Column, b: Column) -> Column:
+    """From 0 to 1 for two match keys; null if either record lacks the field."""
+    return F.when((a != "") & (b != ""), F.when(a == b, 1.0).otherwise(jaccard(trigrams(a), trigrams(b))))
 
 
 def score_pairs(verdicts: DataFrame, sql_customers: DataFrame, access_customers: DataFrame, cutoff: date) -> DataFrame:
@@ -34,18 +38,18 @@ def score_pairs(verdicts: DataFrame, sql_customers: DataFrame, access_customers:
 
     An `access` id that is on several cards stands for the one whose name sorts last, as it does in the crosswalk.
     """
-    sql_cards = sql_customers.select(F.col("customer_id").alias("sql_customer_id"), _card(list(COMPARED)).alias("a"))
+    sql_cards = sql_customers.select(F.col("customer_id").alias("sql_customer_id"), _card(COMPARED).alias("a"))
     access_cards = (
         stage_customers(access_customers)
         .groupBy(null_if_empty(F.col("customer_source_id")).alias("access_customer_id"))
-        .agg(F.max(_card(list(COMPARED.values()))).alias("b"))
+        .agg(F.max(F.struct("company_norm", _card(COMPARED.values()).alias("card")))["card"].alias("b"))
     )
     pairs = look_up(
         verdicts.withColumn("access_customer_id", canonical_id(F.col("access_customer_id"))),
         Lookup(sql_cards, ["sql_customer_id"]),
         Lookup(access_cards, ["access_customer_id"]),
     )
-    alike = F.zip_with("a", "b", lambda a, b: F.when(a == b, 1.0).when(a != b, trigram_similarity(a, b)))
+    alike = F.zip_with(F.transform("a", match_key), F.transform("b", match_key), _similarity)
     past = F.col("reviewed_at").cast("date") < cutoff
     pairs = materialize(pairs.select("review_id", "is_same", past.alias("past"), alike.alias("alike")), "pairs")
 

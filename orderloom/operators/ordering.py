@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import MONEY
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, materialize_measured
 
 SortKeys = Sequence[Column | str]
 
@@ -23,10 +23,11 @@ def number_rows(rows: DataFrame, name: str, order_by: SortKeys, after: int = 0)
     """
     # The origin lets a range bound fall within a large group of rows that tie.
     in_order = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order_by, "_origin")
-    placed = materialize(in_order.select(*rows.columns, F.monotonically_increasing_id().alias("_place")), name)
     range_id = F.shiftright("_place", _PLACE_BITS).cast("int")
-    sizes = dict(placed.groupBy(range_id).count().collect()) if len(placed.inputFiles()) > 1 else {}
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
+    placed = in_order.select(*rows.columns, F.monotonically_increasing_id().alias("_place"))
+    placed, seen = materialize_measured(placed, name, last_range=F.zeroifnull(F.max(range_id)))
+    sizes = dict(placed.groupBy(range_id).count().collect()) if seen["last_range"] else {}
+    firsts = accumulate((sizes.get(index, 0) for index in range(seen["last_range"])), initial=after + 1)
     first_key = F.from_json(F.lit(str(list(firsts))), "array<bigint>")[range_id]
     return placed.select((first_key + F.col("_place") % (1 << _PLACE_BITS)).alias(name), *rows.columns)
 

@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.text import trigram_similarity, trigrams
+from orderloom.functions.text import jaccard, trigrams
 from orderloom.operators.groups import union_all
 from orderloom.operators.joins import Lookup, look_up
 from orderloom.session import shuffle_partitions
@@ -165,6 +165,7 @@ def trigram_pairs(names: DataFrame, threshold: float, shortest: int, crowded: in
     flips = F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))
     plausible = (flips <= share_of(F.col("a.size") + F.col("b.size"), smaller_share)) & (F.col("a") < F.col("b"))
     pairs = _candidate_pairs(by_size, split, crowded).where(plausible).select(*_ordered_pair("a.name", "b.name"))
-    similarity = F.first(trigram_similarity(F.col("name_a"), F.col("name_b")))
-    measured = pairs.distinct().groupBy("name_a", "name_b").agg(similarity.alias("similarity"))
+    similarity = jaccard(trigrams(F.col("name_a")), trigrams(F.col("name_b")))
+    # Stored first, or Spark would move the exact test into the join and repeat it for every block of a pair.
+    measured = materialize(pairs.distinct(), "pairs").withColumn("similarity", similarity)
     return measured.where(F.col("similarity") >= threshold)

@@ -26,7 +26,8 @@ def database_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store the four warehouse tables, and audit each."""
-    return decimals_as_doubles(refresh_warehouse(LiveStar.from_exports(spark, folder), scratch_path(spark, "warehouse")))
+    star = LiveStar.from_exports(spark, folder)
+    return decimals_as_doubles(refresh_warehouse(star, scratch_path(spark, "warehouse")))
 
 
 def kpi_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,6 @@ from orderloom.quality.profiles import audit_load
 from orderloom.sources.csv_files import read_export
 from orderloom.sources.layers import Layer
 from orderloom.sources.line_files import LINE_COLUMNS, find_line_file
-from orderloom.sources.scratch import materialize
 from orderloom.warehouse.conform import Feed, Source
 from orderloom.warehouse.dimensions import calendar
 from orderloom.warehouse.star import LiveStar
@@ -47,8 +46,8 @@ def read_stored_sources(spark: SparkSession, raw_folder: str, staged_folder: str
         return Feed(partial(read_lines, system), {role: role for role in LINE_COLUMNS})
 
     sql = sql_source(raw, lines(SQL))
-    parsed_once = {table: replace(getattr(sql, table), read_once=True) for table in ("customers", "employees", "orders")}
-    return replace(sql, **parsed_once), access_source(staged, lines(ACCESS))
+    feeds = {table: replace(getattr(sql, table), read_once=True) for table in ("customers", "employees", "orders")}
+    return replace(sql, **feeds), access_source(staged, lines(ACCESS))
 
 
 def refresh_warehouse(star: LiveStar, warehouse_folder: str) -> DataFrame:

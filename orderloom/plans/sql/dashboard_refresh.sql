@@ -1,4 +1,5 @@
 -- uses: sales_by_year_client_employee, revenue_by_year, top_employees, delivery_status_share, top_countries
+-- returns: total_revenue DOUBLE, total_orders BIGINT
 SELECT * FROM (
     SELECT 'sales_by_year_client_employee' AS dataset, count(*) AS row_count, sum(total_revenue) AS total_revenue,
            sum(order_count) AS total_orders

@@ -1,4 +1,4 @@
-"""Checks of order headers and lines. Headers are counted per order before they meet the lines, so repeats cost little."""
+"""Checks of order headers and lines. Headers are counted per order before they meet the lines."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -65,7 +65,9 @@ def audit_coercion(tables: Mapping[str, DataFrame], date_columns: Sequence[str])
     )
 
 
-def audit_load(table: DataFrame, date: str | None = None, key: str | None = None, revenue: str | None = None) -> DataFrame:
+def audit_load(
+    table: DataFrame, date: str | None = None, key: str | None = None, revenue: str | None = None
+) -> DataFrame:
     """One row with a table's size, largest key, span of years and revenue. A figure without a column is null."""
     year = F.year(date) if date else F.lit(None).cast("int")
     return table.agg(

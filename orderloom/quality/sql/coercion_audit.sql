@@ -1,4 +1,5 @@
 -- uses: lenient_dates, readable_numbers
+-- returns: missing BIGINT, readable BIGINT, unreadable BIGINT
 WITH cells AS (
     SELECT 'access_orders.order_date' AS column_name, order_date AS raw_text FROM access_orders
     UNION ALL SELECT 'access_orders.shipped_date', shipped_date FROM access_orders
@@ -13,7 +14,8 @@ WITH cells AS (
     FROM cells LEFT JOIN lenient_dates USING (raw_text) LEFT JOIN readable_numbers USING (raw_text)
     GROUP BY ALL
 )
-SELECT column_name, sum(if(outcome = 'missing', cells, 0)) AS missing, sum(if(outcome = 'readable', cells, 0)) AS readable,
+SELECT column_name, sum(if(outcome = 'missing', cells, 0)) AS missing,
+       sum(if(outcome = 'readable', cells, 0)) AS readable,
        sum(if(outcome = 'unreadable', cells, 0)) AS unreadable,
        first(raw_text ORDER BY cells DESC, raw_text) FILTER (outcome = 'unreadable') AS top_unreadable
 FROM judged GROUP BY column_name

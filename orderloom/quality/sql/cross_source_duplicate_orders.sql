@@ -1,4 +1,5 @@
 -- uses: fact_orders
+-- returns: revenue DOUBLE
 SELECT customer_key, date::DATE AS order_day, revenue,
        count(*) FILTER (source = 'sql') AS sql_orders, count(*) FILTER (source = 'access') AS access_orders,
        min(orderid) FILTER (source = 'sql') AS sql_orderid, min(orderid) FILTER (source = 'access') AS access_orderid

@@ -1,4 +1,5 @@
 -- uses: orders_with_both_keys, dim_employees
+-- returns: revenue DOUBLE, legacy_revenue DOUBLE
 WITH credits AS (
     SELECT revenue, if(customer_key IS NULL, NULL, employee_key) AS right_key,
            if(legacy_customer_key IS NULL, NULL, legacy_employee_key) AS legacy_key

@@ -1,4 +1,6 @@
 -- uses: resolved_orders, fact_orders, fact_rejects, order_revenue, orphan_order_lines
+-- returns: line_revenue DOUBLE, orphan_revenue DOUBLE, repeat_revenue DOUBLE, loaded_revenue DOUBLE
+-- returns: rejected_revenue DOUBLE
 WITH repeats AS (
     SELECT source, revenue FROM resolved_orders QUALIFY row_number() OVER (PARTITION BY source, orderid) > 1
 )

@@ -1,8 +1,15 @@
 WITH cells AS (
-    SELECT 'access_customers' AS table_name, * FROM access_customers UNPIVOT INCLUDE NULLS (value FOR column_name IN (*))
-    UNION ALL SELECT 'access_employees', * FROM access_employees UNPIVOT INCLUDE NULLS (value FOR column_name IN (*))
-    UNION ALL SELECT 'access_orders', * FROM access_orders UNPIVOT INCLUDE NULLS (value FOR column_name IN (*))
-    UNION ALL SELECT 'access_order_details', * FROM access_order_details UNPIVOT INCLUDE NULLS (value FOR column_name IN (*))
+    SELECT 'access_customers' AS table_name, *
+    FROM access_customers UNPIVOT INCLUDE NULLS (value FOR column_name IN (*))
+    UNION ALL
+    SELECT 'access_employees' AS table_name, *
+    FROM access_employees UNPIVOT INCLUDE NULLS (value FOR column_name IN (*))
+    UNION ALL
+    SELECT 'access_orders' AS table_name, *
+    FROM access_orders UNPIVOT INCLUDE NULLS (value FOR column_name IN (*))
+    UNION ALL
+    SELECT 'access_order_details' AS table_name, *
+    FROM access_order_details UNPIVOT INCLUDE NULLS (value FOR column_name IN (*))
 ), trimmed AS (
     SELECT table_name, column_name, nullif(value, '') AS filled,
            regexp_replace(filled, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g') AS text

@@ -1 +1 @@
-"""KPIs, dashboard datasets and sales analyses. Most take a `Star`, so they run on live sources or a stored warehouse."""
+"""KPIs, dashboard datasets and sales analyses, from live sources or from a stored warehouse."""

@@ -1,12 +1,12 @@
 """Orders, deliveries and gross revenue, overall and by country, employee and month. Undelivered orders earn too."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.numbers import money_sum, percent
+from orderloom.functions.numbers import percent
 from orderloom.functions.text import match_key
 from orderloom.operators.groups import most_frequent
-from orderloom.warehouse.star import Star
+from orderloom.warehouse.star import Star, added_up
 
 
 def overall(star: Star) -> DataFrame:
@@ -37,15 +37,6 @@ def by_source_and_country(star: Star) -> DataFrame:
     return star.totals("source", "country")
 
 
-def _added_up() -> list[Column]:
-    return [
-        F.sum("total_orders").alias("total_orders"),
-        F.sum("delivered").alias("delivered"),
-        money_sum("total_revenue").alias("total_revenue"),
-        F.sum("not_delivered").alias("not_delivered"),
-    ]
-
-
 def by_merged_country(star: Star) -> DataFrame:
     """Per country whatever its case, accents and padding, shown under the spelling that most orders have."""
     spellings = star.totals("country").withColumn("country_key", match_key(F.col("country")))
@@ -55,7 +46,7 @@ def by_merged_country(star: Star) -> DataFrame:
         .agg(
             most_frequent(F.col("country"), F.col("total_orders")).alias("country"),
             F.count("*").alias("spellings"),
-            *_added_up(),
+            *added_up(),
         )
     )
 
@@ -65,7 +56,7 @@ def cube(star: Star, axes: tuple[str, ...] = ("year", "country", "employee")) ->
 
     The facts are totalled at the finest grain first, so that only those totals are expanded into subtotals.
     """
-    subtotals = star.totals(*axes).cube(*axes).agg(F.grouping_id().cast("int").alias("rolled_up"), *_added_up())
+    subtotals = star.totals(*axes).cube(*axes).agg(F.grouping_id().cast("int").alias("rolled_up"), *added_up())
     return subtotals.select("rolled_up", *(column for column in subtotals.columns if column != "rolled_up"))
 
 

@@ -1,4 +1,5 @@
 -- uses: labelled_facts
+-- returns: revenue DOUBLE
 WITH lifetime AS (
     SELECT customer_key, company_norm, count(*) AS orders, sum(revenue) AS revenue FROM labelled_facts GROUP BY ALL
 )

@@ -1,2 +1,3 @@
 -- uses: dashboard_view
+-- returns: revenue DOUBLE
 SELECT * FROM dashboard_view WHERE fact_key <= 5

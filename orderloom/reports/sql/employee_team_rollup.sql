@@ -1,3 +1,4 @@
+-- returns: team_revenue DOUBLE
 WITH RECURSIVE teams (lead, member) AS (
     SELECT employee_id, employee_id FROM sql_employees
     UNION

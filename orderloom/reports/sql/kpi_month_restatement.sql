@@ -1,4 +1,5 @@
 -- uses: fact_orders, fact_orders_upsert
+-- returns: old_delivered BIGINT, new_delivered BIGINT, old_revenue DOUBLE, new_revenue DOUBLE
 SELECT strftime(date, '%Y-%m') AS period,
        count(*) FILTER (NOT is_new) AS old_orders, count(*) FILTER (is_new) AS new_orders,
        sum(if(is_new, 0, delivered)) AS old_delivered, sum(if(is_new, delivered, 0)) AS new_delivered,

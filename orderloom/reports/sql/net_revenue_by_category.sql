@@ -1,3 +1,4 @@
+-- returns: gross_revenue DOUBLE, discount_amount DOUBLE, net_revenue DOUBLE
 WITH lines AS (
     SELECT order_id, year(order_date)::INTEGER AS year, coalesce(nullif(category, ''), 'unknown') AS category,
            coalesce(d.unit_price::DECIMAL(19, 4) * quantity, 0) AS gross, coalesce(discount, 0) AS discount

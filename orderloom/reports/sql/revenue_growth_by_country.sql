@@ -1,4 +1,5 @@
 -- uses: dashboard_view
+-- returns: revenue DOUBLE, previous_revenue DOUBLE
 WITH annual AS (
     SELECT country, year, sum(revenue) AS revenue
     FROM dashboard_view WHERE country IS NOT NULL AND year IS NOT NULL GROUP BY ALL

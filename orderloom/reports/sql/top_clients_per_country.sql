@@ -1,4 +1,5 @@
 -- uses: dashboard_view
+-- returns: revenue DOUBLE
 WITH clients AS (
     SELECT country, year, client, sum(revenue) AS revenue
     FROM dashboard_view WHERE country IS NOT NULL AND year IS NOT NULL AND client IS NOT NULL GROUP BY ALL

@@ -1,3 +1,4 @@
+-- returns: order_count BIGINT
 WITH counted AS (
     SELECT customer_id, nullif(ship_country, '') AS country, count(*) AS orders
     FROM sql_orders WHERE customer_id <> '' GROUP BY ALL

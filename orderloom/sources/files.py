@@ -1,9 +1,9 @@
 """Folder listings and small marker files, on any file system that Spark can read."""
 
-import hashlib
 import json
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -17,23 +17,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def _entries(spark: SparkSession, folder: str) -> list:
-    file_system, location = _locate(spark, folder)
-    return list(file_system.listStatus(location)) if file_system.exists(location) else []
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly within a folder; none if the folder is absent."""
-    return sorted(entry.getPath().getName() for entry in _entries(spark, folder))
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of the names, sizes and times of the files at or directly within the paths."""
-    digest = hashlib.sha256()
-    for path in paths:
-        files = [(file.getPath().toString(), file.getLen(), file.getModificationTime()) for file in _entries(spark, path)]
-        digest.update(json.dumps(sorted(files)).encode())
-    return digest.hexdigest()
+    """A digest of the names, sizes and times of all data files at or under the paths. Their content is not read."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listed = reader.load([path for path in paths if exists(spark, path)])
+    return str(listed.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 
 def parquet_columns(spark: SparkSession, file: str) -> set[str]:

@@ -88,4 +88,4 @@ class Layer:
         manifest = files.read_marker(self.spark, self.path(MANIFEST))
         if manifest is not None:
             return manifest.get("stamp")
-        return files.fingerprint(self.spark, [self.path(name) for name in files.list_names(self.spark, self.folder)])
+        return files.fingerprint(self.spark, [self.folder])

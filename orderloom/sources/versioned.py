@@ -28,9 +28,9 @@ class Version:
     notes: dict = field(default_factory=dict)
 
 
-@dataclass(frozen=True)
+@dataclass
 class VersionedTable:
-    """A stored table. With a unique, non-null `key` it takes merges; without one it takes appends.
+    """A stored table with one writer at a time. With a unique, non-null `key` it takes merges, else appends.
 
     After `compact_after` merges a new full copy is written, which keeps reads cheap. Nothing is ever deleted:
     folders numbered below the current version's `base` are no longer read and may be expired.
@@ -40,11 +40,16 @@ class VersionedTable:
     folder: str
     key: Sequence[str] = ()
     compact_after: int = 20
+    _last_seen: Version | None = field(default=None, init=False, repr=False)
 
     def current(self) -> Version | None:
-        """The last finished version, if there is one."""
-        numbers = sorted(int(name) for name in files.list_names(self.spark, self.folder) if name.isdigit())
-        return next(filter(None, map(self.version, reversed(numbers))), None)
+        """The last finished version, if there is one. A long stream leaves many, so they are listed only once."""
+        if self._last_seen is None:
+            numbers = sorted(int(name) for name in files.list_names(self.spark, self.folder) if name.isdigit())
+            self._last_seen = next(filter(None, map(self.version, reversed(numbers))), None)
+        while self._last_seen and (later := self.version(self._last_seen.number + 1)):
+            self._last_seen = later
+        return self._last_seen
 
     def version(self, number: int) -> Version | None:
         """A version by number, if its write finished."""

@@ -1,42 +1,43 @@
 """The SQL definitions of the queries, against which the tests check the Spark jobs.
 
-Each package keeps them in its `sql` folder, in DuckDB's dialect, over views named after the source tables. A file
-may build on others, which it names in a first line of the form `-- uses: dim_customers, fact_orders`.
+Each package keeps them in its `sql` folder, in DuckDB's dialect, over views named after the source tables. Two kinds
+of comment line tie the files together:
+
+    -- uses: dim_customers, fact_orders          other definitions that this one selects from
+    -- returns: revenue DOUBLE, orders BIGINT    types of the final result, for columns that stay exact until then
 """
 
 import re
 from pathlib import Path
 
-_USES = re.compile(r"-- uses: (.+)\n")
-
 
-def _read(name: str) -> tuple[list[str], str]:
+def _text(name: str) -> str:
     (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
-    return _split(path.read_text(encoding="utf-8"))
+    return path.read_text(encoding="utf-8")
 
 
-def _split(text: str) -> tuple[list[str], str]:
-    uses = _USES.match(text)
-    return (uses[1].split(", "), text[uses.end() :]) if uses else ([], text)
+def _listed(text: str, keyword: str) -> list[str]:
+    return [item for line in re.findall(rf"^-- {keyword}: (.+)$", text, re.MULTILINE) for item in line.split(", ")]
 
 
-def with_dependencies(text: str) -> str:
+def complete_statement(definition: str) -> str:
     """Make one statement of a definition and of all those that it builds on."""
-    bodies: dict[str, str] = {}
+    tables: dict[str, str] = {}
 
-    def include(names: list[str]) -> None:
-        for name in names:
-            if name not in bodies:
-                uses, body = _read(name)
-                include(uses)
-                bodies[name] = body
+    def include(name: str, text: str) -> None:
+        for used in _listed(text, "uses"):
+            if used not in tables:
+                include(used, _text(used))
+        tables[name] = text
 
-    uses, body = _split(text)
-    include(uses)
-    tables = ",\n".join(f"{name} AS MATERIALIZED (\n{definition})" for name, definition in bodies.items())
-    return f"WITH {tables}\nSELECT * FROM (\n{body})" if tables else body
+    include("defined", definition)
+    steps = ",\n".join(f"{name} AS MATERIALIZED (\n{text})" for name, text in tables.items())
+    # By way of text, a decimal becomes the nearest double.
+    casts = [f"{name}::VARCHAR::{kind} AS {name}" for name, kind in map(str.split, _listed(definition, "returns"))]
+    columns = f"* REPLACE ({', '.join(casts)})" if casts else "*"
+    return f"WITH {steps}\nSELECT {columns} FROM defined"
 
 
 def sql_definition(name: str) -> str:
     """The complete statement that defines a query."""
-    return with_dependencies(f"-- uses: {name}\nSELECT * FROM {name}\n")
+    return complete_statement(_text(name))

@@ -39,7 +39,8 @@ def track_daily_changes(
 ) -> StreamingQuery:
     """Keep the number of updates, deletions and late exports per day of change current, counting each update once."""
     late = F.col("exported_at") > F.col("changed_at") + F.make_dt_interval(hours=F.lit(late_after_hours))
-    counted = first_arrivals(updates.select("update_id", "changed_at", "exported_at", "is_deleted"), "update_id").select(
+    new = first_arrivals(updates.select("update_id", "changed_at", "exported_at", "is_deleted"), "update_id")
+    counted = new.select(
         F.col("changed_at").cast("date").alias("change_day"),
         F.lit(1).alias("updates"),
         F.col("is_deleted").cast("int").alias("deletions"),

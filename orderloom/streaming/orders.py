@@ -14,7 +14,7 @@ from orderloom.sources.versioned import VersionedTable
 from orderloom.streaming.batches import accumulate, has_batch, keep_current, upsert_stream
 from orderloom.warehouse.dimensions import CUSTOMERS, EMPLOYEES
 from orderloom.warehouse.facts import FACT_COLUMNS, REJECT_COLUMNS, reject_reason, resolve_orders
-from orderloom.warehouse.star import LiveStar, StoredStar
+from orderloom.warehouse.star import MEASURE_SUMS, LiveStar, StoredStar
 from orderloom.warehouse.systems import conform_access_orders, conform_sql_orders
 
 
@@ -27,7 +27,7 @@ def _resolver(star: LiveStar, labels: set[str], how: str) -> Callable[[DataFrame
     """Work out the star's members and order revenue once, and return the function that joins a batch to them."""
     lookups = star.member_lookups(labels, how)
     tables = [star.order_revenue, *(lookup.table for lookup in lookups)]
-    revenue, *stored = run_concurrently(tables[0].sparkSession, lambda table: materialize(table, "lookup"), tables)
+    revenue, *stored = run_concurrently(star.spark, lambda table: materialize(table, "lookup"), tables)
     members = [replace(lookup, table=table) for lookup, table in zip(lookups, stored, strict=True)]
     return lambda batch: resolve_orders(batch, revenue, *members)
 
@@ -60,11 +60,10 @@ def track_monthly_kpis(
 ) -> StreamingQuery:
     """Keep the KPIs per order month and customer country current from a stream of conformed orders."""
     groups = ("period", "country")
-    sums = {"total_orders": F.sum, "delivered": F.sum, "total_revenue": money_sum, "not_delivered": F.sum}
     resolve = _resolver(star, {"country"}, "inner")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        accumulate(summary, StoredStar(resolve(batch)).totals(*groups), groups, sums, batch_id)
+        accumulate(summary, StoredStar(resolve(batch)).totals(*groups), groups, MEASURE_SUMS, batch_id)
 
     return keep_current(summary, orders, store, every)
 

@@ -117,7 +117,8 @@ def _order_columns(source: str, dtypes: tuple[tuple[str, str], ...]) -> list[Col
         typed = types[role] == "timestamp_ntz"
         return F.col(role) if typed else parse_timestamp_strict(F.col(role), f"{source} orders.{role}").alias(role)
 
-    delivered = F.zeroifnull(F.col("delivered").cast("int")) if "delivered" in types else delivered_flag(F.col("shipped"))
+    flagged = "delivered" in types
+    delivered = F.zeroifnull(F.col("delivered").cast("int")) if flagged else delivered_flag(F.col("shipped"))
     return [
         id_as_text(F.col("orderid")).alias("orderid"),
         moment("date"),

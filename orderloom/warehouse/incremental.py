@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import Lookup, look_up
+from orderloom.operators.joins import Lookup
 from orderloom.operators.ordering import number_rows
 from orderloom.sources.scratch import materialize
 from orderloom.sources.versioned import DELETED, VersionedTable

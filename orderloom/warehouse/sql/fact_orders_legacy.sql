@@ -1,4 +1,5 @@
 -- uses: orders_with_both_keys
+-- returns: revenue DOUBLE
 SELECT row_number() OVER (ORDER BY source DESC, length(orderid), orderid, date, shipped, c_ref, e_ref) AS fact_key,
        orderid, date, shipped, delivered, source, c_ref, e_ref, revenue,
        legacy_customer_key AS customer_key, legacy_employee_key AS employee_key

@@ -1,8 +1,10 @@
 -- uses: fact_orders, latest_order_updates, order_revenue, customer_crosswalk, employee_crosswalk
+-- returns: revenue DOUBLE
 SELECT * FROM fact_orders
 WHERE source <> 'sql' OR orderid NOT IN (SELECT order_id::VARCHAR FROM latest_order_updates)
 UNION ALL
-SELECT coalesce(f.fact_key, (SELECT count(*) FROM fact_orders) + row_number() OVER (PARTITION BY f.fact_key ORDER BY order_id)),
+SELECT coalesce(f.fact_key,
+                (SELECT count(*) FROM fact_orders) + row_number() OVER (PARTITION BY f.fact_key ORDER BY order_id)),
        order_id::VARCHAR, order_date, shipped_date, (shipped_date IS NOT NULL)::INTEGER, 'sql', customerid, employeeid,
        coalesce(r.revenue, 0), c.customer_key, e.employee_key
 FROM latest_order_updates

@@ -1,4 +1,5 @@
 -- uses: id_spellings, readable_numbers
+-- returns: unit_price DOUBLE, quantity DOUBLE, amount DOUBLE
 SELECT *, unit_price::DECIMAL(19, 4) * quantity AS amount
 FROM (
     SELECT 'sql' AS source, order_id::VARCHAR AS orderid, coalesce(unit_price, 0) AS unit_price,

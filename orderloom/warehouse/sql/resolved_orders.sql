@@ -1,4 +1,5 @@
 -- uses: order_candidates, order_revenue, customer_crosswalk, employee_crosswalk
+-- returns: revenue DOUBLE
 SELECT o.*, coalesce(revenue, 0) AS revenue, customer_key, employee_key
 FROM order_candidates o
 LEFT JOIN order_revenue r ON r.source = o.source AND r.orderid = o.orderid AND r.orderid <> ''

@@ -1,4 +1,5 @@
 -- uses: id_spellings, lenient_dates, readable_numbers
+-- returns: freight DOUBLE
 SELECT o.canonical_id AS order_source_id, c.canonical_id AS customer_id_ref, e.canonical_id AS employee_id_ref,
        placed.parsed AS orderdate, sent.parsed AS shippeddate, nullif(ship_country_region, '') AS shipcountry,
        coalesce(fee.number, 0) AS freight, (sent.parsed IS NOT NULL)::INTEGER AS delivered

@@ -41,6 +41,14 @@ DERIVED = {
     "status": ("delivered", status_label),
 }
 
+# How each KPI measure adds up from finer totals to coarser ones.
+MEASURE_SUMS = {"total_orders": F.sum, "delivered": F.sum, "total_revenue": money_sum, "not_delivered": F.sum}
+
+
+def added_up() -> list[Column]:
+    """The aggregates that combine rows of `Star.totals`."""
+    return [total(measure).alias(measure) for measure, total in MEASURE_SUMS.items()]
+
 
 class Star(ABC):
     """Order facts with their customers and employees."""
@@ -172,13 +180,26 @@ class StoredStar(Star):
         tables = run_concurrently(spark, Layer(spark, folder).read, ["fact_orders", CUSTOMERS.table, EMPLOYEES.table])
         return cls(*tables, keep_dangling)
 
-    def _join(self, columns: set[str]) -> DataFrame:
-        own = self.fact.columns
+    def totals(self, *by: str) -> DataFrame:
+        """As for any star; but where one dimension is needed, the facts are totalled per member before the join."""
+        lookups = self._lookups(set(by))
+        if len(lookups) != 1 or not set(by) <= {*lookups[0].table.columns, *DERIVED}:
+            return super().totals(*by)
+        (members,) = lookups
+        per_member = StoredStar(self.fact).totals(*members.on, *(column for column in by if column in DERIVED))
+        labelled = per_member.join(members.table, list(members.on), members.how)
+        return labelled.dropna(subset=list(by)).groupBy(*by).agg(*added_up())
+
+    def _lookups(self, columns: set[str]) -> list[Lookup]:
         lookups = []
         for dimension, members in ((EMPLOYEES, self.employees), (CUSTOMERS, self.customers)):
-            labels = dimension.labels_among(columns - set(own))
+            labels = dimension.labels_among(columns - set(self.fact.columns))
             if labels or not self.keep_dangling:
                 table = members.select(dimension.key, *dimension.label_columns(labels))
                 lookups.append(Lookup(table, [dimension.key], "left" if self.keep_dangling else "inner"))
+        return lookups
+
+    def _join(self, columns: set[str]) -> DataFrame:
+        lookups = self._lookups(columns)
         wanted = columns.union(*(lookup.on for lookup in lookups))
-        return look_up(self.fact.select(*(column for column in own if column in wanted)), *lookups)
+        return look_up(self.fact.select(*(column for column in self.fact.columns if column in wanted)), *lookups)

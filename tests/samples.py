@@ -44,7 +44,7 @@ ODD_ROWS = {
         (" PAD ", "Padded Id Stores", " Oddland\r\n", "", "", "555-0100-1"),
         ("0900001", "Œuvre — “Þór” Straße", "Oddland", None, None, "(555) 01001"),
         ("900001", "Zzz Shared Id", "ODDLAND", None, "North", "1111111"),
-        ("ODD001", " \t", "Óddland", "Nameless", None, "555-0100-1"),
+        ("ODD001", "\u00a0\t", "Óddland", "Nameless", None, "555-0100-1"),
         ("ODD002", "Caf? Odd?ty", 'Odd "land", the', None, None, None),
         ("ODD003", "Йогурт Οδός 😀 Trading", " ", None, None, None),
     ),
@@ -53,7 +53,7 @@ ODD_ROWS = {
         ("9.00001E+5", 'OEUVRE -- "THOR"  STRASSE', "Elsewhere", "Filler", "", None, 'a "b",\\\r\nc\rd\n'),
         ("900002", "Twice Carded A", "Oddland", None, None, "555 0100 2", '""'),
         ("0900002", "Twice Carded B", "Otherland", None, None, "5550100-2", "#"),
-        ("9007199254740993", "CAFÉ ODDÏTY", "Oddland", None, None, None, " NA "),
+        ("9007199254740993", "CAFE\u0301 ODDÏTY", "Oddland", None, None, None, " NA "),
         ("9007199254740992", "Йогурт Οδός 😀 Tradeng", "Oddland", None, None, None, None),
         (" ", "No Id Stores", "Oddland", None, None, None, None),
         (None, None, None, None, None, None, None),
@@ -81,7 +81,7 @@ ODD_ROWS = {
     ),
     "access_orders": records(
         "order_id customer_id employee_id order_date shipped_date shipping_fee",
-        ("9000001", "900001", "900002", " 4/11/2018T08:00:00\n", "12/25/2021", "1e14"),
+        ("9000001", "900001", "900002", "\u00a04/11/2018T08:00:00\n", "12/25/2021", "1e14"),
         ("9000001.0", "900001", "900002", "2018-11-04", None, "0.00005"),
         ("9000001.0", "900001", "900002", "2018-11-04", None, "0.00005"),
         (None, "900002", "9f", "2021-02-29", "29/02/2020", "-.5"),

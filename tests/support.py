@@ -6,7 +6,6 @@ import os
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from decimal import Decimal
 from pathlib import Path
 from unittest import mock
 
@@ -111,7 +110,7 @@ def run_sql(statement: str, folder: str) -> pa.Table:
 
 
 def sorted_rows(table: pa.Table) -> list[tuple]:
-    columns = [[float(v) if isinstance(v, Decimal) else v for v in column.to_pylist()] for column in table.columns]
+    columns = [column.to_pylist() for column in table.columns]
     return sorted(zip(*columns, strict=True), key=lambda row: [(value is None, value) for value in row])
 
 
@@ -120,9 +119,9 @@ def _same(a: object, b: object) -> bool:
 
 
 def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
-    expected = run_sql(statement, folder)
-    assert result.columns == expected.column_names
-    actual_rows, expected_rows = sorted_rows(result.toArrow()), sorted_rows(expected)
+    actual, expected = result.toArrow(), run_sql(statement, folder)
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    actual_rows, expected_rows = sorted_rows(actual), sorted_rows(expected)
     different = [pair for pair in zip(actual_rows, expected_rows, strict=False) if not all(map(_same, *pair))]
     assert different[:3] == []
     assert len(actual_rows) == len(expected_rows)

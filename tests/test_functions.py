@@ -10,7 +10,13 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import month_number, month_period, parse_timestamp_lenient, parse_timestamp_strict, period_of
+from orderloom.functions.dates import (
+    month_number,
+    month_period,
+    parse_timestamp_lenient,
+    parse_timestamp_strict,
+    period_of,
+)
 from orderloom.functions.numbers import canonical_id, money_product, number_or_zero
 from orderloom.functions.scripts import damaged_form, latin_spellings
 from orderloom.functions.text import full_name, match_key, phone_key, title_case
@@ -29,13 +35,14 @@ def random_numbers(count=3000):
     draw = random.Random(1)
 
     def digits():
-        return "".join(draw.choices(draw.choice(["0123456789", "09", "9", "0", "45"]), k=draw.choice([0, 1, 2, 5, 14, 19, 25])))
+        alphabet = draw.choice(["0123456789", "09", "9", "0", "45"])
+        return "".join(draw.choices(alphabet, k=draw.choice([0, 1, 2, 5, 14, 19, 25])))
 
     def number():
         power = draw.choice(["", "", f"e{draw.randint(-30, 30)}", f"E+{draw.randint(0, 20)}"])
         return draw.choice(["", "", "-", "+", " "]) + digits() + draw.choice(["", "."]) + digits() + power
 
-    return [number() + draw.choice(["", "", "", " ", "D"]) for _ in range(count)]
+    return [number() + draw.choice(["", "", "", "\u2003", "D"]) for _ in range(count)]
 
 
 def test_match_key(spark):
@@ -43,12 +50,12 @@ def test_match_key(spark):
         None: "",
         " \t": "",
         "Café  Acme": "cafe acme",
-        "CAFÉ \nACME ": "cafe acme",
+        "CAFE\u0301\u00a0\nACME ": "cafe acme",
         "Straße ẞ Æ Œ Þ Ø Ł Đ Ð ı İ": "strasse ss ae oe th o l d d i i",
         "Ǽ Ǿ Việt": "ae o viet",
         "‘O’Neil’ “x” a–b—c": "'o'neil' \"x\" a-b--c",
         "caf?": "caf?",
-        "ЙОГУРТ й ガ ά": "йогурт й ガ ά",
+        "ЙОГУРТ и\u0306 ガ ά": "йогурт и\u0306 ガ ά",
     }
     assert apply(spark, match_key, expected) == expected
 
@@ -58,7 +65,8 @@ def test_match_key_ignores_case_and_composition_and_is_its_own_key(spark):
     accented = [letter for letter in letters if len(unicodedata.normalize("NFD", letter)) > 1]
     variants = {letter: [letter.upper(), letter.lower(), unicodedata.normalize("NFD", letter)] for letter in accented}
     keys = apply(spark, match_key, {*letters, *(variant for group in variants.values() for variant in group)})
-    assert [letter for letter, group in variants.items() if {keys[variant] for variant in group} != {keys[letter]}] == []
+    for letter, group in variants.items():
+        assert {keys[variant] for variant in group} == {keys[letter]}
     assert all(key == again for key, again in apply(spark, match_key, set(keys.values())).items())
 
 
@@ -83,7 +91,7 @@ def test_canonical_id(spark, ansi):
         None: "",
         " ": "",
         "27.0": "27",
-        " 027\n": "27",
+        "\u00a0027\n": "27",
         "2.70E+1": "27",
         "1e3": "1000",
         "-3.9": "-3",
@@ -140,7 +148,7 @@ def test_lenient_dates(spark):
     readable = {
         "2021-02-06": datetime(2021, 2, 6),
         "6/02/2021": datetime(2021, 2, 6),
-        " 06/2/2021T23:59:59\n": datetime(2021, 2, 6, 23, 59, 59),
+        "\u00a006/2/2021T23:59:59\n": datetime(2021, 2, 6, 23, 59, 59),
         " 2018-11-04 00:30:00 ": datetime(2018, 11, 4, 0, 30),
         "29/2/2020": datetime(2020, 2, 29),
         "1582-10-10": datetime(1582, 10, 10),
@@ -169,7 +177,7 @@ def test_months(spark):
 
 
 def test_damaged_form(spark):
-    expected = {"CAFÉ  Brol": "caf? brol", "Straße – Ōe": "stra?e – ?e", "q́": "q́", None: None}
+    expected = {"CAFE\u0301\u00a0 Brol": "caf? brol", "Straße – Ōe": "stra?e – ?e", "q\u0301": "q\u0301", None: None}
     assert apply(spark, damaged_form, expected) == expected
 
 

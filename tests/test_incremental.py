@@ -24,7 +24,8 @@ def star(spark, miniature):
 
 def updates(spark, *rows):
     columns = "update_id order_id changed_at is_deleted customer_id employee_id order_date"
-    return spark.createDataFrame(source_table("sql_order_updates", records(columns, *rows)), SCHEMAS["sql_order_updates"].ddl)
+    table = source_table("sql_order_updates", records(columns, *rows))
+    return spark.createDataFrame(table, SCHEMAS["sql_order_updates"].ddl)
 
 
 def test_merging_a_source_keeps_keys_even_if_stopped_and_repeated(spark, miniature, tmp_path):

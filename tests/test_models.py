@@ -22,7 +22,8 @@ from tests.support import data_folder
 
 @pytest.fixture(scope="module")
 def star(spark):
-    return LiveStar.from_exports(spark, data_folder("sf0.1")).flattened("customer_key", "country", "date", "delivered", "revenue")
+    columns = ("customer_key", "country", "date", "delivered", "revenue")
+    return LiveStar.from_exports(spark, data_folder("sf0.1")).flattened(*columns)
 
 
 def only_the_past(star):
@@ -45,7 +46,8 @@ def test_customer_matching(spark):
     assert len(scored) == verdicts.where(held_out).count()
     assert scored.score.between(0, 1).all()
     decided = scored.dropna().astype({"is_same": bool})
-    assert 2 * (decided.is_same & decided.predicted_same).sum() / (decided.is_same.sum() + decided.predicted_same.sum()) >= 0.82
+    hits = (decided.is_same & decided.predicted_same).sum()
+    assert 2 * hits / (decided.is_same.sum() + decided.predicted_same.sum()) >= 0.82
 
     flipped = verdicts.withColumn("is_same", F.col("is_same") != held_out)
     np.testing.assert_allclose(frame(score_pairs(flipped, *cards, CUTOFF), "review_id").score, scored.score)
@@ -91,7 +93,9 @@ def test_revenue_forecast(star):
     np.testing.assert_allclose(blind.forecast_revenue, forecast.forecast_revenue)
 
 
-@pytest.mark.parametrize("history", [{}, {1: 5.0}, {30: 5.0}, {1: -5.0, 2: 0.0}, {1: 1.0, 13: 100.0}, {2: 1.0, 900: 3.0}])
+@pytest.mark.parametrize(
+    "history", [{}, {1: 5.0}, {30: 5.0}, {1: -5.0, 2: 0.0}, {1: 1.0, 13: 100.0}, {2: 1.0, 900: 3.0}]
+)
 def test_short_and_odd_histories_give_finite_forecasts(history):
     totals = forecast_totals(history)
     assert len(totals) == 12

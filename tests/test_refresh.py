@@ -112,7 +112,8 @@ def test_an_unreadable_sql_date_fails_the_build_and_leaves_the_previous_warehous
 
 
 def test_staging_goes_on_past_a_missing_file_and_a_missing_column(spark, tmp_path):
-    write_raw(tmp_path, {"access/Customers.csv": "ID,City\n1,Boise\n", "access/Orders.csv": HAND_MADE_CSV["access/Orders.csv"]})
+    write_raw(tmp_path, {"access/Customers.csv": "ID,City\n1,Boise\n"})
+    write_raw(tmp_path, {"access/Orders.csv": HAND_MADE_CSV["access/Orders.csv"]})
     assert rows_of(stage_access(spark, str(tmp_path / "raw" / "access"), str(tmp_path / "staged"))) == [
         ("customers_norm", "failed", None, None, None),
         ("employees_norm", "failed", None, None, None),
@@ -128,8 +129,9 @@ def test_the_kpi_report_says_when_there_is_no_fact(spark, tmp_path):
 
 
 def test_tables_whose_file_names_clash_are_both_exported(spark, miniature, tmp_path):
-    objects = [("~Staff", "BASE TABLE", "sql_customers"), ("Staff", "BASE TABLE", "sql_employees")]
+    objects = [("~Équipe", "BASE TABLE", "sql_customers"), ("Équipe", "BASE TABLE", "sql_employees")]
     report = snapshot(spark, {"sql": ExportedSystem(miniature, objects)}, str(tmp_path))
-    assert sorted(rows_of(report.select("file_name", "row_count"))) == [("Staff.csv", 1), ("Staff.csv", 3)]
-    for path, table in {"Staff.csv": "sql_employees", "2/Staff.csv": "sql_customers"}.items():
-        assert bag_of(read_export(spark, f"{tmp_path}/sql/{path}", table)) == bag_of(read_table(spark, miniature, table))
+    assert sorted(rows_of(report.select("file_name", "row_count"))) == [("Équipe.csv", 1), ("Équipe.csv", 3)]
+    for path, table in {"Équipe.csv": "sql_employees", "2/Équipe.csv": "sql_customers"}.items():
+        exported = read_export(spark, f"{tmp_path}/sql/{path}", table)
+        assert bag_of(exported) == bag_of(read_table(spark, miniature, table))

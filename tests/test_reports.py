@@ -104,7 +104,8 @@ def test_cross_script_matches_take_whichever_spelling_a_member_has(spark):
     names = ["hamjor mills", "khamior ltd", "hamjor ltd", "sakura", "other", "хамйор mills", "хамйор ltd", "サクラ"]
     names += ["σοφα", "сопhа", "одна", "東京", ""]
     members = [(key, name, "sql") for key, name in enumerate(names, start=1)]
-    matches = cross_script_matches(small_table(spark, members, "customer_key bigint, company_norm string, source string"))
+    dimension = small_table(spark, members, "customer_key bigint, company_norm string, source string")
+    matches = cross_script_matches(dimension)
     assert sorted(rows_of(matches.select("merged_key", "customer_key", "latin_name"))) == [
         (1, 1, "hamjor mills"),
         (1, 6, "hamjor mills"),

@@ -24,7 +24,7 @@ from tests.support import bag_of, rows_of
 
 def test_csv_keeps_every_character(spark, tmp_path):
     draw = random.Random(2)
-    pieces = ['"', '""', ",", "\\", '\\"', "\n", "\r", "\r\n", "\t", " ", "#", "NA", "05", "é", "😀", "﻿", " ", "\0"]
+    pieces = [*'",\\\n\r\t #é😀\ufeff\u2028\0', '""', '\\"', "\r\n", "NA", "05"]
 
     def text():
         return "".join(draw.choices(pieces, k=draw.randrange(5)))
@@ -57,7 +57,7 @@ def test_a_typed_export_comes_back_with_its_types(spark, odd_exports, tmp_path):
 @pytest.mark.parametrize("multiline", [True, False])
 def test_an_export_from_another_tool_is_read_by_its_headers(spark, tmp_path, multiline):
     path = tmp_path / "Orders.csv"
-    path.write_bytes('﻿ ORDERDATE ,Extra,OrderID,"CustomerID"\r\n2020-01-02,x,7,007\r\n,y,8,"A,B"\r\n'.encode())
+    path.write_bytes('\ufeff ORDERDATE ,Extra,OrderID,"CustomerID"\r\n2020-01-02,x,7,007\r\n,y,8,"A,B"\r\n'.encode())
     orders = read_export(spark, str(path), "sql_orders", multiline)
     assert orders.columns == ["order_id", "customer_id", "order_date"]
     assert rows_of(orders) == [(7, "007", datetime(2020, 1, 2)), (8, "A,B", None)]
@@ -98,8 +98,8 @@ def database(staff):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     for name, table in {'"Employee List"': staff, '"Names ""only"""': staff.select("name")}.items():
         table.coalesce(1).write.jdbc(f"{url};create=true", name)
-    listing = "SELECT TABLENAME, CASE WHEN TABLETYPE = 'T' THEN 'BASE TABLE' ELSE 'OTHER' END AS kind FROM SYS.SYSTABLES"
-    return Database(url, catalog_query=listing, max_connections=5)
+    kind = "CASE WHEN TABLETYPE = 'T' THEN 'BASE TABLE' ELSE 'OTHER' END"
+    return Database(url, catalog_query=f"SELECT TABLENAME, {kind} AS kind FROM SYS.SYSTABLES", max_connections=5)
 
 
 def test_a_divided_scan_reads_each_row_once(spark, database, staff):

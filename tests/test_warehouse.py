@@ -80,24 +80,19 @@ def test_a_column_missing_from_a_parquet_export_is_not_read_as_null(spark, tmp_p
 
 
 def test_a_third_source_is_only_a_description(spark, miniature):
-    def feed(rows, ddl, **roles):
-        return Feed(small_table(spark, rows, ddl), roles)
-
+    buyers = small_table(spark, [(1, "DELTA", "Peru")], "no int, firm string, land string")
+    clerks = small_table(spark, [(1, "ana  ruiz")], "no int, clerk string")
+    sale = (10, 1, 1, date(2021, 5, 1), "sent")
+    sales = small_table(spark, [sale], "no int, buyer int, by int, day date, state string")
+    items = small_table(spark, [(10, 0.1, 3), (10, float("nan"), 1)], "sale int, each double, pieces int")
+    sent = F.col("state") == "sent"
     shop = Source(
         name="shop",
         rank=0,
-        customers=feed([(1, "DELTA", "Peru")], "no int, firm string, land string", customerid="no", companyname="firm", country="land"),
-        employees=feed([(1, "ana  ruiz")], "no int, clerk string", employeeid="no", name="clerk"),
-        orders=feed(
-            [(10, 1, 1, date(2021, 5, 1), "sent")],
-            "no int, buyer int, clerk int, day date, state string",
-            orderid="no",
-            c_ref="buyer",
-            e_ref="clerk",
-            date="day",
-            delivered=F.col("state") == "sent",
-        ),
-        lines=feed([(10, 0.1, 3), (10, float("nan"), 1)], "no int, each double, n int", orderid="no", unit_price="each", quantity="n"),
+        customers=Feed(buyers, {"customerid": "no", "companyname": "firm", "country": "land"}),
+        employees=Feed(clerks, {"employeeid": "no", "name": "clerk"}),
+        orders=Feed(sales, {"orderid": "no", "c_ref": "buyer", "e_ref": "by", "date": "day", "delivered": sent}),
+        lines=Feed(items, {"orderid": "sale", "unit_price": "each", "quantity": "pieces"}),
     )
     star = LiveStar(spark, [*read_sources(spark, miniature), shop])
     facts = star.facts("fact_key", "source", "country", "employee_key", "delivered", "revenue")
