@@ -17,6 +17,7 @@ from orderloom.plans.publish import publish_analyst_report, publish_as_csv, read
 from orderloom.session import build_session
 from orderloom.sources.csv_files import write_csv
 from orderloom.sources.jdbc import Database
+from orderloom.sources.layers import Layer
 from orderloom.warehouse.dimensions import KeyMode
 
 log = logging.getLogger(__name__)
@@ -35,8 +36,19 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"'{text}' is not of the form NAME=VALUE")
+    return name, value
+
+
+def _session(options: argparse.Namespace) -> SparkSession:
+    return build_session(options.master, dict(options.conf))
+
+
 def _refresh(options: argparse.Namespace) -> None:
-    spark = build_session(options.master)
+    spark = _session(options)
     refresh = Refresh(spark, options.exports, options.output, KeyMode(options.key_mode))
     stages = refresh.run(options.stage, options.force)
     for stage, row_counts in stages.items():
@@ -49,14 +61,14 @@ def _refresh(options: argparse.Namespace) -> None:
 def _snapshot(options: argparse.Namespace) -> None:
     connections = json.loads(options.connections.read_text(encoding="utf-8"))
     systems = {name: Database(**settings) for name, settings in connections.items()}
-    report = snapshot(build_session(options.master), systems, f"{options.output}/raw")
+    report = snapshot(_session(options), systems, f"{options.output}/raw")
     report.show(report.count(), truncate=False)
     if failed := report.where("status = 'failed'").count():
         raise InputError(f"{failed} of the exports failed; the others were written")
 
 
 def _analyst_report(options: argparse.Namespace) -> None:
-    spark = build_session(options.master)
+    spark = _session(options)
     datasets = publish_analyst_report(spark, f"{options.output}/warehouse", f"{options.output}/report")
     for name, dataset in datasets.items():
         print(name)
@@ -64,10 +76,16 @@ def _analyst_report(options: argparse.Namespace) -> None:
 
 
 def _csv(options: argparse.Namespace) -> None:
-    for name, rows in publish_as_csv(build_session(options.master), options.layer, options.target).items():
+    for name, rows in publish_as_csv(_session(options), options.layer, options.target).items():
         print(f"{name:<42} {rows:>15,}")
 
 
+def _sql(options: argparse.Namespace) -> None:
+    spark = _session(options)
+    Layer(spark, f"{options.output}/warehouse").create_views()
+    spark.sql(options.statement).show(truncate=False)
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, query in available_queries().items():
         print(f"{name:<31} {inspect.getdoc(query)}")
@@ -77,7 +95,7 @@ def _query(options: argparse.Namespace) -> None:
     query = available_queries().get(options.name)
     if query is None:
         raise InputError(f"There is no query '{options.name}'; see `orderloom list`")
-    rows = query(build_session(options.master), options.exports)
+    rows = query(_session(options), options.exports)
     if options.csv:
         write_csv(rows, options.csv, replace=False)
     elif options.parquet:
@@ -89,6 +107,7 @@ def _query(options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("orderloom", description="Build and report on a multi-source sales warehouse.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable[[argparse.Namespace], None], summary: str) -> argparse.ArgumentParser:
@@ -114,6 +133,10 @@ def _parser() -> argparse.ArgumentParser:
     copy.add_argument("layer")
     copy.add_argument("target")
 
+    sql = command("sql", _sql, "show the first rows of a Spark SQL query over the stored warehouse tables")
+    sql.add_argument("output")
+    sql.add_argument("statement")
+
     command("list", _list, "list the queries")
     query = command("query", _query, "run one query over a folder of Parquet exports")
     query.add_argument("name")

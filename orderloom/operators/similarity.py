@@ -49,7 +49,7 @@ def _candidate_pairs(entries: DataFrame, split: Callable[[DataFrame], DataFrame]
 def _distinct_names(names: DataFrame, shortest: int) -> DataFrame:
     """The names of a one-column table, spread over all tasks because each is about to become many rows."""
     long_enough = names.toDF("name").distinct().where(F.length("name") >= shortest)
-    return long_enough.repartition(shuffle_partitions(names.sparkSession), "name")
+    return long_enough.repartition(shuffle_partitions(names.sparkSession), F.xxhash64("name"))
 
 
 def _ordered_pair(a: Column | str, b: Column | str) -> list[Column]:

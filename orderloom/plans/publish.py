@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.errors import EmptyWarehouseError, MissingTableError
+from orderloom.errors import EmptyWarehouseError
 from orderloom.functions.numbers import MONEY
 from orderloom.operators.groups import union_all
 from orderloom.quality.profiles import audit_load
@@ -43,11 +43,7 @@ def _replace_csv_files(layer: Layer, tables: Mapping[str, DataFrame]) -> dict[st
 
 def publish_as_csv(spark: SparkSession, layer_folder: str, csv_folder: str) -> dict[str, int]:
     """Copy the staged, warehouse or dashboard tables to CSV for tools that need it, and return their row counts."""
-    layer = Layer(spark, layer_folder)
-    names = layer.row_counts()
-    if not names:
-        raise MissingTableError(f"No tables have been stored in {layer_folder}")
-    return _replace_csv_files(Layer(spark, csv_folder), {name: layer.read(name) for name in names})
+    return _replace_csv_files(Layer(spark, csv_folder), Layer(spark, layer_folder).read_all())
 
 
 def read_summary(spark: SparkSession, summary_folder: str, name: str) -> DataFrame:

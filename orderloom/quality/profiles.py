@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import parse_timestamp_lenient
 from orderloom.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT, MONEY, money_sum, parse_number
-from orderloom.operators.groups import most_frequent, value_counts
+from orderloom.operators.groups import most_frequent, union_all, value_counts
 from orderloom.sources.tables import small_table
+from orderloom.warehouse.star import LiveStar
 
 # From the narrowest type to the widest; a column gets the first that fits all its values.
 TYPE_TESTS = {
@@ -77,3 +78,15 @@ def audit_load(
         F.max(year).alias("max_year"),
         (money_sum(revenue) if revenue else F.lit(None)).cast(MONEY).alias("total_revenue"),
     )
+
+
+def audit_sources(star: LiveStar) -> DataFrame:
+    """Per source and kind of record that it delivers, the `row_count` and for orders the span of years."""
+    undated = {"customers": star.customers.candidates, "employees": star.employees.candidates, "lines": star.lines}
+    records = union_all(rows.select("source", F.lit(name).alias("table_name")) for name, rows in undated.items())
+    orders = star.orders.select("source", F.lit("orders").alias("table_name"), F.year("date").alias("year"))
+    return (
+        records.unionByName(orders, allowMissingColumns=True)
+        .groupBy("source", "table_name")
+        .agg(F.count("*").alias("row_count"), F.min("year").alias("min_year"), F.max("year").alias("max_year"))
+    )

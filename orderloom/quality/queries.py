@@ -16,6 +16,11 @@ COERCED_COLUMNS = {
 }
 
 
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of customers, employees, orders and lines that each source delivers, and the years of its orders."""
+    return profiles.audit_sources(LiveStar.from_exports(spark, folder))
+
+
 def source_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """A profile and an inferred type for every column of the `access` tables."""
     return profiles.profile_columns({table: read_table(spark, folder, table) for table in UNTYPED_TABLES})

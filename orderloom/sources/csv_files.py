@@ -26,6 +26,7 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 RECORDS_PER_FILE = 1_000_000
+SPLIT_ABOVE_BYTES = 512 << 20
 
 
 def header_column(header: str) -> Column:
@@ -44,21 +45,29 @@ def write_csv(rows: DataFrame, path: str, replace: bool = True) -> int:
 
 def _scan(spark: SparkSession, path: str, headers: Sequence[str], line_end: str, multiline: bool) -> DataFrame:
     schema = StructType([StructField(header, StringType()) for header in headers])
-    reader = spark.read.schema(schema).options(**DIALECT, enforceSchema=False)
-    return (reader.options(multiLine=True, lineSep=line_end) if multiline else reader).csv(path)
+    reader = spark.read.schema(schema).options(**DIALECT, enforceSchema=False, multiLine=multiline, lineSep=line_end)
+    return reader.csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read every column as text, under the file's own headers.
 
-    Turn `multiline` off for a huge single file without line breaks in its fields, so that Spark can split it.
+    A huge file from another tool is first searched for a line that ends within quotes. Without one it is split.
     """
-    first = spark.read.text(path, lineSep="\n").first()
+    lines = spark.read.text(path, lineSep="\n")
+    first = lines.select("value", "_metadata.file_size").first()
     if first is None:
         raise MissingTableError(f"The CSV export at {path} is empty and has no header")
     line_end = "\r\n" if first.value.endswith("\r") else "\n"
     headers = next(csv.reader([first.value.removeprefix("\N{BYTE ORDER MARK}").removesuffix("\r")]))
-    return _scan(spark, path, headers, line_end, multiline)
+    unclosed = F.regexp_count("value", F.lit('"')) % 2 == 1
+    splittable = first.file_size > SPLIT_ABOVE_BYTES and lines.where(unclosed).isEmpty()
+    return _scan(spark, path, headers, line_end, multiline=not splittable)
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read an export that has no declared schema, to explore it. Guessing types costs a pass and leading zeros."""
+    return spark.read.options(**DIALECT, multiLine=True, inferSchema=True).csv(path)
 
 
 def _typed(text: Column, data_type: str, label: str) -> Column:
@@ -82,14 +91,14 @@ def with_export_headers(rows: DataFrame, table: str) -> DataFrame:
     return rows.withColumnsRenamed(SCHEMAS[table].headers)
 
 
-def read_export(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
+def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a source table's CSV export into its declared names and types.
 
     Columns are found by header, ignoring order, case and padding. Unknown ones are dropped and absent ones stay
     absent. A non-empty value that does not fit its declared type fails the job.
     """
     schema = SCHEMAS[table]
-    text = read_csv_text(spark, path, multiline)
+    text = read_csv_text(spark, path)
     present = {clean_header(header): header for header in reversed(text.columns)}
     found = {name: present[header.lower()] for name, header in schema.headers.items() if header.lower() in present}
     return text.select(

@@ -1,10 +1,22 @@
 """Reading an order system's tables straight from its database."""
 
+import logging
+import math
+import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import takewhile
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StringType
+
+from orderloom.errors import TABLE_FAILURES
+
+log = logging.getLogger(__name__)
+
+# Range bounds are made of these only, so they need no escaping in any SQL dialect.
+CUT_CHARACTERS = "-" + string.digits + string.ascii_uppercase + string.ascii_lowercase
 
 
 @dataclass(frozen=True)
@@ -32,25 +44,45 @@ class Database:
         return self._read(spark, f"({self.catalog_query}) listed").toDF("table_name", "table_type")
 
     def scan(self, spark: SparkSession, table: str, predicates: Sequence[str] | None = None) -> DataFrame:
-        """Read a whole table, divided between connections by ranges of its first integer column.
+        """Read a whole table, divided between connections by ranges of its first integer or else text column.
 
-        The outer ranges are open and the first also takes nulls, so no row is lost or read twice. To divide a table
-        that has no integer column, pass `predicates` of which each row meets exactly one.
+        The outer ranges are open and one takes the nulls, so no row is lost or read twice. To divide it otherwise,
+        pass `predicates` of which each row meets exactly one.
         """
         relation = self.quoted(table)
-        if predicates:
-            return self._read(spark, relation, predicates=list(predicates))
-        whole = self._read(spark, relation)
-        split = next((column.name for column in whole.schema if isinstance(column.dataType, IntegralType)), None)
-        if split is None:
-            return whole
-        column = self.quoted(split)
-        low, high = self._read(spark, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {relation}) span").first()
+        division = {"predicates": list(predicates)} if predicates else self._division(spark, relation)
+        return self._read(spark, relation, **division)
+
+    def _division(self, spark: SparkSession, relation: str) -> dict:
+        fields = self._read(spark, relation).schema.fields
+        names = [f.name for kind in (IntegralType, StringType) for f in fields if isinstance(f.dataType, kind)]
+        if not names or self.max_connections < 2:
+            return {}
+        column = self.quoted(names[0])
+        try:
+            span = self._read(spark, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {relation}) span")
+        except TABLE_FAILURES:
+            log.warning("%s is read over one connection, because the database cannot order %s", relation, column)
+            return {}
+        low, high = span.first()
         if low == high:
-            return whole
-        ranges = {"column": split, "lowerBound": low, "upperBound": high, "numPartitions": self.max_connections}
-        return self._read(spark, relation, **ranges)
+            return {}
+        if isinstance(low, str):
+            return {"predicates": _text_ranges(column, low, high, self.max_connections)}
+        return {"column": names[0], "lowerBound": low, "upperBound": high, "numPartitions": self.max_connections}
 
     def _read(self, spark: SparkSession, relation: str, **division) -> DataFrame:
         properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
         return spark.read.jdbc(self.url, relation, properties=properties, **division)
+
+
+def _text_ranges(column: str, low: str, high: str, count: int) -> list[str]:
+    """Up to `count` predicates that cut a text column at the first character in which its values differ.
+
+    Each excludes all earlier ones, so they divide the rows exactly whatever the database's collation is.
+    """
+    shared = "".join(takewhile(lambda character: character in CUT_CHARACTERS, commonprefix([low, high])))
+    cuts = [shared + character for character in CUT_CHARACTERS if low < shared + character <= high] or [shared]
+    below = [f"({column} < '{cut}')" for cut in cuts[:: math.ceil(len(cuts) / (count - 1))]]
+    ranges = [" AND NOT ".join([test, *below[:index]]) for index, test in enumerate(below)]
+    return [*ranges, f"{column} IS NULL OR NOT ({' OR '.join(below)})"]

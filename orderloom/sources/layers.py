@@ -58,6 +58,18 @@ class Layer:
         """Read a table that `write` stored."""
         return self.spark.read.parquet(self.require(name))
 
+    def read_all(self) -> dict[str, DataFrame]:
+        """Every table that the last run stored, by name."""
+        names = self.row_counts()
+        if not names:
+            raise MissingTableError(f"No tables have been stored in {self.folder}")
+        return {name: self.read(name) for name in names}
+
+    def create_views(self) -> None:
+        """Make the stored tables available to `spark.sql` under their names."""
+        for name, table in self.read_all().items():
+            table.createOrReplaceTempView(name)
+
     def row_counts(self) -> dict[str, int | None] | None:
         """What the last run wrote, or None if the folder has no manifest. Fails if that run did not finish."""
         manifest = files.read_marker(self.spark, self.path(MANIFEST))

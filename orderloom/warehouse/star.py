@@ -22,7 +22,7 @@ from orderloom.sources.layers import Layer
 from orderloom.sources.scratch import materialize
 from orderloom.warehouse.conform import ORDER_COLUMNS, Source, conform_lines, conform_orders
 from orderloom.warehouse.dimensions import CUSTOMERS, EMPLOYEES, DimensionBuild, KeyMode
-from orderloom.warehouse.facts import FACT_COLUMNS, reject_reason, resolve_orders, total_lines
+from orderloom.warehouse.facts import FACT_COLUMNS, REJECT_COLUMNS, reject_reason, resolve_orders, total_lines
 from orderloom.warehouse.systems import read_sources
 
 
@@ -69,17 +69,19 @@ class Star(ABC):
 
     def totals(self, *by: str) -> DataFrame:
         """The KPI measures per combination of the `by` columns. Facts that lack one of those are left out."""
+        # Incomplete groups are dropped by their count. A filter on the columns would parse every date a second time.
+        complete = F.call_function("count", F.lit(1), *by)
         measured = (
             self.facts(*by, "delivered", "revenue")
-            .dropna(subset=list(by))
             .groupBy(*by)
             .agg(
-                F.count("*").alias("total_orders"),
+                complete.alias("total_orders"),
                 F.zeroifnull(F.sum("delivered")).alias("delivered"),
                 money_sum("revenue").alias("total_revenue"),
             )
+            .selectExpr("*", "total_orders - delivered AS not_delivered")
         )
-        return measured.withColumn("not_delivered", F.col("total_orders") - F.col("delivered"))
+        return measured.where("total_orders > 0") if by else measured
 
     def flattened(self, *columns: str) -> "Star":
         """Join these fact columns and labels once, for several reports to share."""
@@ -135,7 +137,8 @@ class LiveStar(Star):
 
     def rejects(self) -> DataFrame:
         """The orders that the fact drops because their customer or employee is unknown, with the revenue lost."""
-        return self.judged_orders(*ORDER_COLUMNS, "revenue").dropna(subset="reason")
+        rejected = materialize(self.judged_orders(*ORDER_COLUMNS).dropna(subset="reason"), "rejected")
+        return resolve_orders(rejected, self.order_revenue).select(*REJECT_COLUMNS)
 
     def _for_both_dimensions(self, step: Callable[[DimensionBuild], Result]) -> list[Result]:
         return run_concurrently(self.spark, step, [self.employees, self.customers])

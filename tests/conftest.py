@@ -19,9 +19,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "3g",
-            # The tests mostly plan and hardly compute, so the optimising compiler would cost more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.ui.explainMode": "simple",
             # A zone whose clocks skipped midnight, to show that no result depends on the zone.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
         },

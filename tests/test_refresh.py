@@ -88,6 +88,8 @@ def test_the_command_line_builds_from_hand_made_csv_files(spark, tmp_path, capsy
 
     assert main(["csv", str(tmp_path / "warehouse"), str(tmp_path / "copy")]) == 0
     assert [row["emp_norm"] for row in csv_records(tmp_path / "copy" / "dim_employees.csv")] == ["ana ruiz", "zoe park"]
+    assert main(["sql", str(tmp_path), "SELECT name FROM fact_orders JOIN dim_employees USING (employee_key)"]) == 0
+    assert "Zoe Park" in capsys.readouterr().out
     assert main(["analyst-report", str(tmp_path)]) == 0
     assert rows_of(Layer(spark, str(tmp_path / "report")).read("preview").select("fact_key")) == [(1,), (2,)]
 

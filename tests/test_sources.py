@@ -4,6 +4,7 @@ import csv
 import random
 import uuid
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
@@ -12,14 +13,15 @@ import pytest
 
 from orderloom.errors import MissingColumnError, MissingTableError
 from orderloom.plans.extract import snapshot
-from orderloom.sources.csv_files import read_csv_text, read_export, with_export_headers, write_csv
+from orderloom.sources import csv_files
+from orderloom.sources.csv_files import read_csv_inferred, read_csv_text, read_export, with_export_headers, write_csv
 from orderloom.sources.jdbc import Database
 from orderloom.sources.layers import MANIFEST, Layer
 from orderloom.sources.line_files import find_line_file
 from orderloom.sources.scratch import scratch_path
 from orderloom.sources.tables import read_table, small_table
 from orderloom.sources.versioned import DELETED, VersionedTable
-from tests.support import bag_of, rows_of
+from tests.support import bag_of, rows_of, settings
 
 
 def test_csv_keeps_every_character(spark, tmp_path):
@@ -54,15 +56,35 @@ def test_a_typed_export_comes_back_with_its_types(spark, odd_exports, tmp_path):
     assert bag_of(read_back) == bag_of(orders.replace("", None))
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_an_export_from_another_tool_is_read_by_its_headers(spark, tmp_path, multiline):
+@pytest.mark.parametrize("split_above", [10**9, 0])
+def test_an_export_from_another_tool_is_read_by_its_headers(spark, tmp_path, monkeypatch, split_above):
+    monkeypatch.setattr(csv_files, "SPLIT_ABOVE_BYTES", split_above)
     path = tmp_path / "Orders.csv"
     path.write_bytes('\ufeff ORDERDATE ,Extra,OrderID,"CustomerID"\r\n2020-01-02,x,7,007\r\n,y,8,"A,B"\r\n'.encode())
-    orders = read_export(spark, str(path), "sql_orders", multiline)
+    orders = read_export(spark, str(path), "sql_orders")
     assert orders.columns == ["order_id", "customer_id", "order_date"]
     assert rows_of(orders) == [(7, "007", datetime(2020, 1, 2)), (8, "A,B", None)]
 
 
+@pytest.mark.parametrize(("note", "is_split"), [('say "hi",\rthen go', True), ("two\nlines", False)])
+def test_a_huge_file_is_split_unless_a_record_spans_lines(spark, tmp_path, monkeypatch, note, is_split):
+    monkeypatch.setattr(csv_files, "SPLIT_ABOVE_BYTES", 1000)
+    rows = [(str(number), note if number == 700 else "plain") for number in range(1000)]
+    with (tmp_path / "Orders.csv").open("w", newline="") as file:
+        csv.writer(file, quoting=csv.QUOTE_ALL, lineterminator="\n").writerows([("ID", "Notes"), *rows])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        orders = read_csv_text(spark, str(tmp_path / "Orders.csv"))
+        assert (orders.rdd.getNumPartitions() > 1) == is_split
+        assert bag_of(orders) == Counter(rows)
+
+
+def test_types_are_inferred_only_on_request(spark, tmp_path):
+    path = tmp_path / "Territories.csv"
+    path.write_text('Code,Name,Active\n05021,"Two\nlines ",True\n')
+    assert rows_of(read_csv_text(spark, str(path))) == [("05021", "Two\nlines ", "True")]
+    assert rows_of(read_csv_inferred(spark, str(path))) == [(5021, "Two\nlines ", True)]
+
+
 def test_an_unreadable_date_fails_a_typed_scan(spark, tmp_path):
     (tmp_path / "Orders.csv").write_text("OrderID,OrderDate\n1,2020-02-31\n")
     with pytest.raises(Exception, match="Cannot read sql_orders.order_date"):
@@ -98,6 +120,8 @@ def database(staff):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     for name, table in {'"Employee List"': staff, '"Names ""only"""': staff.select("name")}.items():
         table.coalesce(1).write.jdbc(f"{url};create=true", name)
+    codes = staff.select(staff["Employee ID"].cast("string").alias("code")).dropna().coalesce(1)
+    codes.write.option("createTableColumnTypes", "code VARCHAR(30)").jdbc(url, '"Codes"')
     kind = "CASE WHEN TABLETYPE = 'T' THEN 'BASE TABLE' ELSE 'OTHER' END"
     return Database(url, catalog_query=f"SELECT TABLENAME, {kind} AS kind FROM SYS.SYSTABLES", max_connections=5)
 
@@ -111,11 +135,18 @@ def test_a_divided_scan_reads_each_row_once(spark, database, staff):
     assert bag_of(database.scan(spark, "Employee List", halves)) == bag_of(staff)
 
 
+def test_a_table_without_integers_is_divided_by_its_text(spark, database):
+    scanned = database.scan(spark, "Codes")
+    assert scanned.rdd.getNumPartitions() == 5
+    assert bag_of(scanned) == bag_of(replace(database, max_connections=1).scan(spark, "Codes"))
+
+
 def test_an_unreachable_database_does_not_stop_the_snapshot_of_another(spark, database, tmp_path):
     systems = {"access": Database("jdbc:derby:memory:absent"), "sql": database}
     assert bag_of(snapshot(spark, systems, str(tmp_path))) == Counter(
         [
             ("access", None, None, "failed", None),
+            ("sql", "Codes", "Codes.csv", "ok", 43),
             ("sql", "Employee List", "Employee List.csv", "ok", 44),
             ("sql", 'Names "only"', "Names only.csv", "ok", 44),
         ]
