@@ -16,6 +16,8 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLED = 10
 # A key is hot if it would fill more than this part of an average shuffle partition.
 HOT_SHARE_OF_PARTITION = 0.25
+# Thinning out a table pays only if it is at least this many times larger than the rows that look into it.
+MIN_THINNING_RATIO = 10
 
 
 @dataclass(frozen=True, eq=False)
@@ -27,49 +29,54 @@ class Lookup:
     how: str = "left"
 
 
+def _bytes(plan: JavaObject) -> int:
+    return int(plan.stats().sizeInBytes())
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all that `rows` are read from. An input of unknown size, such as a database, counts as huge."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_bytes(inputs.apply(index)) for index in range(inputs.size()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether `rows` fit the session's broadcast limit, going by the sizes of the files that they are read from.
 
-    The planner's own estimate allows for unread columns, but multiplies the sides of a join; so the plain sum of the
-    inputs counts too. Inputs of unknown size, such as a database, are never small.
+    The planner's own estimate allows for unread columns but multiplies the sides of a join, so the plain sum of the
+    inputs is tried first.
     """
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    query = rows._jdf.queryExecution()
-    inputs = query.analyzed().collectLeaves()
-    if sum(_bytes(inputs.apply(index)) for index in range(inputs.size())) <= limit:
-        return True
-    return limit > 0 and _bytes(query.optimizedPlan()) <= limit
-
-
-def _bytes(plan: JavaObject) -> int:
-    return int(plan.stats().sizeInBytes())
+    return limit > 0 and (_input_bytes(rows) <= limit or _bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit)
 
 
 def look_up(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Join `rows` to each lookup table in turn. The result is that of plain joins; only the plan differs.
 
     * A small table is broadcast, and `rows` do not move.
-    * If `rows` are small, their keys are broadcast to thin out the table before it moves.
+    * If `rows` are small and the table is far larger, their keys are broadcast to thin it out before it moves.
     * Otherwise both sides are shuffled. The rows of each hot key, found in a sample, are dealt over several
       partitions, and the table's rows for that key are repeated in each.
 
     Every `on` column must be a column of `rows`, and neither side may be much larger than what it is read from.
     """
     large = [lookup for lookup in lookups if not is_small(lookup.table)]
-    few_rows = bool(large) and is_small(rows)
-    hot = {} if few_rows or not large else _hot_keys(rows, large)
+    thinned = [
+        lookup
+        for lookup in large
+        if _input_bytes(lookup.table) >= MIN_THINNING_RATIO * _input_bytes(rows) and is_small(rows)
+    ]
+    shuffled = [lookup for lookup in large if lookup not in thinned]
+    hot = _hot_keys(rows, shuffled) if shuffled else {}
+
     # The partition id separates identical rows. Unlike a random number, it is the same when a task is run again.
     joined = rows.withColumn("_lot", F.xxhash64(F.spark_partition_id(), *rows.columns)) if hot else rows
     for lookup in lookups:
         table, on = lookup.table, list(lookup.on)
-        if lookup in hot:
-            joined = _salted_join(joined, lookup, hot[lookup])
-            continue
         if lookup not in large:
             table = F.broadcast(table)
-        elif few_rows:
-            table = table.join(F.broadcast(rows.select(*on)), on, "left_semi")
-        joined = joined.join(table, on, lookup.how)
+        elif lookup in thinned:
+            table = table.join(F.broadcast(rows.select(*on).distinct()), on, "left_semi")
+        joined = _salted_join(joined, lookup, hot[lookup]) if lookup in hot else joined.join(table, on, lookup.how)
     return joined.drop("_lot") if hot else joined
 
 
