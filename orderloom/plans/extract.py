@@ -58,10 +58,12 @@ class ExportedSystem:
 
     @classmethod
     def warehouse_inputs(cls, spark: SparkSession, folder: str, system: str) -> "ExportedSystem":
-        """Those of the system's `WAREHOUSE_INPUTS` that the folder holds."""
+        """The system's `WAREHOUSE_INPUTS`. Its order lines, which are optional, are left out if they are absent."""
         kind = "TABLE" if system == ACCESS else "BASE TABLE"
-        wanted = [(name, kind, f"{system}_{table}") for table, name in WAREHOUSE_INPUTS.items()]
-        return cls(folder, [entry for entry in wanted if files.exists(spark, table_path(folder, entry[2]))])
+        objects = {table: (name, kind, f"{system}_{table}") for table, name in WAREHOUSE_INPUTS.items()}
+        if not files.exists(spark, table_path(folder, f"{system}_order_details")):
+            del objects["order_details"]
+        return cls(folder, list(objects.values()))
 
     def fingerprint(self, spark: SparkSession) -> str:
         """A value that changes whenever one of the exports does."""

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.numbers import money_sum
+from orderloom.operators.groups import union_all
 from orderloom.sources.scratch import materialize
 from orderloom.sources.versioned import DELETED, VersionedTable
-from orderloom.warehouse.star import StoredStar
+from orderloom.warehouse.star import MEASURE_SUMS, StoredStar
 
 # The summary's measures, under the names that the restatement gives them after "old_" and "new_".
 MEASURES = {"orders": "total_orders", "delivered": "delivered", "revenue": "total_revenue"}
@@ -25,17 +25,17 @@ def restate_months(summary: VersionedTable, fact: VersionedTable) -> DataFrame:
     """
     version = fact.require()
     before, after = fact.difference(fact.version(summary.require().notes["fact_version"]), version)
-    parts = (
-        summary.read()
-        .withColumns({"old": F.lit(True), "new": F.lit(1)})
-        .unionByName(StoredStar(before).totals("period").withColumns({"old": F.lit(False), "new": F.lit(-1)}))
-        .unionByName(StoredStar(after).totals("period").withColumns({"old": F.lit(False), "new": F.lit(1)}))
-    )
+    totals = {
+        "stored": summary.read(),
+        "taken out": StoredStar(before).totals("period"),
+        "put in": StoredStar(after).totals("period"),
+    }
+    parts = union_all(rows.withColumn("part", F.lit(part)) for part, rows in totals.items())
     figures = []
     for name, column in MEASURES.items():
-        total = money_sum if name == "revenue" else F.sum
-        figures.append(total(F.when(F.col("old"), F.col(column)).otherwise(0)).alias(f"old_{name}"))
-        figures.append(total(F.when(F.col("new") > 0, F.col(column)).otherwise(-F.col(column))).alias(f"new_{name}"))
+        total, value = MEASURE_SUMS[column], F.col(column)
+        figures.append(total(F.when(F.col("part") == "stored", value).otherwise(0)).alias(f"old_{name}"))
+        figures.append(total(F.when(F.col("part") == "taken out", -value).otherwise(value)).alias(f"new_{name}"))
     differs = F.greatest(*(F.col(f"old_{name}") != F.col(f"new_{name}") for name in MEASURES))
     changed = materialize(parts.groupBy("period").agg(*figures).where(differs), "restated")
 

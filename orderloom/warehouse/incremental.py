@@ -67,6 +67,8 @@ def apply_order_updates(fact: VersionedTable, star: LiveStar, updates: DataFrame
 
     A changed order keeps its key, new orders get the next keys in order id order, and an order that is deleted or no
     longer resolves leaves the fact. `star` supplies members and revenue. Only the changed rows are written.
+
+    The fact does not record when an order changed, so a batch must hold the latest update of each order in it.
     """
     last_key = _last_key(fact)
     # A deleted order is treated as one without a customer: neither may have a fact.

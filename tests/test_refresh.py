@@ -99,6 +99,7 @@ def test_the_command_line_runs_queries_and_reports_bad_input(spark, miniature, t
     assert "kpi_by_month" in capsys.readouterr().out
     assert main(["query", "top_countries", miniature, "--csv", str(tmp_path / "top")]) == 0
     assert [row["country"] for row in csv_records(tmp_path / "top")] == ["France", "USA"]
+    assert main(["refresh", str(tmp_path / "out"), "--exports", str(tmp_path / "nowhere")]) == 1
     assert main(["query", "no_such_query", miniature]) == 1
     assert main(["query", "dim_customers", str(tmp_path / "nowhere")]) == 1
 

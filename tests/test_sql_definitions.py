@@ -1,5 +1,6 @@
 """Every query whose result SQL can state gives exactly that result."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -8,7 +9,7 @@ from orderloom.cli import available_queries
 from orderloom.errors import EmptyWarehouseError
 from orderloom.session import run_concurrently
 from orderloom.sql_definitions import sql_definition
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 QUERIES = available_queries()
 # Estimates, samples, models and transliteration are tested by their properties instead.
@@ -40,7 +41,9 @@ def comparisons(spark, odd_exports, request):
     """The selected comparisons, run side by side: on tables this small, one query keeps only one core busy."""
 
     def compare(name):
-        assert_matches_sql(QUERIES[name](spark, odd_exports), sql_definition(name), odd_exports)
+        result = QUERIES[name](spark, odd_exports)
+        assert_matches_sql(result, sql_definition(name), odd_exports)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
     selected = [test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames]
     with ThreadPoolExecutor(6) as pool:
