@@ -22,11 +22,19 @@ MIN_THINNING_RATIO = 10
 
 @dataclass(frozen=True, eq=False)
 class Lookup:
-    """A table to join by equal `on` columns. `how` is "left", "inner", "left_semi" or "left_anti"."""
+    """A table to join by equal `on` columns. `how` is "left", "inner", "left_semi" or "left_anti".
+
+    Turn `may_broadcast` off for a table that is about as long as the rows that look into it.
+    """
 
     table: DataFrame
     on: Sequence[str]
     how: str = "left"
+    may_broadcast: bool = True
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _bytes(plan: JavaObject) -> int:
@@ -45,7 +53,7 @@ def is_small(rows: DataFrame) -> bool:
     The planner's own estimate allows for unread columns but multiplies the sides of a join, so the plain sum of the
     inputs is tried first.
     """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    limit = _broadcast_limit(rows)
     return limit > 0 and (_input_bytes(rows) <= limit or _bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit)
 
 
@@ -54,27 +62,24 @@ def look_up(rows: DataFrame, *lookups: Lookup) -> DataFrame:
 
     * A small table is broadcast, and `rows` do not move.
     * If `rows` are small and the table is far larger, their keys are broadcast to thin it out before it moves.
-    * Otherwise both sides are shuffled. The rows of each hot key, found in a sample, are dealt over several
-      partitions, and the table's rows for that key are repeated in each.
+    * Otherwise both sides are shuffled. Unless `rows` are small, those of each hot key, found in a sample, are
+      dealt over several partitions, and the table's rows for that key are repeated in each.
 
     Every `on` column must be a column of `rows`, and neither side may be much larger than what it is read from.
     """
-    large = [lookup for lookup in lookups if not is_small(lookup.table)]
-    thinned = [
-        lookup
-        for lookup in large
-        if _input_bytes(lookup.table) >= MIN_THINNING_RATIO * _input_bytes(rows) and is_small(rows)
-    ]
-    shuffled = [lookup for lookup in large if lookup not in thinned]
-    hot = _hot_keys(rows, shuffled) if shuffled else {}
+    small = [lookup for lookup in lookups if is_small(lookup.table)]
+    shuffled = [lookup for lookup in lookups if not (lookup.may_broadcast and lookup in small)]
+    row_bytes = _input_bytes(rows)
+    few_rows = row_bytes <= _broadcast_limit(rows)
+    hot = _hot_keys(rows, shuffled) if shuffled and not few_rows else {}
 
     # The partition id separates identical rows. Unlike a random number, it is the same when a task is run again.
     joined = rows.withColumn("_lot", F.xxhash64(F.spark_partition_id(), *rows.columns)) if hot else rows
     for lookup in lookups:
         table, on = lookup.table, list(lookup.on)
-        if lookup not in large:
-            table = F.broadcast(table)
-        elif lookup in thinned:
+        if lookup in small:
+            table = F.broadcast(table) if lookup.may_broadcast else table.hint("shuffle_hash")
+        elif few_rows and _input_bytes(table) >= MIN_THINNING_RATIO * row_bytes:
             table = table.join(F.broadcast(rows.select(*on).distinct()), on, "left_semi")
         joined = _salted_join(joined, lookup, hot[lookup]) if lookup in hot else joined.join(table, on, lookup.how)
     return joined.drop("_lot") if hot else joined

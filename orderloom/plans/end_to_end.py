@@ -15,6 +15,7 @@ from orderloom.plans.extract import ExportedSystem, snapshot
 from orderloom.plans.publish import publish_dashboard, publish_kpis, stacked_summaries
 from orderloom.plans.refresh import read_stored_sources, refresh_warehouse
 from orderloom.plans.stage import stage_access
+from orderloom.session import run_concurrently
 from orderloom.sources import files
 from orderloom.sources.layers import Layer
 from orderloom.warehouse.dimensions import KeyMode
@@ -23,7 +24,9 @@ from orderloom.warehouse.systems import ACCESS, SQL
 
 log = logging.getLogger(__name__)
 
-STAGE_NAMES = ("extract", "stage", "warehouse", "kpis", "dashboard")
+# The stages in order. Those of one step do not depend on each other and run side by side.
+STEPS = (("extract",), ("stage",), ("warehouse",), ("kpis", "dashboard"))
+STAGE_NAMES = tuple(name for step in STEPS for name in step)
 
 
 @dataclass(frozen=True)
@@ -95,7 +98,11 @@ class Refresh:
         wanted = set(self.stages if stages is None else stages)
         if unknown := wanted - set(self.stages):
             raise InputError(f"Cannot run {sorted(unknown)}; the stages of this refresh are {list(self.stages)}")
-        return {name: self._run_stage(name, force) for name in self.stages if name in wanted}
+        row_counts = {}
+        for step in STEPS:
+            names = [name for name in step if name in wanted]
+            row_counts.update(run_concurrently(self.spark, lambda name: (name, self._run_stage(name, force)), names))
+        return row_counts
 
     def kpis(self) -> DataFrame:
         """The KPIs as the last run wrote them."""

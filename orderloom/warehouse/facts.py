@@ -19,7 +19,7 @@ def total_lines(lines: DataFrame) -> DataFrame:
 
 def resolve_orders(orders: DataFrame, order_revenue: DataFrame, *members: Lookup) -> DataFrame:
     """Give orders their `revenue` and their members' labels. An order without lines or without an id earns 0."""
-    totals = Lookup(order_revenue.select(*ORDER_IDENTITY, "revenue"), ORDER_IDENTITY)
+    totals = Lookup(order_revenue.select(*ORDER_IDENTITY, "revenue"), ORDER_IDENTITY, may_broadcast=False)
     earned = F.when(F.col("orderid") != "", F.col("revenue"))
     return look_up(orders, totals, *members).withColumn("revenue", F.coalesce(earned, F.lit(0).cast(MONEY)))
 

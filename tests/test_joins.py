@@ -52,6 +52,11 @@ def test_a_table_is_broadcast_only_within_the_session_limit(spark, orders, custo
         assert "Broadcast" not in physical_plan(look_up(orders, Lookup(customers, ["customer"])))
 
 
+def test_a_table_that_grows_with_the_rows_is_not_broadcast_even_while_small(orders, customers):
+    joined = look_up(orders, Lookup(customers, ["customer"], may_broadcast=False))
+    assert "ShuffledHashJoin" in physical_plan(joined)
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
 def test_a_few_rows_thin_out_a_large_table(spark, customers, how):
     batch = spark.range(995, 1005).select(F.col("id").alias("customer")).union(spark.range(995, 997))
