@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.errors import EmptyWarehouseError
+from orderloom.errors import EmptyWarehouseError, InputError
 from orderloom.functions.numbers import MONEY
 from orderloom.operators.groups import union_all
 from orderloom.quality.profiles import audit_load
@@ -43,6 +43,8 @@ def _replace_csv_files(layer: Layer, tables: Mapping[str, DataFrame]) -> dict[st
 
 def publish_as_csv(spark: SparkSession, layer_folder: str, csv_folder: str) -> dict[str, int]:
     """Copy the staged, warehouse or dashboard tables to CSV for tools that need it, and return their row counts."""
+    if csv_folder.rstrip("/") == layer_folder.rstrip("/"):
+        raise InputError("The CSV copy needs a folder of its own")
     return _replace_csv_files(Layer(spark, csv_folder), Layer(spark, layer_folder).read_all())
 
 

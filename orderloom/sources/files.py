@@ -1,6 +1,7 @@
 """Folder listings and small marker files, on any file system that Spark can read."""
 
 import json
+import re
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +34,12 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
 
 def parquet_columns(spark: SparkSession, file: str) -> set[str]:
-    """The lower-cased column names in one Parquet file's footer, read without starting a Spark job."""
+    """The lower-cased columns of a Parquet file and of the partitions that it lies in, read without a Spark job."""
     _, location = _locate(spark, file)
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
     schema = reader.readFooter(spark._jsc.hadoopConfiguration(), location).getFileMetaData().getSchema()
-    return {schema.getFieldName(index).lower() for index in range(schema.getFieldCount())}
+    stored = map(schema.getFieldName, range(schema.getFieldCount()))
+    return {name.lower() for name in (*stored, *re.findall(r"/([^/=]+)=", file))}
 
 
 def create_temporary_folder(spark: SparkSession, folder: str) -> None:

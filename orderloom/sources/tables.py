@@ -107,7 +107,7 @@ def read_table(spark: SparkSession, folder: str, table: str, required: bool = Tr
         return small_table(spark, [], schema.ddl)
     rows = spark.read.schema(schema.ddl).parquet(path)
     first_file = next(iter(rows._jdf.inputFiles()), None)
-    absent = set(schema.types) - files.parquet_columns(spark, unquote(first_file)) if first_file else ()
+    absent = set(schema.types) - files.parquet_columns(spark, unquote(first_file)) if first_file else set()
     return rows.drop(*absent) if absent else rows
 
 

@@ -39,7 +39,7 @@ class YearSlices:
 
     def load(self, fact: DataFrame, years: Iterable[int | str]) -> None:
         """Replace the slices of these years in one pass over the fact, leaving the others untouched."""
-        names = {str(year) for year in years}
+        names = {UNDATED if year == UNDATED else str(int(year)) for year in years}
         chosen = fact.where(_slice_name().isin(*names))
         filled = set(years_of(chosen))
         writer = chosen.withColumn(SLICE, _slice_name()).write.partitionBy(SLICE)

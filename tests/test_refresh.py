@@ -86,6 +86,7 @@ def test_the_command_line_builds_from_hand_made_csv_files(spark, tmp_path, capsy
     (summary,) = csv_records(tmp_path / "summaries" / "orders_by_country.csv")
     assert (summary["country"], summary["total_orders"], float(summary["total_revenue"])) == ("NA", "2", 10)
 
+    assert main(["csv", str(tmp_path / "warehouse"), str(tmp_path / "warehouse")]) == 1
     assert main(["csv", str(tmp_path / "warehouse"), str(tmp_path / "copy")]) == 0
     assert [row["emp_norm"] for row in csv_records(tmp_path / "copy" / "dim_employees.csv")] == ["ana ruiz", "zoe park"]
     assert main(["sql", str(tmp_path), "SELECT name FROM fact_orders JOIN dim_employees USING (employee_key)"]) == 0

@@ -85,6 +85,12 @@ def test_types_are_inferred_only_on_request(spark, tmp_path):
     assert rows_of(read_csv_inferred(spark, str(path))) == [(5021, "Two\nlines ", True)]
 
 
+def test_a_partitioned_parquet_export_keeps_its_partition_column(spark, miniature, tmp_path):
+    customers = read_table(spark, miniature, "sql_customers")
+    customers.write.partitionBy("country").parquet(str(tmp_path / "sql_customers.parquet"))
+    assert bag_of(read_table(spark, str(tmp_path), "sql_customers").select(customers.columns)) == bag_of(customers)
+
+
 def test_an_unreadable_date_fails_a_typed_scan(spark, tmp_path):
     (tmp_path / "Orders.csv").write_text("OrderID,OrderDate\n1,2020-02-31\n")
     with pytest.raises(Exception, match="Cannot read sql_orders.order_date"):
