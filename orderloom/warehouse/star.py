@@ -158,14 +158,15 @@ class LiveStar(Star):
     def _join(self, columns: set[str]) -> DataFrame:
         if "fact_key" not in columns:
             return self._resolve(columns, "inner")
-        facts = self._resolve(columns | {"orderid", "date", "shipped"}, "inner")
-        return number_rows(facts, "fact_key", self._fact_order())
+        return self._numbered(self._resolve(columns | {"orderid", "date", "shipped"}, "inner"))
 
-    def _fact_order(self) -> list[Column | str]:
-        """Source by source, then by order id. Putting shorter ids first sorts numeric ones by value."""
+    def _numbered(self, facts: DataFrame) -> DataFrame:
+        """Key the facts source by source, then by order id. Putting shorter ids first sorts numeric ones by value."""
         rank = F.coalesce(*(F.when(F.col("source") == source.name, source.rank) for source in self.sources))
-        dates = (F.asc_nulls_last("date"), F.asc_nulls_last("shipped"))
-        return [rank, F.length("orderid"), "orderid", *dates, "c_ref", "e_ref"]
+        # As columns these are computed once per row; as sort expressions, once per comparison.
+        leading = {"_rank": rank, "_id_length": F.length("orderid")}
+        order = [*leading, "orderid", F.asc_nulls_last("date"), F.asc_nulls_last("shipped"), "c_ref", "e_ref"]
+        return number_rows(facts.withColumns(leading), "fact_key", order).drop(*leading)
 
 
 @dataclass(frozen=True, eq=False)

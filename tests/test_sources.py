@@ -48,6 +48,16 @@ def test_csv_keeps_every_character(spark, tmp_path):
     assert by_another_reader == Counter(tuple(value or "" for value in row) for row in rows)
 
 
+@pytest.mark.parametrize("split_above", [10**9, 0])
+def test_awkward_columns_that_are_not_selected_do_not_shift_the_others(spark, tmp_path, monkeypatch, split_above):
+    monkeypatch.setattr(csv_files, "SPLIT_ABOVE_BYTES", split_above)
+    draw = random.Random(6)
+    rows = [("".join(draw.choices('",\\ x\r', k=draw.randrange(7))), str(number)) for number in range(3000)]
+    write_csv(small_table(spark, rows, "notes string, id string"), str(tmp_path / "table.csv"))
+    ids = read_csv_text(spark, str(tmp_path / "table.csv")).select("id")
+    assert bag_of(ids) == Counter((number,) for _, number in rows)
+
+
 def test_a_typed_export_comes_back_with_its_types(spark, odd_exports, tmp_path):
     orders = read_table(spark, odd_exports, "sql_orders")
     write_csv(with_export_headers(orders, "sql_orders"), str(tmp_path / "Orders.csv"))
