@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from orderloom.session import shuffle_partitions
 
-SAMPLE_FRACTION = 0.01
+# Hot keys are sought in this much input per shuffle partition, but in no less than a fixed share of it.
+SAMPLE_BYTES_PER_PARTITION = 256 << 10
+MIN_SAMPLE_FRACTION = 1e-4
 # A key that was sampled fewer times than this cannot be told from noise.
 MIN_SAMPLED = 10
 # A key is hot if it would fill more than this part of an average shuffle partition.
@@ -94,9 +96,12 @@ def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> dict[Lookup, dict[i
 
     One sampled pass serves all the lookups. Only a few keys per shuffle partition can be hot, which bounds the result.
     """
+    partitions = shuffle_partitions(rows.sparkSession)
+    wanted_bytes = partitions * SAMPLE_BYTES_PER_PARTITION
+    fraction = max(wanted_bytes / max(_input_bytes(rows), wanted_bytes), MIN_SAMPLE_FRACTION)
     hashes = F.posexplode(F.array(*(_key_hash(lookup.on) for lookup in lookups))).alias("lookup", "key")
-    counts = rows.sample(SAMPLE_FRACTION, seed=0).select(hashes).groupBy("lookup", "key").count()
-    share = HOT_SHARE_OF_PARTITION / shuffle_partitions(rows.sparkSession) / len(lookups)
+    counts = rows.sample(fraction, seed=0).select(hashes).groupBy("lookup", "key").count()
+    share = HOT_SHARE_OF_PARTITION / partitions / len(lookups)
     allowance = counts.agg(F.greatest(F.sum("count") * share, F.lit(MIN_SAMPLED))).scalar()
     loads = counts.select("lookup", "key", (F.col("count") / allowance).alias("load"))
     hot: dict[Lookup, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))

@@ -11,13 +11,24 @@ from pyspark.sql import functions as F
 from orderloom.errors import MissingColumnError, MissingTableError
 from orderloom.reports import kpis
 from orderloom.sources.tables import read_table, small_table
+from orderloom.sql_definitions import sql_definition
 from orderloom.warehouse.conform import Feed, Source
 from orderloom.warehouse.dimensions import KeyMode, calendar
+from orderloom.warehouse.queries import fact_orders
 from orderloom.warehouse.staging import stage_customers, stage_employees, stage_orders
 from orderloom.warehouse.star import LiveStar, StoredStar
 from orderloom.warehouse.systems import read_sources
 from tests.samples import MINIATURE
-from tests.support import bag_of, physical_plan, rows_of, source_table, write_exports
+from tests.support import (
+    AT_SCALE,
+    assert_matches_sql,
+    bag_of,
+    physical_plan,
+    rows_of,
+    settings,
+    source_table,
+    write_exports,
+)
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +55,11 @@ def test_ids_resolve_within_their_source_and_through_merged_duplicates(star):
     assert rows_of(star.rejects().select("orderid", "revenue", "reason")) == [("12", 99, "customer")]
 
 
+def test_the_fact_is_the_same_under_the_plans_of_a_large_cluster(spark, odd_exports):
+    with settings(spark, AT_SCALE):
+        assert_matches_sql(fact_orders(spark, odd_exports), sql_definition("fact_orders"), odd_exports)
+
+
 def test_the_legacy_lookup_misattributes_and_loses_orders(spark, miniature):
     legacy = LiveStar.from_exports(spark, miniature, KeyMode.LEGACY)
     assert rows_of(kpis.by_employee(legacy)) == [("zoe o'neil-park", 3, 1, 37, 2)]
