@@ -49,16 +49,21 @@ def create_temporary_folder(spark: SparkSession, folder: str) -> None:
         file_system.deleteOnExit(location)
 
 
-def write_marker(spark: SparkSession, path: str, content: dict) -> None:
-    """Write a small JSON file, replacing its earlier content."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, replacing its earlier content."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_marker(spark: SparkSession, path: str, content: dict) -> None:
+    """Write a small JSON file, replacing its earlier content."""
+    write_bytes(spark, path, json.dumps(content).encode())
+
+
 def read_marker(spark: SparkSession, path: str) -> dict | None:
     """Read a marker: None if it is absent, and empty if its writer was stopped half way."""
     file_system, location = _locate(spark, path)
