@@ -94,6 +94,18 @@ def _kept_text(text: Column, runs: Column) -> Column:
     return F.when(runs.isNull(), text).otherwise(F.array_join(kept, "\n"))
 
 
+def _apply_bitmaps(documents: DataFrame, min_length: int, id_column: str, text_column: str) -> DataFrame:
+    """Each cleaned `row` as a struct, which keeps its column names apart from ours, with its counts."""
+    bitmaps = keep_bitmaps(documents, min_length, id_column, text_column)
+    rows = documents.select(*_identity(id_column, text_column), F.struct("*").alias("row"))
+    text = F.col("row")[text_column]
+    return attach(rows, bitmaps, _DOCUMENT).select(
+        F.col("row").withField(text_column, _kept_text(text, F.col("runs"))).alias("row"),
+        F.size(_lines(text)).cast("long").alias("n_lines"),
+        F.zeroifnull("n_dropped").alias("n_dropped"),
+    )
+
+
 def dedup_lines(
     documents: DataFrame, min_length: int = 10, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -107,13 +119,12 @@ def dedup_lines(
     Other columns pass through, except that the two counts replace any of their name. Cost is linear in a text's
     length, and an empty table gives an empty one.
     """
-    bitmaps = keep_bitmaps(documents, min_length, id_column, text_column)
-    rows = documents.select(*_identity(id_column, text_column), F.struct("*").alias("row"))
-    text = F.col("row")[text_column]
-    cleaned = (
-        F.col("row")
-        .withField(text_column, _kept_text(text, F.col("runs")))
-        .withField("n_lines", F.size(_lines(text)).cast("long"))
-        .withField("n_dropped", F.zeroifnull("n_dropped"))
-    )
-    return attach(rows, bitmaps, _DOCUMENT).select(cleaned.alias("row")).select("row.*")
+    counted = F.col("row").withField("n_lines", F.col("n_lines")).withField("n_dropped", F.col("n_dropped"))
+    return _apply_bitmaps(documents, min_length, id_column, text_column).select(counted.alias("row")).select("row.*")
+
+
+def drop_repeated_lines(
+    documents: DataFrame, min_length: int = 10, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """Like `dedup_lines`, but with just the columns that it is given."""
+    return _apply_bitmaps(documents, min_length, id_column, text_column).select("row.*")

@@ -1,14 +1,17 @@
 """The corpus operators over a folder of Parquet tables, with the settings used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.llm.embedding_dedup import link_embeddings
 from orderloom.llm.jaccard import JaccardJoin
 from orderloom.llm.line_dedup import dedup_lines
 from orderloom.llm.mixing import Recipe, allot_copies
+from orderloom.llm.neighbours import NeighbourSearch
 from orderloom.llm.packing import pack_documents
 from orderloom.llm.suffix_dedup import remove_repeats
 from orderloom.llm.token_counts import count_tokens
+from orderloom.llm.toxicity import fit_toxicity
 from orderloom.sources.tables import table_path
 
 CONTEXT_TOKENS = 1024
@@ -54,6 +57,28 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return piece_placements(read_corpus_table(spark, folder)).drop("ids")
 
 
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that a model may learn from. A fifth of all ids is held out to test it."""
+    return read_corpus_table(spark, folder, "labels").where(~_held_out())
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the held-out ones."""
+    documents = read_corpus_table(spark, folder)
+    score = fit_toxicity(documents, training_labels(spark, folder)).score(spark, F.col("text"))
+    scored = documents.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links and group among those of its label, at a cosine of at least 0.93."""
+    return link_embeddings(read_corpus_table(spark, folder, "embeddings"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much each document loses to passages of 100 bytes that stand earlier, and a digest of what remains."""
     return remove_repeats(read_corpus_table(spark, folder)).select(
@@ -69,3 +94,9 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document loses to earlier documents, and a digest of what remains."""
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     return dedup_lines(read_corpus_table(spark, folder)).select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest of all embeddings to each one whose id is divisible by 50."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    return NeighbourSearch().search(embeddings, embeddings.where(F.col("vec_id") % 50 == 0))

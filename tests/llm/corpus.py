@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,3 +48,8 @@ def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -
         if low != high:
             roots = {node: low if root == high else root for node, root in roots.items()}
     return roots
+
+
+def unit_vectors(vectors: Sequence) -> np.ndarray:
+    matrix = np.array(vectors, np.float64)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

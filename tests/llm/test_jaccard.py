@@ -12,7 +12,14 @@ from hypothesis import strategies as st
 
 from orderloom.llm import queries
 from orderloom.llm.jaccard import JaccardJoin, suffix_bound
-from tests.llm.corpus import documents_of, edited, generated_rows, made_up_words, smallest_reachable, with_clashing_columns
+from tests.llm.corpus import (
+    documents_of,
+    edited,
+    generated_rows,
+    made_up_words,
+    smallest_reachable,
+    with_clashing_columns,
+)
 from tests.support import AT_SCALE, data_folder, rows_of, settings
 
 
@@ -48,14 +55,15 @@ def tangled_corpus(seed: int) -> list[tuple]:
 @search_settings(deadline=None, database=None)
 @given(st.sets(st.integers(0, 60), min_size=1), st.sets(st.integers(0, 60), min_size=1))
 def test_the_suffix_filter_never_underrates_an_overlap(left, right):
-    assert len(left & right) <= suffix_bound(np.array(sorted(left)), np.array(sorted(right))) <= min(len(left), len(right))
+    bound = suffix_bound(np.array(sorted(left)), np.array(sorted(right)))
+    assert len(left & right) <= bound <= min(len(left), len(right))
 
 
 @pytest.mark.parametrize(("seed", "chunk_items", "changed"), [(1, 256, {}), (2, 4, AT_SCALE)])
 def test_components_match_brute_force(spark, seed, chunk_items, changed):
-    rows = tangled_corpus(seed)
+    rows, join = tangled_corpus(seed), JaccardJoin(block_bytes=8000, chunk_items=chunk_items)
     with settings(spark, changed):
-        assert_components(JaccardJoin(block_bytes=8000, chunk_items=chunk_items).components(documents_of(spark, rows)), rows)
+        assert_components(join.components(documents_of(spark, rows)), rows)
 
 
 @pytest.mark.parametrize(("words", "threshold"), [(5, "0.75"), (2, "0.9")])
@@ -70,7 +78,8 @@ def test_every_link_between_classes_comes_once(spark, words, threshold):
 
 def test_the_threshold_and_odd_texts(spark):
     long_text = made_up_words(random.Random(4), 60_000)
-    texts = ["a b c d e f g", "A\tb\nc  d e f g h", "a b c d e f", None, None, "", " \n", "É x", "é x", "É X ", "x\xa0y"]
+    texts = ["a b c d e f g", "A\tb\nc  d e f g h", "a b c d e f"]
+    texts += [None, None, "", " \n", "É x", "é x", "É X ", "x\xa0y"]
     rows = list(enumerate([*texts, " ".join(long_text), " ".join(long_text[5000:]), "w " * 50, "w " * 5]))
     found = JaccardJoin().components(documents_of(spark, rows))
     assert_components(found, rows)

@@ -56,7 +56,8 @@ def test_hot_and_rare_lines_match_the_sql(spark, tmp_path, changed):
     rows = [(doc_id, "\n".join(chance.choices(lines, k=chance.randint(0, 8)))) for doc_id in range(-300, 300)]
     documents_of(spark, rows).coalesce(1).toPandas().to_parquet(tmp_path / "documents.parquet")
     with settings(spark, changed):
-        assert_matches_sql(queries.repeated_lines(spark, str(tmp_path)), sql_definition("repeated_lines"), str(tmp_path))
+        cleaned = queries.repeated_lines(spark, str(tmp_path))
+        assert_matches_sql(cleaned, sql_definition("repeated_lines"), str(tmp_path))
 
 
 def test_the_query_matches_its_sql_without_python(spark):

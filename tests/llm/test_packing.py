@@ -43,7 +43,8 @@ def assert_round_trip(pieces, rows, capacity):
 @settings(deadline=None, database=None)
 @given(st.dictionaries(st.integers(1, 30), st.integers(1, 3), max_size=5), st.integers(0, 60))
 def test_the_choice_is_as_full_as_any(available, room):
-    fills = (sum(map(int.__mul__, available, counts)) for counts in product(*(range(n + 1) for n in available.values())))
+    choices = product(*(range(number + 1) for number in available.values()))
+    fills = (sum(map(int.__mul__, available, counts)) for counts in choices)
     chosen = fullest_choice(available, room)
     assert all(number <= available[length] for length, number in chosen.items())
     assert sum(length * number for length, number in chosen.items()) == max(fill for fill in fills if fill <= room)
@@ -67,7 +68,7 @@ def test_only_one_sequence_has_more_slack_than_allowed(lengths):
 
 
 def test_odd_rows_come_back_whole(spark):
-    rows = [(1, None), (2, ""), (None, "no id"), (3, "long text " * 30_000), (4, "a<|endoftext|>b"), (5, "x y"), (5, "x y")]
+    rows = [(1, None), (2, ""), (None, "no id"), (3, "long text " * 30_000), (4, "a<|endoftext|>b"), *[(5, "x y")] * 2]
     assert_round_trip(pack_documents(with_clashing_columns(documents_of(spark, rows)), capacity=50).collect(), rows, 50)
     assert pack_documents(documents_of(spark, [])).count() == 0
 

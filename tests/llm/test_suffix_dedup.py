@@ -17,6 +17,8 @@ from orderloom.llm.suffix_index import SuffixFamily
 from tests.llm.corpus import documents_of, edited, generated_rows, made_up_words, with_clashing_columns
 from tests.support import data_folder, rows_of
 
+SEGMENTS = st.lists(st.sampled_from(b"\0\0\0\0a\xff"), min_size=11, max_size=30).map(bytes)
+
 
 def brute_force(rows: list[tuple], length: int) -> list[tuple]:
     seen, results = set(), []
@@ -35,11 +37,12 @@ def brute_force(rows: list[tuple], length: int) -> list[tuple]:
 
 def assert_as_brute_force(documents, rows, length, **options):
     found = remove_repeats(documents, length, **options).collect()
-    assert Counter((*row[:2], tuple(map(tuple, row.spans)), bytes(row.kept)) for row in found) == Counter(brute_force(rows, length))
+    cleaned = [(*row[:2], tuple(map(tuple, row.spans)), bytes(row.kept)) for row in found]
+    assert Counter(cleaned) == Counter(brute_force(rows, length))
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.lists(st.sampled_from(b"\0\0\0\0a\xff"), min_size=11, max_size=30).map(bytes), min_size=1, max_size=4), max_size=12))
+@given(st.lists(st.lists(SEGMENTS, min_size=1, max_size=4), max_size=12))
 def test_a_family_knows_every_earlier_string_and_stays_logarithmic(batches):
     family, seen = SuffixFamily(11), set()
     for segments in batches:
@@ -67,7 +70,8 @@ def test_copies_and_shared_passages_match_brute_force(spark, length, options):
     chance = random.Random(length)
     base, passage = made_up_words(chance, 200), made_up_words(chance, 40)
     texts = [base] * 10 + [edited(chance, base, 6) for _ in range(20)]
-    texts += [made_up_words(chance, 20) + passage[: chance.randint(10, 40)] + made_up_words(chance, 20) for _ in range(60)]
+    for _ in range(60):
+        texts.append(made_up_words(chance, 20) + passage[: chance.randint(10, 40)] + made_up_words(chance, 20))
     texts += [chance.choices(["ab"] * 30 + ["c"], k=150) for _ in range(10)]
     rows = list(zip(chance.sample(range(-200, 200), len(texts)), map(" ".join, texts), strict=True))
     assert_as_brute_force(documents_of(spark, rows), rows, length, **options)
@@ -76,7 +80,8 @@ def test_copies_and_shared_passages_match_brute_force(spark, length, options):
 def test_odd_rows_match_brute_force(spark):
     chance = random.Random(5)
     one, other, third, long_text = ("".join(chance.choices("abcdefgh", k=count)) for count in (100, 120, 150, 150_000))
-    texts = [None, "", one, one, one[:99], other[:60], other[60:], other, "z" * 101, "y" * 70_000, "é" * 60 + "\0" * 110]
+    texts = [None, "", one, one, one[:99], other[:60], other[60:], other]
+    texts += ["z" * 101, "y" * 70_000, "é" * 60 + "\0" * 110]
     rows = [*enumerate(texts), (20, third), (20, third), (None, third), (30, long_text + long_text[30_000:100_000])]
     assert_as_brute_force(with_clashing_columns(documents_of(spark, rows)), rows, 100)
     assert_as_brute_force(documents_of(spark, [(1, None)]), [(1, None)], 100)

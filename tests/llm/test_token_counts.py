@@ -19,7 +19,8 @@ from tests.support import bag_of, data_folder, physical_plan
 DEFINITION = Path(os.environ["TOKENIZER_DIR"], byte_level.DEFAULT_TOKENIZER).read_text(encoding="utf-8")
 LIBRARY = Tokenizer.from_str(DEFINITION)
 COUNTER, ENCODER = TokenCounter(json.loads(DEFINITION)), Encoder(DEFINITION)
-FRAGMENTS = [*" \n\t\r'stmdaA1.!é٣漢😀\x00\x1c\x85\xa0́ ", "  ", "re", "ve", "ll", "<|endoftext|>", "<|end", "|>"]
+CHARACTERS = " \n\t\r'stmdaA1.!é٣漢😀\x00\x1c\x85\xa0\u0301\u2003"
+FRAGMENTS = [*CHARACTERS, "  ", "re", "ve", "ll", "<|endoftext|>", "<|end", "|>"]
 
 
 def library_ids(text: str | None) -> list[int]:
@@ -57,7 +58,7 @@ def test_odd_rows_are_counted_one_by_one(spark):
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
     # The text is corrupted on purpose.
     broken = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text")
-    assert count_tokens(broken).select("n_tokens").first()[0] == len(library_ids("a�b"))
+    assert count_tokens(broken).select("n_tokens").first()[0] == len(library_ids("a\ufffdb"))
 
 
 def test_another_kind_of_tokenizer_is_refused(spark):
@@ -67,6 +68,7 @@ def test_another_kind_of_tokenizer_is_refused(spark):
 
 def test_the_query_counts_every_document_without_a_shuffle(spark):
     counted = queries.document_token_counts(spark, data_folder("sf0.001"))
-    sizes = [(doc_id, len(text.encode()), len(library_ids(text))) for doc_id, text in generated_rows("documents", "doc_id", "text")]
+    rows = generated_rows("documents", "doc_id", "text")
+    sizes = [(doc_id, len(text.encode()), len(library_ids(text))) for doc_id, text in rows]
     assert sorted(bag_of(counted)) == sorted((*row, row[2] > 1024) for row in sizes)
     assert "Exchange" not in physical_plan(counted)
