@@ -6,10 +6,11 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from orderloom.errors import MissingTableError
+from orderloom.errors import MissingColumnError, MissingTableError
 from orderloom.sources import files
 
 
@@ -86,6 +87,31 @@ SCHEMAS = {
         "review_id bigint, sql_customer_id string, access_customer_id string, is_same boolean, "
         "reviewed_at timestamp_ntz"
     ),
+    "overseas_customers": _typed("customer_id bigint, company_name string, city string, region string, country string"),
+}
+# The columns that identify, date or price a row. Reading one as null where a file lacks it would falsify results.
+REQUIRED_COLUMNS = {
+    "sql_customers": "customer_id company_name",
+    "sql_employees": "employee_id last_name first_name",
+    "sql_orders": "order_id customer_id employee_id order_date shipped_date",
+    "sql_order_details": "order_id product_id unit_price quantity",
+    "sql_products": "product_id",
+    "sql_order_updates": " ".join(SCHEMAS["sql_order_updates"].types),
+    "access_customers": "id company",
+    "access_employees": "id",
+    "access_orders": "order_id employee_id customer_id order_date shipped_date",
+    "access_order_details": "order_id quantity unit_price",
+    "source_catalog": "source_system table_name table_type",
+    "match_reviews": " ".join(SCHEMAS["match_reviews"].types),
+    "overseas_customers": "customer_id company_name",
+}
+# For each type, a value beyond all real ones that stands for "this file lacks the column".
+_ABSENT = {
+    "string": "\U0010ffff",
+    "bigint": "-9223372036854775001",
+    "int": "-2147483001",
+    "decimal(18,4)": "-99999999999999.0001",
+    "timestamp_ntz": "9999-12-31 23:59:58.000001",
 }
 
 
@@ -97,8 +123,9 @@ def table_path(folder: str, table: str) -> str:
 def read_table(spark: SparkSession, folder: str, table: str, required: bool = True) -> DataFrame:
     """Read a table under its declared schema. An absent table that is not required reads as empty.
 
-    A declared column that the export lacks is left out. Spark would fill it with nulls, and a job that needs the
-    column would then give wrong results instead of failing.
+    A declared column that no file has is left out. Spark would fill it with nulls, and a job that needs the column
+    would then give wrong results instead of failing. One that only some files have is null in the others, unless it
+    is among the `REQUIRED_COLUMNS`, which fails.
     """
     path, schema = table_path(folder, table), SCHEMAS[table]
     if not files.exists(spark, path):
@@ -106,11 +133,34 @@ def read_table(spark: SparkSession, folder: str, table: str, required: bool = Tr
             raise MissingTableError(f"Table '{table}' was not found at {path}")
         return small_table(spark, [], schema.ddl)
     rows = spark.read.schema(schema.ddl).parquet(path)
-    first_file = next(iter(rows._jdf.inputFiles()), None)
-    absent = set(schema.types) - files.parquet_columns(spark, unquote(first_file)) if first_file else set()
+    parts = rows._jdf.inputFiles()
+    absent = set(schema.types) - files.parquet_columns(spark, unquote(parts[0])) if len(parts) else set()
+    if len(parts) > 1:
+        if absent:
+            absent -= {name.lower() for name in spark.read.option("mergeSchema", True).parquet(path).columns}
+        _require_in_every_file(spark, path, table, [c for c in REQUIRED_COLUMNS[table].split() if c not in absent])
     return rows.drop(*absent) if absent else rows
 
 
+def _require_in_every_file(spark: SparkSession, path: str, table: str, columns: Sequence[str]) -> None:
+    """Fail if a file with rows lacks one of the columns.
+
+    Spark reads a column that a file lacks as the column's default, and the tasks look for an impossible default. The
+    statistics in a complete file's footer rule that out, so its rows are not read. A flag has no impossible value;
+    for it they look for null.
+    """
+    schema, lacking = StructType(), F.lit(False)
+    for name in columns:
+        kind = SCHEMAS[table].types[name]
+        absent = f"CAST('{_ABSENT[kind]}' AS {kind})" if kind in _ABSENT else None
+        schema.add(name, StructType.fromDDL(kind), metadata={"EXISTS_DEFAULT": absent} if absent else None)
+        lacking |= F.col(name) == F.expr(absent) if absent else F.isnull(name)
+    suspects = spark.read.schema(schema).parquet(path).where(lacking).select("_metadata.file_path").distinct()
+    for (file,) in suspects.collect():
+        if missing := set(columns) - files.parquet_columns(spark, unquote(file)):
+            raise MissingColumnError(table, min(missing))
+
+
 def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
     """Read several required tables."""
     return [read_table(spark, folder, table) for table in tables]
