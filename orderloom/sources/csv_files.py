@@ -1,7 +1,7 @@
 """CSV hand-overs that alter nothing: UTF-8, a header, doubled quotes, and only an empty field is null.
 
 A written table is a folder of part files. A quoted field may hold line breaks, so a file cannot be split between
-tasks; part files are therefore kept small enough for one task each.
+tasks unless it is declared to have none; part files are therefore kept small enough for one task each.
 """
 
 import csv
@@ -26,7 +26,9 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 RECORDS_PER_FILE = 1_000_000
-SPLIT_ABOVE_BYTES = 512 << 20
+
+_MALFORMED = "_malformed_record"
+_PART_FILE = r"\Apart-[0-9]+-[0-9a-f-]{36}"
 
 
 def header_column(header: str) -> Column:
@@ -39,30 +41,42 @@ def write_csv(rows: DataFrame, path: str, replace: bool = True) -> int:
     written = Observation()
     as_text = rows.select(*(header_column(name).cast("string") for name in rows.columns))
     writer = as_text.observe(written, F.count("*").alias("records")).write.mode("overwrite" if replace else "error")
-    writer.options(**DIALECT, emptyValue="", lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
+    # A record of one empty field would be a blank line, which readers skip.
+    empty = '""' if len(rows.columns) == 1 else ""
+    writer = writer.options(**DIALECT, emptyValue=empty, nullValue=empty, lineSep="\n")
+    writer.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(path)
     return written.get["records"]
 
 
-def _scan(spark: SparkSession, path: str, headers: Sequence[str], line_end: str, multiline: bool) -> DataFrame:
-    schema = StructType([StructField(header, StringType()) for header in headers])
-    reader = spark.read.schema(schema).options(**DIALECT, enforceSchema=False, multiLine=multiline, lineSep=line_end)
-    return reader.csv(path)
+def _scan(spark: SparkSession, path: str, headers: Sequence[str], multiline: bool) -> DataFrame:
+    """Cut records at line feeds. Blank lines are skipped, and any other record must have one field per header."""
+    schema = StructType([StructField(header, StringType()) for header in (*headers, _MALFORMED)])
+    reader = spark.read.schema(schema).options(**DIALECT, enforceSchema=False, multiLine=multiline, lineSep="\n")
+    records = reader.options(columnNameOfCorruptRecord=_MALFORMED, columnPruning=False).csv(path)
+    *leading, last = fields = [header_column(header) for header in headers]
+
+    complaint = F.concat(F.lit(f"A record of {path} does not have {len(headers)} fields: "), _MALFORMED)
+    is_blank = (fields[0] == "\r") & F.col(_MALFORMED).rlike(r"\A\s*\z")
+    is_record = F.when(F.isnull(_MALFORMED), True).when(is_blank, False).otherwise(F.raise_error(complaint))
+    # Other tools may end any line in CR LF. In Spark's part files, a CR at the end of a record is part of its value.
+    ends_in_return = last.endswith("\r") & ~F.col("_metadata.file_name").rlike(_PART_FILE)
+    trimmed = F.when(ends_in_return, F.nullif(F.left(last, F.length(last) - 1), F.lit(""))).otherwise(last)
+    return records.where(is_record).select(*leading, trimmed.alias(headers[-1].removesuffix("\r")))
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read every column as text, under the file's own headers.
+def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """Read every column as text, under the file's own headers. Lines may end in LF or CR LF, even within one file.
 
-    A huge file from another tool is first searched for a line that ends within quotes. Without one it is split.
+    Turn `multiline` off for a table whose fields never hold a line break, so that large files are split between
+    tasks. Either way, a record with too many or too few fields fails the job.
     """
-    lines = spark.read.text(path, lineSep="\n")
-    first = lines.select("value", "_metadata.file_size").first()
+    first = spark.read.text(path, lineSep="\n").first()
     if first is None:
         raise MissingTableError(f"The CSV export at {path} is empty and has no header")
-    line_end = "\r\n" if first.value.endswith("\r") else "\n"
-    headers = next(csv.reader([first.value.removeprefix("\N{BYTE ORDER MARK}").removesuffix("\r")]))
-    unclosed = F.regexp_count("value", F.lit('"')) % 2 == 1
-    splittable = first.file_size > SPLIT_ABOVE_BYTES and lines.where(unclosed).isEmpty()
-    return _scan(spark, path, headers, line_end, multiline=not splittable)
+    headers = next(csv.reader([first.value.removeprefix("\N{BYTE ORDER MARK}")]))
+    if first.value.endswith("\r") and not first.value.endswith('"\r'):
+        headers[-1] += "\r"
+    return _scan(spark, path, headers, multiline)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -82,7 +96,7 @@ def _typed(text: Column, data_type: str, label: str) -> Column:
 def read_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Read back a table that `write_csv` wrote, with its types. A value that does not fit its type fails the job."""
     types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(ddl)}
-    text = _scan(spark, path, list(types), "\n", multiline=True)
+    text = _scan(spark, path, list(types), multiline=True)
     return text.select(*(_typed(header_column(name), types[name], name).alias(name) for name in types))
 
 
