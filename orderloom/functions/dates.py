@@ -9,6 +9,8 @@ _TIME = r"([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?"
 _READABLE = rf"(?U)\A\s*+(?:{_YEAR_FIRST}|{_DAY_FIRST}){_TIME}\s*+\z"
 # Year, month and day from whichever layout matched, then the time.
 _AS_ISO = "$1$6-$2$5-$3$4$7"
+# Spark's cast alone would also take a bare number, such as a spreadsheet's day count, for a year.
+_WHOLE_DATE = r"\A\s*(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?\s*\z"
 
 
 def parse_timestamp_lenient(raw: Column) -> Column:
@@ -20,11 +22,14 @@ def parse_timestamp_lenient(raw: Column) -> Column:
 def cast_strict(raw: Column, data_type: str, label: str) -> Column:
     """Cast a value that must be readable: null passes, and anything else unreadable fails the job, naming `label`."""
     message = F.concat(F.lit(f"Cannot read {label} as {data_type}: "), raw.cast("string"))
-    return F.when(raw.isNotNull(), F.coalesce(raw.try_cast(data_type), F.raise_error(message)))
+    typed = raw.try_cast(data_type)
+    if data_type.startswith(("date", "timestamp")):
+        typed = F.when(raw.cast("string").rlike(_WHOLE_DATE), typed)
+    return F.when(raw.isNotNull(), F.coalesce(typed, F.raise_error(message)))
 
 
 def parse_timestamp_strict(raw: Column, label: str) -> Column:
-    """Read a year-first timestamp from a system that should never hold a bad one."""
+    """Read a four-digit year, a month, a day and an optional time, from a system that should never hold a bad one."""
     return cast_strict(raw, "timestamp_ntz", label)
 
 
