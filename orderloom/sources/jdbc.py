@@ -3,7 +3,8 @@
 import logging
 import math
 import string
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from itertools import takewhile
 from os.path import commonprefix
@@ -12,25 +13,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StringType
 
 from orderloom.errors import TABLE_FAILURES
+from orderloom.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
 # Range bounds are made of these only, so they need no escaping in any SQL dialect.
 CUT_CHARACTERS = "-" + string.digits + string.ascii_uppercase + string.ascii_lowercase
+# Rows are counted in this many slots of a key range at a time.
+SLOTS = 128
+# Slots are cut finer until each holds no more than this part of a connection's share of the rows.
+SLOT_SHARE = 0.25
+
+# The lowest and the highest value of some rows, and their number.
+Span = tuple[int, int, int]
 
 
 @dataclass(frozen=True)
 class Database:
     """A JDBC connection.
 
-    `properties` holds the user, the password and any other JDBC option. `catalog_query` returns the name and type of
-    every object. `quotes` are the characters around a name, such as "[]". `max_connections` bounds the load that
-    one scan puts on the database.
+    `properties` holds the user, the password and any other JDBC option. A `catalog_query` that returns the name and
+    type of every object replaces the connection's own list of tables. `quotes` are the characters around a name, such
+    as "[]". `max_connections` bounds the load that one scan puts on the database.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    catalog_query: str = "SELECT TABLE_NAME, TABLE_TYPE FROM INFORMATION_SCHEMA.TABLES"
+    catalog_query: str | None = None
     quotes: str = '""'
     max_connections: int = 8
 
@@ -40,14 +49,28 @@ class Database:
         return opening + name.replace(closing, closing * 2) + closing
 
     def catalog(self, spark: SparkSession) -> DataFrame:
-        """The `table_name` and `table_type` of every object in the database."""
-        return self._read(spark, f"({self.catalog_query}) listed").toDF("table_name", "table_type")
+        """The `table_name` of each user table in the connection's schema, as its JDBC metadata lists them.
+
+        With a `catalog_query`, the `table_name` and `table_type` of every object instead.
+        """
+        if self.catalog_query:
+            return self._read(spark, f"({self.catalog_query}) listed").toDF("table_name", "table_type")
+        sql, names = spark._jvm.org.apache.spark.sql, []
+        properties = spark._jvm.PythonUtils.toScalaMap(dict(self.properties))
+        options = sql.execution.datasources.jdbc.JDBCOptions(self.url, "unused", properties)
+        with closing(sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)) as connection:
+            objects = connection.getMetaData().getTables(connection.getCatalog(), connection.getSchema(), "%", None)
+            while objects.next():
+                if objects.getString("TABLE_TYPE") in ("TABLE", "BASE TABLE"):
+                    names.append([objects.getString("TABLE_NAME")])
+        return small_table(spark, names, "table_name string")
 
     def scan(self, spark: SparkSession, table: str, predicates: Sequence[str] | None = None) -> DataFrame:
         """Read a whole table, divided between connections by ranges of its first integer or else text column.
 
-        The outer ranges are open and one takes the nulls, so no row is lost or read twice. To divide it otherwise,
-        pass `predicates` of which each row meets exactly one.
+        Integer ranges are cut by row counts that the database measures, and a value with too many rows is divided by
+        the next integer column. The outer ranges are open and one takes the nulls, so no row is lost or read twice.
+        To divide the table otherwise, pass `predicates` of which each row meets exactly one.
         """
         relation = self.quoted(table)
         division = {"predicates": list(predicates)} if predicates else self._division(spark, relation)
@@ -55,34 +78,65 @@ class Database:
 
     def _division(self, spark: SparkSession, relation: str) -> dict:
         fields = self._read(spark, relation).schema.fields
-        names = [f.name for kind in (IntegralType, StringType) for f in fields if isinstance(f.dataType, kind)]
-        if not names or self.max_connections < 2:
+        integers, texts = (
+            [self.quoted(f.name) for f in fields if isinstance(f.dataType, kind)] for kind in (IntegralType, StringType)
+        )
+        if not integers + texts or self.max_connections < 2:
             return {}
-        column = self.quoted(names[0])
+        column = (integers + texts)[0]
         try:
-            span = self._read(spark, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {relation}) span")
+            low, high, rows = self._spans(spark, relation, column, [])[0]
         except TABLE_FAILURES:
             log.warning("%s is read over one connection, because the database cannot order %s", relation, column)
             return {}
-        low, high = span.first()
-        if low == high:
+        if not rows:
             return {}
-        if isinstance(low, str):
-            return {"predicates": _text_ranges(column, low, high, self.max_connections)}
-        return {"column": names[0], "lowerBound": low, "upperBound": high, "numPartitions": self.max_connections}
+        if not integers:
+            return {"predicates": _ranges(column, _text_cuts(column, low, high, self.max_connections))}
+        share, cuts, before = rows / self.max_connections, {}, 0
+        for below, size in self._slots(spark, relation, integers, [], (low, high, rows), share * SLOT_SHARE):
+            cuts.setdefault(before // share, below)
+            before += size
+        cuts = list(cuts.values())[1 : self.max_connections]
+        return {"predicates": _ranges(column, cuts)} if cuts else {}
+
+    def _spans(self, spark: SparkSession, relation: str, column: str, within: list[str], width: int = 0) -> list[Span]:
+        """The spans of a column among the rows that meet some conditions: one in all, or one per slot of a `width`."""
+        rows = f"FROM {relation} WHERE {' AND '.join([f'{column} IS NOT NULL', *within])}"
+        if width:
+            rows = f"FROM (SELECT {column}, FLOOR({column} / {width}) AS key_slot {rows}) slotted GROUP BY key_slot"
+        spans = self._read(spark, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi, COUNT(*) AS n {rows}) spans")
+        return sorted(spans.collect())
+
+    def _slots(
+        self, spark: SparkSession, relation: str, columns: list[str], within: list[str], span: Span, limit: float
+    ) -> Iterator[tuple[str, int]]:
+        """Cut a span into slots of up to `limit` rows. Each comes with its size and a test for the rows before it."""
+        (column, *others), (low, high, rows) = columns, span
+        inside = [*within, f"{column} BETWEEN {low} AND {high}"]
+        if rows > limit and low < high:
+            for part in self._spans(spark, relation, column, inside, (high - low) // SLOTS + 1):
+                yield from self._slots(spark, relation, columns, within, part, limit)
+        elif rows > max(limit, 1) and others:
+            (next_span,) = self._spans(spark, relation, others[0], inside)
+            for below, size in self._slots(spark, relation, others, inside, next_span, limit):
+                yield f"({column} < {low} OR {column} = {low} AND {others[0]} IS NOT NULL AND {below})", size
+        elif rows:
+            yield f"({column} < {low})", rows
 
     def _read(self, spark: SparkSession, relation: str, **division) -> DataFrame:
         properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
         return spark.read.jdbc(self.url, relation, properties=properties, **division)
 
 
-def _text_ranges(column: str, low: str, high: str, count: int) -> list[str]:
-    """Up to `count` predicates that cut a text column at the first character in which its values differ.
-
-    Each excludes all earlier ones, so they divide the rows exactly whatever the database's collation is.
-    """
+def _text_cuts(column: str, low: str, high: str, count: int) -> list[str]:
+    """Fewer than `count` tests that cut a text column at the first character in which its values differ."""
     shared = "".join(takewhile(lambda character: character in CUT_CHARACTERS, commonprefix([low, high])))
     cuts = [shared + character for character in CUT_CHARACTERS if low < shared + character <= high] or [shared]
-    below = [f"({column} < '{cut}')" for cut in cuts[:: math.ceil(len(cuts) / (count - 1))]]
+    return [f"({column} < '{cut}')" for cut in cuts[:: math.ceil(len(cuts) / (count - 1))]]
+
+
+def _ranges(column: str, below: Sequence[str]) -> list[str]:
+    """The predicates between cuts. Each excludes all earlier ones, so they divide the rows under any collation."""
     ranges = [" AND NOT ".join([test, *below[:index]]) for index, test in enumerate(below)]
     return [*ranges, f"{column} IS NULL OR NOT ({' OR '.join(below)})"]
