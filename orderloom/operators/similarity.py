@@ -20,30 +20,87 @@ from orderloom.sources.scratch import materialize, materialize_measured
 
 # Above this many anchors, splitting a block again is cheaper than comparing within it.
 CROWDED = 128
-# Blocks by trigrams are split no further once a name could be an anchor in more than this many, or this deep.
+# Rare trigrams give way to parts once a name could be an anchor in more than this many blocks, or this deep.
 MAX_BLOCKS_PER_NAME = 500
 MAX_DEPTH = 10
 
+Step = Callable[[DataFrame], DataFrame]
 
-def _candidate_pairs(entries: DataFrame, split: Callable[[DataFrame], DataFrame], crowded: int) -> DataFrame:
+
+def _comparisons() -> Column:
+    """The aggregate for the work in a block: its entries, and their pairs with its anchors."""
+    return (F.count("*") * (F.count_if("anchor") + 1.0)).alias("work")
+
+
+def _crowded_blocks(entries: DataFrame, split: Step, crowded: int) -> tuple[DataFrame, dict]:
+    """The crowded blocks, and how many of them are `splittable` and how many `stuck`.
+
+    Where entries name their `parent` block, a block counts only if its parts would together take less work than it
+    does. That spares the blocks of names which really are all alike, and would stay together however they are split.
+    """
+    sizes = entries.groupBy("block", "splittable").agg(F.count_if("anchor").alias("anchors"), _comparisons())
+    counts = {"splittable": F.count_if("splittable"), "stuck": F.count_if(~F.col("splittable"))}
+    full, seen = materialize_measured(sizes.where(F.col("anchors") > crowded), "crowded", **counts)
+    if "parent" not in entries.columns or not seen["splittable"]:
+        return full, seen
+    parts = split(look_up(entries, Lookup(full, ["block"], "left_semi"))).groupBy("parent", "block").agg(_comparisons())
+    tried = full.join(parts.groupBy("parent").agg(F.sum("work")).toDF("block", "split_work"), "block")
+    return materialize_measured(tried.where(F.col("split_work") < F.col("work")), "crowded", **counts)
+
+
+def _candidate_pairs(entries: DataFrame, split: Step, crowded: int, regroup: Step | None = None) -> DataFrame:
     """Pairs of items `a`, an anchor, and `b`, any entry of its block. A pair may come more than once.
 
     Entries have a `block`, an `item`, an `anchor` flag, and a `splittable` flag that is the same throughout a block.
+    If `regroup` is given, it finds the pairs among the items of crowded blocks that cannot be split.
     """
-    settled = []
+    settled, stuck = [], []
     while True:
         entries = materialize(split(entries), "blocks")
-        sizes = entries.where(F.col("anchor") & F.col("splittable")).groupBy("block").count()
-        full, seen = materialize_measured(sizes.where(F.col("count") > crowded), "crowded", blocks=F.count("*"))
-        compared = entries.select("block", "item", "anchor")
-        if not seen["blocks"]:
-            settled.append(compared)
+        full, seen = _crowded_blocks(entries, split, crowded)
+        compared, parted = entries.select("block", "item", "anchor"), full.where("splittable")
+        if regroup and seen["stuck"]:
+            stuck.append(look_up(compared, Lookup(full.where("NOT splittable"), ["block"], "left_semi")))
+        settled.append(look_up(compared, Lookup(full if regroup else parted, ["block"], "left_anti")))
+        if not seen["splittable"]:
             break
-        settled.append(look_up(compared, Lookup(full, ["block"], "left_anti")))
-        entries = look_up(entries, Lookup(full, ["block"], "left_semi"))
+        entries = look_up(entries, Lookup(parted, ["block"], "left_semi"))
     everything = union_all(settled)
     anchors = everything.where("anchor").select("block", F.col("item").alias("a"))
-    return look_up(everything.select("block", F.col("item").alias("b")), Lookup(anchors, ["block"], "inner"))
+    pairs = look_up(everything.select("block", F.col("item").alias("b")), Lookup(anchors, ["block"], "inner"))
+    return pairs.unionByName(regroup(union_all(stuck).select("item").distinct())) if stuck else pairs
+
+
+def _pairs_by_parts(items: DataFrame, threshold: Fraction, crowded: int) -> DataFrame:
+    """Candidate pairs among names that have no rare trigrams, as long formulaic ones do.
+
+    Deal all trigrams into one more part than two similar names can differ in: in some part they agree entirely
+    (Arasu et al., "Efficient Exact Set-Similarity Joins"). A crowded block is split by dealing them afresh.
+    """
+
+    def parts_for(size: Column) -> Column:
+        return F.floor(size * (threshold.denominator - threshold.numerator) / threshold.numerator) + 1
+
+    def split(entries: DataFrame) -> DataFrame:
+        hashes = F.transform(trigrams(F.col("item.name")), lambda gram: F.xxhash64(gram, "deal"))
+        dealt = entries.select("*", hashes.alias("hashes")).withColumn("part", F.explode(F.sequence(F.lit(1), "parts")))
+        held = F.filter("hashes", lambda gram: F.pmod(gram, "parts") + 1 == F.col("part"))
+        return dealt.select(
+            F.col("block").alias("parent"),
+            F.xxhash64("block", "part", F.sort_array(held)).alias("block"),
+            "item",
+            "anchor",
+            F.lit(True).alias("splittable"),
+            "parts",
+            (F.col("deal") + 1).alias("deal"),
+        )
+
+    size = F.col("item.size")
+    smallest_partner = F.ceil(size * threshold.numerator / threshold.denominator)
+    spread = items.repartition(shuffle_partitions(items.sparkSession), "item.name")
+    classed = spread.withColumn("parts", F.explode(F.sequence(parts_for(smallest_partner), parts_for(size))))
+    start = {"block": F.col("parts"), "anchor": F.col("parts") == parts_for(size), "deal": F.lit(0)}
+    return _candidate_pairs(classed.withColumns(start), split, crowded)
 
 
 def _distinct_names(names: DataFrame, shortest: int) -> DataFrame:
@@ -164,7 +221,8 @@ def trigram_pairs(names: DataFrame, threshold: float, shortest: int, crowded: in
     # Each trigram that only one of two names has flips one bit of the sketch, so few flips are a necessary condition.
     flips = F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))
     plausible = (flips <= share_of(F.col("a.size") + F.col("b.size"), smaller_share)) & (F.col("a") < F.col("b"))
-    pairs = _candidate_pairs(by_size, split, crowded).where(plausible).select(*_ordered_pair("a.name", "b.name"))
+    candidates = _candidate_pairs(by_size, split, crowded, lambda items: _pairs_by_parts(items, exact, crowded))
+    pairs = candidates.where(plausible).select(*_ordered_pair("a.name", "b.name"))
     similarity = jaccard(trigrams(F.col("name_a")), trigrams(F.col("name_b")))
     # Stored first, or Spark would move the exact test into the join and repeat it for every block of a pair.
     measured = materialize(pairs.distinct(), "pairs").withColumn("similarity", similarity)

@@ -68,8 +68,9 @@ def test_trigram_pairs_are_complete_however_often_blocks_are_split(names, thresh
     assert sorted(rows_of(trigram_pairs(names, threshold, 8, crowded))) == expected
 
 
-@pytest.mark.parametrize(("find", "tolerance"), [(edit_distance_pairs, 2), (trigram_pairs, 0.8)])
-def test_names_with_a_common_ending_are_not_all_compared(spark, monkeypatch, find, tolerance):
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of candidate pairs of each join that is run."""
     compared = []
     candidate_pairs = similarity._candidate_pairs
 
@@ -79,6 +80,22 @@ def test_names_with_a_common_ending_are_not_all_compared(spark, monkeypatch, fin
         return pairs
 
     monkeypatch.setattr(similarity, "_candidate_pairs", counting)
+    return compared
+
+
+def test_candidates_grow_far_slower_than_all_pairs_on_long_formulaic_names(spark, compared):
+    draw = random.Random(5)
+    choices = [["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=14)) for _ in range(8)] for _ in range(5)]
+    totals = []
+    for count in (1000, 4000):
+        names = [(" ".join(map(draw.choice, choices)) + " ltd",) for _ in range(count)]
+        trigram_pairs(small_table(spark, names, "name string"), 0.8, 8, 32)
+        totals.append(compared[-1])
+    assert totals[1] < 4**1.5 * totals[0]
+
+
+@pytest.mark.parametrize(("find", "tolerance"), [(edit_distance_pairs, 2), (trigram_pairs, 0.8)])
+def test_names_with_a_common_ending_are_not_all_compared(spark, compared, find, tolerance):
     stem = F.substring(F.md5(F.col("id").cast("string")), 1, 8)
     find(spark.range(4000).select(F.concat(stem, F.lit(" cold storage & sons ltd"))), tolerance, 8, 16)
     assert compared[0] < 4000 * 4000 / 20
