@@ -2,14 +2,15 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.session import shuffle_partitions
+from orderloom.sources.scratch import materialize_measured
 
 # Hot keys are sought in this much input per shuffle partition, but in no less than a fixed share of it.
 SAMPLE_BYTES_PER_PARTITION = 256 << 10
@@ -20,6 +21,9 @@ MIN_SAMPLED = 10
 HOT_SHARE_OF_PARTITION = 0.25
 # Thinning out a table pays only if it is at least this many times larger than the rows that look into it.
 MIN_THINNING_RATIO = 10
+# The keys of a batch are broadcast while they are measured to take no more than this, with this much extra for each.
+MAX_BATCH_KEY_BYTES = 128 << 20
+BYTES_PER_KEY = 48
 
 
 @dataclass(frozen=True, eq=False)
@@ -87,6 +91,30 @@ def look_up(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     return joined.drop("_lot") if hot else joined
 
 
+def thinner(batch: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that leaves of a large table only the rows whose `on` columns occur in a batch.
+
+    The range of the first column goes into the scan, which skips the other files of a table stored in that order.
+    The batch's keys are measured and, if they are within `MAX_BATCH_KEY_BYTES`, broadcast, so that none of the table
+    moves. Beyond that, what lies in the range is shuffled.
+    """
+    size = F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *on)) + BYTES_PER_KEY))
+    keys = batch.select(*on).distinct()
+    keys, seen = materialize_measured(keys, "keys", size=size, low=F.min(on[0]), high=F.max(on[0]))
+    keys = F.broadcast(keys) if seen["size"] <= MAX_BATCH_KEY_BYTES else keys
+    in_range = F.col(on[0]).between(seen["low"], seen["high"])
+    return lambda table: table.where(in_range).join(keys, list(on), "left_semi").select(*table.columns)
+
+
+def look_up_batch(batch: DataFrame, *lookups: Lookup) -> DataFrame:
+    """Like `look_up` for a stored batch, but of a large table only the rows that the batch asks for are shuffled."""
+    thinned = (
+        lookup if is_small(lookup.table) else replace(lookup, table=thinner(batch, lookup.on)(lookup.table))
+        for lookup in lookups
+    )
+    return look_up(batch, *thinned)
+
+
 def _key_hash(on: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(column).cast("string") for column in on))
 

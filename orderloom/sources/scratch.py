@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from orderloom.session import shuffle_partitions
 from orderloom.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -47,3 +49,15 @@ def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tup
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())), label)
     return stored, observation.get
+
+
+def materialize_bucketed(rows: DataFrame, label: str, on: Sequence[str]) -> DataFrame:
+    """Like `materialize`, in sorted buckets: a join on these columns then shuffles only its other side."""
+    spark, name = rows.sparkSession, f"orderloom_{uuid.uuid4().hex}"
+    buckets = shuffle_partitions(spark)
+    writer = rows.repartition(buckets, *on).write.bucketBy(buckets, *on).sortBy(*on)
+    writer.saveAsTable(name, "parquet", path=scratch_path(spark, label))
+    stored = spark.table(name)
+    # Only a catalog can tell Spark about buckets. The plan now knows them, and the files stay where they are.
+    spark.sql(f"DROP TABLE {name}")
+    return stored

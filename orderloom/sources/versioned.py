@@ -1,45 +1,61 @@
 """Parquet tables that take upserts safely without a table format such as Delta or Iceberg.
 
 Every write goes to a new numbered folder and counts once its marker exists, so a stopped write is never seen and the
-next one takes its place. A merge writes the changed rows only; reading lays them over the last full copy.
+next one takes its place. A merge writes the changed rows only; reading lays them over the settled files.
 """
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.errors import MissingTableError
+from orderloom.operators.joins import thinner
 from orderloom.sources import files
+from orderloom.sources.scratch import materialize
 
 DELETED = "_deleted"
 MARKER = "_version.json"
+# Compaction rewrites a file once this share of its rows has changed, or while it is less full than this.
+STALE_SHARE = 0.1
+FULL_ENOUGH = 0.25
+
+Narrowing = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Version:
-    """A finished write: its number, the number of the full copy that it builds on, and its writers' notes."""
+    """A finished write and its writers' notes.
+
+    `origin` is the number of the last replacement, and `base` that of the last replacement or compaction. A
+    compaction lists the earlier files that it `kept`.
+    """
 
     number: int
     base: int
+    origin: int
     schema: dict
     notes: dict = field(default_factory=dict)
+    kept: Sequence[str] = ()
 
 
 @dataclass
 class VersionedTable:
     """A stored table with one writer at a time. With a unique, non-null `key` it takes merges, else appends.
 
-    After `compact_after` merges a new full copy is written, which keeps reads cheap. Nothing is ever deleted:
-    folders numbered below the current version's `base` are no longer read and may be expired.
+    Every `compact_after` writes are folded together, which keeps reads cheap. That rewrites only small files and
+    those with many changes, in key ranges of up to `rows_per_file`; the changes to other files wait in one folder.
+    Nothing is ever deleted: `superseded` tells what may be expired.
     """
 
     spark: SparkSession
     folder: str
     key: Sequence[str] = ()
     compact_after: int = 20
+    rows_per_file: int = 1_000_000
     _last_seen: Version | None = field(default=None, init=False, repr=False)
 
     def current(self) -> Version | None:
@@ -54,7 +70,7 @@ class VersionedTable:
     def version(self, number: int) -> Version | None:
         """A version by number, if its write finished."""
         marker = files.read_marker(self.spark, f"{self._path(number)}/{MARKER}")
-        return Version(**marker) if marker else None
+        return Version(**{"origin": marker["base"], **marker}) if marker else None
 
     def require(self) -> Version:
         """The last finished version of a table that must exist."""
@@ -63,35 +79,50 @@ class VersionedTable:
             raise MissingTableError(f"No table has been stored at {self.folder}")
         return version
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows as of a version, by default the current one. Later writes do not disturb the result."""
+    def read(self, version: Version | None = None, narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        """The rows as of a version, by default the current one. Later writes do not disturb the result.
+
+        `narrow` picks rows before anything is shuffled. It must go by columns that never change for a key.
+        """
         version = version or self.require()
-        reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        if not self.key or version.number == version.base:
-            return reader.parquet(*map(self._path, range(version.base, version.number + 1)))
-        copy, key = reader.parquet(self._path(version.base)), list(self.key)
-        touched, upserted = self._merged_since(version.base, version)
-        return copy.join(touched, key, "left_anti").select(*copy.columns).unionByName(upserted)
+        settled, recent = self._settled_paths(version), self._recent_paths(version)
+        if not self.key or not recent:
+            return narrow(self._scan(version, settled + recent))
+        return self._overlaid(narrow(self._scan(version, settled)), self._changes(version, recent, narrow))
 
     def difference(self, earlier: Version, later: Version) -> tuple[DataFrame, DataFrame]:
         """The rows that may differ between two versions, as they were and as they became."""
-        if earlier.base != later.base:
+        if earlier.origin != later.origin:
             return self.read(earlier), self.read(later)
-        touched, upserted = self._merged_since(earlier.number, later)
-        return self.read(earlier).join(touched, list(self.key), "left_semi"), upserted
+        merges, base = set(range(earlier.number + 1, later.number + 1)), later.base
+        while base in merges:
+            merges.remove(base)
+            base = self.version(base - 1).base
+        changes = self._changes(later, [self._path(number) for number in sorted(merges)])
+        return self.read(earlier, thinner(changes, self.key)), _upserts(changes)
+
+    def superseded(self) -> list[str]:
+        """The folders that only earlier versions read. They may be removed once no reader is that far behind."""
+        version = self.require()
+        paths = self._settled_paths(version) + self._recent_paths(version)
+        used = {path.removeprefix(f"{self.folder}/").partition("/")[0] for path in paths}
+        names = (name for name in files.list_names(self.spark, self.folder) if name[:8].isdigit())
+        return [f"{self.folder}/{name}" for name in names if name not in used and int(name[:8]) < version.base]
 
     def replace(self, rows: DataFrame, **notes) -> Version:
         """Make `rows` the table's whole content."""
         current = self.current()
         number = current.number + 1 if current else 0
-        return self._write(rows, Version(number, number, rows.schema.jsonValue(), notes))
+        return self._write(rows, Version(number, number, number, rows.schema.jsonValue(), notes))
 
     def append(self, rows: DataFrame, **notes) -> Version:
         """Add rows to a table without a key."""
         if self.key:
             raise ValueError("A table with a key takes merges, not appends")
         current = self.current()
-        return self._write(rows, _successor(current, notes)) if current else self.replace(rows, **notes)
+        if current is None:
+            return self.replace(rows, **notes)
+        return self._compacted(self._write(rows, _successor(current, notes)))
 
     def merge(self, changes: DataFrame, **notes) -> Version:
         """Insert or replace rows by key. A row whose optional `DELETED` column is true removes its key instead."""
@@ -101,32 +132,78 @@ class VersionedTable:
             changes = changes.withColumn(DELETED, F.lit(False))
         current = self.current()
         if current is None:
-            return self.replace(changes.where(~F.col(DELETED)).drop(DELETED), **notes)
+            return self.replace(_upserts(changes), **notes)
         merged = _successor(current, notes)
-        self._write(changes.withColumn("_version", F.lit(merged.number)), merged)
-        if merged.number - merged.base < self.compact_after:
-            return merged
-        return self.replace(self.read(merged), **merged.notes)
-
-    def _merged_since(self, number: int, version: Version) -> tuple[DataFrame, DataFrame]:
-        """The keys that the merges after `number` touched, and the rows that they left."""
-        schema = StructType.fromJson(version.schema)
-        columns = schema.fieldNames()
-        reader = self.spark.read.schema(schema.add(DELETED, "boolean").add("_version", "integer"))
-        changes = latest = reader.parquet(*map(self._path, range(number + 1, version.number + 1)))
-        if version.number > number + 1:
-            state = F.max_by(F.struct(*columns, DELETED), "_version").alias("state")
-            latest = changes.groupBy(*self.key).agg(state).select("state.*")
-        return changes.select(*self.key), latest.where(~F.col(DELETED)).select(*columns)
+        return self._compacted(self._write(changes.withColumn("_version", F.lit(merged.number)), merged))
+
+    def _compacted(self, version: Version) -> Version:
+        """The version itself, or if it is due, a new one with the same rows in fewer folders."""
+        if version.number - version.base < self.compact_after:
+            return version
+        number, recent = version.number + 1, self._recent_paths(version)
+        file = F.substring_index("_metadata.file_path", "/", -2).alias("_file")
+        homes = self._scan(version, self._settled_paths(version)).select(*self.key, file)
+        sizes = dict(homes.groupBy("_file").count().collect())
+        if self.key:
+            changes = self._changes(version, recent)
+            changes = materialize(changes.join(thinner(changes, self.key)(homes), list(self.key), "left"), "changes")
+            changed = dict(changes.groupBy("_file").count().collect())
+        else:
+            changed = {None: self._scan(version, recent).count()}
+        stale = [
+            name
+            for name, size in sizes.items()
+            if size < FULL_ENOUGH * self.rows_per_file or changed.get(name, 0) >= STALE_SHARE * size
+        ]
+
+        rows = self._scan(version, [f"{self.folder}/{name}" for name in stale])
+        parts = max(math.ceil((sum(map(sizes.get, stale)) + changed.get(None, 0)) / self.rows_per_file), 1)
+        if self.key:
+            settles = F.isnull("_file") | F.col("_file").isin(stale)
+            changes.where(~settles).drop("_file").write.mode("overwrite").parquet(self._waiting_path(number))
+            rows = self._overlaid(rows, changes.where(settles).drop("_file"))
+            rows = rows.repartitionByRange(parts, *self.key).sortWithinPartitions(*self.key)
+        else:
+            rows = rows.union(self._scan(version, recent)).repartition(parts)
+        return self._write(rows, replace(version, number=number, base=number, kept=sorted(sizes.keys() - stale)))
+
+    def _scan(self, version: Version, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+
+    def _changes(self, version: Version, paths: Sequence[str], narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        """The last change of each key in some merges."""
+        schema = StructType.fromJson(version.schema).add(DELETED, "boolean").add("_version", "integer")
+        changes = narrow(self.spark.read.schema(schema).parquet(*paths))
+        if len(paths) < 2:
+            return changes
+        return changes.groupBy(*self.key).agg(F.max_by(F.struct("*"), "_version").alias("last")).select("last.*")
+
+    def _overlaid(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return rows.join(changes, list(self.key), "left_anti").select(*rows.columns).unionByName(_upserts(changes))
+
+    def _settled_paths(self, version: Version) -> list[str]:
+        kept = self.version(version.base).kept if version.base != version.origin else ()
+        return [self._path(version.base), *(f"{self.folder}/{name}" for name in kept)]
+
+    def _recent_paths(self, version: Version) -> list[str]:
+        waiting = [self._waiting_path(version.base)] if self.key and version.base != version.origin else []
+        return [*waiting, *map(self._path, range(version.base + 1, version.number + 1))]
 
     def _path(self, number: int) -> str:
         return f"{self.folder}/{number:08d}"
 
+    def _waiting_path(self, number: int) -> str:
+        return f"{self._path(number)}-waiting"
+
     def _write(self, rows: DataFrame, version: Version) -> Version:
-        rows.write.mode("overwrite").parquet(self._path(version.number))
+        rows.write.mode("overwrite").option("maxRecordsPerFile", self.rows_per_file).parquet(self._path(version.number))
         files.write_marker(self.spark, f"{self._path(version.number)}/{MARKER}", asdict(version))
         return version
 
 
+def _upserts(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col(DELETED)).drop(DELETED, "_version")
+
+
 def _successor(version: Version, notes: dict) -> Version:
-    return Version(version.number + 1, version.base, version.schema, version.notes | notes)
+    return replace(version, number=version.number + 1, notes=version.notes | notes, kept=())
