@@ -51,13 +51,19 @@ def _refresh(options: argparse.Namespace) -> None:
     spark = _session(options)
     refresh = Refresh(spark, options.exports, options.output, KeyMode(options.key_mode))
     stages = refresh.run(options.stage, options.force)
-    for stage, row_counts in stages.items():
-        for table, rows in row_counts.items():
-            print(f"{stage:<10} {table:<42} {rows:>15,}")
+    for stage in stages:
+        for table, (rows, first_year, last_year) in refresh.figures(stage).items():
+            years = f"  {first_year} to {last_year}" if first_year else ""
+            print(f"{stage:<10} {table:<42} {rows:>15,}{years}")
     if "kpis" in stages:
         read_summary(spark, refresh.summaries.folder, "global_kpis").show(truncate=False)
 
 
+def _history(options: argparse.Namespace) -> None:
+    trail = Refresh(_session(options), None, options.output).audit_trail.read()
+    trail.orderBy("run_number", "table_name").show(trail.count(), truncate=False)
+
+
 def _snapshot(options: argparse.Namespace) -> None:
     connections = json.loads(options.connections.read_text(encoding="utf-8"))
     systems = {name: Database(**settings) for name, settings in connections.items()}
@@ -122,6 +128,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--force", action="store_true", help="redo stages that are up to date")
     refresh.add_argument("--key-mode", choices=[mode.value for mode in KeyMode], default=KeyMode.SOURCE.value)
 
+    history = command("history", _history, "show what every refresh so far left in each table")
+    history.add_argument("output")
+
     extract = command("snapshot", _snapshot, "copy every user table of the source databases to OUTPUT/raw")
     extract.add_argument("connections", type=Path, help="a JSON file with each system's JDBC settings")
     extract.add_argument("output")

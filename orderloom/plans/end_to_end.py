@@ -11,13 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.errors import InputError
+from orderloom.plans.audit_trail import record_run
 from orderloom.plans.extract import ExportedSystem, snapshot
 from orderloom.plans.publish import publish_dashboard, publish_kpis, stacked_summaries
 from orderloom.plans.refresh import read_stored_sources, refresh_warehouse
 from orderloom.plans.stage import stage_access
 from orderloom.session import run_concurrently
 from orderloom.sources import files
-from orderloom.sources.layers import Layer
+from orderloom.sources.layers import Figures, Layer
+from orderloom.sources.versioned import VersionedTable
 from orderloom.warehouse.dimensions import KeyMode
 from orderloom.warehouse.star import LiveStar
 from orderloom.warehouse.systems import ACCESS, SQL
@@ -42,7 +44,8 @@ class Refresh:
     """The five stages between a folder of Parquet exports and an output folder of layers.
 
     Without an `input_folder` there is no "extract" stage: the raw CSV files are then put into raw/sql and raw/access
-    of the output folder by `snapshot` or by the systems' own export tools.
+    of the output folder by `snapshot` or by the systems' own export tools. Every run that rebuilds the warehouse and
+    finishes adds its figures to the `audit_trail`.
     """
 
     def __init__(
@@ -56,6 +59,7 @@ class Refresh:
         warehouse = Layer(spark, f"{output_folder}/warehouse")
         self.summaries = Layer(spark, f"{output_folder}/summaries")
         charts = Layer(spark, f"{output_folder}/dashboard")
+        self.audit_trail = VersionedTable(spark, f"{output_folder}/audit_trail")
 
         def systems() -> dict[str, ExportedSystem]:
             return {name: ExportedSystem.warehouse_inputs(spark, input_folder, name) for name in (SQL, ACCESS)}
@@ -102,8 +106,18 @@ class Refresh:
         for step in STEPS:
             names = [name for name in step if name in wanted]
             row_counts.update(run_concurrently(self.spark, lambda name: (name, self._run_stage(name, force)), names))
+        if "warehouse" in wanted:
+            record_run(self.audit_trail, [*self.stages["stage"].writes, *self.stages["warehouse"].writes])
         return row_counts
 
+    def figures(self, stage: str) -> dict[str, Figures]:
+        """The rows and order years of each table that a stage last wrote, by its path in the output folder."""
+        return {
+            layer.path(table).removeprefix(f"{self.output_folder}/"): figures
+            for layer in self.stages[stage].writes
+            for table, figures in (layer.figures() or {}).items()
+        }
+
     def kpis(self) -> DataFrame:
         """The KPIs as the last run wrote them."""
         return stacked_summaries(self.spark, self.summaries.folder)
@@ -125,11 +139,7 @@ class Refresh:
         return row_counts
 
     def _row_counts(self, name: str) -> dict[str, int]:
-        row_counts = {
-            layer.path(table).removeprefix(f"{self.output_folder}/"): rows
-            for layer in self.stages[name].writes
-            for table, rows in (layer.row_counts() or {}).items()
-        }
+        row_counts = {table: figures.row_count for table, figures in self.figures(name).items()}
         failed = [table for table, rows in row_counts.items() if rows is None]
         if failed:
             raise InputError(f"Stage '{name}' could not write {failed}; see the log")

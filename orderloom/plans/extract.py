@@ -13,7 +13,7 @@ from orderloom.errors import TABLE_FAILURES, MissingTableError
 from orderloom.session import run_concurrently
 from orderloom.sources import files
 from orderloom.sources.csv_files import with_export_headers, write_csv
-from orderloom.sources.layers import Layer
+from orderloom.sources.layers import Figures, Layer
 from orderloom.sources.tables import read_table, small_table, table_path
 from orderloom.warehouse.systems import ACCESS, SQL
 
@@ -34,7 +34,7 @@ class OrderSystem(Protocol):
     """Anything that lists and reads tables, such as a `Database` or an `ExportedSystem`."""
 
     def catalog(self, spark: SparkSession) -> DataFrame:
-        """The `table_name` and `table_type` of every object."""
+        """The `table_name` and `table_type` of every object, or just the `table_name` of every table."""
 
     def scan(self, spark: SparkSession, table: str) -> DataFrame:
         """All rows of one table."""
@@ -81,13 +81,13 @@ class ExportedSystem:
 
 def user_tables(catalog: DataFrame, system: str) -> DataFrame:
     """The catalog's tables, without views and the database's own, each with a `file_name` that is safe as a path."""
-    name, kind = F.col("table_name"), F.col("table_type")
+    name = F.col("table_name")
+    if "table_type" in catalog.columns:
+        catalog = catalog.where(F.col("table_type") == ("TABLE" if system == ACCESS else "BASE TABLE"))
     if system == ACCESS:
-        is_user_table = (kind == "TABLE") & ~name.startswith("MSys") & ~name.startswith("~")
-    else:
-        is_user_table = kind == "BASE TABLE"
+        catalog = catalog.where(~name.startswith("MSys") & ~name.startswith("~"))
     stem = F.trim(F.regexp_replace(name, r"[^\p{L}\p{Nd} _]", ""))
-    return catalog.where(is_user_table).select(name, F.concat(stem, F.lit(".csv")).alias("file_name"))
+    return catalog.select(name, F.concat(stem, F.lit(".csv")).alias("file_name"))
 
 
 def _targets(tables: Sequence[Row]) -> dict[str, str]:
@@ -110,16 +110,16 @@ def _export_system(layer: Layer, name: str, system: OrderSystem) -> list[tuple]:
         return [(name, None, None, "failed", None)]
     targets = _targets(tables)
 
-    def export(table: str) -> int | None:
+    def export(table: str) -> Figures:
         try:
-            return write_csv(system.scan(spark, table), layer.path(targets[table]))
+            return Figures(write_csv(system.scan(spark, table), layer.path(targets[table])))
         except TABLE_FAILURES as error:
             log.warning("Table '%s' of source '%s' was not exported: %s", table, name, error)
-            return None
+            return Figures()
 
-    with layer.rewriting() as row_counts:
-        row_counts.update(zip(targets.values(), run_concurrently(spark, export, targets), strict=True))
-    written = [(table, file_name, row_counts[targets[table]]) for table, file_name in tables]
+    with layer.rewriting() as figures:
+        figures.update(zip(targets.values(), run_concurrently(spark, export, targets), strict=True))
+    written = [(table, file_name, figures[targets[table]].row_count) for table, file_name in tables]
     return [(name, table, file_name, "failed" if rows is None else "ok", rows) for table, file_name, rows in written]
 
 

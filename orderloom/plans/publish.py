@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from orderloom.errors import EmptyWarehouseError, InputError
 from orderloom.functions.numbers import MONEY
 from orderloom.operators.groups import union_all
-from orderloom.quality.profiles import audit_load
 from orderloom.reports import dashboard, kpis
 from orderloom.session import run_concurrently
+from orderloom.sources import files
 from orderloom.sources.csv_files import read_csv, write_csv
-from orderloom.sources.layers import Layer
+from orderloom.sources.layers import Figures, Layer
 from orderloom.sources.tables import small_table
 from orderloom.warehouse.star import StoredStar
 
@@ -28,17 +28,16 @@ SUMMARY_SCHEMAS = {
     "orders_by_employee": f"emp_norm string, {_MEASURES}",
     "orders_by_month": f"period string, {_MEASURES}",
 }
-CHART_COLUMNS = ("source", "date", "delivered", "revenue", "client", "employee", "country")
 DATASET_REPORT = f"dataset string, row_count bigint, total_revenue {MONEY}, total_orders bigint"
 
 
 def _replace_csv_files(layer: Layer, tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    def write(name: str) -> tuple[str, int]:
-        return f"{name}.csv", write_csv(tables[name], layer.path(f"{name}.csv"))
+    def write(name: str) -> tuple[str, Figures]:
+        return f"{name}.csv", Figures(write_csv(tables[name], layer.path(f"{name}.csv")))
 
-    with layer.rewriting() as row_counts:
-        row_counts.update(run_concurrently(layer.spark, write, tables))
-    return row_counts
+    with layer.rewriting() as written:
+        written.update(run_concurrently(layer.spark, write, tables))
+    return {name: figures.row_count for name, figures in written.items()}
 
 
 def publish_as_csv(spark: SparkSession, layer_folder: str, csv_folder: str) -> dict[str, int]:
@@ -72,7 +71,7 @@ def stacked_summaries(spark: SparkSession, summary_folder: str) -> DataFrame:
 
 def publish_kpis(spark: SparkSession, warehouse_folder: str, summary_folder: str) -> DataFrame:
     """Write the global, country, employee and month KPIs, and return the global row. Every stored fact counts."""
-    star = StoredStar.read(spark, warehouse_folder)
+    star = StoredStar.read(spark, warehouse_folder).subtotals(["period"], ["country"], ["emp_norm"])
     summaries = {
         "global_kpis": kpis.overall(star),
         "orders_by_country": kpis.by_country(star),
@@ -98,12 +97,16 @@ def _describe(name: str, dataset: DataFrame) -> DataFrame:
 def publish_dashboard(spark: SparkSession, warehouse_folder: str, dashboard_folder: str) -> DataFrame:
     """Store the dashboard's five datasets, and return the size and totals of each.
 
-    Facts whose member is missing are left out. Without facts nothing is written and no row is returned.
+    Facts whose member is missing are left out. Without facts no dataset is written and no row is returned, and the
+    datasets of an earlier run no longer count as the layer's.
     """
-    star = StoredStar.read(spark, warehouse_folder, keep_dangling=False).flattened(*CHART_COLUMNS)
-    loaded = audit_load(star.facts("date"), date="date").first()
-    log.info("Loaded %d orders from %s to %s", loaded.row_count, loaded.min_year, loaded.max_year)
-    if loaded.row_count == 0:
+    stored, layer = StoredStar.read(spark, warehouse_folder, keep_dangling=False), Layer(spark, dashboard_folder)
+    star = stored.subtotals([*dashboard.POINT, "source", "country"])
+    orders, *years = star.grains[0].agg(F.zeroifnull(F.sum("total_orders")), F.min("year"), F.max("year")).first()
+    log.info("Loaded %d orders from %s to %s", orders, *years)
+    if orders == 0:
+        if files.exists(spark, dashboard_folder):
+            layer.replace_tables({})
         return small_table(spark, [], DATASET_REPORT)
     datasets = {
         "sales_by_year_client_employee": dashboard.sales_by_year_client_employee(star),
@@ -112,18 +115,17 @@ def publish_dashboard(spark: SparkSession, warehouse_folder: str, dashboard_fold
         "delivery_status_share": dashboard.delivery_status_share(star),
         "top_countries": dashboard.top_countries(star),
     }
-    stored = Layer(spark, dashboard_folder).replace_tables(datasets)
-    return union_all(_describe(name, dataset) for name, dataset in stored.items())
+    return union_all(_describe(name, dataset) for name, dataset in layer.replace_tables(datasets).items())
 
 
 def publish_analyst_report(spark: SparkSession, warehouse_folder: str, report_folder: str) -> dict[str, DataFrame]:
     """Store and return the analyst report's datasets. Fails if no fact has both its customer and its employee."""
     stored = StoredStar.read(spark, warehouse_folder, keep_dangling=False)
-    star = stored.flattened("fact_key", "orderid", *CHART_COLUMNS)
-    if star.facts("fact_key").isEmpty():
+    star = stored.subtotals(["year", "employee", "status", "country"])
+    if star.grains[0].isEmpty():
         raise EmptyWarehouseError(f"The warehouse at {warehouse_folder} holds no orders to report on")
     datasets = {
-        "preview": dashboard.preview(star),
+        "preview": dashboard.preview(stored),
         "sales_by_year_employee": dashboard.sales_by_year_employee(star),
         "revenue_by_year": dashboard.revenue_by(star, "year"),
         "delivery_status_share": dashboard.delivery_status_share(star),

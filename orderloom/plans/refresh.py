@@ -1,18 +1,18 @@
-"""Rebuilding the stored warehouse: the customer, employee and day dimensions and the order fact."""
+"""Rebuilding the stored warehouse: the customer, employee and day dimensions, the order fact and its rejects."""
 
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from orderloom.operators.groups import union_all
+from orderloom.functions.numbers import MONEY
 from orderloom.plans.extract import WAREHOUSE_INPUTS
 from orderloom.plans.stage import staged_name
-from orderloom.quality.profiles import audit_load
+from orderloom.quality.profiles import audit_measures
 from orderloom.sources.csv_files import read_export
 from orderloom.sources.layers import Layer
 from orderloom.sources.line_files import LINE_COLUMNS, find_line_file
+from orderloom.sources.tables import small_table
 from orderloom.warehouse.conform import Feed, Source
 from orderloom.warehouse.dimensions import calendar
 from orderloom.warehouse.star import LiveStar
@@ -25,6 +25,7 @@ AUDITED = {
     "fact_orders": {"key": "fact_key", "date": "date", "revenue": "revenue"},
     "dim_date": {"date": "date"},
 }
+AUDIT = f"table_name string, row_count bigint, max_key bigint, min_year int, max_year int, total_revenue {MONEY}"
 # The part of a header by which each system's order-line file names its order id.
 ORDER_ID_HEADERS = {SQL: "orderid", ACCESS: "order id"}
 
@@ -51,15 +52,14 @@ def read_stored_sources(spark: SparkSession, raw_folder: str, staged_folder: str
 
 
 def refresh_warehouse(star: LiveStar, warehouse_folder: str) -> DataFrame:
-    """Replace all four tables, and return one audit row for each as it is stored.
+    """Replace the star's four tables and the quarantine `fact_rejects`, and return an audit of the four as written.
 
     Keys shift when names or orders change, so the tables are always replaced together. They are computed before
     the first is written: a bad input fails the job and leaves the previous warehouse as it was.
     """
-    fact = star.fact_table()
+    fact, rejects = star.fact_and_rejects()
     tables = {**star.dimension_tables(), "fact_orders": fact, "dim_date": calendar(fact)}
-    stored = Layer(fact.sparkSession, warehouse_folder).replace_tables(tables)
-    return union_all(
-        audit_load(stored[name], **columns).select(F.lit(name).alias("table_name"), "*")
-        for name, columns in AUDITED.items()
-    )
+    audits = {name: Observation() for name in AUDITED}
+    observed = {name: tables[name].observe(audit, *audit_measures(**AUDITED[name])) for name, audit in audits.items()}
+    Layer(star.spark, warehouse_folder).replace_tables({**observed, "fact_rejects": rejects})
+    return small_table(star.spark, [(name, *audit.get.values()) for name, audit in audits.items()], AUDIT)

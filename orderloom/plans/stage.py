@@ -4,12 +4,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.errors import TABLE_FAILURES
+from orderloom.errors import MissingColumnError, MissingTableError
 from orderloom.plans.extract import WAREHOUSE_INPUTS
-from orderloom.quality.profiles import audit_load
 from orderloom.session import run_concurrently
 from orderloom.sources.csv_files import read_export
-from orderloom.sources.layers import Layer
+from orderloom.sources.layers import Figures, Layer
 from orderloom.sources.tables import small_table
 from orderloom.warehouse.staging import STAGES
 from orderloom.warehouse.systems import ACCESS
@@ -27,24 +26,21 @@ def staged_name(table: str) -> str:
 def stage_access(spark: SparkSession, raw_folder: str, staged_folder: str) -> DataFrame:
     """Stage Customers.csv, Employees.csv and Orders.csv, replacing earlier tables, and report on each.
 
-    A table whose file or required column is missing is reported as failed and does not stop the others.
+    A table whose file or required column is missing is reported as failed and does not stop the others. Any other
+    failure, such as a full disk, is not the input's fault and fails the job.
     """
     raw, staged = Layer(spark, raw_folder), Layer(spark, staged_folder)
 
-    def stage(table: str) -> tuple:
+    def stage(table: str) -> tuple[str, Figures]:
         name = staged_name(table)
         try:
             rows = STAGES[table](read_export(spark, raw.require(f"{WAREHOUSE_INPUTS[table]}.csv"), f"{ACCESS}_{table}"))
-            row_count = staged.write(name, rows)
-        except TABLE_FAILURES as error:
+        except (MissingTableError, MissingColumnError) as error:
             log.warning("Table '%s' was not staged: %s", name, error)
-            return name, "failed", None, None, None
-        if "orderdate" not in rows.columns:
-            return name, "ok", row_count, None, None
-        audit = audit_load(spark.read.schema(rows.schema).parquet(staged.path(name)), date="orderdate").first()
-        return name, "ok", row_count, audit.min_year, audit.max_year
-
-    with staged.rewriting() as row_counts:
-        report = run_concurrently(spark, stage, STAGES)
-        row_counts.update({name: row_count for name, _, row_count, *_ in report})
+            return name, Figures()
+        return name, staged.write(name, rows)
+
+    with staged.rewriting() as written:
+        written.update(run_concurrently(spark, stage, STAGES))
+    report = [(name, "failed" if figures.row_count is None else "ok", *figures) for name, figures in written.items()]
     return small_table(spark, report, REPORT)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import parse_timestamp_lenient
@@ -66,27 +66,29 @@ def audit_coercion(tables: Mapping[str, DataFrame], date_columns: Sequence[str])
     )
 
 
-def audit_load(
-    table: DataFrame, date: str | None = None, key: str | None = None, revenue: str | None = None
-) -> DataFrame:
-    """One row with a table's size, largest key, span of years and revenue. A figure without a column is null."""
+def audit_measures(date: str | None = None, key: str | None = None, revenue: str | None = None) -> list[Column]:
+    """The aggregates for a table's size, largest key, span of years and revenue. A figure without a column is null."""
     year = F.year(date) if date else F.lit(None).cast("int")
-    return table.agg(
+    return [
         F.count("*").alias("row_count"),
         (F.max(key) if key else F.lit(None)).cast("long").alias("max_key"),
         F.min(year).alias("min_year"),
         F.max(year).alias("max_year"),
         (money_sum(revenue) if revenue else F.lit(None)).cast(MONEY).alias("total_revenue"),
-    )
+    ]
 
 
 def audit_sources(star: LiveStar) -> DataFrame:
-    """Per source and kind of record that it delivers, the `row_count` and for orders the span of years."""
+    """Per source and kind of record, the `row_count`, 0 for an empty or absent feed, and for orders their years."""
     undated = {"customers": star.customers.candidates, "employees": star.employees.candidates, "lines": star.lines}
     records = union_all(rows.select("source", F.lit(name).alias("table_name")) for name, rows in undated.items())
     orders = star.orders.select("source", F.lit("orders").alias("table_name"), F.year("date").alias("year"))
+    feeds = [(source.name, name, True) for source in star.sources for name in (*undated, "orders")]
+    expected = small_table(star.spark, feeds, "source string, table_name string, expected boolean")
+    row_count = F.count_if(F.isnull("expected")).alias("row_count")
     return (
         records.unionByName(orders, allowMissingColumns=True)
+        .unionByName(expected, allowMissingColumns=True)
         .groupBy("source", "table_name")
-        .agg(F.count("*").alias("row_count"), F.min("year").alias("min_year"), F.max("year").alias("max_year"))
+        .agg(row_count, F.min("year").alias("min_year"), F.max("year").alias("max_year"))
     )

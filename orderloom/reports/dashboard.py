@@ -7,7 +7,7 @@ from orderloom.functions.numbers import money_sum, percent
 from orderloom.operators.groups import most_frequent, stratified_sample
 from orderloom.operators.ordering import top_rows
 from orderloom.sources.scratch import materialize
-from orderloom.warehouse.star import Star
+from orderloom.warehouse.star import Star, Totals
 
 VIEW_COLUMNS = ("fact_key", "orderid", "source", "date", "year", "status", "client", "employee", "country", "revenue")
 POINT = ("year", "client", "employee", "status")
@@ -20,7 +20,7 @@ def view(star: Star) -> DataFrame:
 
 def preview(star: Star, rows: int = 5) -> DataFrame:
     """The first rows of the view."""
-    return view(star).orderBy("fact_key").limit(rows)
+    return star.first_facts(rows, *VIEW_COLUMNS)
 
 
 def denormalised(star: Star) -> DataFrame:
@@ -31,7 +31,7 @@ def denormalised(star: Star) -> DataFrame:
     return facts.withColumn("emp_norm", F.nullif("emp_norm", F.lit("")))
 
 
-def sales_by_year_client_employee(star: Star) -> DataFrame:
+def sales_by_year_client_employee(star: Totals) -> DataFrame:
     """The points of the three-dimensional view, each with the source that most of its orders came from."""
     return (
         star.totals(*POINT, "source")
@@ -44,45 +44,45 @@ def sales_by_year_client_employee(star: Star) -> DataFrame:
     )
 
 
-def sample_points(star: Star, per_stratum: int = 200) -> DataFrame:
+def sample_points(star: Totals, per_stratum: int = 200) -> DataFrame:
     """A repeatable sample of the three-dimensional view per year and status, small enough to plot."""
     points = star.totals(*POINT).select(*POINT, "total_revenue", F.col("total_orders").alias("order_count"))
     return stratified_sample(materialize(points, "points"), ["year", "status"], ["client", "employee"], per_stratum)
 
 
-def sales_by_year_employee(star: Star) -> DataFrame:
+def sales_by_year_employee(star: Totals) -> DataFrame:
     """Revenue per year, employee and delivery status."""
     return star.totals("year", "employee", "status").select("year", "employee", "status", "total_revenue")
 
 
-def revenue_by(star: Star, *columns: str) -> DataFrame:
+def revenue_by(star: Totals, *columns: str) -> DataFrame:
     """The `revenue` of each combination of the columns."""
     return star.totals(*columns).select(*columns, F.col("total_revenue").alias("revenue"))
 
 
-def order_count_by_country(star: Star) -> DataFrame:
+def order_count_by_country(star: Totals) -> DataFrame:
     """The number of orders per customer country."""
-    return star.facts("country").dropna().groupBy("country").agg(F.count("*").alias("order_count"))
+    return star.order_counts("country").toDF("country", "order_count")
 
 
-def delivery_status_share(star: Star) -> DataFrame:
+def delivery_status_share(star: Totals) -> DataFrame:
     """Orders per delivery status, largest first, with their percentage to one decimal; halves go to the even digit."""
-    counts = star.facts("status").groupBy("status").agg(F.count("*").alias("orders"))
+    counts = star.order_counts("status").toDF("status", "orders")
     share = percent(F.col("orders"), F.sum("orders").over(Window.partitionBy()))
     return counts.withColumn("pct", F.bround(share, 1)).orderBy(F.desc("orders"), "status")
 
 
-def top_employees(star: Star, count: int = 10) -> DataFrame:
+def top_employees(star: Totals, count: int = 10) -> DataFrame:
     """The employees with the highest revenue; ties go to the smaller name."""
     return top_rows(revenue_by(star, "employee"), count, [F.desc("revenue"), "employee"])
 
 
-def top_countries(star: Star, count: int = 15) -> DataFrame:
+def top_countries(star: Totals, count: int = 15) -> DataFrame:
     """The customer countries with the most orders; ties go to the smaller name."""
     return top_rows(order_count_by_country(star), count, [F.desc("order_count"), "country"])
 
 
-def ranking_panels(star: Star, bars: int = 8) -> DataFrame:
+def ranking_panels(star: Totals, bars: int = 8) -> DataFrame:
     """The best employees and busiest countries, smallest first, as a horizontal bar chart stacks them."""
 
     def panel(name: str, ranking: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from orderloom.functions.numbers import percent
 from orderloom.functions.text import match_key
 from orderloom.operators.groups import most_frequent
-from orderloom.warehouse.star import Star, added_up
+from orderloom.warehouse.star import Star, Totals, added_up
 
 
-def overall(star: Star) -> DataFrame:
+def overall(star: Totals) -> DataFrame:
     """One row over all facts, with the percentage delivered; zeros if there are no facts."""
     rate = F.zeroifnull(percent(F.col("delivered"), F.col("total_orders")))
     return star.totals().select(
@@ -17,27 +17,27 @@ def overall(star: Star) -> DataFrame:
     )
 
 
-def by_country(star: Star) -> DataFrame:
+def by_country(star: Totals) -> DataFrame:
     """Per customer country as it is spelled, busiest first."""
     return star.totals("country").orderBy(F.desc("total_orders"), "country")
 
 
-def by_employee(star: Star) -> DataFrame:
+def by_employee(star: Totals) -> DataFrame:
     """Per named employee with at least one order, busiest first."""
     return star.totals("emp_norm").where(F.col("emp_norm") != "").orderBy(F.desc("total_orders"), "emp_norm")
 
 
-def by_month(star: Star) -> DataFrame:
+def by_month(star: Totals) -> DataFrame:
     """Per order month with at least one order, oldest first."""
     return star.totals("period").orderBy("period")
 
 
-def by_source_and_country(star: Star) -> DataFrame:
+def by_source_and_country(star: Totals) -> DataFrame:
     """Per order system and customer country, to see what each system contributes."""
     return star.totals("source", "country")
 
 
-def by_merged_country(star: Star) -> DataFrame:
+def by_merged_country(star: Totals) -> DataFrame:
     """Per country whatever its case, accents and padding, shown under the spelling that most orders have."""
     spellings = star.totals("country").withColumn("country_key", match_key(F.col("country")))
     return (
@@ -51,7 +51,7 @@ def by_merged_country(star: Star) -> DataFrame:
     )
 
 
-def cube(star: Star, axes: tuple[str, ...] = ("year", "country", "employee")) -> DataFrame:
+def cube(star: Totals, axes: tuple[str, ...] = ("year", "country", "employee")) -> DataFrame:
     """Every subtotal over the axes. A null means "all", and `rolled_up` has a bit for each, the first axis highest.
 
     The facts are totalled at the finest grain first, so that only those totals are expanded into subtotals.

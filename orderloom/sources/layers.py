@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,21 @@ from orderloom.session import run_concurrently
 from orderloom.sources import files
 
 MANIFEST = "_manifest.json"
+# The names under which a table can hold the day of an order.
+DATE_COLUMNS = ("orderdate", "date")
+
+
+class Figures(NamedTuple):
+    """A written table's rows, None if it failed, and the span of its order years, if it has any."""
+
+    row_count: int | None = None
+    min_year: int | None = None
+    max_year: int | None = None
 
 
 @dataclass(frozen=True)
 class Layer:
-    """A folder whose manifest says whether its job finished and how many rows each table got.
+    """A folder whose manifest says whether its job finished and what each table got.
 
     A folder without a manifest was filled by somebody else, and is taken as it is.
     """
@@ -30,28 +41,27 @@ class Layer:
         return f"{self.folder}/{name}"
 
     @contextmanager
-    def rewriting(self) -> Iterator[dict[str, int | None]]:
-        """Keep readers out while the tables are replaced.
-
-        The caller records each table's row count in the dictionary yielded, or None for a table that failed.
-        """
+    def rewriting(self) -> Iterator[dict[str, Figures]]:
+        """Keep readers out while the tables are replaced. The caller records each in the dictionary yielded."""
         files.write_marker(self.spark, self.path(MANIFEST), {"finished": False})
-        row_counts: dict[str, int | None] = {}
-        yield row_counts
-        manifest = {"finished": True, "stamp": uuid.uuid4().hex, "row_counts": row_counts}
+        figures: dict[str, Figures] = {}
+        yield figures
+        manifest = {"finished": True, "stamp": uuid.uuid4().hex, "tables": figures}
         files.write_marker(self.spark, self.path(MANIFEST), manifest)
 
-    def write(self, name: str, rows: DataFrame) -> int:
-        """Store a table as Parquet, replacing an earlier one, and return its row count."""
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(self.path(name))
-        return written.get["rows"]
+    def write(self, name: str, rows: DataFrame) -> Figures:
+        """Store a table as Parquet, replacing an earlier one. Its figures are taken while it is written."""
+        written, measures = Observation(), [F.count("*").alias("row_count")]
+        if date := next((column for column in DATE_COLUMNS if column in rows.columns), None):
+            measures += [F.year(F.min(date)).alias("min_year"), F.year(F.max(date)).alias("max_year")]
+        rows.observe(written, *measures).write.mode("overwrite").parquet(self.path(name))
+        return Figures(**written.get)
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Make these the layer's tables, writing them side by side, and return them as they are stored."""
-        with self.rewriting() as row_counts:
+        with self.rewriting() as figures:
             written = run_concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)
-            row_counts.update(zip(tables, written, strict=True))
+            figures.update(zip(tables, written, strict=True))
         return {name: self.spark.read.schema(rows.schema).parquet(self.path(name)) for name, rows in tables.items()}
 
     def read(self, name: str) -> DataFrame:
@@ -60,7 +70,7 @@ class Layer:
 
     def read_all(self) -> dict[str, DataFrame]:
         """Every table that the last run stored, by name."""
-        names = self.row_counts()
+        names = self.figures()
         if not names:
             raise MissingTableError(f"No tables have been stored in {self.folder}")
         return {name: self.read(name) for name in names}
@@ -70,21 +80,21 @@ class Layer:
         for name, table in self.read_all().items():
             table.createOrReplaceTempView(name)
 
-    def row_counts(self) -> dict[str, int | None] | None:
+    def figures(self) -> dict[str, Figures] | None:
         """What the last run wrote, or None if the folder has no manifest. Fails if that run did not finish."""
         manifest = files.read_marker(self.spark, self.path(MANIFEST))
         if manifest is None:
             return None
-        if not manifest.get("finished"):
+        if "tables" not in manifest:
             raise MissingTableError(f"{self.folder} is half written; run the job that writes it again")
-        return manifest["row_counts"]
+        return {name: Figures(*figures) for name, figures in manifest["tables"].items()}
 
     def find(self, *candidates: str) -> str | None:
         """The layer's own spelling of the first candidate name that it holds, ignoring case."""
-        written = self.row_counts()
+        written = self.figures()
         names = files.list_names(self.spark, self.folder) if written is None else sorted(written)
         found = next((name for wanted in candidates for name in names if name.lower() == wanted.lower()), None)
-        if found and written and written[found] is None:
+        if found and written and written[found].row_count is None:
             raise MissingTableError(f"Table '{found}' failed when {self.folder} was last written")
         return found
 
@@ -99,5 +109,5 @@ class Layer:
         """A value that changes whenever the layer's content does; None while it is half written."""
         manifest = files.read_marker(self.spark, self.path(MANIFEST))
         if manifest is not None:
-            return manifest.get("stamp")
+            return manifest["stamp"] if "tables" in manifest else None
         return files.fingerprint(self.spark, [self.folder])

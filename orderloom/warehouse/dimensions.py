@@ -155,8 +155,14 @@ class DimensionBuild:
         mapped = look_up(self.identities().dropna(subset=dim.source_id), Lookup(kept, [dim.match], "inner"))
         return mapped.select("source", dim.source_id, dim.key, dim.match, is_survivor.alias("is_survivor"))
 
-    def lookup(self, labels: Sequence[str], mode: KeyMode = KeyMode.SOURCE, how: str = "inner") -> Lookup:
-        """The join that gives conformed orders these labels.
+    def lookup(
+        self,
+        labels: Sequence[str],
+        mode: KeyMode = KeyMode.SOURCE,
+        how: str = "inner",
+        members: DataFrame | None = None,
+    ) -> Lookup:
+        """The join that gives conformed orders these labels, from stored `members` if they are given.
 
         Survivors are chosen only if an attribute is wanted, and numbered only if the surrogate key is.
         """
@@ -165,7 +171,8 @@ class DimensionBuild:
         on = [dim.order_column, "source"] if mode is KeyMode.SOURCE else [dim.order_column]
         if all(dim.labels[label] == dim.match for label in labels):
             return Lookup(ids.select(*on, *dim.label_columns(labels)), on, how)
-        members = self.table if dim.key in labels else self.members
+        if members is None:
+            members = self.table if dim.key in labels else self.members
         labelled = members.select(F.col(dim.match).alias("_match"), *dim.label_columns(labels))
         table = look_up(ids.withColumnRenamed(dim.match, "_match"), Lookup(labelled, ["_match"], "inner"))
         return Lookup(table.drop("_match"), on, how)
@@ -180,4 +187,7 @@ def flag_collisions(crosswalk: DataFrame, dimension: Dimension) -> DataFrame:
 def calendar(facts: DataFrame) -> DataFrame:
     """One row per day, with its year, from the first to the last `date` of the facts, idle days included."""
     span = facts.agg(F.min("date").cast("date").alias("first"), F.max("date").cast("date").alias("last"))
-    return span.select(F.explode(F.sequence("first", "last")).alias("date")).withColumn("year", F.year("date"))
+    years = span.withColumn("year", F.explode(F.sequence(F.year("first"), F.year("last"))))
+    first = F.greatest("first", F.make_date("year", F.lit(1), F.lit(1)))
+    last = F.least("last", F.make_date("year", F.lit(12), F.lit(31)))
+    return years.select(F.explode(F.sequence(first, last)).alias("date"), "year")

@@ -18,10 +18,15 @@ def total_lines(lines: DataFrame) -> DataFrame:
 
 
 def resolve_orders(orders: DataFrame, order_revenue: DataFrame, *members: Lookup) -> DataFrame:
-    """Give orders their `revenue` and their members' labels. An order without lines or without an id earns 0."""
+    """Give orders their `revenue` and their members' labels."""
     totals = Lookup(order_revenue.select(*ORDER_IDENTITY, "revenue"), ORDER_IDENTITY, may_broadcast=False)
+    return with_earnings(look_up(orders, totals, *members))
+
+
+def with_earnings(orders: DataFrame) -> DataFrame:
+    """Settle the `revenue` that was looked up: an order without lines or without an id earns 0."""
     earned = F.when(F.col("orderid") != "", F.col("revenue"))
-    return look_up(orders, totals, *members).withColumn("revenue", F.coalesce(earned, F.lit(0).cast(MONEY)))
+    return orders.withColumn("revenue", F.coalesce(earned, F.lit(0).cast(MONEY)))
 
 
 def reject_reason(customer: str, employee: str) -> Column:

@@ -6,7 +6,7 @@ records, order counts read no order lines, and nothing is numbered unless a surr
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,7 @@ from orderloom.functions.dates import month_number, month_period
 from orderloom.functions.numbers import money_sum
 from orderloom.operators.groups import union_all
 from orderloom.operators.joins import Lookup, look_up
-from orderloom.operators.ordering import number_rows
+from orderloom.operators.ordering import number_rows, top_rows
 from orderloom.session import Result, run_all, run_concurrently
 from orderloom.sources.layers import Layer
 from orderloom.sources.scratch import materialize
@@ -44,13 +44,49 @@ DERIVED = {
 # How each KPI measure adds up from finer totals to coarser ones.
 MEASURE_SUMS = {"total_orders": F.sum, "delivered": F.sum, "total_revenue": money_sum, "not_delivered": F.sum}
 
+_ORDERING_COLUMNS = {"orderid", "date", "shipped"}
+
 
 def added_up() -> list[Column]:
     """The aggregates that combine rows of `Star.totals`."""
     return [total(measure).alias(measure) for measure, total in MEASURE_SUMS.items()]
 
 
-class Star(ABC):
+def _measures(orders: Column) -> list[Column]:
+    """The KPI measures of a group of facts, given how to count them."""
+    delivered = F.zeroifnull(F.sum("delivered"))
+    totals = (orders, delivered, money_sum("revenue"), orders - delivered)
+    return [total.alias(measure) for measure, total in zip(MEASURE_SUMS, totals, strict=True)]
+
+
+def _stored_columns(columns: Sequence[str]) -> set[str]:
+    return {DERIVED[name][0] if name in DERIVED else name for name in columns}
+
+
+class Totals(ABC):
+    """Whatever can total the facts; most reports need no more."""
+
+    @abstractmethod
+    def totals(self, *by: str) -> DataFrame:
+        """The KPI measures per combination of the `by` columns. Facts that lack one of those are left out."""
+
+    def order_counts(self, *by: str) -> DataFrame:
+        """Like `totals`, with `total_orders` alone."""
+        return self.totals(*by).select(*by, "total_orders")
+
+
+@dataclass(frozen=True, eq=False)
+class Subtotals(Totals):
+    """The KPI measures at a few grains, from which several reports add up their own."""
+
+    grains: Sequence[DataFrame]
+
+    def totals(self, *by: str) -> DataFrame:
+        finer = next(rows for rows in self.grains if set(by) <= set(rows.columns))
+        return finer.dropna(subset=list(by)).groupBy(*by).agg(*added_up()).fillna(0, list(MEASURE_SUMS))
+
+
+class Star(Totals):
     """Order facts with their customers and employees."""
 
     @abstractmethod
@@ -59,30 +95,27 @@ class Star(ABC):
 
     def facts(self, *columns: str) -> DataFrame:
         """One row per fact with the named fact columns, dimension labels and `DERIVED` columns."""
-        stored = {DERIVED[name][0] if name in DERIVED else name for name in columns}
         derived = {name: derive(F.col(base)).alias(name) for name, (base, derive) in DERIVED.items() if name in columns}
-        return self._join(stored).select(*(derived.get(name, name) for name in columns))
+        return self._join(_stored_columns(columns)).select(*(derived.get(name, name) for name in columns))
 
     def fact_table(self) -> DataFrame:
         """The fact as the warehouse stores it."""
         return self.facts("fact_key", *FACT_COLUMNS)
 
     def totals(self, *by: str) -> DataFrame:
-        """The KPI measures per combination of the `by` columns. Facts that lack one of those are left out."""
         # Incomplete groups are dropped by their count. A filter on the columns would parse every date a second time.
         complete = F.call_function("count", F.lit(1), *by)
-        measured = (
-            self.facts(*by, "delivered", "revenue")
-            .groupBy(*by)
-            .agg(
-                complete.alias("total_orders"),
-                F.zeroifnull(F.sum("delivered")).alias("delivered"),
-                money_sum("revenue").alias("total_revenue"),
-            )
-            .selectExpr("*", "total_orders - delivered AS not_delivered")
-        )
+        measured = self.facts(*by, "delivered", "revenue").groupBy(*by).agg(*_measures(complete))
         return measured.where("total_orders > 0") if by else measured
 
+    def order_counts(self, *by: str) -> DataFrame:
+        """No order lines are read for these."""
+        return self.facts(*by).dropna().groupBy(*by).agg(F.count("*").alias("total_orders"))
+
+    def first_facts(self, count: int, *columns: str) -> DataFrame:
+        """These columns of the facts with the smallest keys, `fact_key` among them."""
+        return self.facts(*columns).orderBy("fact_key").limit(count)
+
     def flattened(self, *columns: str) -> "Star":
         """Join these fact columns and labels once, for several reports to share."""
         return StoredStar(materialize(self.facts(*columns), "facts"))
@@ -130,6 +163,38 @@ class LiveStar(Star):
             lambda build: build.lookup(build.dimension.labels_among(columns), self.key_mode, how)
         )
 
+    def stored_lookups(self, columns: set[str], how: str) -> list[Lookup]:
+        """Like `member_lookups`, worked out once and stored, for the many batches of a running load."""
+
+        def stored(lookup: Lookup) -> Lookup:
+            return replace(lookup, table=materialize(lookup.table, "lookup"))
+
+        return run_concurrently(self.spark, stored, self.member_lookups(columns, how))
+
+    @cached_property
+    def key_lookups(self) -> list[Lookup]:
+        """The stored joins that give orders both surrogate keys, or null where an id finds no member."""
+        return self.stored_lookups({CUSTOMERS.key, EMPLOYEES.key}, "left")
+
+    def first_facts(self, count: int, *columns: str) -> DataFrame:
+        """The first facts are picked by what the keys are ordered by, so only they are numbered."""
+        facts, order = self._in_fact_order(self._resolve(_stored_columns(columns) | _ORDERING_COLUMNS, "inner"))
+        first = top_rows(facts, count, order).withColumn("fact_key", F.col("position").cast("long"))
+        return StoredStar(first).facts(*columns)
+
+    def numbered(self, facts: DataFrame, after: int = 0, first_by: Sequence[str] = ()) -> DataFrame:
+        """Give facts the `fact_key` values that follow `after`."""
+        sortable, order = self._in_fact_order(facts)
+        return number_rows(sortable, "fact_key", [*first_by, *order], after).select("fact_key", *facts.columns)
+
+    def fact_and_rejects(self) -> tuple[DataFrame, DataFrame]:
+        """The `fact_table` and the `rejects` from one pass. The rejects are sorted last, so they take no fact's key."""
+        reason = reject_reason(CUSTOMERS.key, EMPLOYEES.key)
+        judged = self._resolve(set(FACT_COLUMNS), "left").withColumn("rejected", reason.isNotNull())
+        judged = self.numbered(judged, first_by=["rejected"]).withColumn("reason", reason)
+        rejects = judged.where("rejected").select(*REJECT_COLUMNS)
+        return judged.where("NOT rejected").select("fact_key", *FACT_COLUMNS), rejects
+
     def judged_orders(self, *columns: str) -> DataFrame:
         """These columns of every order header, and the `reason` why it is not a fact, or null if it is one."""
         names = (CUSTOMERS.match, EMPLOYEES.match)
@@ -158,15 +223,15 @@ class LiveStar(Star):
     def _join(self, columns: set[str]) -> DataFrame:
         if "fact_key" not in columns:
             return self._resolve(columns, "inner")
-        return self._numbered(self._resolve(columns | {"orderid", "date", "shipped"}, "inner"))
+        return self.numbered(self._resolve(columns | _ORDERING_COLUMNS, "inner"))
 
-    def _numbered(self, facts: DataFrame) -> DataFrame:
-        """Key the facts source by source, then by order id. Putting shorter ids first sorts numeric ones by value."""
+    def _in_fact_order(self, facts: DataFrame) -> tuple[DataFrame, list]:
+        """Facts go source by source, then by order id. Putting shorter ids first sorts numeric ones by value."""
         rank = F.coalesce(*(F.when(F.col("source") == source.name, source.rank) for source in self.sources))
         # As columns these are computed once per row; as sort expressions, once per comparison.
         leading = {"_rank": rank, "_id_length": F.length("orderid")}
         order = [*leading, "orderid", F.asc_nulls_last("date"), F.asc_nulls_last("shipped"), "c_ref", "e_ref"]
-        return number_rows(facts.withColumns(leading), "fact_key", order).drop(*leading)
+        return facts.withColumns(leading), order
 
 
 @dataclass(frozen=True, eq=False)
@@ -194,6 +259,27 @@ class StoredStar(Star):
         labelled = per_member.join(members.table, list(members.on), members.how)
         return labelled.dropna(subset=list(by)).groupBy(*by).agg(*added_up())
 
+    def subtotals(self, *grains: Sequence[str]) -> Subtotals:
+        """Total the fact at each grain in one pass. Labels are joined to the totals, never to the facts."""
+        lookups = [self._lookups(set(grain)) for grain in grains]
+        own = [[column for column in grain if column in (*DERIVED, *self.fact.columns)] for grain in grains]
+        groups = [[*(lookup.on[0] for lookup in joins), *columns] for joins, columns in zip(lookups, own, strict=True)]
+        columns = list(dict.fromkeys(column for group in groups for column in group))
+        facts = StoredStar(self.fact).facts(*columns, "delivered", "revenue")
+
+        def labelled(totals: DataFrame, place: int) -> DataFrame:
+            for lookup in lookups[place]:
+                totals = totals.join(lookup.table, list(lookup.on), lookup.how)
+            return totals.select(*grains[place], *MEASURE_SUMS)
+
+        measures = _measures(F.count("*"))
+        if len(grains) == 1:
+            return Subtotals([materialize(labelled(facts.groupBy(*columns).agg(*measures), 0), "subtotals")])
+        totals = facts.groupingSets(groups, *columns).agg(F.grouping_id().alias("rolled_up"), *measures)
+        totals = materialize(totals, "subtotals")
+        ids = [sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in group) for group in groups]
+        return Subtotals([labelled(totals.where(totals.rolled_up == bits), place) for place, bits in enumerate(ids)])
+
     def _lookups(self, columns: set[str]) -> list[Lookup]:
         lookups = []
         for dimension, members in ((EMPLOYEES, self.employees), (CUSTOMERS, self.customers)):

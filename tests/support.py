@@ -12,7 +12,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from orderloom.sources.tables import SCHEMAS
 
@@ -27,6 +27,8 @@ ARROW_TYPES = {
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -102,6 +104,32 @@ def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def stored_plans() -> Iterator[list[str]]:
+    """Gather the physical plans of all that is written as Parquet meanwhile."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **keywords):
+        plans.append(physical_plan(writer._df))
+        return write(writer, *arguments, **keywords)
+
+    with mock.patch.object(DataFrameWriter, "parquet", noting):
+        yield plans
+
+
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Afterwards holds how many rows the tasks meanwhile `read`, `shuffled` and `wrote`."""
+    context, moved = spark.sparkContext._jsc.sc(), Counter()
+    first_stage = context.dagScheduler().nextStageId()
+    yield moved
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first_stage, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), wrote=stage.outputRecords())
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):

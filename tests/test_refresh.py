@@ -1,22 +1,27 @@
 """The stored jobs and the command line: what they write, how they fail and how they resume."""
 
 import csv
+import re
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.errors import PySparkException
 
 from orderloom.cli import main
 from orderloom.errors import InputError, MissingTableError
 from orderloom.plans.end_to_end import Refresh
 from orderloom.plans.extract import ExportedSystem, snapshot
 from orderloom.plans.publish import publish_kpis
+from orderloom.plans.refresh import refresh_warehouse
 from orderloom.plans.stage import stage_access
+from orderloom.reports.dashboard import preview
 from orderloom.sources.csv_files import read_export
 from orderloom.sources.layers import Layer
 from orderloom.sources.tables import read_table
-from orderloom.warehouse.star import LiveStar
+from orderloom.warehouse.star import LiveStar, StoredStar
 from tests.samples import MINIATURE
-from tests.support import Stop, bag_of, rows_of, stopping, write_exports
+from tests.support import Stop, bag_of, physical_plan, rows_of, stopping, stored_plans, write_exports
 
 KPIS = [
     ("country", "France", 2, 2, 35, 0),
@@ -78,11 +83,30 @@ def test_a_stopped_refresh_resumes_and_a_finished_one_waits_for_new_exports(spar
     write_exports(tmp_path / "exports", {"access_orders": MINIATURE["access_orders"] * 2})
     assert refresh.run()["warehouse"]["warehouse/fact_orders"] == 6
 
+    write_exports(tmp_path / "exports", {"access_orders": [], "sql_orders": []})
+    assert refresh.run()["dashboard"] == {}
+    with pytest.raises(MissingTableError):
+        Layer(spark, f"{output}/dashboard").read("top_employees")
+    trail = refresh.audit_trail.read()
+    assert trail.count() == 3 * 8
+    assert sorted(rows_of(trail.where("table_name LIKE 'fact%'"))) == [
+        (1, "fact_orders", 4, None, 2020, 2020),
+        (1, "fact_rejects", 1, None, 2020, 2020),
+        (2, "fact_orders", 6, 2, 2020, 2020),
+        (2, "fact_rejects", 1, 0, 2020, 2020),
+        (3, "fact_orders", 0, -6, None, None),
+        (3, "fact_rejects", 0, -1, None, None),
+    ]
+
 
 def test_the_command_line_builds_from_hand_made_csv_files(spark, tmp_path, capsys):
     write_raw(tmp_path, HAND_MADE_CSV)
     assert main(["refresh", str(tmp_path)]) == 0
-    assert "warehouse/fact_orders" in capsys.readouterr().out
+    assert re.search("warehouse/fact_orders +2  2020 to 2020", capsys.readouterr().out)
+    rejects = Layer(spark, str(tmp_path / "warehouse")).read("fact_rejects")
+    assert rows_of(rejects.select("orderid", "reason")) == [("11", "employee")]
+    assert main(["history", str(tmp_path)]) == 0
+    assert "orders_norm" in capsys.readouterr().out
     (summary,) = csv_records(tmp_path / "summaries" / "orders_by_country.csv")
     assert (summary["country"], summary["total_orders"], float(summary["total_revenue"])) == ("NA", "2", 10)
 
@@ -109,9 +133,11 @@ def test_an_unreadable_sql_date_fails_the_build_and_leaves_the_previous_warehous
     write_raw(tmp_path, HAND_MADE_CSV)
     refresh = Refresh(spark, None, str(tmp_path))
     refresh.run(["stage", "warehouse"])
-    write_raw(tmp_path, {"sql/Orders.csv": HAND_MADE_CSV["sql/Orders.csv"] + "12,GONE,1,soon,\n"})
-    with pytest.raises(Exception, match="Cannot read .*date.*soon"):
-        refresh.run(["warehouse"])
+    for date in ("soon", "44197"):
+        write_raw(tmp_path, {"sql/Orders.csv": HAND_MADE_CSV["sql/Orders.csv"] + f"12,GONE,1,{date},\n"})
+        with pytest.raises(Exception, match=f"Cannot read .*date.*{date}"):
+            refresh.run(["warehouse"])
+    assert refresh.audit_trail.read().count() == 8
     assert Layer(spark, str(tmp_path / "warehouse")).read("fact_orders").count() == 2
 
 
@@ -127,6 +153,23 @@ def test_staging_goes_on_past_a_missing_file_and_a_missing_column(spark, tmp_pat
         Refresh(spark, None, str(tmp_path)).run()
 
 
+def test_a_failed_write_is_not_taken_for_bad_input(spark, tmp_path):
+    write_raw(tmp_path, HAND_MADE_CSV)
+    with mock.patch.object(Layer, "write", side_effect=PySparkException("disk full")), pytest.raises(PySparkException):
+        stage_access(spark, str(tmp_path / "raw" / "access"), str(tmp_path / "staged"))
+
+
+def test_the_kpis_scan_the_fact_once_and_a_preview_stores_nothing(spark, odd_exports, tmp_path):
+    star = LiveStar.from_exports(spark, odd_exports)
+    refresh_warehouse(star, str(tmp_path / "warehouse"))
+    with stored_plans() as plans, mock.patch.object(StoredStar, "totals", pytest.fail):
+        publish_kpis(spark, str(tmp_path / "warehouse"), str(tmp_path / "summaries"))
+    assert [plan.count("FileScan") for plan in plans] == [1]
+    with stored_plans() as plans:
+        assert "TakeOrderedAndProject" in physical_plan(preview(LiveStar.from_exports(spark, odd_exports)))
+    assert plans == []
+
+
 def test_the_kpi_report_says_when_there_is_no_fact(spark, tmp_path):
     with pytest.raises(MissingTableError, match="'fact_orders' was not found"):
         publish_kpis(spark, str(tmp_path / "warehouse"), str(tmp_path / "summaries"))

@@ -9,19 +9,22 @@ from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.errors import MissingColumnError, MissingTableError
-from orderloom.plans.extract import snapshot
-from orderloom.sources import csv_files
+from orderloom.plans.extract import snapshot, user_tables
+from orderloom.reports.queries import kpi_by_country
 from orderloom.sources.csv_files import read_csv_inferred, read_csv_text, read_export, with_export_headers, write_csv
 from orderloom.sources.jdbc import Database
 from orderloom.sources.layers import MANIFEST, Layer
 from orderloom.sources.line_files import find_line_file
 from orderloom.sources.scratch import scratch_path
-from orderloom.sources.tables import read_table, small_table
+from orderloom.sources.tables import REQUIRED_COLUMNS, read_table, small_table
 from orderloom.sources.versioned import DELETED, VersionedTable
-from tests.support import bag_of, rows_of, settings
+from tests.samples import MINIATURE
+from tests.support import bag_of, rows_of, settings, source_table, write_exports
 
 
 def test_csv_keeps_every_character(spark, tmp_path):
@@ -48,13 +51,12 @@ def test_csv_keeps_every_character(spark, tmp_path):
     assert by_another_reader == Counter(tuple(value or "" for value in row) for row in rows)
 
 
-@pytest.mark.parametrize("split_above", [10**9, 0])
-def test_awkward_columns_that_are_not_selected_do_not_shift_the_others(spark, tmp_path, monkeypatch, split_above):
-    monkeypatch.setattr(csv_files, "SPLIT_ABOVE_BYTES", split_above)
+@pytest.mark.parametrize("multiline", [True, False])
+def test_awkward_columns_that_are_not_selected_do_not_shift_the_others(spark, tmp_path, multiline):
     draw = random.Random(6)
     rows = [("".join(draw.choices('",\\ x\r', k=draw.randrange(7))), str(number)) for number in range(3000)]
     write_csv(small_table(spark, rows, "notes string, id string"), str(tmp_path / "table.csv"))
-    ids = read_csv_text(spark, str(tmp_path / "table.csv")).select("id")
+    ids = read_csv_text(spark, str(tmp_path / "table.csv"), multiline).select("id")
     assert bag_of(ids) == Counter((number,) for _, number in rows)
 
 
@@ -66,9 +68,7 @@ def test_a_typed_export_comes_back_with_its_types(spark, odd_exports, tmp_path):
     assert bag_of(read_back) == bag_of(orders.replace("", None))
 
 
-@pytest.mark.parametrize("split_above", [10**9, 0])
-def test_an_export_from_another_tool_is_read_by_its_headers(spark, tmp_path, monkeypatch, split_above):
-    monkeypatch.setattr(csv_files, "SPLIT_ABOVE_BYTES", split_above)
+def test_an_export_from_another_tool_is_read_by_its_headers(spark, tmp_path):
     path = tmp_path / "Orders.csv"
     path.write_bytes('\ufeff ORDERDATE ,Extra,OrderID,"CustomerID"\r\n2020-01-02,x,7,007\r\n,y,8,"A,B"\r\n'.encode())
     orders = read_export(spark, str(path), "sql_orders")
@@ -76,18 +76,47 @@ def test_an_export_from_another_tool_is_read_by_its_headers(spark, tmp_path, mon
     assert rows_of(orders) == [(7, "007", datetime(2020, 1, 2)), (8, "A,B", None)]
 
 
-@pytest.mark.parametrize(("note", "is_split"), [('say "hi",\rthen go', True), ("two\nlines", False)])
-def test_a_huge_file_is_split_unless_a_record_spans_lines(spark, tmp_path, monkeypatch, note, is_split):
-    monkeypatch.setattr(csv_files, "SPLIT_ABOVE_BYTES", 1000)
+@pytest.mark.parametrize(("note", "multiline"), [('say "hi",\rthen go', False), ("two\nlines", True)])
+def test_a_file_is_split_only_if_it_is_declared_to_have_a_record_per_line(spark, tmp_path, note, multiline):
     rows = [(str(number), note if number == 700 else "plain") for number in range(1000)]
     with (tmp_path / "Orders.csv").open("w", newline="") as file:
         csv.writer(file, quoting=csv.QUOTE_ALL, lineterminator="\n").writerows([("ID", "Notes"), *rows])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        orders = read_csv_text(spark, str(tmp_path / "Orders.csv"))
-        assert (orders.rdd.getNumPartitions() > 1) == is_split
+        orders = read_csv_text(spark, str(tmp_path / "Orders.csv"), multiline)
+        assert (orders.rdd.getNumPartitions() == 1) == multiline
         assert bag_of(orders) == Counter(rows)
 
 
+def test_inch_marks_do_not_break_a_record_that_spans_lines(spark, tmp_path):
+    (tmp_path / "Parts.csv").write_text('a,b,c,d\n1,5" pipe,"one\r\ntwo",7" nail\n', newline="")
+    assert rows_of(read_csv_text(spark, str(tmp_path / "Parts.csv"))) == [("1", '5" pipe', "one\r\ntwo", '7" nail')]
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize("header", [b"id,name\r\n", b"id,name\n"])
+def test_line_ends_may_be_mixed(spark, tmp_path, header, multiline):
+    (tmp_path / "Names.csv").write_bytes(header + b'1,A\n2,B\r\n3,"C"\r\n\r\n4,\r\n\n5,"E"\n')
+    names = read_csv_text(spark, str(tmp_path / "Names.csv"), multiline)
+    assert names.columns == ["id", "name"]
+    assert rows_of(names) == [("1", "A"), ("2", "B"), ("3", "C"), ("4", None), ("5", "E")]
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize("record", ["2,B,surplus", "2"])
+def test_a_record_of_another_width_fails_whichever_columns_are_read(spark, tmp_path, record, multiline):
+    (tmp_path / "Names.csv").write_text(f"id,name\n1,A\n{record}\n")
+    names = read_csv_text(spark, str(tmp_path / "Names.csv"), multiline)
+    for read in (names.collect, names.select("id").collect, names.count):
+        with pytest.raises(Exception, match=f"does not have 2 fields: {record}"):
+            read()
+
+
+def test_a_null_in_a_table_of_one_column_survives(spark, tmp_path):
+    names = small_table(spark, [("a",), (None,), (" ",)], "name string")
+    write_csv(names, str(tmp_path / "names.csv"))
+    assert bag_of(read_csv_text(spark, str(tmp_path / "names.csv"))) == bag_of(names)
+
+
 def test_types_are_inferred_only_on_request(spark, tmp_path):
     path = tmp_path / "Territories.csv"
     path.write_text('Code,Name,Active\n05021,"Two\nlines ",True\n')
@@ -95,14 +124,37 @@ def test_types_are_inferred_only_on_request(spark, tmp_path):
     assert rows_of(read_csv_inferred(spark, str(path))) == [(5021, "Two\nlines ", True)]
 
 
+@pytest.mark.parametrize("drifted_name", ["a", "z"])
+def test_a_column_that_one_file_lacks_is_kept_for_the_others(spark, miniature, tmp_path, drifted_name):
+    exports = write_exports(tmp_path, {table: rows for table, rows in MINIATURE.items() if table != "sql_customers"})
+    customers, folder = source_table("sql_customers", MINIATURE["sql_customers"]), tmp_path / "sql_customers.parquet"
+    folder.mkdir()
+    pq.write_table(customers[:2], folder / "m.parquet")
+    pq.write_table(customers[2:].drop_columns("country"), folder / f"{drifted_name}.parquet")
+    assert rows_of(kpi_by_country(spark, exports)) == rows_of(kpi_by_country(spark, miniature))
+
+
+@pytest.mark.parametrize("table", ["sql_order_updates", "sql_order_details"])
+def test_a_required_column_that_any_file_lacks_fails_by_name(spark, odd_exports, tmp_path, table):
+    rows = pq.read_table(f"{odd_exports}/{table}.parquet")
+    for place, column in enumerate(REQUIRED_COLUMNS[table].split()):
+        folder = tmp_path / column / f"{table}.parquet"
+        folder.mkdir(parents=True)
+        for part in range(3):
+            pq.write_table(rows.drop_columns(column) if part == place % 3 else rows, folder / f"{part}.parquet")
+        with pytest.raises(MissingColumnError, match=f"'{table}' lacks the required column '{column}'"):
+            read_table(spark, str(folder.parent), table)
+
+
 def test_a_partitioned_parquet_export_keeps_its_partition_column(spark, miniature, tmp_path):
     customers = read_table(spark, miniature, "sql_customers")
     customers.write.partitionBy("country").parquet(str(tmp_path / "sql_customers.parquet"))
     assert bag_of(read_table(spark, str(tmp_path), "sql_customers").select(customers.columns)) == bag_of(customers)
 
 
-def test_an_unreadable_date_fails_a_typed_scan(spark, tmp_path):
-    (tmp_path / "Orders.csv").write_text("OrderID,OrderDate\n1,2020-02-31\n")
+@pytest.mark.parametrize("date", ["2020-02-31", "44197", "210206", "2021", "2021-02"])
+def test_an_unreadable_date_fails_a_typed_scan(spark, tmp_path, date):
+    (tmp_path / "Orders.csv").write_text(f"OrderID,OrderDate\n1,{date}\n")
     with pytest.raises(Exception, match="Cannot read sql_orders.order_date"):
         read_export(spark, str(tmp_path / "Orders.csv"), "sql_orders").collect()
 
@@ -138,8 +190,33 @@ def database(staff):
         table.coalesce(1).write.jdbc(f"{url};create=true", name)
     codes = staff.select(staff["Employee ID"].cast("string").alias("code")).dropna().coalesce(1)
     codes.write.option("createTableColumnTypes", "code VARCHAR(30)").jdbc(url, '"Codes"')
-    kind = "CASE WHEN TABLETYPE = 'T' THEN 'BASE TABLE' ELSE 'OTHER' END"
-    return Database(url, catalog_query=f"SELECT TABLENAME, {kind} AS kind FROM SYS.SYSTABLES", max_connections=5)
+    return Database(url, max_connections=5)
+
+
+def test_tables_are_listed_by_the_connection_alone(spark):
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    shared, hidden = {"Order Details", "msys_jottings", "Équipe (old)"}, {"MSysObjects", "~TMP1"}
+    statement = spark._jvm.java.sql.DriverManager.getConnection(url).createStatement()
+    for name in shared | hidden:
+        statement.execute(f'CREATE TABLE "{name}" (id INT)')
+    statement.execute('CREATE VIEW "Recent Lines" AS SELECT * FROM "Order Details"')
+
+    def listed(database, system):
+        return {row.table_name for row in user_tables(database.catalog(spark), system).collect()}
+
+    assert (listed(Database(url), "access"), listed(Database(url), "sql")) == (shared, shared | hidden)
+    query = "SELECT TABLENAME, CASE WHEN TABLETYPE = 'V' THEN 'BASE TABLE' ELSE 'OTHER' END AS kind FROM SYS.SYSTABLES"
+    assert listed(Database(url, catalog_query=query), "sql") == {"Recent Lines"}
+
+
+def test_an_outlying_id_and_a_standing_order_leave_the_ranges_balanced(spark):
+    rows = [(10**15, 1), (None, 1), (500, None), *((number, 1) for number in range(1000))]
+    lines = small_table(spark, [*rows, *((500, number) for number in range(1000))], "order_id bigint, product_id int")
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    lines.coalesce(1).write.jdbc(url, '"Lines"')
+    scanned = Database(url, max_connections=8).scan(spark, "Lines")
+    assert bag_of(scanned) == bag_of(lines)
+    assert max(bag_of(scanned.select(F.spark_partition_id())).values()) < 1.3 * 2003 / 8
 
 
 def test_a_divided_scan_reads_each_row_once(spark, database, staff):
@@ -206,6 +283,28 @@ def test_merges_overlay_compact_and_leave_earlier_versions_readable(spark, tmp_p
         assert sorted(rows_of(table.read(version))) == rows
 
 
+def test_compaction_leaves_the_files_of_quiet_key_ranges_alone(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["id"], compact_after=1, rows_per_file=100)
+    first = table.replace(spark.range(0, 400, numPartitions=4).withColumn("value", F.lit("old")))
+    original, expected = sorted(table.read().inputFiles()), dict.fromkeys(range(400), "old")
+    for changes in ({**dict.fromkeys(range(50), "busy"), 150: "lone", 250: None, 900: "new"}, {150: None, 250: "back"}):
+        rows = [(number, value, value is None) for number, value in changes.items()]
+        last = table.merge(small_table(spark, rows, f"id long, value string, {DELETED} boolean"))
+        expected |= changes
+        assert bag_of(table.read()) == Counter(entry for entry in expected.items() if entry[1])
+    assert sorted(set(original) & set(table.read().inputFiles())) == original[1:]
+    assert [rows.count() for rows in table.difference(first, last)] == [52, 52]
+    assert [Path(path).name for path in table.superseded()] == ["00000001", "00000002-waiting", "00000003"]
+
+
+def test_a_read_after_many_appends_opens_few_folders(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), compact_after=3)
+    for step in range(11):
+        table.append(spark.range(step, step + 2))
+    assert bag_of(table.read()) == Counter((step + more,) for step in range(11) for more in range(2))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
 def test_an_unfinished_version_is_ignored_and_then_replaced(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.append(spark.range(2))
