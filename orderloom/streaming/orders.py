@@ -1,19 +1,19 @@
 """Loading orders and their lines as they arrive. There is no watermark: a late row counts however late it is."""
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.numbers import money_sum
-from orderloom.session import run_concurrently
-from orderloom.sources.scratch import materialize
+from orderloom.operators.joins import look_up_batch
+from orderloom.session import run_all
+from orderloom.sources.scratch import materialize_bucketed
 from orderloom.sources.versioned import VersionedTable
 from orderloom.streaming.batches import accumulate, has_batch, keep_current, upsert_stream
 from orderloom.warehouse.dimensions import CUSTOMERS, EMPLOYEES
-from orderloom.warehouse.facts import FACT_COLUMNS, REJECT_COLUMNS, reject_reason, resolve_orders
+from orderloom.warehouse.facts import FACT_COLUMNS, REJECT_COLUMNS, reject_reason, with_earnings
 from orderloom.warehouse.star import MEASURE_SUMS, LiveStar, StoredStar
 from orderloom.warehouse.systems import conform_access_orders, conform_sql_orders
 
@@ -24,12 +24,25 @@ def conform_order_streams(sql_orders: DataFrame, access_orders: DataFrame) -> Da
 
 
 def _resolver(star: LiveStar, labels: set[str], how: str) -> Callable[[DataFrame], DataFrame]:
-    """Work out the star's members and order revenue once, and return the function that joins a batch to them."""
-    lookups = star.member_lookups(labels, how)
-    tables = [star.order_revenue, *(lookup.table for lookup in lookups)]
-    revenue, *stored = run_concurrently(star.spark, lambda table: materialize(table, "lookup"), tables)
-    members = [replace(lookup, table=table) for lookup, table in zip(lookups, stored, strict=True)]
-    return lambda batch: resolve_orders(batch, revenue, *members)
+    """Work out the star's members and order revenue once, and return the function that joins a batch to them.
+
+    Only the batch moves. The revenue of all orders lies in sorted buckets, of which a batch reads its range of ids.
+    """
+    identity = ["source", "orderid"]
+    members, revenue = run_all(
+        star.spark,
+        lambda: star.stored_lookups(labels, how),
+        lambda: materialize_bucketed(star.order_revenue.select(*identity, "revenue"), "revenue", identity),
+    )
+
+    def resolve(batch: DataFrame) -> DataFrame:
+        in_range = F.lit(False)
+        for source, low, high in batch.groupBy("source").agg(F.min("orderid"), F.max("orderid")).collect():
+            in_range |= (F.col("source") == source) & F.col("orderid").between(low, high)
+        orders = look_up_batch(batch, *members).hint("shuffle_hash")
+        return with_earnings(orders.join(revenue.where(in_range), identity, "left"))
+
+    return resolve
 
 
 def load_facts(

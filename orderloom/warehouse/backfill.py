@@ -1,12 +1,14 @@
 """The fact stored as one slice per order year, so that a long load can resume and one year can be reloaded."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.errors import MissingTableError
+from orderloom.session import run_concurrently
 from orderloom.sources import files
 
 SLICE = "order_year"
@@ -14,54 +16,66 @@ UNDATED = "undated"
 MARKER = "_loaded.json"
 
 
-def _slice_name() -> Column:
-    return F.coalesce(F.year("date").cast("string"), F.lit(UNDATED))
-
-
-def years_of(fact: DataFrame) -> list[str]:
-    """The names of the slices that the facts fall in: years as text, and `UNDATED`."""
-    return sorted(name for (name,) in fact.select(_slice_name()).distinct().collect())
-
-
 @dataclass(frozen=True)
 class YearSlices:
-    """A Parquet folder partitioned by `order_year`. A slice counts once its marker exists."""
+    """Two Parquet folders that are partitioned by `order_year`.
+
+    Keys run through all years, so the fact is numbered once, into `numbered`. From there the years are loaded into
+    `slices` one by one, each reading only its own files. Either counts once its marker exists.
+    """
 
     spark: SparkSession
     folder: str
 
+    def prepare(self, fact: DataFrame) -> None:
+        """Store the fact that years are loaded from, in place of an earlier one. No slice changes."""
+        year = F.coalesce(F.year("date").cast("string"), F.lit(UNDATED))
+        writer = fact.withColumn(SLICE, year).write.partitionBy(SLICE).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(f"{self.folder}/numbered")
+        files.write_marker(self.spark, f"{self.folder}/numbered/{MARKER}", fact.schema.jsonValue())
+
+    def years(self) -> list[str]:
+        """The slices that the prepared facts fall in: years as text, and `UNDATED`."""
+        return self._years_in("numbered")
+
     def loaded_years(self) -> list[str]:
         """The slices whose load finished."""
-        prefix = f"{SLICE}="
-        names = [name for name in files.list_names(self.spark, self.folder) if name.startswith(prefix)]
-        years = [name.removeprefix(prefix) for name in names]
-        return [year for year in years if files.read_marker(self.spark, f"{self._path(year)}/{MARKER}")]
-
-    def load(self, fact: DataFrame, years: Iterable[int | str]) -> None:
-        """Replace the slices of these years in one pass over the fact, leaving the others untouched."""
-        names = {UNDATED if year == UNDATED else str(int(year)) for year in years}
-        chosen = fact.where(_slice_name().isin(*names))
-        filled = set(years_of(chosen))
-        writer = chosen.withColumn(SLICE, _slice_name()).write.partitionBy(SLICE)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder)
-        # A dynamic overwrite passes over a year that has no facts any more.
-        for year in names - filled:
-            fact.limit(0).write.mode("overwrite").parquet(self._path(year))
-        for year in names:
-            files.write_marker(self.spark, f"{self._path(year)}/{MARKER}", {SLICE: year})
-
-    def resume(self, fact: DataFrame, years_per_pass: int = 8) -> list[str]:
-        """Load the years that are still missing, and return them. A stop loses at most the pass that was running."""
-        missing = sorted(set(years_of(fact)) - set(self.loaded_years()))
-        for start in range(0, len(missing), years_per_pass):
-            self.load(fact, missing[start : start + years_per_pass])
+        years = self._years_in("slices")
+        return [year for year in years if files.read_marker(self.spark, f"{self._path('slices', year)}/{MARKER}")]
+
+    def load(self, years: Iterable[int | str]) -> None:
+        """Replace the slices of these years by the prepared facts, leaving the others untouched."""
+        schema, prepared = self._schema(), self.years()
+
+        def load_year(year: str) -> None:
+            paths = [self._path("numbered", year)] if year in prepared else []
+            self.spark.read.schema(schema).parquet(*paths).write.mode("overwrite").parquet(self._path("slices", year))
+            files.write_marker(self.spark, f"{self._path('slices', year)}/{MARKER}", {SLICE: year})
+
+        run_concurrently(self.spark, load_year, {UNDATED if year == UNDATED else str(int(year)) for year in years})
+
+    def resume(self, build_fact: Callable[[], DataFrame]) -> list[str]:
+        """Load the years that are still missing, and return them. The fact is built only if none was prepared."""
+        if not files.read_marker(self.spark, f"{self.folder}/numbered/{MARKER}"):
+            self.prepare(build_fact())
+        missing = sorted(set(self.years()) - set(self.loaded_years()))
+        self.load(missing)
         return missing
 
-    def read(self, fact_schema: StructType) -> DataFrame:
+    def read(self) -> DataFrame:
         """The facts of the finished slices, with their `order_year`; a filter on it reads only those slices."""
-        reader = self.spark.read.schema(StructType(list(fact_schema)).add(SLICE, "string"))
-        paths = [self._path(year) for year in self.loaded_years()]
-        return (reader.option("basePath", self.folder) if paths else reader).parquet(*paths)
+        reader = self.spark.read.schema(self._schema().add(SLICE, "string"))
+        paths = [self._path("slices", year) for year in self.loaded_years()]
+        return (reader.option("basePath", f"{self.folder}/slices") if paths else reader).parquet(*paths)
+
+    def _schema(self) -> StructType:
+        if not (schema := files.read_marker(self.spark, f"{self.folder}/numbered/{MARKER}")):
+            raise MissingTableError(f"No fact has been prepared in {self.folder}")
+        return StructType.fromJson(schema)
+
+    def _years_in(self, part: str) -> list[str]:
+        names = files.list_names(self.spark, f"{self.folder}/{part}")
+        return [name.removeprefix(f"{SLICE}=") for name in names if name.startswith(f"{SLICE}=")]
 
-    def _path(self, year: str) -> str:
-        return f"{self.folder}/{SLICE}={year}"
+    def _path(self, part: str, year: str) -> str:
+        return f"{self.folder}/{part}/{SLICE}={year}"

@@ -5,24 +5,23 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import Lookup
+from orderloom.operators.joins import look_up_batch, thinner
 from orderloom.operators.ordering import number_rows
 from orderloom.sources.scratch import materialize
 from orderloom.sources.versioned import DELETED, VersionedTable
 from orderloom.warehouse.conform import Source
 from orderloom.warehouse.dimensions import CUSTOMERS, EMPLOYEES, Dimension, DimensionBuild
-from orderloom.warehouse.facts import FACT_COLUMNS, resolve_orders
-from orderloom.warehouse.star import LiveStar, Star
+from orderloom.warehouse.facts import FACT_COLUMNS, resolve_orders, total_lines, with_earnings
+from orderloom.warehouse.star import LiveStar
 from orderloom.warehouse.systems import SQL, conform_sql_orders
 
 ORDER_STATE = ("is_deleted", "customer_id", "employee_id", "order_date", "shipped_date")
 
 
-def _last_key(table: VersionedTable) -> int:
-    """The largest key that the table ever held, even if its row has been removed since."""
-    (key,) = table.key
-    version = table.require()
-    return max(table.read(version).agg(F.max(key)).first()[0] or 0, version.notes.get("last_key", 0))
+def last_key(table: VersionedTable) -> int:
+    """The largest key that the table ever held, even if its row has been removed since. Every merge notes it."""
+    notes = table.require().notes
+    return notes["last_key"] if "last_key" in notes else table.read().agg(F.zeroifnull(F.max(*table.key))).first()[0]
 
 
 def merge_source(
@@ -34,25 +33,26 @@ def merge_source(
     sources in `outranked_by`. New names get the next keys in name order. Returns the stored members with the
     `action` taken: 'inserted', 'updated' or 'unchanged'.
     """
-    last_key = _last_key(table)
+    after = last_key(table)
     stored = table.read().select(dimension.match, dimension.key, F.col("source").isin(*outranked_by).alias("stays"))
     arrived = DimensionBuild(dimension, [source]).members.join(stored, dimension.match, "left")
     arrived = materialize(arrived, "arrived")
     updated = arrived.where(~F.col("stays")).select(dimension.key, *dimension.member_columns)
     new = arrived.where(F.isnull(dimension.key)).select(*dimension.member_columns)
-    inserted = number_rows(new, dimension.key, [dimension.match], after=last_key)
-    merged = table.read(table.merge(updated.unionByName(inserted), last_key=last_key))
+    inserted = number_rows(new, dimension.key, [dimension.match], after)
+    merged = table.read(table.merge(updated.unionByName(inserted), last_key=after + inserted.count()))
 
     marked = merged.join(updated.select(dimension.key, F.lit(True).alias("updated")), dimension.key, "left")
-    action = F.when(F.col(dimension.key) > last_key, "inserted").when(F.col("updated"), "updated")
+    action = F.when(F.col(dimension.key) > after, "inserted").when(F.col("updated"), "updated")
     return marked.select(*merged.columns, action.otherwise("unchanged").alias("action"))
 
 
-def store_fact(star: Star, folder: str) -> VersionedTable:
+def store_fact(star: LiveStar, folder: str) -> VersionedTable:
     """Store a star's fact as a table that takes order updates."""
-    fact = star.fact_table()
-    table = VersionedTable(fact.sparkSession, folder, ["fact_key"])
-    table.replace(fact)
+    orders = resolve_orders(star.orders, star.order_revenue, *star.key_lookups)
+    fact = star.numbered(orders.select(*FACT_COLUMNS).dropna(subset=[CUSTOMERS.key, EMPLOYEES.key]))
+    table = VersionedTable(star.spark, folder, ["fact_key"])
+    table.replace(fact, last_key=fact.count())
     return table
 
 
@@ -62,24 +62,37 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return updates.groupBy("order_id").agg(latest.alias("latest")).select("order_id", "latest.*")
 
 
+def _current_states(fact: VersionedTable, updates: DataFrame) -> DataFrame:
+    """For each order of a batch, the latest of all the updates that the fact was ever given, deletions included."""
+    applied = VersionedTable(fact.spark, f"{fact.folder}/updates-to-{fact.require().origin:08d}", ["order_id"])
+    states = updates.select("order_id", "changed_at", "update_id", *ORDER_STATE)
+    if applied.current():
+        states = states.unionByName(applied.read(narrow=thinner(updates, ["order_id"])))
+    states = materialize(latest_updates(states), "states")
+    applied.merge(states)
+    return states
+
+
 def apply_order_updates(fact: VersionedTable, star: LiveStar, updates: DataFrame) -> DataFrame:
     """Merge a batch of changed `sql` orders into a stored fact that is keyed by `fact_key`, and return the result.
 
     A changed order keeps its key, new orders get the next keys in order id order, and an order that is deleted or no
-    longer resolves leaves the fact. `star` supplies members and revenue. Only the changed rows are written.
-
-    The fact does not record when an order changed, so a batch must hold the latest update of each order in it.
+    longer resolves leaves the fact. An update that is older than one of an earlier batch changes nothing, so batches
+    may come in any order. `star` supplies members and revenue. Only the facts, lines and members of the batch's own
+    orders are shuffled, and only its facts are written.
     """
-    last_key = _last_key(fact)
     # A deleted order is treated as one without a customer: neither may have a fact.
-    states = latest_updates(updates).withColumn("customer_id", F.when(~F.col("is_deleted"), F.col("customer_id")))
-    stored_keys = Lookup(fact.read().where(F.col("source") == SQL).select("orderid", "fact_key"), ["orderid"])
-    members = star.member_lookups({CUSTOMERS.key, EMPLOYEES.key}, "left")
-    changed = resolve_orders(conform_sql_orders(states), star.order_revenue, stored_keys, *members)
+    customer = F.when(~F.col("is_deleted"), F.col("customer_id"))
+    orders = conform_sql_orders(_current_states(fact, updates).withColumn("customer_id", customer))
+    in_batch, is_sql = thinner(orders, ["orderid"]), F.col("source") == SQL
+    stored_keys = fact.read(narrow=lambda facts: in_batch(facts.where(is_sql))).select("orderid", "fact_key")
+    revenue = total_lines(in_batch(star.lines.where(is_sql))).select("orderid", "revenue")
+    changed = look_up_batch(orders, *star.key_lookups).join(stored_keys, "orderid", "left")
+    changed = with_earnings(changed.join(revenue, "orderid", "left"))
     unresolved = F.isnull(CUSTOMERS.key) | F.isnull(EMPLOYEES.key)
     changed = materialize(changed.select("fact_key", *FACT_COLUMNS, unresolved.alias(DELETED)), "changed")
 
-    new = changed.where(F.isnull("fact_key") & ~F.col(DELETED)).drop("fact_key")
-    inserted = number_rows(new, "fact_key", [F.col("orderid").cast("long")], after=last_key)
+    after, new = last_key(fact), changed.where(F.isnull("fact_key") & ~F.col(DELETED)).drop("fact_key")
+    inserted = number_rows(new, "fact_key", [F.col("orderid").cast("long")], after)
     known = changed.where(F.col("fact_key").isNotNull())
-    return fact.read(fact.merge(known.unionByName(inserted), last_key=last_key))
+    return fact.read(fact.merge(known.unionByName(inserted), last_key=after + inserted.count()))

@@ -10,9 +10,10 @@ from orderloom.sources.scratch import scratch_path
 from orderloom.sources.tables import read_table
 from orderloom.sources.versioned import VersionedTable
 from orderloom.warehouse import staging
-from orderloom.warehouse.backfill import SLICE, UNDATED, YearSlices, years_of
+from orderloom.warehouse.backfill import SLICE, UNDATED, YearSlices
 from orderloom.warehouse.dimensions import CUSTOMERS, EMPLOYEES, DimensionBuild, KeyMode, calendar, flag_collisions
 from orderloom.warehouse.facts import FACT_COLUMNS
+from orderloom.warehouse.history import OrderHistory
 from orderloom.warehouse.incremental import apply_order_updates, merge_source, store_fact
 from orderloom.warehouse.star import LiveStar
 from orderloom.warehouse.systems import read_sources
@@ -133,13 +134,13 @@ def fact_orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_backfill_by_year(spark: SparkSession, folder: str, stop_before: int = 2021, reload: int = 2022) -> DataFrame:
     """What each year's slice holds after a load that stopped before one year, was resumed, and reloaded another."""
-    fact = LiveStar.from_exports(spark, folder).fact_table()
-    slices = YearSlices(spark, scratch_path(spark, "fact_orders"))
-    slices.load(fact, [year for year in years_of(fact) if year != UNDATED and int(year) < stop_before])
-    slices.resume(fact)
-    slices.load(fact, [reload])
+    star, slices = LiveStar.from_exports(spark, folder), YearSlices(spark, scratch_path(spark, "fact_orders"))
+    slices.prepare(star.fact_table())
+    slices.load(year for year in slices.years() if year != UNDATED and int(year) < stop_before)
+    slices.resume(star.fact_table)
+    slices.load([reload])
     contents = (
-        slices.read(fact.schema)
+        slices.read()
         .groupBy(SLICE)
         .agg(
             F.count("*").alias("row_count"),
@@ -150,3 +151,15 @@ def fact_backfill_by_year(spark: SparkSession, folder: str, stop_before: int = 2
         )
     )
     return decimals_as_doubles(contents)
+
+
+def order_version_history(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
+    """Every version of each `sql` order, after its updates were merged in batches by the day of their export."""
+    history = OrderHistory(spark, scratch_path(spark, "order_history"))
+    history.start(read_table(spark, folder, "sql_orders"))
+    updates, day = read_table(spark, folder, "sql_order_updates"), F.unix_date(F.col("exported_at").cast("date"))
+    first, last = updates.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day))).first()
+    days_per_batch = (last - first) // batches + 1
+    for start in range(first, last + 1, days_per_batch):
+        history.merge(updates.where(day.between(start, start + days_per_batch - 1)))
+    return history.versions.read()

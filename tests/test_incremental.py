@@ -7,14 +7,29 @@ import pytest
 
 from orderloom.reports.restatement import restate_months, store_monthly_summary
 from orderloom.sources import files
-from orderloom.sources.tables import SCHEMAS, small_table
+from orderloom.sources.tables import SCHEMAS, read_table, small_table
 from orderloom.sources.versioned import VersionedTable
 from orderloom.warehouse.backfill import YearSlices
 from orderloom.warehouse.dimensions import CUSTOMERS, DimensionBuild
+from orderloom.warehouse.history import OrderHistory
 from orderloom.warehouse.incremental import apply_order_updates, merge_source, store_fact
+from orderloom.warehouse.replay import RunningWarehouse
 from orderloom.warehouse.star import LiveStar, StoredStar
 from orderloom.warehouse.systems import read_sources
-from tests.support import Stop, bag_of, records, rows_of, source_table, stopping
+from tests.samples import MINIATURE
+from tests.support import (
+    AT_SCALE,
+    Stop,
+    bag_of,
+    data_folder,
+    records,
+    rows_moved,
+    rows_of,
+    settings,
+    source_table,
+    stopping,
+    write_exports,
+)
 
 
 @pytest.fixture(scope="module")
@@ -77,21 +92,79 @@ def test_order_updates_keep_keys_never_reuse_them_and_restate_their_months(spark
     assert keyed_sql_orders(later) == [(1, "10", 25), (5, "12", 99), (7, "9", 0)]
 
 
+def test_batches_in_any_order_give_the_facts_of_one_batch(spark, odd_exports, tmp_path):
+    star, feed = LiveStar.from_exports(spark, odd_exports), read_table(spark, odd_exports, "sql_order_updates")
+    at_once, piecemeal = (store_fact(star, str(tmp_path / name)) for name in ("at_once", "piecemeal"))
+    for remainder in (2, 1, 0):
+        apply_order_updates(piecemeal, star, feed.where(f"update_id % 3 = {remainder}"))
+    expected = apply_order_updates(at_once, star, feed)
+    assert bag_of(piecemeal.read().drop("fact_key")) == bag_of(expected.drop("fact_key"))
+
+
+def test_a_batch_shuffles_no_more_when_the_history_is_ten_times_larger(spark, tmp_path):
+    shuffled = []
+    for scale in ("sf0.001", "sf0.01"):
+        star = LiveStar.from_exports(spark, data_folder(scale))
+        fact = store_fact(star, str(tmp_path / scale))
+        batch = spark.createDataFrame(read_table(spark, data_folder(scale), "sql_order_updates").limit(100).toArrow())
+        with settings(spark, AT_SCALE), rows_moved(spark) as moved:
+            apply_order_updates(fact, star, batch)
+        shuffled.append(moved["shuffled"])
+    assert 0 < shuffled[1] < 1.5 * shuffled[0]
+
+
+def test_a_late_update_takes_its_place_among_the_stored_versions(spark, miniature, tmp_path):
+    history = OrderHistory(spark, str(tmp_path))
+    history.start(read_table(spark, miniature, "sql_orders"))
+    history.merge(updates(spark, (2, 11, "2025-01-03", False, "NOCO", 1, "2020-01-31")))
+    assert history.versions.read().count() == 3
+
+    late = updates(spark, *[(1, 11, "2025-01-02", True, None, None, None)] * 2)
+    with stopping(files, "write_marker", at_call=2), pytest.raises(Stop):
+        history.merge(late)
+    history.merge(late)
+    second, third = datetime(2025, 1, 2), datetime(2025, 1, 3)
+    assert [row[1:6] for row in rows_of(history.versions.read().where("order_id = 11").orderBy("version"))] == [
+        (1, None, None, second, False),
+        (2, 1, second, third, True),
+        (3, 2, third, None, False),
+    ]
+    assert [history.as_of(moment).count() for moment in (datetime(2025, 1, 1), second, third)] == [3, 2, 3]
+
+
+@pytest.mark.parametrize("stopped_write", [2, 3])
+def test_a_stopped_replay_releases_each_order_once(spark, star, tmp_path, stopped_write):
+    early = write_exports(tmp_path / "early", {**MINIATURE, "access_employees": []})
+    warehouse = RunningWarehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.start(LiveStar.from_exports(spark, early))
+    assert warehouse.quarantine.read().count() == 3
+    with stopping(files, "write_marker", at_call=stopped_write), pytest.raises(Stop):
+        warehouse.replay(star)
+
+    RunningWarehouse(spark, str(tmp_path / "warehouse")).replay(star)
+    assert bag_of(warehouse.fact.read()) == bag_of(star.fact_table())
+    assert bag_of(warehouse.quarantine.read()) == bag_of(star.rejects())
+
+
 def test_a_backfill_resumes_with_the_missing_years_and_reloads_only_what_it_is_told(spark, tmp_path):
     dates = [datetime(2019, 12, 31, 23), datetime(2020, 1, 1), datetime(2020, 6, 1), datetime(2021, 1, 1), None]
     fact = small_table(spark, list(enumerate(dates)), "fact_key bigint, date timestamp_ntz")
     slices = YearSlices(spark, str(tmp_path))
 
-    slices.load(fact, [2019])
-    untouched = set(Path(tmp_path).glob("order_year=2019/*"))
+    slices.prepare(fact)
+    slices.load([2019])
+    untouched = set(Path(tmp_path).glob("slices/order_year=2019/*"))
     with stopping(files, "write_marker"), pytest.raises(Stop):
-        slices.load(fact, [2020])
-    assert slices.read(fact.schema).count() == 1
-    assert slices.resume(fact, years_per_pass=2) == ["2020", "2021", "undated"]
-    assert slices.resume(fact) == []
-
-    slices.load(fact, [2020])
-    assert bag_of(slices.read(fact.schema).drop("order_year")) == bag_of(fact)
-    slices.load(fact.where("fact_key < 2"), [2020, 2021])
-    assert sorted(rows_of(slices.read(fact.schema).drop("date"))) == [(0, "2019"), (1, "2020"), (4, "undated")]
-    assert set(Path(tmp_path).glob("order_year=2019/*")) == untouched
+        slices.load([2020])
+    assert slices.read().count() == 1
+    assert YearSlices(spark, str(tmp_path)).resume(build_fact=pytest.fail) == ["2020", "2021", "undated"]
+    assert slices.resume(build_fact=pytest.fail) == []
+
+    with rows_moved(spark) as moved:
+        slices.load([2020])
+    assert (moved["read"], moved["shuffled"]) == (2, 0)
+    assert bag_of(slices.read().drop("order_year")) == bag_of(fact)
+    slices.prepare(fact.where("fact_key < 2"))
+    slices.load([2020, 2021])
+    assert sorted(rows_of(slices.read().drop("date"))) == [(0, "2019"), (1, "2020"), (4, "undated")]
+    assert untouched and set(Path(tmp_path).glob("slices/order_year=2019/*")) == untouched

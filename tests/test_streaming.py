@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from orderloom.sources import files
 from orderloom.sources.tables import read_table
 from orderloom.sources.versioned import VersionedTable
+from orderloom.streaming import orders as order_streams
 from orderloom.streaming.batches import arriving_files
 from orderloom.streaming.changes import track_daily_changes, track_order_state
 from orderloom.streaming.orders import conform_order_streams, load_facts, track_monthly_kpis, track_order_revenue
 from orderloom.warehouse.star import LiveStar
-from tests.support import Stop, bag_of, stopping
+from tests.support import AT_SCALE, Stop, bag_of, data_folder, rows_moved, settings, stopping
 
 
 class Inbox:
@@ -72,6 +73,16 @@ def test_fact_load(spark, odd_exports, star, tmp_path, monkeypatch):
     assert bag_of(quarantine.read()) == bag_of(star.rejects())
 
 
+def test_only_the_batch_is_shuffled_to_find_its_revenue_and_members(spark):
+    history = LiveStar.from_exports(spark, data_folder("sf0.01"))
+    batch = spark.createDataFrame(history.orders.orderBy(F.hash("orderid")).limit(100).toArrow())
+    with settings(spark, AT_SCALE):
+        resolve = order_streams._resolver(history, {"country"}, "left")
+        with rows_moved(spark) as moved:
+            assert len(resolve(batch).collect()) == 100
+    assert 0 < moved["shuffled"] < 10 * 100
+
+
 def test_monthly_kpis(spark, odd_exports, star, tmp_path, monkeypatch):
     inbox = Inbox(spark, odd_exports, tmp_path, "sql_orders", "access_orders")
     summary, orders = VersionedTable(spark, str(tmp_path / "summary")), conform_order_streams(*inbox.streams)
