@@ -25,21 +25,25 @@ SYLLABARIES = (
     range(0x30A1, 0x30FB),
     range(0xAC00, 0xD7A4),
 )
-# The kana that the Hepburn system spells differently from their Unicode names.
-HEPBURN = {"si": "shi", "ti": "chi", "tu": "tsu", "hu": "fu", "zi": "ji"}
+# The kana that are usually spelled differently from their Unicode names, and those that are in the Hepburn system.
+USUAL_KANA = {"si": "shi", "ti": "chi", "tu": "tsu"}
+HEPBURN = {**USUAL_KANA, "hu": "fu", "zi": "ji"}
+# The kana long-vowel mark is usually left out, and otherwise written as a hyphen.
+LONG_VOWEL = "ー=/-"
 
 
 @cache
 def _spelling_tables() -> tuple[dict[int, str], dict[int, str]]:
     """Translation tables for the usual and for the alternative spelling."""
     usual, alternative = {}, {}
-    for entry in ALPHABETS.split():
+    for entry in (*ALPHABETS.split(), LONG_VOWEL):
         letter, spellings = entry.split("=")
         usual[ord(letter)], alternative[ord(letter)] = spellings.split("/")[0], spellings.split("/")[-1]
     for code in (code for block in SYLLABARIES for code in block):
         if name := unicodedata.name(chr(code), "").lower():
-            sound = alternative[code] = name.split()[-1]
-            usual[code] = HEPBURN.get(sound, sound) if name.startswith(("hiragana", "katakana")) else sound
+            sound = usual[code] = alternative[code] = name.split()[-1]
+            if name.startswith(("hiragana", "katakana")):
+                usual[code], alternative[code] = USUAL_KANA.get(sound, sound), HEPBURN.get(sound, sound)
     return usual, alternative
 
 

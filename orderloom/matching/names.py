@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.scripts import damaged_form, latin_spellings
-from orderloom.functions.text import is_ascii
+from orderloom.functions.text import is_ascii, match_key
 from orderloom.operators.joins import Lookup, look_up
 from orderloom.operators.similarity import edit_distance_pairs, trigram_pairs
 from orderloom.sources.scratch import materialize
@@ -12,6 +12,8 @@ from orderloom.warehouse.dimensions import DimensionBuild
 
 # Shorter names resemble each other by chance.
 SHORTEST_NAME = 8
+# The match keys of what clerks enter when they have no name.
+PLACEHOLDER_NAMES = ("", "unknown", "na")
 
 
 def typo_matches(customers: DimensionBuild, edits: int = 2) -> DataFrame:
@@ -35,26 +37,50 @@ def lost_accent_matches(sql_customers: DataFrame, access_customers: DataFrame) -
     ).drop("form")
 
 
+def _with_latin_names(named: DataFrame) -> DataFrame:
+    """Add the `latin_name` and the `alternative` spelling of each `company_norm`. Both follow from the name alone."""
+    name = F.col("company_norm")
+    foreign = named.where(~is_ascii(name)).withColumn("latin", latin_spellings(name)).select(*named.columns, "latin.*")
+    plain = named.where(is_ascii(name)).select("*", name.alias("latin_name"), name.alias("alternative"))
+    return materialize(plain.union(foreign), "spelled")
+
+
 def cross_script_matches(dimension: DataFrame) -> DataFrame:
-    """The members of the customer dimension that share their `latin_name` with another once it is transliterated.
+    """The members of the customer dimension whose names are the same once they are transliterated.
+
+    A row whose `spelling` is 'usual' says that the member shares its `latin_name` with others; those are the merges.
+    A row marked 'alternative' is a further suggestion, resting on a second common transliteration that is the very
+    name of another member. `merged_key` is the smallest key among the members with that `matched_name` and spelling.
+    """
+    members = _with_latin_names(dimension.select("customer_key", "company_norm", "source"))
+    is_plain = F.col("company_norm") == F.col("latin_name")
+    second = F.when(is_plain | (F.col("alternative") != F.col("latin_name")), F.col("alternative"))
+    spellings = F.stack(F.lit(2), F.lit("usual"), "latin_name", F.lit("alternative"), second)
+    named = members.select("*", spellings.alias("spelling", "matched_name")).drop("alternative")
+
+    match = ["spelling", "matched_name"]
+    suggests = F.bool_or(is_plain) & F.bool_or(~is_plain)
+    groups = named.groupBy(*match).agg(
+        F.min("customer_key").alias("merged_key"),
+        F.when(F.col("spelling") == "usual", F.count("*") > 1).otherwise(suggests).alias("matches"),
+    )
+    groups = materialize(groups.where("matches").drop("matches"), "script-groups")
+    return look_up(named, Lookup(groups, match, "inner")).select(*named.columns, "merged_key")
+
+
+def overseas_twins(accounts: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Tie each named account of the export desk to the others and to the customer with the same `latin_name`.
 
-    `merged_key` is the smallest key among those that share it. A name takes its alternative transliteration only if
-    a member is spelled that way and none is spelled the usual way.
+    `first_account` is the smallest id among the `accounts` of that name, and `customer_key` the smallest key among
+    such members of the dimension, or null if there is none.
     """
-    members = dimension.select("customer_key", "company_norm", "source")
-    plain = members.where(is_ascii(F.col("company_norm")))
-    foreign = members.where(~is_ascii(F.col("company_norm")))
-    foreign = foreign.withColumn("latin", latin_spellings(F.col("company_norm"))).select(*members.columns, "latin.*")
-
-    def known(spelling: str) -> Lookup:
-        return Lookup(plain.select("company_norm", "customer_key").toDF(spelling, f"{spelling}_known"), [spelling])
-
-    spelled = look_up(materialize(foreign, "spelled"), known("usual"), known("alternative"))
-    takes_alternative = F.isnull("usual_known") & F.col("alternative_known").isNotNull()
-    chosen = F.when(takes_alternative, F.col("alternative")).otherwise(F.col("usual"))
-    named = spelled.select(*members.columns, chosen.alias("latin_name")).unionByName(
-        plain.withColumn("latin_name", F.col("company_norm"))
+    named = accounts.select("customer_id", "company_name", match_key(F.col("company_name")).alias("company_norm"))
+    named = _with_latin_names(named.where(~F.col("company_norm").isin(*PLACEHOLDER_NAMES)))
+    members = _with_latin_names(dimension.select("customer_key", "company_norm"))
+    twins = (
+        named.unionByName(members, allowMissingColumns=True)
+        .groupBy("latin_name")
+        .agg(F.min("customer_id"), F.count("customer_id"), F.min("customer_key"))
+        .toDF("latin_name", "first_account", "accounts", "customer_key")
     )
-    groups = named.groupBy("latin_name").agg(F.min("customer_key").alias("merged_key"), F.count("*").alias("members"))
-    merged = look_up(named, Lookup(groups.where(F.col("members") > 1), ["latin_name"], "inner"))
-    return merged.select(*named.columns, "merged_key")
+    return look_up(named, Lookup(twins, ["latin_name"], "inner")).select("customer_id", "company_name", *twins.columns)

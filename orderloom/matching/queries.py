@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.matching import clusters, merges, names
-from orderloom.sources.tables import read_tables
+from orderloom.sources.tables import read_table, read_tables
 from orderloom.warehouse.star import LiveStar
 
 
@@ -37,6 +37,12 @@ def cross_script_customer_matches(spark: SparkSession, folder: str) -> DataFrame
     return names.cross_script_matches(LiveStar.from_exports(spark, folder).customers.table)
 
 
+def overseas_customer_twins(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account of the export desk with the accounts and the customer that have its name in any script."""
+    customers = LiveStar.from_exports(spark, folder).customers.table
+    return names.overseas_twins(read_table(spark, folder, "overseas_customers"), customers)
+
+
 def customer_entity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's cluster of all that are linked to it by shared phone numbers."""
     sql, access = read_tables(spark, folder, "sql_customers", "access_customers")

@@ -1,4 +1,4 @@
-"""What discounts take away from the gross revenue that the KPIs report."""
+"""Reports on order lines: what discounts take away from gross revenue, and which products sell together."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.numbers import money_product, money_sum
 from orderloom.functions.text import null_if_empty
 from orderloom.operators.joins import Lookup, look_up
+from orderloom.sources.scratch import materialize
 
 
 def net_revenue_by_category(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -35,3 +36,26 @@ def net_revenue_by_category(lines: DataFrame, orders: DataFrame, products: DataF
         )
     )
     return totals.withColumn("net_revenue", F.col("gross_revenue") - F.col("discount_amount"))
+
+
+def bought_together(lines: DataFrame) -> DataFrame:
+    """The pairs of products that at least two orders hold, with their `lift` over what chance would give.
+
+    An order's basket is the products of its lines with a positive quantity. The largest basket, which is the standing
+    order's and holds nearly everything, is never expanded into pairs: a pair that counts is also in another basket,
+    and gets one more order if the largest has both its products.
+    """
+    items = materialize(lines.where(F.col("quantity") > 0).select("order_id", "product_id").distinct(), "baskets")
+    baskets, largest = items.groupBy("order_id").count().agg(F.count("*"), F.max_by("order_id", "count")).first()
+    in_largest = F.col("order_id") == F.lit(largest)
+    products = materialize(items.groupBy("product_id").agg(F.count("*"), F.bool_or(in_largest)), "products")
+
+    firsts, seconds = (items.where(~in_largest).toDF("order_id", f"product_{side}") for side in "ab")
+    pairs = look_up(firsts, Lookup(seconds, ["order_id"], "inner", may_broadcast=False))
+    pairs = pairs.where(F.col("product_a") < F.col("product_b")).groupBy("product_a", "product_b").count()
+    for side in "ab":
+        pairs = pairs.join(products.toDF(f"product_{side}", f"orders_{side}", f"largest_{side}"), f"product_{side}")
+    both = F.col("count") + (F.col("largest_a") & F.col("largest_b")).cast("long")
+    lift = both.cast("double") * baskets / F.col("orders_a") / F.col("orders_b")
+    figures = both.alias("orders_both"), "orders_a", "orders_b", lift.alias("lift")
+    return pairs.where(both >= 2).select("product_a", "product_b", *figures)

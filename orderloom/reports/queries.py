@@ -189,3 +189,8 @@ def employee_team_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The KPIs of every `sql` employee's team."""
     tables = read_tables(spark, folder, "sql_employees", "sql_orders", "sql_order_details")
     return decimals_as_doubles(teams.team_rollup(*tables))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs of products that share at least two `sql` orders, and how much more often than by chance."""
+    return products.bought_together(read_table(spark, folder, "sql_order_details"))

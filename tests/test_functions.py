@@ -185,7 +185,8 @@ def test_latin_spellings(spark):
     expected = {
         "цех йод ltd": ("tsekh iod ltd", "ceh jod ltd"),
         "φάρος": ("pharos", "faros"),
-        "ガシツ すし": ("gashitsu sushi", "gasitu susi"),
+        "ガシツ すし フジ": ("gashitsu sushi huzi", "gashitsu sushi fuji"),
+        "コーヒー": ("kohi", "ko-hi-"),
         "한강": ("hangang", "hangang"),
         "東京 caf?": ("東京 caf?", "東京 caf?"),
     }

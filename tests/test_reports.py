@@ -8,8 +8,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.matching.names import cross_script_matches
+from orderloom.matching.names import cross_script_matches, overseas_twins
 from orderloom.reports import customers, dashboard, kpis, trends
+from orderloom.reports.products import bought_together
 from orderloom.sources.tables import small_table
 from orderloom.warehouse.star import LiveStar, StoredStar
 from tests.support import data_folder, rows_of
@@ -99,20 +100,42 @@ def test_sampled_points_are_unchanged_and_their_weights_add_up(generated):
     assert sum(row[-1] for row in sample) == pytest.approx(len(points))
 
 
-def test_cross_script_matches_take_whichever_spelling_a_member_has(spark):
+def test_a_latin_name_follows_from_the_name_alone_and_second_spellings_are_marked(spark):
     # Made-up company names.
     names = ["hamjor mills", "khamior ltd", "hamjor ltd", "sakura", "other", "хамйор mills", "хамйор ltd", "サクラ"]
     names += ["σοφα", "сопhа", "одна", "東京", ""]
     members = [(key, name, "sql") for key, name in enumerate(names, start=1)]
     dimension = small_table(spark, members, "customer_key bigint, company_norm string, source string")
-    matches = cross_script_matches(dimension)
-    assert sorted(rows_of(matches.select("merged_key", "customer_key", "latin_name"))) == [
-        (1, 1, "hamjor mills"),
-        (1, 6, "hamjor mills"),
-        (2, 2, "khamior ltd"),
-        (2, 7, "khamior ltd"),
-        (4, 4, "sakura"),
-        (4, 8, "sakura"),
-        (9, 9, "sopha"),
-        (9, 10, "sopha"),
+    matches = cross_script_matches(dimension).select("merged_key", "customer_key", "latin_name", "spelling")
+    assert sorted(rows_of(matches)) == [
+        (1, 1, "hamjor mills", "alternative"),
+        (1, 6, "khamior mills", "alternative"),
+        (2, 2, "khamior ltd", "usual"),
+        (2, 7, "khamior ltd", "usual"),
+        (3, 3, "hamjor ltd", "alternative"),
+        (3, 7, "khamior ltd", "alternative"),
+        (4, 4, "sakura", "usual"),
+        (4, 8, "sakura", "usual"),
+        (9, 9, "sopha", "usual"),
+        (9, 10, "sopha", "usual"),
     ]
+
+
+def test_overseas_accounts_find_their_twins_in_any_script(spark):
+    # Made-up company names.
+    names = ["サクラー\u3000Ltd", " SAKURA ltd", "Σοφάς", "한강", "Unknown", "Unknown", None]
+    accounts = small_table(spark, list(enumerate(names, start=1)), "customer_id bigint, company_name string")
+    dimension = small_table(spark, [(7, "sophas"), (8, "unknown")], "customer_key bigint, company_norm string")
+    assert sorted(rows_of(overseas_twins(accounts, dimension).drop("company_name"))) == [
+        (1, "sakura ltd", 1, 2, None),
+        (2, "sakura ltd", 1, 2, None),
+        (3, "sophas", 3, 1, 7),
+        (4, "hangang", 4, 1, None),
+    ]
+
+
+def test_products_are_paired_with_the_largest_basket_counted_but_not_expanded(spark):
+    baskets = {1: [1, 2, 3, 4, 5], 2: [1, 2, 2], 3: [3, 6], 4: [6, 3], 5: [1], 6: [4, 6]}
+    rows = [(order, product, 1) for order, products in baskets.items() for product in products]
+    lines = small_table(spark, [*rows, (5, 3, -1), (7, 1, None)], "order_id bigint, product_id bigint, quantity int")
+    assert sorted(rows_of(bought_together(lines))) == [(1, 2, 2, 3, 2, 2.0), (3, 6, 2, 3, 3, 4 / 3)]
