@@ -9,7 +9,7 @@ from orderloom.cli import available_queries
 from orderloom.errors import EmptyWarehouseError
 from orderloom.session import run_concurrently
 from orderloom.sql_definitions import sql_definition
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import AT_SCALE, assert_matches_sql, physical_plan, settings, stored_plans
 
 QUERIES = available_queries()
 # Estimates, samples, models and transliteration are tested by their properties instead.
@@ -18,6 +18,7 @@ WITHOUT_SQL = {
     "approx_order_value_quantiles",
     "dashboard_sample",
     "cross_script_customer_matches",
+    "overseas_customer_twins",
     "customer_match_model",
     "delivery_risk_model",
     "revenue_forecast",
@@ -33,7 +34,19 @@ ROWS_WITHOUT_DATA = {
     "source_column_profile": 66,
     "coercion_audit": 5,
     "revenue_reconciliation": 2,
+    "load_audit": 8,
 }
+JOIN_HEAVY = (
+    "kpi_by_country",
+    "fact_rejects",
+    "fact_orders_upsert",
+    "dashboard_refresh",
+    "customer_order_history",
+    "employee_misattribution",
+    "revenue_reconciliation",
+    "products_bought_together",
+)
+UNSCALABLE = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
 
 
 @pytest.fixture(scope="module")
@@ -43,11 +56,13 @@ def comparisons(spark, odd_exports, request):
     def compare(name):
         result = QUERIES[name](spark, odd_exports)
         assert_matches_sql(result, sql_definition(name), odd_exports)
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+        assert not re.search(UNSCALABLE, physical_plan(result))
 
     selected = [test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames]
-    with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(compare, name) for name in selected}
+    with stored_plans() as plans, ThreadPoolExecutor(6) as pool:
+        running = {name: pool.submit(compare, name) for name in selected}
+    assert [plan for plan in plans if re.search(UNSCALABLE, plan)] == []
+    return running
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
@@ -55,6 +70,14 @@ def test_query_matches_its_definition(comparisons, name):
     comparisons[name].result()
 
 
+def test_join_heavy_queries_match_their_definitions_without_broadcasts(spark, odd_exports):
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, odd_exports), sql_definition(name), odd_exports)
+
+    with settings(spark, AT_SCALE):
+        run_concurrently(spark, compare, JOIN_HEAVY)
+
+
 def test_every_query_copes_with_empty_tables(spark, empty_exports):
     names = [name for name in QUERIES if name != "notebook_report"]
     sizes = run_concurrently(spark, lambda name: len(QUERIES[name](spark, empty_exports).collect()), names)
