@@ -25,6 +25,9 @@ MIN_THINNING_RATIO = 10
 MAX_BATCH_KEY_BYTES = 128 << 20
 BYTES_PER_KEY = 48
 
+# For some join columns, the hashes of their hot keys by the number of partitions that each needs.
+HotKeys = dict[tuple[str, ...], dict[int, list[int]]]
+
 
 @dataclass(frozen=True, eq=False)
 class Lookup:
@@ -63,7 +66,7 @@ def is_small(rows: DataFrame) -> bool:
     return limit > 0 and (_input_bytes(rows) <= limit or _bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit)
 
 
-def look_up(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+def look_up(rows: DataFrame, *lookups: Lookup, hot_keys: HotKeys | None = None) -> DataFrame:
     """Join `rows` to each lookup table in turn. The result is that of plain joins; only the plan differs.
 
     * A small table is broadcast, and `rows` do not move.
@@ -72,12 +75,17 @@ def look_up(rows: DataFrame, *lookups: Lookup) -> DataFrame:
       dealt over several partitions, and the table's rows for that key are repeated in each.
 
     Every `on` column must be a column of `rows`, and neither side may be much larger than what it is read from.
+    To sample the same rows only once for many joins, pass the same dictionary as `hot_keys` each time.
     """
     small = [lookup for lookup in lookups if is_small(lookup.table)]
     shuffled = [lookup for lookup in lookups if not (lookup.may_broadcast and lookup in small)]
     row_bytes = _input_bytes(rows)
     few_rows = row_bytes <= _broadcast_limit(rows)
-    hot = _hot_keys(rows, shuffled) if shuffled and not few_rows else {}
+    hot_keys = {} if hot_keys is None else hot_keys
+    if not few_rows and (unsampled := [lookup for lookup in shuffled if tuple(lookup.on) not in hot_keys]):
+        found = _hot_keys(rows, unsampled)
+        hot_keys.update({tuple(lookup.on): found.get(lookup, {}) for lookup in unsampled})
+    hot = {lookup: keys for lookup in shuffled if (keys := hot_keys.get(tuple(lookup.on)))}
 
     # The partition id separates identical rows. Unlike a random number, it is the same when a task is run again.
     joined = rows.withColumn("_lot", F.xxhash64(F.spark_partition_id(), *rows.columns)) if hot else rows

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import MONEY, money_sum
-from orderloom.operators.joins import Lookup, look_up
+from orderloom.operators.joins import HotKeys, Lookup, look_up
 from orderloom.warehouse.conform import ORDER_COLUMNS
 
 FACT_COLUMNS = (*ORDER_COLUMNS, "revenue", "customer_key", "employee_key")
@@ -17,10 +17,12 @@ def total_lines(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*ORDER_IDENTITY).agg(F.count("*").alias("line_count"), money_sum("amount").alias("revenue"))
 
 
-def resolve_orders(orders: DataFrame, order_revenue: DataFrame, *members: Lookup) -> DataFrame:
+def resolve_orders(
+    orders: DataFrame, order_revenue: DataFrame, *members: Lookup, hot_keys: HotKeys | None = None
+) -> DataFrame:
     """Give orders their `revenue` and their members' labels."""
     totals = Lookup(order_revenue.select(*ORDER_IDENTITY, "revenue"), ORDER_IDENTITY, may_broadcast=False)
-    return with_earnings(look_up(orders, totals, *members))
+    return with_earnings(look_up(orders, totals, *members, hot_keys=hot_keys))
 
 
 def with_earnings(orders: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import month_number, month_period
 from orderloom.functions.numbers import money_sum
 from orderloom.operators.groups import union_all
-from orderloom.operators.joins import Lookup, look_up
+from orderloom.operators.joins import HotKeys, Lookup, look_up
 from orderloom.operators.ordering import number_rows, top_rows
 from orderloom.session import Result, run_all, run_concurrently
 from orderloom.sources.layers import Layer
@@ -132,6 +132,7 @@ class LiveStar(Star):
         self.key_mode = KeyMode(key_mode)
         self.customers = DimensionBuild(CUSTOMERS, sources)
         self.employees = DimensionBuild(EMPLOYEES, sources)
+        self._hot_order_keys: HotKeys = {}
 
     @classmethod
     def from_exports(cls, spark: SparkSession, folder: str, key_mode: KeyMode = KeyMode.SOURCE) -> "LiveStar":
@@ -218,7 +219,9 @@ class LiveStar(Star):
         )
         wanted = {"source", "c_ref", "e_ref", *columns, *(["orderid"] if priced else [])}
         orders = orders.select(*(column for column in ORDER_COLUMNS if column in wanted))
-        return resolve_orders(orders, revenue, *lookups) if priced else look_up(orders, *lookups)
+        if priced:
+            return resolve_orders(orders, revenue, *lookups, hot_keys=self._hot_order_keys)
+        return look_up(orders, *lookups, hot_keys=self._hot_order_keys)
 
     def _join(self, columns: set[str]) -> DataFrame:
         if "fact_key" not in columns:
