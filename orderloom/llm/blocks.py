@@ -1,8 +1,9 @@
 """Working on a corpus in blocks of documents that learn how often each of their hashes occurs in the whole corpus.
 
 A block sends each of its distinct hashes once, with its local count, to the bucket that owns the hash, and gets back
-one byte for each. So a hash that a third of all documents hold costs a bucket one entry per block, and the exchange
-moves about four bytes per hash instead of a row.
+one byte for each. So a hash that a third of all documents hold costs a bucket one entry per block. All that a block
+sends to a bucket is packed into one row, at about four bytes per hash; blocks grow with the square root of the corpus,
+as far as memory allows, to keep those rows well filled.
 """
 
 import math
@@ -18,7 +19,10 @@ from orderloom.llm.arrays import binary_array, distinct_counts, opens_run, utf8_
 from orderloom.llm.runtime import ship_library
 from orderloom.session import shuffle_partitions
 
-BLOCK_BYTES = 4 << 20
+MIN_BLOCK_BYTES = 4 << 20
+MAX_BLOCK_BYTES = 64 << 20
+# The text whose hashes should share a row of the exchange.
+TEXT_BYTES_PER_ROW = 128
 # To keep every task busy, a small corpus is cut into smaller blocks, down to this share of the size asked for.
 SMALLEST_BLOCK_SHARE = 1 / 16
 LEVELS_PER_DOUBLING = 3
@@ -75,11 +79,15 @@ class Blocks:
     count: int
 
     @classmethod
-    def deal(cls, documents: DataFrame, id_column: str, text_column: str, block_bytes: int) -> "Blocks":
-        """Make blocks of about `block_bytes` of text. A task needs some thirty times that in memory."""
+    def deal(cls, documents: DataFrame, id_column: str, text_column: str, block_bytes: int | None) -> "Blocks":
+        """Make blocks of about `block_bytes` of text, or of a size that suits the corpus.
+
+        A task needs some thirty times a block's size in memory.
+        """
         ship_library(documents.sparkSession)
         texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-        load = (texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 16)).first()[0] or 1) / block_bytes
+        total = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 16)).first()[0] or 1
+        load = total / (block_bytes or np.clip(math.sqrt(total * TEXT_BYTES_PER_ROW), MIN_BLOCK_BYTES, MAX_BLOCK_BYTES))
         count = math.ceil(max(load, min(shuffle_partitions(documents.sparkSession), load / SMALLEST_BLOCK_SHARE)))
         block = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(count))
         return cls(texts.select(block.alias("block"), "doc_id", "text"), count)

@@ -1,7 +1,7 @@
 """Near-duplicate embeddings by cross-polytope hashing (Andoni et al., "Practical and Optimal LSH for Angular
 Distance").
 
-A hash turns a vector by three rounds of random signs and a fast Hadamard transform, and names the signed axis that it
+A hash turns a vector three times by random signs and a fast Hadamard transform, and names the signed axis that it
 then lies closest to. A table joins several hashes into a bucket. Each vector sits in one bucket per table and also
 probes those that it nearly fell into. Two vectors are candidates if one probes a bucket that the other sits in, and
 are linked if their cosine, in double precision, reaches the threshold.
@@ -23,7 +23,7 @@ from orderloom.llm.vectors import bucket_lists, cheapest_keys, content_digest, i
 from orderloom.operators.graphs import connected_components
 from orderloom.operators.joins import Lookup, look_up
 
-ROTATION_ROUNDS = 3
+TURNS_PER_HASH = 3
 # Shorter vectors are filled up to this length, below which the rotations are far from uniform.
 MIN_DIMENSION = 32
 BUCKETS_PER_VECTOR = 16
@@ -72,7 +72,7 @@ class CrossPolytopes:
         """For each vector and table, the keys of the buckets to probe, its own first."""
         random, shape = np.random.default_rng(self.seed), (self.tables, self.hashes)
         turned = units.T.astype(np.float32)[:, None, None, :]
-        for signs in random.choice(np.float32([-1, 1]), (ROTATION_ROUNDS, self.dimension, *shape, 1)):
+        for signs in random.choice(np.float32([-1, 1]), (TURNS_PER_HASH, self.dimension, *shape, 1)):
             turned = hadamard(np.ascontiguousarray(turned * signs))
         turned = np.ascontiguousarray(turned.transpose(3, 1, 2, 0))
         axes = np.argsort(-np.abs(turned), axis=3)[..., : self.probes]

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm import cells
 from orderloom.llm.arrays import bounds_of, opens_run, ranges, scramble, split_words
-from orderloom.llm.blocks import BLOCK_BYTES, Blocks, Levels
+from orderloom.llm.blocks import Blocks, Levels
 from orderloom.llm.runtime import attach, freeing_shuffles, store, store_measured
 from orderloom.operators.graphs import connected_components
 from orderloom.operators.joins import Lookup, look_up
@@ -56,7 +56,7 @@ class JaccardJoin:
     threshold: float = 0.75
     id_column: str = "doc_id"
     text_column: str = "text"
-    block_bytes: int = BLOCK_BYTES
+    block_bytes: int | None = None
     chunk_items: int = cells.CHUNK_ITEMS
 
     def __post_init__(self):

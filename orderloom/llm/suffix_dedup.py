@@ -33,7 +33,7 @@ from orderloom.llm.arrays import (
     streamed_groups,
     utf8_bytes,
 )
-from orderloom.llm.blocks import BLOCK_BYTES, Blocks, Levels, frequency_level
+from orderloom.llm.blocks import Blocks, Levels, frequency_level
 from orderloom.llm.suffix_index import SuffixFamily
 
 MAX_SEED_BYTES = 24
@@ -195,7 +195,7 @@ def remove_repeats(
     min_bytes: int = 100,
     id_column: str = "doc_id",
     text_column: str = "text",
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
     batch_windows: int = BATCH_WINDOWS,
     hot_seed_count: int = HOT_SEED_COUNT,
 ) -> DataFrame:
