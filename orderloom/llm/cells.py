@@ -27,16 +27,19 @@ _OUTPUT_BATCH_ROWS = 10_000
 def gather_cells(postings: DataFrame) -> DataFrame:
     """The stored members of all cells: `cell`, `id`, `load` and the `slots` of the item's keys that the cell has.
 
-    A posting is a `key`, the `id` of its holder, its `slot` among the holder's keys, whether the holder is `indexed`
-    under it or only probes it, and the holder's `load` as a share of a chunk. The holder with the smallest slot leads.
-    A key with one holder, or with none that is indexed, joins nothing and is left out.
+    A posting is a `key`, the `id` of its holder, its `slot` among the holder's keys, and the holder's `load` as a
+    share of a chunk. The holder with the smallest slot leads. A posting also has a `size` and a `reach`: two holders
+    can pair under a key only if each one's size is within the other's reach. Postings that cannot are left out.
     """
-    precedence = F.shiftleft(F.col("slot").cast("long"), 32) + F.hash("id")
+    precedence, size, reach = F.shiftleft(F.col("slot").cast("long"), 32) + F.hash("id"), F.col("size"), F.col("reach")
     keys = postings.groupBy("key").agg(
-        F.min_by("id", precedence).alias("cell"), ((F.count("*") > 1) & F.bool_or("indexed")).alias("joins")
+        F.min_by("id", precedence).alias("cell"),
+        F.min(size).alias("smallest"),
+        F.max(reach).alias("farthest"),
+        ((F.count("*") > 1) & F.bool_or(reach >= size)).alias("joins"),
     )
-    leaders = store(keys.where("joins").select("key", "cell"), "key-leaders")
-    members = look_up(postings.drop("indexed"), Lookup(leaders, ["key"], "inner")).groupBy("cell", "id")
+    led = look_up(postings, Lookup(store(keys.where("joins").drop("joins"), "key-leaders"), ["key"], "inner"))
+    members = led.where((reach >= F.col("smallest")) & (size <= F.col("farthest"))).groupBy("cell", "id")
     return store(members.agg(F.max("load").alias("load"), F.collect_list("slot").alias("slots")), "cell-members")
 
 

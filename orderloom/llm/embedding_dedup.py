@@ -186,11 +186,14 @@ def link_embeddings(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
     )
     classes = store(classes.select("*", bucket_lists(family.buckets, family.dimension)), "vector-classes")
+    # A vector that only probes a bucket reaches those that sit in it, and no others.
+    sits = (F.col("slot") % probes == 0).cast("int")
     postings = classes.select("id", "space", F.posexplode("buckets").alias("slot", "bucket")).select(
         F.xxhash64("space", "bucket").alias("key"),
         "id",
         "slot",
-        (F.col("slot") % probes == 0).alias("indexed"),
+        (1 - sits).alias("size"),
+        sits.alias("reach"),
         F.lit(1 / chunk_items).alias("load"),
     )
     members = cells.gather_cells(postings)

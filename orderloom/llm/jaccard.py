@@ -14,7 +14,7 @@ words is about one in 200 million.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -36,7 +36,7 @@ from orderloom.operators.joins import Lookup, look_up
 
 # A set weighs as much in a chunk as if it had at least this many n-grams.
 TYPICAL_SET_SIZE = 4096
-SUFFIX_PARTS = 16
+SUFFIX_PARTS = 128
 LINKS = pa.schema({"left_id": pa.int64(), "right_id": pa.int64(), "similarity": pa.float64()})
 
 _HASH_BITS = 56
@@ -127,22 +127,22 @@ class JaccardJoin:
 
     def _postings(self, prefixes: DataFrame) -> DataFrame:
         size, top, bottom = F.col("size"), self._ratio.numerator, self._ratio.denominator
-        unshared = size - _ceiling(size * top, bottom) + 1 - F.size("prefix")
+        unshared = size - _quotient(size * top + bottom - 1, bottom) + 1 - F.size("prefix")
         entries = prefixes.select("id", size, unshared.alias("unshared"), "prefix")
         entries = entries.select("id", size, "unshared", F.posexplode("prefix").alias("place", "key"))
         slot = (F.col("unshared") + F.col("place")).cast("int")
-        # The smaller set of a pair must have the common n-gram within a shorter prefix still.
-        indexed = size - slot >= _ceiling(size * 2 * top, top + bottom)
+        # The positional filter, ahead of the join: what is left of the set suffices for partners up to this size.
+        reach = _quotient((size - slot) * (top + bottom), top) - size
         load = F.greatest(size / TYPICAL_SET_SIZE, F.lit(1)) / self.chunk_items
-        return entries.select("key", "id", slot.alias("slot"), indexed.alias("indexed"), load.alias("load"))
+        return entries.select("key", "id", slot.alias("slot"), size, reach.alias("reach"), load.alias("load"))
 
     def _links(self, tiles: DataFrame, sets: DataFrame, spanning: bool) -> DataFrame:
         compare = partial(_tile_links, ratio=self._ratio, spanning=spanning)
         return store(cells.compare_in_tiles(tiles, sets, compare, LINKS), "set-links")
 
 
-def _ceiling(dividend: Column, divisor: int) -> Column:
-    return F.call_function("div", dividend + divisor - 1, F.lit(divisor))
+def _quotient(dividend: Column, divisor: int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor))
 
 
 def _unrelated(members: DataFrame) -> DataFrame:
@@ -222,23 +222,31 @@ class _Member:
         self.circles = [("met", row["met"]), *([("chunk", row["chunk"])] if row["left"] != row["right"] else [])]
 
 
-def suffix_bound(left: np.ndarray, right: np.ndarray) -> int:
-    """At most how many values two sorted sets share: cut both at the same pivots, and add up the smaller parts."""
-    cuts = np.arange(SUFFIX_PARTS + 1) * len(left) // SUFFIX_PARTS
-    other_cuts = np.append(right.searchsorted(left[cuts[:-1]]), len(right))
-    return int(np.minimum(cuts[1:] - cuts[:-1], other_cuts[1:] - other_cuts[:-1]).sum())
+def part_sizes(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """Cut sorted sets at the same pivots, and count each one's values in each part.
+
+    This is the suffix filter with its pivots chosen once for many pairs: two sets share at most the smaller of their
+    counts in each part.
+    """
+    sample = np.sort(np.concatenate([values[:: len(values) // SUFFIX_PARTS + 1] for values in sets]))
+    pivots = sample[:: len(sample) // SUFFIX_PARTS + 1]
+    cuts = np.array([values.searchsorted(pivots) for values in sets])
+    return np.diff(cuts, prepend=0, append=[[len(values)] for values in sets]).astype(np.int32)
+
+
+def _plausible_partners(sizes: np.ndarray, parts: np.ndarray, place: int, top: int, bottom: int) -> int:
+    """The bit set of the members before `place` that pass the length and the suffix filter with that member."""
+    size, others = sizes[place], sizes[:place]
+    fits = np.minimum(size, others) * bottom >= np.maximum(size, others) * top
+    fits &= np.minimum(parts[place], parts[:place]).sum(axis=1) * (top + bottom) >= (size + others) * top
+    return int.from_bytes(np.packbits(fits, bitorder="little").tobytes(), "little")
 
 
 def _similarity(one: _Member, other: _Member, first_common: int, top: int, bottom: int) -> float | None:
-    """The similarity of two sets if it reaches top / bottom. The length, positional and suffix filters come first."""
-    if min(one.size, other.size) * bottom < max(one.size, other.size) * top:
-        return None
+    """The similarity of two sets if it reaches top / bottom. The positional filter comes before verification."""
     needed = -(-(one.size + other.size) * top // (top + bottom))
-    start, other_start = one.places[first_common], other.places[first_common]
-    if min(len(one.grams) - start, len(other.grams) - other_start) < needed:
-        return None
-    left, right = one.grams[start:], other.grams[other_start:]
-    if suffix_bound(left, right) < needed:
+    left, right = one.grams[one.places[first_common] :], other.grams[other.places[first_common] :]
+    if min(len(left), len(right)) < needed:
         return None
     overlap = int(np.count_nonzero(right.take(right.searchsorted(left), mode="clip") == left))
     return overlap / (one.size + other.size - overlap) if overlap >= needed else None
@@ -254,20 +262,21 @@ def _tile_links(tile: pa.RecordBatch, ratio: Fraction, spanning: bool) -> Iterat
     prefixes, slots = ((values.values.to_numpy() for values in tile[name]) for name in ("prefix", "slots"))
     members = sorted(map(_Member, rows, prefixes, slots), key=lambda member: member.unshared / member.size)
     top, bottom = ratio.numerator, ratio.denominator
+    sizes, parts = np.array([member.size for member in members]), part_sizes([member.grams for member in members])
     holders, circles, groups = defaultdict(int), defaultdict(int), defaultdict(int)
     for place, member in enumerate(members):
         groups[member.group] |= 1 << place
     connected = [groups[member.group] for member in members]
 
     for place, member in enumerate(members):
-        seen, bit = 0, 1 << place
+        open_partners, bit = _plausible_partners(sizes, parts, place, top, bottom), 1 << place
         for circle in member.circles:
-            seen |= circles[circle]
+            open_partners &= ~circles[circle]
             circles[circle] |= bit
         for gram in member.places:
-            candidates = holders[gram] & ~seen
+            candidates = holders[gram] & open_partners
             holders[gram] |= bit
-            seen |= candidates
+            open_partners ^= candidates
             while candidates and gram in member.keys and (candidates := candidates & ~connected[place]):
                 partner = (candidates & -candidates).bit_length() - 1
                 candidates &= candidates - 1

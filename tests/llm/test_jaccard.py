@@ -10,8 +10,8 @@ from hypothesis import given
 from hypothesis import settings as search_settings
 from hypothesis import strategies as st
 
-from orderloom.llm import queries
-from orderloom.llm.jaccard import JaccardJoin, suffix_bound
+from orderloom.llm import cells, queries
+from orderloom.llm.jaccard import JaccardJoin, part_sizes
 from tests.llm.corpus import (
     documents_of,
     edited,
@@ -53,9 +53,11 @@ def tangled_corpus(seed: int) -> list[tuple]:
 
 
 @search_settings(deadline=None, database=None)
-@given(st.sets(st.integers(0, 60), min_size=1), st.sets(st.integers(0, 60), min_size=1))
-def test_the_suffix_filter_never_underrates_an_overlap(left, right):
-    bound = suffix_bound(np.array(sorted(left)), np.array(sorted(right)))
+@given(st.integers(), st.integers(1, 900), st.integers(1, 900))
+def test_the_suffix_filter_never_underrates_an_overlap(seed, left_size, right_size):
+    chance = random.Random(seed)
+    left, right = (set(chance.sample(range(1000), size)) for size in (left_size, right_size))
+    bound = part_sizes([np.array(sorted(left)), np.array(sorted(right))]).min(axis=0).sum()
     assert len(left & right) <= bound <= min(len(left), len(right))
 
 
@@ -76,6 +78,22 @@ def test_every_link_between_classes_comes_once(spark, words, threshold):
     assert dict(rows_of(classes.drop("n_shingles"))) == {n: firsts[shingles(text, words) or n] for n, text in rows}
 
 
+def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
+    chance, shipped, compare = random.Random(5), [], cells.compare_in_tiles
+    template = made_up_words(chance, 184)
+    rows = [(n, " ".join(template + [f"{n}.{word}" for word in range(20 + n % 40)])) for n in range(2000)]
+
+    def counting(tiles, *others):
+        shipped.append(tiles.count())
+        return compare(tiles, *others)
+
+    monkeypatch.setattr(cells, "compare_in_tiles", counting)
+    found = JaccardJoin(chunk_items=16).components(documents_of(spark, rows))
+    # Two pages share 180 shingles, so they link if they have at most 60 words of their own between them.
+    assert dict(rows_of(found.select("doc_id", "component_id"))) == {n: n if n % 40 > 20 else 0 for n in range(2000)}
+    assert sum(shipped) < len(rows)
+
+
 def test_the_threshold_and_odd_texts(spark):
     long_text = made_up_words(random.Random(4), 60_000)
     texts = ["a b c d e f g", "A\tb\nc  d e f g h", "a b c d e f"]
