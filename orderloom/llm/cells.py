@@ -18,7 +18,10 @@ from orderloom.llm.arrays import whole_groups
 from orderloom.llm.runtime import store, store_measured
 from orderloom.operators.joins import Lookup, look_up
 
-CHUNK_ITEMS = 256
+CHUNK_ITEMS = 64
+# An item is repeated for each chunk that it must meet. So beyond this many chunks they grow, by up to this factor.
+PAIRED_CHUNKS = 32
+MAX_CHUNK_GROWTH = 16
 
 _TILE = ["cell", "left", "right"]
 _OUTPUT_BATCH_ROWS = 10_000
@@ -71,13 +74,14 @@ def covering_tiles(members: DataFrame, crowded: DataFrame | None) -> DataFrame:
     if crowded is None:
         return single_tiles(members, F.lit(0))
     groups = look_up(members, Lookup(crowded, ["cell"], "left_semi")).groupBy("cell", "group")
+    growth = F.least(F.greatest(F.sum("load") / PAIRED_CHUNKS, F.lit(1)), F.lit(MAX_CHUNK_GROWTH))
     layouts = (
         groups.agg(F.sum("load").alias("load"))
         .groupBy("cell")
         .agg(
             F.max_by("group", "load").alias("largest"),
-            F.ceil(F.sum("load") - F.max("load")).alias("mixed_chunks"),
-            F.ceil(F.max("load")).alias("pure_chunks"),
+            F.ceil((F.sum("load") - F.max("load")) / growth).alias("mixed_chunks"),
+            F.ceil(F.max("load") / growth).alias("pure_chunks"),
         )
     )
     laid_out = look_up(members, Lookup(store(layouts, "cell-layouts"), ["cell"]))

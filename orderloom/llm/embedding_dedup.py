@@ -162,8 +162,8 @@ def link_embeddings(
     """Per vector: `vec_id`, `n_links`, `component_id` (the smallest id that links reach) and whether it is `kept`.
 
     No link is below `threshold`. A pair right on it is missed with a chance of about `miss_rate`, and a closer one far
-    more rarely. Exact copies travel as one vector. Crowded buckets are compared in full, in tiles of `chunk_items`,
-    and only counts and roots leave a tile, never pairs.
+    more rarely. Exact copies travel as one vector. Crowded buckets are compared in full, in tiles whose size
+    `chunk_items` bounds, and only counts and roots leave a tile, never pairs.
 
     Only equal labels are compared, unless `label_column` is None. A vector links with nothing if its label is null, or
     if it is null, empty, zero or not finite throughout; a shorter one counts as filled up with zeros. Rows without an

@@ -34,8 +34,9 @@ from orderloom.llm.runtime import attach, freeing_shuffles, store, store_measure
 from orderloom.operators.graphs import connected_components
 from orderloom.operators.joins import Lookup, look_up
 
-# A set weighs as much in a chunk as if it had at least this many n-grams.
-TYPICAL_SET_SIZE = 4096
+# A set weighs as much in a chunk as if it had at least this many n-grams, but never more than this share of it.
+TYPICAL_SET_SIZE = 1024
+MAX_SET_LOAD = 0.25
 SUFFIX_PARTS = 128
 LINKS = pa.schema({"left_id": pa.int64(), "right_id": pa.int64(), "similarity": pa.float64()})
 
@@ -133,7 +134,7 @@ class JaccardJoin:
         slot = (F.col("unshared") + F.col("place")).cast("int")
         # The positional filter, ahead of the join: what is left of the set suffices for partners up to this size.
         reach = _quotient((size - slot) * (top + bottom), top) - size
-        load = F.greatest(size / TYPICAL_SET_SIZE, F.lit(1)) / self.chunk_items
+        load = F.least(F.greatest(size / TYPICAL_SET_SIZE, F.lit(1)) / self.chunk_items, F.lit(MAX_SET_LOAD))
         return entries.select("key", "id", slot.alias("slot"), size, reach.alias("reach"), load.alias("load"))
 
     def _links(self, tiles: DataFrame, sets: DataFrame, spanning: bool) -> DataFrame:
