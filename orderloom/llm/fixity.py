@@ -3,7 +3,8 @@
 The leaves of an archive's tree are the byte ranges of its records, as its index gives them, and whatever lies between
 or after them. Each node above hashes the ordered offset range of its children. Stored bytes are hashed as they are,
 so a damaged record cannot hide the ones after it. Each site hashes its own replica; the audit reads only the trees,
-compares their roots, and descends only into branches that differ.
+compares their roots, and descends only into branches that differ. A large archive has a tree for each stretch of its
+offsets, so that no task hashes more than one stretch.
 """
 
 import hashlib
@@ -17,7 +18,7 @@ from typing import BinaryIO, NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -30,6 +31,7 @@ from orderloom.sources import files
 NODES = pa.schema(
     {
         "archive": pa.string(),
+        "stretch": pa.int64(),
         "position": pa.int64(),
         "is_root": pa.bool_(),
         "start": pa.int64(),
@@ -41,6 +43,8 @@ NODES = pa.schema(
 )
 # The end of an archive's last leaf, which takes whatever follows the last record.
 OPEN_END = 2**63 - 1
+# The trees' roots are hashed in this many groups on the way to the one root of the replica.
+ROOT_GROUPS = 1024
 
 _LEAF, _BRANCH = 0, 1
 _SEAL = "_seal.json"
@@ -70,54 +74,79 @@ def _parent(children: list[_Node]) -> _Node:
     return _Node(start, end, sum(child.held for child in children), hashlib.sha256(content).digest())
 
 
-def _archive_tree(records: pa.Table, folder: str, fan_out: int) -> pa.Table:
-    name, ends = records["archive"][0].as_py(), pc.add(records["offset"], records["length"])
-    bounds = sorted({0, *records["offset"].to_pylist(), *ends.to_pylist(), OPEN_END})
+def _stretches(records: DataFrame) -> DataFrame:
+    """The offsets that each stretch covers: from its first record to the next stretch's, and the ends of the file."""
+    in_order = Window.partitionBy("archive").orderBy("stretch")
+    start = F.when(F.row_number().over(in_order) > 1, F.col("first")).otherwise(0)
+    firsts = records.groupBy("archive", "stretch").agg(F.min("offset").alias("first"))
+    covered = firsts.select("archive", "stretch", start, F.lead("first", default=OPEN_END).over(in_order))
+    return covered.toDF("name", "number", "start", "end")
+
+
+def _tree(records: pa.Table, stretch: pa.Table, folder: str, fan_out: int) -> pa.Table:
+    name, number, start, end = stretch.to_pylist()[0].values()
+    cuts = [*records["offset"].to_pylist(), *pc.add(records["offset"], records["length"]).to_pylist()]
+    bounds = sorted({start, end, *(cut for cut in cuts if cut < end)})
     file_system, root = FileSystem.from_uri(folder)
     path = f"{root}/{name}"
     absent = file_system.get_file_info(path).type == FileType.NotFound
-    with io.BytesIO() if absent else file_system.open_input_stream(path, None, 16 * READ_BYTES) as archive:
+    with io.BytesIO() if absent else file_system.open_input_file(path) as archive:
+        archive.seek(min(start, archive.seek(0, io.SEEK_END)))
         levels = [list(_leaves(archive, bounds))]
-    while len(below := levels[-1]) > 1:
+    while len(below := levels[-1]) > 1 or len(levels) == 1:
         levels.append([_parent(below[first : first + fan_out]) for first in range(0, len(below), fan_out)])
     rows = [
-        (name, position, len(nodes) == 1, *node, level)
+        (name, number, position, nodes is levels[-1], *node, level)
         for level, nodes in enumerate(levels)
         for position, node in enumerate(nodes)
     ]
     return pa.table(list(map(list, zip(*rows, strict=True))), NODES)
 
 
+def _digest_of_all(values: Column) -> Column:
+    return F.sha2(F.array_join(F.sort_array(F.collect_list(values)), "/"), 256)
+
+
 @dataclass(frozen=True)
 class Forest:
-    """The stored trees of one replica's archives, in a folder per level. `layout` is a hash of their ranges."""
+    """The stored trees of one replica's archives, in a folder per level.
+
+    `layout` is a hash of their ranges, and `root` the SHA-256 digest that stands for the whole replica.
+    """
 
     nodes: DataFrame
     fan_out: int
     layout: int
+    root: str
 
     @classmethod
-    def seal(cls, index: DataFrame, folder: str, path: str, fan_out: int = 16) -> "Forest":
+    def seal(cls, index: DataFrame, folder: str, path: str, fan_out: int = 16, stretch_bytes: int = 1 << 28) -> "Forest":
         """Hash the archives in `folder` along an index of `archive`, `offset` and `length`, into the new `path`.
 
-        One task streams one archive, however long its records. An absent archive is hashed as an empty one, and
-        files that the index does not name are not looked at. Index rows with a null are skipped, repeated ones count
-        once, other columns are ignored, and an empty index gives no trees.
+        A task streams the records that start within `stretch_bytes` of an archive, however long they are. An absent
+        archive is hashed as an empty one, and files that the index does not name are not looked at. Index rows with a
+        null are skipped, repeated ones count once, other columns are ignored, and an empty index gives no trees.
         """
         if fan_out < 2:
             raise ValueError("A branch needs at least two children")
         spark = index.sparkSession
         ship_library(spark)
 
-        def grow(records: pa.Table) -> pa.Table:
-            return _archive_tree(records, folder, fan_out)
-
-        records = index.select("archive", "offset", "length").dropna().where(F.col("length") > 0)
-        nodes = records.groupBy("archive").applyInArrow(grow, from_arrow_schema(NODES))
-        nodes.write.partitionBy("level").parquet(path)
-        ranges = F.xxhash64("archive", "level", "start", "end")
-        layout = spark.read.schema(nodes.schema).parquet(path).agg(F.zeroifnull(F.bit_xor(ranges))).first()[0]
-        files.write_marker(spark, f"{path}/{_SEAL}", {"fan_out": fan_out, "layout": layout})
+        def grow(records: pa.Table, stretch: pa.Table) -> pa.Table:
+            return _tree(records, stretch, folder, fan_out)
+
+        records = index.select("archive", F.col("offset").cast("long"), "length").dropna().where(F.col("length") > 0)
+        records = records.withColumn("stretch", F.floor(F.col("offset") / stretch_bytes))
+        trees = records.groupBy("archive", "stretch").cogroup(_stretches(records).groupBy("name", "number"))
+        trees.applyInArrow(grow, from_arrow_schema(NODES)).write.partitionBy("level").parquet(path)
+
+        nodes = spark.read.schema(from_arrow_schema(NODES)).parquet(path)
+        groups = nodes.groupBy(F.pmod(F.xxhash64("archive", "stretch"), F.lit(ROOT_GROUPS))).agg(
+            F.bit_xor(F.xxhash64("archive", "stretch", "level", "start", "end")).alias("layout"),
+            _digest_of_all(F.when(F.col("is_root"), F.concat(F.hex("digest"), "archive"))).alias("root"),
+        )
+        layout, root = groups.agg(F.zeroifnull(F.bit_xor("layout")), _digest_of_all(F.col("root"))).first()
+        files.write_marker(spark, f"{path}/{_SEAL}", {"fan_out": fan_out, "layout": layout, "root": root})
         return cls.read(spark, path)
 
     @classmethod
@@ -133,11 +162,11 @@ def locate_damage(trusted: Forest, audited: Forest) -> DataFrame:
 
     The finding is `altered`, `truncated`, `missing` or, for bytes after the last record, `extended`. Bytes that were
     put in or taken out shift the later records, which then count as altered: the index no longer finds them. Equal
-    replicas cost one comparison per archive, and each damaged leaf at most `fan_out` more per level.
+    replicas cost one comparison. Others cost one per tree, and for each damaged leaf at most `fan_out` per level.
     """
     if trusted.layout != audited.layout:
-        raise InputError("The two replicas were not hashed along the same index with the same fan-out")
-    node = ["archive", "level", "position"]
+        raise InputError("The two replicas were not hashed along the same index in the same way")
+    node = ["archive", "stretch", "level", "position"]
 
     def differing(candidates: DataFrame, within: Column) -> DataFrame:
         expected = trusted.nodes.where(within).select(*node, "start", "held", "digest")
@@ -146,12 +175,13 @@ def locate_damage(trusted: Forest, audited: Forest) -> DataFrame:
         return compared.where(F.col("digest") != F.col("other")).select(*node, "start", "held", "found")
 
     is_root, level = F.col("is_root"), F.col("level")
-    roots = differing(store(trusted.nodes.where(is_root & (level > 0)).select(*node), "roots"), is_root & (level > 0))
+    in_doubt = is_root & (level > 0) & F.lit(trusted.root != audited.root)
+    roots = differing(store(trusted.nodes.where(in_doubt).select(*node), "roots"), in_doubt)
     suspects, seen = store_measured(roots, "suspect-nodes", height=F.zeroifnull(F.max(level)))
     first_child = F.col("position") * trusted.fan_out
     for height in range(seen["height"], 0, -1):
         positions = F.explode(F.sequence(first_child, first_child + trusted.fan_out - 1))
-        children = suspects.where(level == height).select("archive", level - 1, positions).toDF(*node)
+        children = suspects.where(level == height).select("archive", "stretch", level - 1, positions).toDF(*node)
         lower_roots = suspects.where(level < height)
         suspects = store(differing(children, level == height - 1).union(lower_roots), "suspect-nodes")
 

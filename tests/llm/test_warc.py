@@ -47,8 +47,9 @@ def test_odd_pages_come_back_exactly(spark, tmp_path):
         write_warc(pages, str(tmp_path))
 
 
-def test_every_kind_of_damage_is_located(spark, primary, tmp_path):
-    folder, index, trusted = primary
+@pytest.mark.parametrize("stretch_bytes", [1 << 20, 24_500, 100])
+def test_every_kind_of_damage_is_located(spark, primary, tmp_path, stretch_bytes):
+    folder, index, _ = primary
     replica = shutil.copytree(folder, tmp_path / "replica")
     records, archives = index.orderBy("offset").collect(), sorted(replica.iterdir())
     flipped, cut, lost, grown = ([row for row in records if row.archive == path.name] for path in archives[:4])
@@ -58,7 +59,8 @@ def test_every_kind_of_damage_is_located(spark, primary, tmp_path):
     archives[2].unlink()
     archives[3].write_bytes(archives[3].read_bytes() + b"junk")
 
-    audited = Forest.seal(with_clashing_columns(index.union(index)), str(replica), f"{tmp_path}/trees", fan_out=3)
+    trusted = Forest.seal(index, str(folder), f"{tmp_path}/trusted", 3, stretch_bytes)
+    audited = Forest.seal(with_clashing_columns(index.union(index)), str(replica), f"{tmp_path}/own", 3, stretch_bytes)
     findings = audit_records(index, trusted, audited).collect()
     expected = {row.page_id: "intact" for row in records} | {row.page_id: "missing" for row in [*lost, cut[-1]]}
     expected |= {flipped[0].page_id: "altered", flipped[40].page_id: "altered", cut[-2].page_id: "truncated"}
@@ -77,7 +79,7 @@ def test_only_differing_branches_are_descended(spark, primary, tmp_path, monkeyp
     compared, look_up = [], fixity.look_up
     monkeypatch.setattr(fixity, "look_up", lambda rows, *trees: compared.append(rows.count()) or look_up(rows, *trees))
 
-    assert rows_of(locate_damage(trusted, trusted)) == [] and compared == [len(archives)]
+    assert rows_of(locate_damage(trusted, trusted)) == [] and compared == [0]
     assert [row[:2] for row in rows_of(locate_damage(trusted, audited))] == [(archives[0].name, 0)]
     leaves = index.where(index.archive == archives[0].name).count() + 1
     assert compared[1:] == [len(archives), *[3] * math.ceil(math.log(leaves, 3))]
