@@ -13,6 +13,8 @@ SortKeys = Sequence[Column | str]
 
 # `monotonically_increasing_id` keeps a row's place in its partition in this many low bits, and the partition above.
 _PLACE_BITS = 33
+# The rows of this many ranges are counted while they are written; any more take a pass of their own.
+_OBSERVED_RANGES = 8
 
 
 def number_rows(rows: DataFrame, name: str, order_by: SortKeys, after: int = 0) -> DataFrame:
@@ -25,8 +27,11 @@ def number_rows(rows: DataFrame, name: str, order_by: SortKeys, after: int = 0)
     in_order = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order_by, "_origin")
     range_id = F.shiftright("_place", _PLACE_BITS).cast("int")
     placed = in_order.select(*rows.columns, F.monotonically_increasing_id().alias("_place"))
-    placed, seen = materialize_measured(placed, name, last_range=F.zeroifnull(F.max(range_id)))
-    sizes = dict(placed.groupBy(range_id).count().collect()) if seen["last_range"] else {}
+    counts = {str(n): F.expr(f"count_if(shiftright(_place, {_PLACE_BITS}) = {n})") for n in range(_OBSERVED_RANGES)}
+    placed, seen = materialize_measured(placed, name, last_range=F.zeroifnull(F.max(range_id)), **counts)
+    sizes = {int(index): seen[index] for index in counts}
+    if seen["last_range"] > _OBSERVED_RANGES:
+        sizes = dict(placed.groupBy(range_id).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(seen["last_range"])), initial=after + 1)
     first_key = F.from_json(F.lit(str(list(firsts))), "array<bigint>")[range_id]
     return placed.select((first_key + F.col("_place") % (1 << _PLACE_BITS)).alias(name), *rows.columns)

@@ -71,7 +71,7 @@ class Refresh:
             "extract": Stage(
                 run=lambda: snapshot(spark, systems(), raw),
                 writes=[raw_sql, raw_access],
-                depends_on=lambda: [system.fingerprint(spark) for system in systems().values()],
+                depends_on=lambda: run_concurrently(spark, lambda one: one.fingerprint(spark), systems().values()),
             ),
             "stage": Stage(
                 run=lambda: stage_access(spark, raw_access.folder, staged.folder),

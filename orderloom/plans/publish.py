@@ -1,9 +1,10 @@
 """Publishing KPI summaries and chart datasets from the stored warehouse."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.errors import EmptyWarehouseError, InputError
@@ -31,12 +32,12 @@ SUMMARY_SCHEMAS = {
 DATASET_REPORT = f"dataset string, row_count bigint, total_revenue {MONEY}, total_orders bigint"
 
 
-def _replace_csv_files(layer: Layer, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+def _replace_csv_files(layer: Layer, names: Iterable[str], table: Callable[[str], DataFrame]) -> dict[str, int]:
     def write(name: str) -> tuple[str, Figures]:
-        return f"{name}.csv", Figures(write_csv(tables[name], layer.path(f"{name}.csv")))
+        return f"{name}.csv", Figures(write_csv(table(name), layer.path(f"{name}.csv")))
 
     with layer.rewriting() as written:
-        written.update(run_concurrently(layer.spark, write, tables))
+        written.update(run_concurrently(layer.spark, write, names))
     return {name: figures.row_count for name, figures in written.items()}
 
 
@@ -44,7 +45,8 @@ def publish_as_csv(spark: SparkSession, layer_folder: str, csv_folder: str) -> d
     """Copy the staged, warehouse or dashboard tables to CSV for tools that need it, and return their row counts."""
     if csv_folder.rstrip("/") == layer_folder.rstrip("/"):
         raise InputError("The CSV copy needs a folder of its own")
-    return _replace_csv_files(Layer(spark, csv_folder), Layer(spark, layer_folder).read_all())
+    tables = Layer(spark, layer_folder).read_all()
+    return _replace_csv_files(Layer(spark, csv_folder), tables, tables.get)
 
 
 def read_summary(spark: SparkSession, summary_folder: str, name: str) -> DataFrame:
@@ -61,37 +63,37 @@ def stacked_summaries(spark: SparkSession, summary_folder: str) -> DataFrame:
         "month": ("orders_by_month", F.col("period")),
     }
     measures = ("total_orders", "delivered", "total_revenue", "not_delivered")
-    return union_all(
-        read_summary(spark, summary_folder, name).select(
-            F.lit(summary).alias("summary"), value.alias("group_value"), *measures
-        )
-        for summary, (name, value) in groups.items()
-    )
+
+    def stackable(summary: str) -> DataFrame:
+        name, value = groups[summary]
+        rows = read_summary(spark, summary_folder, name)
+        return rows.select(F.lit(summary).alias("summary"), value.alias("group_value"), *measures)
+
+    return union_all(run_concurrently(spark, stackable, groups))
 
 
 def publish_kpis(spark: SparkSession, warehouse_folder: str, summary_folder: str) -> DataFrame:
     """Write the global, country, employee and month KPIs, and return the global row. Every stored fact counts."""
     star = StoredStar.read(spark, warehouse_folder).subtotals(["period"], ["country"], ["emp_norm"])
     summaries = {
-        "global_kpis": kpis.overall(star),
-        "orders_by_country": kpis.by_country(star),
-        "orders_by_employee": kpis.by_employee(star),
-        "orders_by_month": kpis.by_month(star),
+        "global_kpis": kpis.overall,
+        "orders_by_country": kpis.by_country,
+        "orders_by_employee": kpis.by_employee,
+        "orders_by_month": kpis.by_month,
     }
-    _replace_csv_files(Layer(spark, summary_folder), summaries)
+    _replace_csv_files(Layer(spark, summary_folder), summaries, lambda name: summaries[name](star))
     return read_summary(spark, summary_folder, "global_kpis")
 
 
-def _describe(name: str, dataset: DataFrame) -> DataFrame:
-    def total(*candidates: str) -> Column:
-        return next((F.sum(column) for column in candidates if column in dataset.columns), F.lit(None))
+def _described(dataset: DataFrame, description: Observation) -> DataFrame:
+    """Have the dataset's size, revenue and orders taken while it is written."""
 
-    return dataset.agg(
-        F.lit(name).alias("dataset"),
-        F.count("*").alias("row_count"),
-        total("revenue", "total_revenue").cast(MONEY).alias("total_revenue"),
-        total("orders", "order_count").cast("long").alias("total_orders"),
-    )
+    def total(*candidates: str) -> str:
+        return next((f"sum({column})" for column in candidates if column in dataset.columns), "NULL")
+
+    revenue, orders = total("revenue", "total_revenue"), total("orders", "order_count")
+    figures = {"row_count": "count(*)", "total_revenue": revenue, "total_orders": orders}
+    return dataset.observe(description, *(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
 
 
 def publish_dashboard(spark: SparkSession, warehouse_folder: str, dashboard_folder: str) -> DataFrame:
@@ -102,27 +104,32 @@ def publish_dashboard(spark: SparkSession, warehouse_folder: str, dashboard_fold
     """
     stored, layer = StoredStar.read(spark, warehouse_folder, keep_dangling=False), Layer(spark, dashboard_folder)
     star = stored.subtotals([*dashboard.POINT, "source", "country"])
-    orders, *years = star.grains[0].agg(F.zeroifnull(F.sum("total_orders")), F.min("year"), F.max("year")).first()
-    log.info("Loaded %d orders from %s to %s", orders, *years)
-    if orders == 0:
+    log.info("Loaded %(orders)d orders from %(first_year)s to %(last_year)s", star.loaded)
+    if not star.loaded["orders"]:
         if files.exists(spark, dashboard_folder):
             layer.replace_tables({})
         return small_table(spark, [], DATASET_REPORT)
     datasets = {
-        "sales_by_year_client_employee": dashboard.sales_by_year_client_employee(star),
-        "revenue_by_year": dashboard.revenue_by(star, "year"),
-        "top_employees": dashboard.top_employees(star),
-        "delivery_status_share": dashboard.delivery_status_share(star),
-        "top_countries": dashboard.top_countries(star),
+        "sales_by_year_client_employee": dashboard.sales_by_year_client_employee,
+        "revenue_by_year": lambda totals: dashboard.revenue_by(totals, "year"),
+        "top_employees": dashboard.top_employees,
+        "delivery_status_share": dashboard.delivery_status_share,
+        "top_countries": dashboard.top_countries,
     }
-    return union_all(_describe(name, dataset) for name, dataset in layer.replace_tables(datasets).items())
+    descriptions = {name: Observation() for name in datasets}
+
+    def plan(name: str) -> DataFrame:
+        return _described(datasets[name](star), descriptions[name])
+
+    layer.replace_tables({name: partial(plan, name) for name in datasets})
+    return small_table(spark, [(name, *seen.get.values()) for name, seen in descriptions.items()], DATASET_REPORT)
 
 
 def publish_analyst_report(spark: SparkSession, warehouse_folder: str, report_folder: str) -> dict[str, DataFrame]:
     """Store and return the analyst report's datasets. Fails if no fact has both its customer and its employee."""
     stored = StoredStar.read(spark, warehouse_folder, keep_dangling=False)
     star = stored.subtotals(["year", "employee", "status", "country"])
-    if star.grains[0].isEmpty():
+    if not star.loaded["orders"]:
         raise EmptyWarehouseError(f"The warehouse at {warehouse_folder} holds no orders to report on")
     datasets = {
         "preview": dashboard.preview(stored),
@@ -131,4 +138,6 @@ def publish_analyst_report(spark: SparkSession, warehouse_folder: str, report_fo
         "delivery_status_share": dashboard.delivery_status_share(star),
         "rankings": dashboard.ranking_panels(star),
     }
-    return Layer(spark, report_folder).replace_tables(datasets)
+    report = Layer(spark, report_folder)
+    report.replace_tables(datasets)
+    return report.read_all()

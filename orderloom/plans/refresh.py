@@ -58,8 +58,12 @@ def refresh_warehouse(star: LiveStar, warehouse_folder: str) -> DataFrame:
     the first is written: a bad input fails the job and leaves the previous warehouse as it was.
     """
     fact, rejects = star.fact_and_rejects()
-    tables = {**star.dimension_tables(), "fact_orders": fact, "dim_date": calendar(fact)}
-    audits = {name: Observation() for name in AUDITED}
-    observed = {name: tables[name].observe(audit, *audit_measures(**AUDITED[name])) for name, audit in audits.items()}
-    Layer(star.spark, warehouse_folder).replace_tables({**observed, "fact_rejects": rejects})
+    tables, audits = {**star.dimension_tables(), "fact_orders": fact}, {name: Observation() for name in AUDITED}
+
+    def audited(name: str) -> DataFrame:
+        rows = calendar(fact) if name == "dim_date" else tables[name]
+        return rows.observe(audits[name], *audit_measures(**AUDITED[name]))
+
+    planned = {name: partial(audited, name) for name in AUDITED}
+    Layer(star.spark, warehouse_folder).replace_tables({**planned, "fact_rejects": rejects})
     return small_table(star.spark, [(name, *audit.get.values()) for name, audit in audits.items()], AUDIT)

@@ -1,6 +1,7 @@
 """Profiles of untyped exports. Values are counted first, so each distinct text is examined once."""
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +67,7 @@ def audit_coercion(tables: Mapping[str, DataFrame], date_columns: Sequence[str])
     )
 
 
+@cache
 def audit_measures(date: str | None = None, key: str | None = None, revenue: str | None = None) -> list[Column]:
     """The aggregates for a table's size, largest key, span of years and revenue. A figure without a column is null."""
     year = F.year(date) if date else F.lit(None).cast("int")

@@ -5,9 +5,9 @@ tasks unless it is declared to have none; part files are therefore kept small en
 """
 
 import csv
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -48,11 +48,15 @@ def write_csv(rows: DataFrame, path: str, replace: bool = True) -> int:
     return written.get["records"]
 
 
+def _reader(spark: SparkSession, headers: Iterable[str], multiline: bool) -> DataFrameReader:
+    """Every field is parsed, whichever are selected, or a record of another width would go unnoticed."""
+    reader = spark.read.schema(StructType([StructField(header, StringType()) for header in headers]))
+    return reader.options(**DIALECT, enforceSchema=False, multiLine=multiline, lineSep="\n", columnPruning=False)
+
+
 def _scan(spark: SparkSession, path: str, headers: Sequence[str], multiline: bool) -> DataFrame:
     """Cut records at line feeds. Blank lines are skipped, and any other record must have one field per header."""
-    schema = StructType([StructField(header, StringType()) for header in (*headers, _MALFORMED)])
-    reader = spark.read.schema(schema).options(**DIALECT, enforceSchema=False, multiLine=multiline, lineSep="\n")
-    records = reader.options(columnNameOfCorruptRecord=_MALFORMED, columnPruning=False).csv(path)
+    records = _reader(spark, [*headers, _MALFORMED], multiline).csv(path, columnNameOfCorruptRecord=_MALFORMED)
     *leading, last = fields = [header_column(header) for header in headers]
 
     complaint = F.concat(F.lit(f"A record of {path} does not have {len(headers)} fields: "), _MALFORMED)
@@ -96,7 +100,7 @@ def _typed(text: Column, data_type: str, label: str) -> Column:
 def read_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Read back a table that `write_csv` wrote, with its types. A value that does not fit its type fails the job."""
     types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(ddl)}
-    text = _scan(spark, path, list(types), multiline=True)
+    text = _reader(spark, types, multiline=True).csv(path, mode="FAILFAST")
     return text.select(*(_typed(header_column(name), types[name], name).alias(name) for name in types))
 
 

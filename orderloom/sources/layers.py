@@ -1,19 +1,21 @@
 """Folders of tables that one job writes together, such as the raw exports of a source or the warehouse."""
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderloom.errors import MissingTableError
 from orderloom.session import run_concurrently
 from orderloom.sources import files
 
 MANIFEST = "_manifest.json"
+SCHEMA = "_schema.json"
 # The names under which a table can hold the day of an order.
 DATE_COLUMNS = ("orderdate", "date")
 
@@ -55,18 +57,23 @@ class Layer:
         if date := next((column for column in DATE_COLUMNS if column in rows.columns), None):
             measures += [F.year(F.min(date)).alias("min_year"), F.year(F.max(date)).alias("max_year")]
         rows.observe(written, *measures).write.mode("overwrite").parquet(self.path(name))
+        files.write_marker(self.spark, f"{self.path(name)}/{SCHEMA}", rows.schema.jsonValue())
         return Figures(**written.get)
 
-    def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Make these the layer's tables, writing them side by side, and return them as they are stored."""
+    def replace_tables(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> None:
+        """Make these the layer's tables, writing them side by side. Those given as functions are planned so too."""
+
+        def write(name: str) -> tuple[str, Figures]:
+            return name, self.write(name, tables[name]() if callable(tables[name]) else tables[name])
+
         with self.rewriting() as figures:
-            written = run_concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)
-            figures.update(zip(tables, written, strict=True))
-        return {name: self.spark.read.schema(rows.schema).parquet(self.path(name)) for name, rows in tables.items()}
+            figures.update(run_concurrently(self.spark, write, tables))
 
     def read(self, name: str) -> DataFrame:
-        """Read a table that `write` stored."""
-        return self.spark.read.parquet(self.require(name))
+        """Read a table. One that `write` stored has its schema beside it, which saves the job that would infer it."""
+        path = self.require(name)
+        schema = files.read_marker(self.spark, f"{path}/{SCHEMA}")
+        return (self.spark.read.schema(StructType.fromJson(schema)) if schema else self.spark.read).parquet(path)
 
     def read_all(self) -> dict[str, DataFrame]:
         """Every table that the last run stored, by name."""

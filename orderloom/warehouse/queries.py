@@ -113,8 +113,8 @@ def fact_orders_legacy(spark: SparkSession, folder: str) -> DataFrame:
 def fact_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The orders that the fact drops, as they are stored in a quarantine table."""
     quarantine = Layer(spark, scratch_path(spark, "quarantine"))
-    stored = quarantine.replace_tables({"fact_rejects": LiveStar.from_exports(spark, folder).rejects()})
-    return decimals_as_doubles(stored["fact_rejects"])
+    quarantine.replace_tables({"fact_rejects": LiveStar.from_exports(spark, folder).rejects()})
+    return decimals_as_doubles(quarantine.read("fact_rejects"))
 
 
 def dim_customers_upsert(spark: SparkSession, folder: str) -> DataFrame:

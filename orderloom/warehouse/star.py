@@ -7,7 +7,7 @@ records, order counts read no order lines, and nothing is numbered unless a surr
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from orderloom.operators.joins import HotKeys, Lookup, look_up
 from orderloom.operators.ordering import number_rows, top_rows
 from orderloom.session import Result, run_all, run_concurrently
 from orderloom.sources.layers import Layer
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, materialize_measured
 from orderloom.warehouse.conform import ORDER_COLUMNS, Source, conform_lines, conform_orders
 from orderloom.warehouse.dimensions import CUSTOMERS, EMPLOYEES, DimensionBuild, KeyMode
 from orderloom.warehouse.facts import FACT_COLUMNS, REJECT_COLUMNS, reject_reason, resolve_orders, total_lines
@@ -47,14 +47,16 @@ MEASURE_SUMS = {"total_orders": F.sum, "delivered": F.sum, "total_revenue": mone
 _ORDERING_COLUMNS = {"orderid", "date", "shipped"}
 
 
+@cache
 def added_up() -> list[Column]:
     """The aggregates that combine rows of `Star.totals`."""
     return [total(measure).alias(measure) for measure, total in MEASURE_SUMS.items()]
 
 
-def _measures(orders: Column) -> list[Column]:
-    """The KPI measures of a group of facts, given how to count them."""
-    delivered = F.zeroifnull(F.sum("delivered"))
+@cache
+def _measures(*required: str) -> list[Column]:
+    """The KPI measures of a group of facts. Only facts with all the `required` columns count as orders."""
+    orders, delivered = F.call_function("count", F.lit(1), *required), F.zeroifnull(F.sum("delivered"))
     totals = (orders, delivered, money_sum("revenue"), orders - delivered)
     return [total.alias(measure) for measure, total in zip(MEASURE_SUMS, totals, strict=True)]
 
@@ -77,13 +79,17 @@ class Totals(ABC):
 
 @dataclass(frozen=True, eq=False)
 class Subtotals(Totals):
-    """The KPI measures at a few grains, from which several reports add up their own."""
+    """The KPI measures at a few grains, from which several reports add up their own.
+
+    `loaded` holds the number of `orders`, and their `first_year` and `last_year` if a grain has the year.
+    """
 
     grains: Sequence[DataFrame]
+    loaded: dict
 
     def totals(self, *by: str) -> DataFrame:
         finer = next(rows for rows in self.grains if set(by) <= set(rows.columns))
-        return finer.dropna(subset=list(by)).groupBy(*by).agg(*added_up()).fillna(0, list(MEASURE_SUMS))
+        return finer.dropna(subset=list(by)).groupBy(*by).agg(*added_up()) if by else finer.agg(*added_up()).fillna(0)
 
 
 class Star(Totals):
@@ -104,8 +110,7 @@ class Star(Totals):
 
     def totals(self, *by: str) -> DataFrame:
         # Incomplete groups are dropped by their count. A filter on the columns would parse every date a second time.
-        complete = F.call_function("count", F.lit(1), *by)
-        measured = self.facts(*by, "delivered", "revenue").groupBy(*by).agg(*_measures(complete))
+        measured = self.facts(*by, "delivered", "revenue").groupBy(*by).agg(*_measures(*by))
         return measured.where("total_orders > 0") if by else measured
 
     def order_counts(self, *by: str) -> DataFrame:
@@ -275,13 +280,18 @@ class StoredStar(Star):
                 totals = totals.join(lookup.table, list(lookup.on), lookup.how)
             return totals.select(*grains[place], *MEASURE_SUMS)
 
-        measures = _measures(F.count("*"))
+        year = "year" if "year" in columns else "CAST(NULL AS INT)"
+        orders = F.expr(f"zeroifnull(sum(total_orders)) DIV {len(grains)}")
+        figures = {"orders": orders, "first_year": F.expr(f"min({year})"), "last_year": F.expr(f"max({year})")}
         if len(grains) == 1:
-            return Subtotals([materialize(labelled(facts.groupBy(*columns).agg(*measures), 0), "subtotals")])
-        totals = facts.groupingSets(groups, *columns).agg(F.grouping_id().alias("rolled_up"), *measures)
-        totals = materialize(totals, "subtotals")
+            totals = labelled(facts.groupBy(*columns).agg(*_measures()), 0)
+            totals, loaded = materialize_measured(totals, "subtotals", **figures)
+            return Subtotals([totals], loaded)
+        totals = facts.groupingSets(groups, *columns).agg(F.grouping_id().alias("rolled_up"), *_measures())
+        totals, loaded = materialize_measured(totals, "subtotals", **figures)
         ids = [sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in group) for group in groups]
-        return Subtotals([labelled(totals.where(totals.rolled_up == bits), place) for place, bits in enumerate(ids)])
+        parts = [labelled(totals.where(f"rolled_up = {bits}"), place) for place, bits in enumerate(ids)]
+        return Subtotals(parts, loaded)
 
     def _lookups(self, columns: set[str]) -> list[Lookup]:
         lookups = []

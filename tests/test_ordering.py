@@ -12,11 +12,12 @@ from orderloom.sources.tables import small_table
 from tests.support import AT_SCALE, bag_of, physical_plan, rows_of, settings
 
 
-def test_numbering_is_gapless_and_in_order_across_partitions(spark):
+@pytest.mark.parametrize("ranges", [8, 9, 10])
+def test_numbering_is_gapless_and_in_order_across_partitions(spark, ranges):
     rows = spark.range(5000, numPartitions=7).select(F.xxhash64("id").alias("value"))
-    with settings(spark, AT_SCALE):
+    with settings(spark, {**AT_SCALE, "spark.sql.shuffle.partitions": str(ranges)}):
         numbered = number_rows(rows, "key", [F.desc("value")], after=40)
-    assert len(numbered.inputFiles()) == 8
+    assert len(numbered.inputFiles()) == ranges
     assert sorted(rows_of(numbered)) == list(enumerate(sorted((v for (v,) in rows_of(rows)), reverse=True), start=41))
 
 
