@@ -120,7 +120,9 @@ class Forest:
     root: str
 
     @classmethod
-    def seal(cls, index: DataFrame, folder: str, path: str, fan_out: int = 16, stretch_bytes: int = 1 << 28) -> "Forest":
+    def seal(
+        cls, index: DataFrame, folder: str, path: str, fan_out: int = 16, stretch_bytes: int = 1 << 28
+    ) -> "Forest":
         """Hash the archives in `folder` along an index of `archive`, `offset` and `length`, into the new `path`.
 
         A task streams the records that start within `stretch_bytes` of an archive, however long they are. An absent

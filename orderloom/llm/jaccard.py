@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from orderloom.llm import cells
 from orderloom.llm.arrays import bounds_of, opens_run, ranges, scramble, split_words
 from orderloom.llm.blocks import Blocks, Levels
-from orderloom.llm.runtime import attach, freeing_shuffles, store, store_measured
+from orderloom.llm.runtime import attach, freeing_shuffles, store
 from orderloom.operators.graphs import connected_components
 from orderloom.operators.joins import Lookup, look_up
 

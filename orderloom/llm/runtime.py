@@ -59,6 +59,6 @@ def store_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[Dat
         return materialize_measured(rows, label, **measures)
 
 
-def attach(documents: DataFrame, verdicts: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def attach(documents: DataFrame, outcomes: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join a stored table with one row per document. Texts stay in place if it is small, and are never sorted."""
-    return documents.join(F.broadcast(verdicts) if is_small(verdicts) else verdicts.hint("shuffle_hash"), list(on), how)
+    return documents.join(F.broadcast(outcomes) if is_small(outcomes) else outcomes.hint("shuffle_hash"), list(on), how)
