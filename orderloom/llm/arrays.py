@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 ArrowColumn = pa.Array | pa.ChunkedArray
 
 # Texts are worked on in portions of about this many bytes, which bounds the temporary arrays.
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 2 << 20
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -52,8 +52,9 @@ def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_portions(texts: ArrowColumn) -> Iterator[slice]:
-    """Slices of whole texts that are worked on together."""
-    return portions(pc.binary_length(texts).fill_null(0).to_numpy(), PORTION_BYTES)
+    """Slices of whole texts that are worked on together. Afterwards a worker, which may then idle, returns memory."""
+    yield from portions(pc.binary_length(texts).fill_null(0).to_numpy(), PORTION_BYTES)
+    pa.default_memory_pool().release_unused()
 
 
 def contiguous(column: ArrowColumn) -> pa.Array:

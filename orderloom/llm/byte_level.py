@@ -17,7 +17,7 @@ from orderloom.llm.runtime import ship_library
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # A worker remembers the results of at most this many pieces, none of them longer than this many bytes.
-CACHED_PIECES = 600_000
+CACHED_PIECES = 400_000
 CACHED_PIECE_BYTES = 64
 # The endings that the byte-level split pattern takes together with the apostrophe before them.
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
