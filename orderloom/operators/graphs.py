@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import Lookup, look_up
+from orderloom.operators.joins import Lookup, find_hot_keys, look_up
 from orderloom.sources.scratch import materialize, materialize_measured
 
 
@@ -18,16 +18,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
     edges = materialize(edges.where(F.col("high") != F.col("low")).distinct(), "links")
     while True:
+        # The first step leaves `high` as it is, so one sample of the stored links serves both joins.
+        hot_keys = find_hot_keys(edges, ["low"], ["high"])
         # Large star: a node hands its larger neighbours to its smallest one.
         smallest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("smallest"))
-        handed = look_up(edges.select("high", "low"), Lookup(smallest, ["low"])).select(
+        handed = look_up(edges.select("high", "low"), Lookup(smallest, ["low"]), hot_keys=hot_keys).select(
             "high", F.coalesce("smallest", "low").alias("low"), F.col("smallest").isNotNull().alias("moved")
         )
         # Small star: a node keeps its smallest neighbour, and links its other smaller neighbours to that one.
         smallest = handed.groupBy("high").agg(F.min("low").alias("smallest"))
         relinked = F.col("low") != F.col("smallest")
         rewired = (
-            look_up(handed, Lookup(smallest, ["high"], "inner"))
+            look_up(handed, Lookup(smallest, ["high"], "inner"), hot_keys=hot_keys)
             .groupBy(F.when(relinked, F.col("low")).otherwise(F.col("high")).alias("node"), "smallest")
             .agg(F.bool_or(F.col("moved") | relinked))
             .toDF("high", "low", "moved")

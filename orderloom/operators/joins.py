@@ -1,7 +1,6 @@
 """Lookups that stay balanced when one key, such as the house account, is on a large share of the rows."""
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -82,9 +81,8 @@ def look_up(rows: DataFrame, *lookups: Lookup, hot_keys: HotKeys | None = None)
     row_bytes = _input_bytes(rows)
     few_rows = row_bytes <= _broadcast_limit(rows)
     hot_keys = {} if hot_keys is None else hot_keys
-    if not few_rows and (unsampled := [lookup for lookup in shuffled if tuple(lookup.on) not in hot_keys]):
-        found = _hot_keys(rows, unsampled)
-        hot_keys.update({tuple(lookup.on): found.get(lookup, {}) for lookup in unsampled})
+    if not few_rows and (unsampled := [lookup.on for lookup in shuffled if tuple(lookup.on) not in hot_keys]):
+        hot_keys.update(find_hot_keys(rows, *unsampled))
     hot = {lookup: keys for lookup in shuffled if (keys := hot_keys.get(tuple(lookup.on)))}
 
     # The partition id separates identical rows. Unlike a random number, it is the same when a task is run again.
@@ -127,23 +125,27 @@ def _key_hash(on: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(column).cast("string") for column in on))
 
 
-def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> dict[Lookup, dict[int, list[int]]]:
-    """For each lookup with hot keys, their hashes grouped by the number of partitions that each needs.
+def find_hot_keys(rows: DataFrame, *joins: Sequence[str]) -> HotKeys:
+    """The hot keys of `rows` for each list of join columns, as `look_up` takes them. Small rows have none.
 
-    One sampled pass serves all the lookups. Only a few keys per shuffle partition can be hot, which bounds the result.
+    One sampled pass serves all the joins. Only a few keys per shuffle partition can be hot, which bounds the result.
     """
+    hot: HotKeys = {tuple(on): {} for on in joins}
+    row_bytes = _input_bytes(rows)
+    if row_bytes <= _broadcast_limit(rows):
+        return hot
     partitions = shuffle_partitions(rows.sparkSession)
     wanted_bytes = partitions * SAMPLE_BYTES_PER_PARTITION
-    fraction = max(wanted_bytes / max(_input_bytes(rows), wanted_bytes), MIN_SAMPLE_FRACTION)
-    hashes = F.posexplode(F.array(*(_key_hash(lookup.on) for lookup in lookups))).alias("lookup", "key")
+    fraction = max(wanted_bytes / max(row_bytes, wanted_bytes), MIN_SAMPLE_FRACTION)
+    hashes = F.posexplode(F.array(*map(_key_hash, hot))).alias("lookup", "key")
     counts = rows.sample(fraction, seed=0).select(hashes).groupBy("lookup", "key").count()
-    share = HOT_SHARE_OF_PARTITION / partitions / len(lookups)
+    share = HOT_SHARE_OF_PARTITION / partitions / len(hot)
     allowance = counts.agg(F.greatest(F.sum("count") * share, F.lit(MIN_SAMPLED))).scalar()
     loads = counts.select("lookup", "key", (F.col("count") / allowance).alias("load"))
-    hot: dict[Lookup, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+    by_join = list(hot.values())
     for index, key, load in loads.where(F.col("load") > 1).collect():
-        hot[lookups[index]][2 ** math.ceil(math.log2(2 * load))].append(key)
-    return dict(hot)
+        by_join[index].setdefault(2 ** math.ceil(math.log2(2 * load)), []).append(key)
+    return hot
 
 
 def _salted_join(rows: DataFrame, lookup: Lookup, hot: dict[int, list[int]]) -> DataFrame:

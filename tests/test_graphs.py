@@ -8,7 +8,7 @@ import pytest
 
 from orderloom.operators.graphs import connected_components, subtree_totals
 from orderloom.sources.tables import small_table
-from tests.support import rows_of
+from tests.support import AT_SCALE, rows_of, settings
 
 
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
@@ -26,6 +26,22 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     assert sorted(rows_of(connected_components(small_table(spark, links, "a int, b int")))) == expected
 
 
+def test_hubs_are_sought_in_the_stored_links_without_repeating_a_join(spark, monkeypatch):
+    links = spark.range(1, 4000, numPartitions=4).selectExpr("id", "IF(id % 2 = 0, 0, 5000) AS hub")
+    sampled_plans, sample = [], type(links).sample
+
+    def recording(rows, *arguments, **options):
+        sampled_plans.append(rows._jdf.queryExecution().analyzed().toString())
+        return sample(rows, *arguments, **options)
+
+    monkeypatch.setattr(type(links), "sample", recording)
+    with settings(spark, AT_SCALE):
+        found = sorted(rows_of(connected_components(links)))
+    assert found == [*((node, node % 2) for node in range(2, 4000)), (5000, 1)]
+    assert sampled_plans
+    assert not any("Join" in plan for plan in sampled_plans)
+
+
 def cycle(nodes):
     return dict(pairwise([*nodes, nodes[0]]))
 
