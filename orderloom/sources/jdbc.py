@@ -1,13 +1,13 @@
 """Reading an order system's tables straight from its database."""
 
 import logging
-import math
 import string
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from itertools import takewhile
 from os.path import commonprefix
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StringType
@@ -18,14 +18,19 @@ from orderloom.sources.tables import small_table
 log = logging.getLogger(__name__)
 
 # Range bounds are made of these only, so they need no escaping in any SQL dialect.
-CUT_CHARACTERS = "-" + string.digits + string.ascii_uppercase + string.ascii_lowercase
+CUT_CHARACTERS = sorted(" #-./:_" + string.digits + string.ascii_letters)
 # Rows are counted in this many slots of a key range at a time.
 SLOTS = 128
 # Slots are cut finer until each holds no more than this part of a connection's share of the rows.
 SLOT_SHARE = 0.25
 
-# The lowest and the highest value of some rows, and their number.
-Span = tuple[int, int, int]
+
+class Span(NamedTuple):
+    """The lowest and the highest value of some rows, and their number."""
+
+    low: int | str | None
+    high: int | str | None
+    rows: int
 
 
 @dataclass(frozen=True)
@@ -68,7 +73,7 @@ class Database:
     def scan(self, spark: SparkSession, table: str, predicates: Sequence[str] | None = None) -> DataFrame:
         """Read a whole table, divided between connections by ranges of its first integer or else text column.
 
-        Integer ranges are cut by row counts that the database measures, and a value with too many rows is divided by
+        Ranges are cut by row counts that the database measures, and an integer with too many rows is divided by
         the next integer column. The outer ranges are open and one takes the nulls, so no row is lost or read twice.
         To divide the table otherwise, pass `predicates` of which each row meets exactly one.
         """
@@ -85,55 +90,87 @@ class Database:
             return {}
         column = (integers + texts)[0]
         try:
-            low, high, rows = self._spans(spark, relation, column, [])[0]
+            span = self._span(spark, relation, column, [])
         except TABLE_FAILURES:
             log.warning("%s is read over one connection, because the database cannot order %s", relation, column)
             return {}
-        if not rows:
+        if not span.rows:
             return {}
-        if not integers:
-            return {"predicates": _ranges(column, _text_cuts(column, low, high, self.max_connections))}
-        share, cuts, before = rows / self.max_connections, {}, 0
-        for below, size in self._slots(spark, relation, integers, [], (low, high, rows), share * SLOT_SHARE):
+        share, cuts, before = span.rows / self.max_connections, {}, 0
+        if integers:
+            slots = self._integer_slots(spark, relation, integers, [], span, share * SLOT_SHARE)
+        else:
+            slots = self._text_slots(spark, relation, column, [], span, share * SLOT_SHARE)
+        for below, size in slots:
             cuts.setdefault(before // share, below)
             before += size
         cuts = list(cuts.values())[1 : self.max_connections]
         return {"predicates": _ranges(column, cuts)} if cuts else {}
 
-    def _spans(self, spark: SparkSession, relation: str, column: str, within: list[str], width: int = 0) -> list[Span]:
-        """The spans of a column among the rows that meet some conditions: one in all, or one per slot of a `width`."""
-        rows = f"FROM {relation} WHERE {' AND '.join([f'{column} IS NOT NULL', *within])}"
-        if width:
-            rows = f"FROM (SELECT {column}, FLOOR({column} / {width}) AS key_slot {rows}) slotted GROUP BY key_slot"
-        spans = self._read(spark, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi, COUNT(*) AS n {rows}) spans")
-        return sorted(spans.collect())
+    def _span(self, spark: SparkSession, relation: str, column: str, within: list[str]) -> Span:
+        """The span of a column among the rows that meet some conditions."""
+        measured = f"(SELECT {_span_measures(column)} {_filled_rows(relation, column, within)}) spans"
+        return Span(*self._read(spark, measured).collect()[0])
+
+    def _slot_spans(
+        self, spark: SparkSession, relation: str, column: str, within: list[str], slot: str
+    ) -> dict[int, Span]:
+        """Like `_span` for each value of the SQL expression `slot`, in the order of those values."""
+        slotted = f"(SELECT {column}, {slot} AS key_slot {_filled_rows(relation, column, within)}) slotted"
+        spans = self._read(spark, f"(SELECT key_slot, {_span_measures(column)} FROM {slotted} GROUP BY key_slot) spans")
+        return {int(number): Span(*span) for number, *span in sorted(spans.collect())}
 
-    def _slots(
+    def _integer_slots(
         self, spark: SparkSession, relation: str, columns: list[str], within: list[str], span: Span, limit: float
     ) -> Iterator[tuple[str, int]]:
         """Cut a span into slots of up to `limit` rows. Each comes with its size and a test for the rows before it."""
         (column, *others), (low, high, rows) = columns, span
         inside = [*within, f"{column} BETWEEN {low} AND {high}"]
         if rows > limit and low < high:
-            for part in self._spans(spark, relation, column, inside, (high - low) // SLOTS + 1):
-                yield from self._slots(spark, relation, columns, within, part, limit)
+            slot = f"FLOOR({column} / {(high - low) // SLOTS + 1})"
+            for part in self._slot_spans(spark, relation, column, inside, slot).values():
+                yield from self._integer_slots(spark, relation, columns, within, part, limit)
         elif rows > max(limit, 1) and others:
-            (next_span,) = self._spans(spark, relation, others[0], inside)
-            for below, size in self._slots(spark, relation, others, inside, next_span, limit):
+            next_span = self._span(spark, relation, others[0], inside)
+            for below, size in self._integer_slots(spark, relation, others, inside, next_span, limit):
                 yield f"({column} < {low} OR {column} = {low} AND {others[0]} IS NOT NULL AND {below})", size
         elif rows:
             yield f"({column} < {low})", rows
 
+    def _text_slots(
+        self, spark: SparkSession, relation: str, column: str, within: list[str], span: Span, limit: float, start=""
+    ) -> Iterator[tuple[str, int]]:
+        """Like `_integer_slots` for the texts from `start` on, cut at the first character in which they differ."""
+        starts = [start, *(_text_cuts(span.low, span.high) if span.rows > limit else [])]
+        tests = [f"({column} < '{cut}')" for cut in starts]
+        parts = {}
+        if cases := [f"WHEN {test} THEN {number}" for number, test in enumerate(tests[1:])]:
+            parts = self._slot_spans(spark, relation, column, within, f"CASE {' '.join(cases)} ELSE {len(cases)} END")
+        # The database's collation may keep together what the cuts were meant to part.
+        if not parts or any(part.rows >= span.rows for part in parts.values()):
+            yield tests[0], span.rows
+            return
+        for number, part in parts.items():
+            inside = [*within, f"NOT {tests[number]}", *tests[number + 1 : number + 2]]
+            yield from self._text_slots(spark, relation, column, inside, part, limit, starts[number])
+
     def _read(self, spark: SparkSession, relation: str, **division) -> DataFrame:
         properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
         return spark.read.jdbc(self.url, relation, properties=properties, **division)
 
 
-def _text_cuts(column: str, low: str, high: str, count: int) -> list[str]:
-    """Fewer than `count` tests that cut a text column at the first character in which its values differ."""
+def _span_measures(column: str) -> str:
+    return f"MIN({column}) AS lo, MAX({column}) AS hi, COUNT(*) AS n"
+
+
+def _filled_rows(relation: str, column: str, within: Sequence[str]) -> str:
+    return f"FROM {relation} WHERE {' AND '.join([f'{column} IS NOT NULL', *within])}"
+
+
+def _text_cuts(low: str, high: str) -> list[str]:
+    """The texts above `low` and up to `high` that add one character to the beginning which the two share."""
     shared = "".join(takewhile(lambda character: character in CUT_CHARACTERS, commonprefix([low, high])))
-    cuts = [shared + character for character in CUT_CHARACTERS if low < shared + character <= high] or [shared]
-    return [f"({column} < '{cut}')" for cut in cuts[:: math.ceil(len(cuts) / (count - 1))]]
+    return [shared + character for character in CUT_CHARACTERS if low < shared + character <= high]
 
 
 def _ranges(column: str, below: Sequence[str]) -> list[str]:

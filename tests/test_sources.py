@@ -234,6 +234,18 @@ def test_a_table_without_integers_is_divided_by_its_text(spark, database):
     assert bag_of(scanned) == bag_of(replace(database, max_connections=1).scan(spark, "Codes"))
 
 
+@pytest.mark.parametrize("collation", ["", ";territory=en_US;collation=TERRITORY_BASED:PRIMARY"])
+def test_codes_with_a_common_beginning_and_a_few_strays_leave_the_ranges_balanced(spark, collation):
+    strays = [None, "", "0", "ALPHA", "cust_0007", "O'Neill", "back\\slash", "zulu", "Éclair"]
+    codes = small_table(spark, [[code] for code in strays + [f"CUST_{n:04}" for n in range(600)]], "code string")
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true{collation}"
+    codes.dropna().coalesce(1).write.option("createTableColumnTypes", "code VARCHAR(30)").jdbc(url, '"Codes"')
+    spark._jvm.java.sql.DriverManager.getConnection(url).createStatement().execute('INSERT INTO "Codes" VALUES NULL')
+    scanned = Database(url, max_connections=4).scan(spark, "Codes")
+    assert bag_of(scanned) == bag_of(codes)
+    assert max(bag_of(scanned.select(F.spark_partition_id())).values()) < 1.3 * 609 / 4
+
+
 def test_an_unreachable_database_does_not_stop_the_snapshot_of_another(spark, database, tmp_path):
     systems = {"access": Database("jdbc:derby:memory:absent"), "sql": database}
     assert bag_of(snapshot(spark, systems, str(tmp_path))) == Counter(
