@@ -13,6 +13,7 @@ windows have equal seeds, and neighbouring windows mostly share one. A *segment*
 Hashes only decide where a window is compared. Whether it repeats is decided on its bytes.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -35,9 +36,11 @@ from orderloom.llm.arrays import (
 )
 from orderloom.llm.blocks import Blocks, Levels, frequency_level
 from orderloom.llm.suffix_index import SuffixFamily
+from orderloom.session import shuffle_partitions
 
 MAX_SEED_BYTES = 24
 SHARDS_PER_BLOCK = 2
+SHARDS_PER_TASK = 2
 BATCH_WINDOWS = 1 << 16
 HOT_SEED_COUNT = 1 << 16
 # `start` is a place in the block's texts end to end. A row without text is known to repeat within its block.
@@ -154,6 +157,22 @@ def _block_segments(block: pa.Table, levels_of: Levels, length: int, hot_count:
     return pa.concat_tables(parts)
 
 
+def _in_shards(segments: DataFrame, shards: int) -> DataFrame:
+    """Bring each shard's segments together in corpus order.
+
+    Shards are dealt to the tasks in turn, since hashing would give some tasks several times their share. The tasks
+    grow in number with the corpus, not in length.
+    """
+    address = F.when(F.col("segment").isNull(), F.xxhash64("home", "start")).otherwise(F.xxhash64("segment"))
+    tasks = max(shuffle_partitions(segments.sparkSession), math.ceil(shards / SHARDS_PER_TASK))
+    return (
+        segments.withColumn("shard", F.pmod(F.coalesce("seed", address), F.lit(shards)))
+        .drop("seed")
+        .repartitionById(tasks, F.col("shard").cast("int"))
+        .sortWithinPartitions("shard", F.asc_nulls_last("holder"), "home", "start")
+    )
+
+
 def _shard_matches(batches: Iterator[pa.RecordBatch], length: int, batch_windows: int) -> Iterator[pa.RecordBatch]:
     """The runs of windows that came before in their shard, as `home`, `start` and `windows`."""
     columns = ["home", "start", "windows"]
@@ -222,14 +241,7 @@ def remove_repeats(
     blocks = Blocks.deal(documents, id_column, text_column, block_bytes)
     select = partial(_block_segments, length=min_bytes, hot_count=hot_seed_count)
     segments = blocks.with_frequencies(seeds_of, select, from_arrow_schema(SEGMENTS))
-    address = F.when(F.col("segment").isNull(), F.xxhash64("home", "start")).otherwise(F.xxhash64("segment"))
-    shard = F.pmod(F.coalesce("seed", address), F.lit(blocks.count * SHARDS_PER_BLOCK))
     search = partial(_shard_matches, length=min_bytes, batch_windows=batch_windows)
-    matches = (
-        segments.withColumn("shard", shard)
-        .drop("seed")
-        .repartition("shard")
-        .sortWithinPartitions("shard", F.asc_nulls_last("holder"), "home", "start")
-        .mapInArrow(search, "home long, start long, windows long")
-    )
+    sharded = _in_shards(segments, blocks.count * SHARDS_PER_BLOCK)
+    matches = sharded.mapInArrow(search, "home long, start long, windows long")
     return blocks.rows.groupBy("block").cogroup(matches.groupBy("home")).applyInArrow(cut, from_arrow_schema(CLEANED))

@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from orderloom.llm import queries
 from orderloom.llm.arrays import bounds_of
-from orderloom.llm.suffix_dedup import remove_repeats
+from orderloom.llm.suffix_dedup import SHARDS_PER_TASK, _in_shards, remove_repeats
 from orderloom.llm.suffix_index import SuffixFamily
 from tests.llm.corpus import documents_of, edited, generated_rows, made_up_words, with_clashing_columns
 from tests.support import data_folder, rows_of
@@ -88,6 +89,13 @@ def test_odd_rows_match_brute_force(spark):
     assert remove_repeats(documents_of(spark, [])).count() == 0
 
 
+def test_shards_stay_whole_and_no_task_gets_more_than_its_share(spark):
+    segments = spark.range(3000).selectExpr("xxhash64(id) seed", "0L home", "id holder", "id start", "X'61' segment")
+    placed = rows_of(_in_shards(segments, 60).select("shard", F.spark_partition_id()))
+    assert sorted(shard for shard, _ in set(placed)) == list(range(60))
+    assert set(Counter(task for _, task in set(placed)).values()) == {SHARDS_PER_TASK}
+
+
 def test_the_query_matches_brute_force(spark):
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
