@@ -35,14 +35,17 @@ _GZIP = zlib.MAX_WBITS | 16
 _ESCAPED_CONTROLS = {code: f"%{code:02X}" for code in range(0x21)}
 
 
-def _record(name: str, page: dict, date: str) -> bytes:
+def _record(place: str, page: dict, date: str) -> bytes:
+    """A record's id follows from its place and from what it holds, so it is the same in every replica."""
     content = page["html"] or b""
+    address, digest = (page["url"] or "about:blank").translate(_ESCAPED_CONTROLS), hashlib.sha256(content).hexdigest()
+    record_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{place} {date} {address} {digest}")
     headers = {
         "WARC-Type": "resource",
-        "WARC-Record-ID": f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>",
+        "WARC-Record-ID": f"<{record_id.urn}>",
         "WARC-Date": date,
-        "WARC-Target-URI": (page["url"] or "about:blank").translate(_ESCAPED_CONTROLS),
-        "WARC-Block-Digest": f"sha256:{hashlib.sha256(content).hexdigest()}",
+        "WARC-Target-URI": address,
+        "WARC-Block-Digest": f"sha256:{digest}",
         "Content-Type": "text/html; charset=utf-8",
         "Content-Length": len(content),
     }
@@ -61,7 +64,7 @@ def write_warc(
 
     The index has `archive`, `offset`, `length` and `page_id`. Each task writes its own rows in the order of their
     ids, and begins a new archive after `archive_bytes`. An archive gets its name only once it is complete, and a task
-    that is run again writes the same bytes. The folder must hold no archives yet.
+    that is run again writes the same bytes, into this folder or another. The folder must hold no archives yet.
 
     A null page is written as empty, and a missing address as about:blank. Repeated rows and rows without an id each
     get a record, a record is never cut, and other columns are ignored. An empty table writes nothing.
@@ -82,7 +85,7 @@ def write_warc(
             with file_system.open_output_stream(unfinished, compression=None, buffer_size=READ_BYTES) as archive:
                 for page in chain([first], waiting):
                     packer = zlib.compressobj(compression_level, wbits=_GZIP)
-                    member = packer.compress(_record(f"{folder}/{name}#{offset}", page, date)) + packer.flush()
+                    member = packer.compress(_record(f"{name}#{offset}", page, date)) + packer.flush()
                     entries.append((name, offset, len(member), page["page_id"]))
                     offset += archive.write(member)
                     if offset >= archive_bytes:

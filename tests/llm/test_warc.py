@@ -93,3 +93,13 @@ def test_empty_tables_and_trees_that_do_not_fit(spark, primary, tmp_path):
         locate_damage(primary[2], empty)
     with pytest.raises(MissingTableError):
         Forest.read(spark, f"{tmp_path}/nothing")
+
+
+def test_the_same_pages_give_the_same_bytes_in_any_folder_and_repeats_get_ids_of_their_own(spark, tmp_path):
+    pages = spark.range(40, numPartitions=2).selectExpr("id % 5 AS page_id", "'https://a.example' url", "'<p>' html")
+    written = []
+    for folder in (tmp_path / "one", tmp_path / "other"):
+        write_warc(pages, str(folder))
+        written.append({archive.name: archive.read_bytes() for archive in folder.iterdir()})
+    assert written[0] == written[1]
+    assert len({record.headers["warc-record-id"] for record in read_warc(spark, str(folder)).collect()}) == 40
