@@ -4,7 +4,7 @@ A new system needs only a `Source`: its name, its rank and which of its columns
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -36,7 +36,7 @@ class Feed:
 
     def project(self, table: str, required: tuple[str, ...], optional: tuple[str, ...] = ()) -> DataFrame:
         """One column per role. An optional role that is not described, or whose column is absent, is null."""
-        rows = self.rows if isinstance(self.rows, DataFrame) else self.rows()
+        rows = self._opened()
         present = rows.columns
 
         def player(role: str) -> Column:
@@ -50,6 +50,15 @@ class Feed:
         projected = rows.select(*map(player, required + optional))
         return materialize(projected, "feed") if self.read_once else projected
 
+    def around(self, role: str, low: int | None, high: int | None) -> "Feed":
+        """At least the rows whose `role` is in a range. If an integer column plays it, the scan skips the others."""
+        rows, column = self._opened(), self.roles.get(role)
+        is_integer = isinstance(column, str) and dict(rows.dtypes).get(column, "").endswith("int")
+        return replace(self, rows=rows.where(header_column(column).between(low, high)) if is_integer else rows)
+
+    def _opened(self) -> DataFrame:
+        return self.rows if isinstance(self.rows, DataFrame) else self.rows()
+
 
 @dataclass(frozen=True, eq=False)
 class Source:

@@ -79,14 +79,16 @@ def apply_order_updates(fact: VersionedTable, star: LiveStar, updates: DataFrame
     A changed order keeps its key, new orders get the next keys in order id order, and an order that is deleted or no
     longer resolves leaves the fact. An update that is older than one of an earlier batch changes nothing, so batches
     may come in any order. `star` supplies members and revenue. Only the facts, lines and members of the batch's own
-    orders are shuffled, and only its facts are written.
+    orders are shuffled, only its range of ids is asked of the lines, and only its facts are written.
     """
     # A deleted order is treated as one without a customer: neither may have a fact.
     customer = F.when(~F.col("is_deleted"), F.col("customer_id"))
-    orders = conform_sql_orders(_current_states(fact, updates).withColumn("customer_id", customer))
+    states = _current_states(fact, updates)
+    orders = conform_sql_orders(states.withColumn("customer_id", customer))
+    lines = star.lines_around(*states.agg(F.min("order_id"), F.max("order_id")).first())
     in_batch, is_sql = thinner(orders, ["orderid"]), F.col("source") == SQL
     stored_keys = fact.read(narrow=lambda facts: in_batch(facts.where(is_sql))).select("orderid", "fact_key")
-    revenue = total_lines(in_batch(star.lines.where(is_sql))).select("orderid", "revenue")
+    revenue = total_lines(in_batch(lines.where(is_sql))).select("orderid", "revenue")
     changed = look_up_batch(orders, *star.key_lookups).join(stored_keys, "orderid", "left")
     changed = with_earnings(changed.join(revenue, "orderid", "left"))
     unresolved = F.isnull(CUSTOMERS.key) | F.isnull(EMPLOYEES.key)

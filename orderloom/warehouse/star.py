@@ -159,6 +159,11 @@ class LiveStar(Star):
         """The lines, totalled per source and order."""
         return total_lines(self.lines)
 
+    def lines_around(self, low: int | None, high: int | None) -> DataFrame:
+        """At least the `lines` of the orders in a range of ids. Files that hold only other ids need not be read."""
+        feeds = {source.name: source.lines.around("orderid", low, high) for source in self.sources}
+        return union_all(conform_lines(feed, name) for name, feed in feeds.items())
+
     def dimension_tables(self) -> dict[str, DataFrame]:
         """The customer and employee dimensions, by table name."""
         return dict(self._for_both_dimensions(lambda build: (build.dimension.table, build.table)))

@@ -3,6 +3,7 @@
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from orderloom.reports.restatement import restate_months, store_monthly_summary
@@ -113,6 +114,20 @@ def test_a_batch_shuffles_no_more_when_the_history_is_ten_times_larger(spark, tm
     assert 0 < shuffled[1] < 1.5 * shuffled[0]
 
 
+def test_a_batch_does_not_read_the_lines_of_orders_outside_its_range(spark, tmp_path):
+    folder = write_exports(tmp_path / "exports", MINIATURE)
+    others = records("order_id product_id", *((number, 1) for number in range(1000, 21_000)))
+    lines = source_table("sql_order_details", [*MINIATURE["sql_order_details"], *others])
+    pq.write_table(lines, f"{folder}/sql_order_details.parquet", row_group_size=100)
+    star = LiveStar.from_exports(spark, folder)
+    fact = store_fact(star, str(tmp_path / "fact"))
+    with rows_moved(spark) as moved:
+        applied = apply_order_updates(fact, star, updates(spark, (1, 12, "2025-01-01", False, "ACME", 1, None)))
+    assert rows_of(applied.where("source = 'sql' AND orderid = '12'").select("revenue")) == [(99,)]
+    assert moved["read"] < 1000
+    assert bag_of(apply_order_updates(fact, star, updates(spark))) == bag_of(applied)
+
+
 def test_a_late_update_takes_its_place_among_the_stored_versions(spark, miniature, tmp_path):
     history = OrderHistory(spark, str(tmp_path))
     history.start(read_table(spark, miniature, "sql_orders"))
