@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from orderloom.session import shuffle_partitions
 from orderloom.sources.scratch import materialize_measured
@@ -85,8 +86,7 @@ def look_up(rows: DataFrame, *lookups: Lookup, hot_keys: HotKeys | None = None)
         hot_keys.update(find_hot_keys(rows, *unsampled))
     hot = {lookup: keys for lookup in shuffled if (keys := hot_keys.get(tuple(lookup.on)))}
 
-    # The partition id separates identical rows. Unlike a random number, it is the same when a task is run again.
-    joined = rows.withColumn("_lot", F.xxhash64(F.spark_partition_id(), *rows.columns)) if hot else rows
+    joined = rows.withColumn("_lot", _lot(rows)) if hot else rows
     for lookup in lookups:
         table, on = lookup.table, list(lookup.on)
         if lookup in small:
@@ -148,6 +148,21 @@ def find_hot_keys(rows: DataFrame, *joins: Sequence[str]) -> HotKeys:
     return hot
 
 
+def _is_hashable(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_hashable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_hashable(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)
+
+
+def _lot(rows: DataFrame) -> Column:
+    """A number to deal a row by, from all its columns but those with maps or variants, which Spark does not hash."""
+    hashable = (field.name for field in rows.schema if _is_hashable(field.dataType))
+    # The partition id separates identical rows. Unlike a random number, it is the same when a task is run again.
+    return F.xxhash64(F.spark_partition_id(), *hashable)
+
+
 def _salted_join(rows: DataFrame, lookup: Lookup, hot: dict[int, list[int]]) -> DataFrame:
     key = _key_hash(lookup.on)
     salts = F.coalesce(*(F.when(key.isin(keys), count) for count, keys in hot.items()), F.lit(1))

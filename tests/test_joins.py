@@ -45,6 +45,16 @@ def test_identical_rows_of_a_hot_key_are_spread_over_partitions(spark, orders, c
     assert salted < 4_000
 
 
+@pytest.mark.parametrize("extra", ["map('desk', employee)", "array(struct(map(1, employee)))", "parse_json('[1]')"])
+def test_salted_lookups_carry_columns_that_cannot_be_hashed(spark, orders, customers, extra):
+    annotated, as_text = orders.withColumn("extra", F.expr(extra)), {"extra": F.to_json("extra")}
+    expected = bag_of(annotated.join(customers, "customer", "left").withColumns(as_text))
+    with settings(spark, AT_SCALE):
+        joined = look_up(annotated, Lookup(customers, ["customer"]))
+        assert "_salt" in physical_plan(joined)
+        assert bag_of(joined.withColumns(as_text)) == expected
+
+
 def test_a_table_is_broadcast_only_within_the_session_limit(spark, orders, customers):
     assert "BroadcastHashJoin" in physical_plan(look_up(orders, Lookup(customers, ["customer"])))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
