@@ -65,6 +65,13 @@ def test_odd_rows_pass_through_the_mix(spark):
     assert allot_copies(documents_of(spark, [], COLUMNS), queries.TRAINING_MIX).count() == 0
 
 
+def test_metadata_maps_pass_through_the_mix_of_a_hot_source(spark):
+    documents = documents_of(spark, [(n, "two words", "hot") for n in range(300)], COLUMNS)
+    with settings(spark, AT_SCALE):
+        mixed = mix_documents(documents.withColumn("meta", F.expr("map('n', doc_id)")), Recipe([1], budget=2))
+        assert bag_of(mixed.select("doc_id", "meta.n")) == Counter({(n, n): 2 for n in range(300)})
+
+
 def test_the_query_comes_near_every_target_without_python(spark):
     mix = queries.source_mix(spark, data_folder("sf0.01"))
     totals, words = per_source(mix), mix.agg(F.sum("size")).first()[0]
