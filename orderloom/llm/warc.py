@@ -53,6 +53,11 @@ def _record(place: str, page: dict, date: str) -> bytes:
     return f"WARC/1.1\r\n{head}\r\n".encode() + content + b"\r\n\r\n"
 
 
+def _create_folder(folder: str) -> None:
+    file_system, root = FileSystem.from_uri(folder)
+    file_system.create_dir(root)
+
+
 def write_warc(
     pages: DataFrame,
     folder: str,
@@ -67,13 +72,14 @@ def write_warc(
     that is run again writes the same bytes, into this folder or another. The folder must hold no archives yet.
 
     A null page is written as empty, and a missing address as about:blank. Repeated rows and rows without an id each
-    get a record, a record is never cut, and other columns are ignored. An empty table writes nothing.
+    get a record, a record is never cut, and other columns are ignored. An empty table leaves an empty folder.
     """
     spark = pages.sparkSession
     if any(name.endswith(SUFFIX) for name in files.list_names(spark, folder)):
         raise InputError(f"{folder} already holds archives")
     ship_library(spark)
     date = captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    _create_folder(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, (file_system, root) = TaskContext.get(), FileSystem.from_uri(folder)
@@ -81,7 +87,6 @@ def write_warc(
         for number, first in enumerate(waiting):
             name, entries, offset = f"pages-{task.partitionId():06}-{number:04}{SUFFIX}", [], 0
             unfinished = f"{root}/.{name}.{task.taskAttemptId()}.open"
-            file_system.create_dir(root)
             with file_system.open_output_stream(unfinished, compression=None, buffer_size=READ_BYTES) as archive:
                 for page in chain([first], waiting):
                     packer = zlib.compressobj(compression_level, wbits=_GZIP)
@@ -116,17 +121,22 @@ def _members(archive: BinaryIO, name: str) -> Iterator[tuple[int, int, bytes]]:
         offset += length
 
 
-def _parsed(record: bytes) -> tuple[list[tuple[str, str]], bytes]:
+def _parsed(record: bytes, name: str, offset: int) -> tuple[list[tuple[str, str]], bytes]:
     head, _, rest = record.partition(b"\r\n\r\n")
     lines = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")[1:]
     headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-    return list(headers.items()), rest[: int(headers["content-length"])]
+    declared = headers.get("content-length", "")
+    if not declared.isdecimal() or (length := int(declared)) > len(rest) or rest[length:].strip(b"\r\n"):
+        raise InputError(f"{name} does not hold one whole record at byte {offset}")
+    return list(headers.items()), rest[:length]
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of a folder's archives: `archive`, `offset`, `length`, lower-cased `headers` and `content`.
 
-    The first three columns are an index of the archives. A damaged archive fails the job, by name and offset.
+    The first three columns are an index of the archives. A damaged archive fails the job, by name and offset, and so
+    does a gzip member with more or less than one record, as in a file that was compressed as a whole. A folder without
+    archives gives an empty table.
     """
     ship_library(spark)
 
@@ -134,7 +144,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
         file_system, root = FileSystem.from_uri(folder)
         for name in (name for batch in batches for name in batch["archive"].to_pylist()):
             with file_system.open_input_stream(f"{root}/{name}", compression=None) as archive:
-                rows = ((name, offset, length, *_parsed(record)) for offset, length, record in _members(archive, name))
+                members = _members(archive, name)
+                rows = ((name, offset, length, *_parsed(record, name, offset)) for offset, length, record in members)
                 while some := list(islice(rows, 256)):
                     yield pa.record_batch(list(map(list, zip(*some, strict=True))), RECORDS)
 

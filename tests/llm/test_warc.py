@@ -15,6 +15,14 @@ from tests.llm.corpus import documents_of, with_clashing_columns
 from tests.support import rows_of
 
 COLUMNS = "page_id long, url string, html string"
+# A record and malformed forms of it, made up for the tests.
+RECORD = b"WARC/1.1\r\nContent-Length: 4\r\n\r\npage\r\n\r\n"
+MALFORMED = {
+    "two records": RECORD * 2,
+    "cut short": RECORD[:-6],
+    "no length": RECORD.replace(b"Content-Length", b"Content-Size"),
+    "negative length": RECORD.replace(b": 4", b": -4"),
+}
 
 
 @pytest.fixture(scope="module")
@@ -103,3 +111,16 @@ def test_the_same_pages_give_the_same_bytes_in_any_folder_and_repeats_get_ids_of
         written.append({archive.name: archive.read_bytes() for archive in folder.iterdir()})
     assert written[0] == written[1]
     assert len({record.headers["warc-record-id"] for record in read_warc(spark, str(folder)).collect()}) == 40
+
+
+@pytest.mark.parametrize("fault", MALFORMED)
+def test_a_member_that_is_not_one_whole_record_fails_by_name_and_offset(spark, tmp_path, fault):
+    first = gzip.compress(RECORD)
+    (tmp_path / "crawl.warc.gz").write_bytes(first + gzip.compress(MALFORMED[fault]))
+    with pytest.raises(Exception, match=f"crawl.warc.gz does not hold one whole record at byte {len(first)}"):
+        read_warc(spark, str(tmp_path)).collect()
+
+
+def test_an_empty_table_is_read_back_as_empty(spark, tmp_path):
+    write_warc(documents_of(spark, [], COLUMNS), f"{tmp_path}/crawl")
+    assert read_warc(spark, f"{tmp_path}/crawl").count() == 0
