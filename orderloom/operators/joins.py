@@ -24,6 +24,8 @@ MIN_THINNING_RATIO = 10
 # The keys of a batch are broadcast while they are measured to take no more than this, with this much extra for each.
 MAX_BATCH_KEY_BYTES = 128 << 20
 BYTES_PER_KEY = 48
+# A table with unique keys is hashed while it is read from no more than this per shuffle partition.
+MAX_HASHED_BYTES_PER_PARTITION = 4 << 20
 
 # For some join columns, the hashes of their hot keys by the number of partitions that each needs.
 HotKeys = dict[tuple[str, ...], dict[int, list[int]]]
@@ -33,13 +35,15 @@ HotKeys = dict[tuple[str, ...], dict[int, list[int]]]
 class Lookup:
     """A table to join by equal `on` columns. `how` is "left", "inner", "left_semi" or "left_anti".
 
-    Turn `may_broadcast` off for a table that is about as long as the rows that look into it.
+    Turn `may_broadcast` off for a table that is about as long as the rows that look into it. Turn `unique` on if it
+    has one row per key: its partitions are then even, and if they fit in memory neither side needs sorting.
     """
 
     table: DataFrame
     on: Sequence[str]
     how: str = "left"
     may_broadcast: bool = True
+    unique: bool = False
 
 
 def _broadcast_limit(rows: DataFrame) -> int:
@@ -66,6 +70,11 @@ def is_small(rows: DataFrame) -> bool:
     return limit > 0 and (_input_bytes(rows) <= limit or _bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit)
 
 
+def _hashed_if_it_fits(lookup: Lookup) -> DataFrame:
+    limit = shuffle_partitions(lookup.table.sparkSession) * MAX_HASHED_BYTES_PER_PARTITION
+    return lookup.table.hint("shuffle_hash") if lookup.unique and _input_bytes(lookup.table) <= limit else lookup.table
+
+
 def look_up(rows: DataFrame, *lookups: Lookup, hot_keys: HotKeys | None = None) -> DataFrame:
     """Join `rows` to each lookup table in turn. The result is that of plain joins; only the plan differs.
 
@@ -93,6 +102,8 @@ def look_up(rows: DataFrame, *lookups: Lookup, hot_keys: HotKeys | None = None)
             table = F.broadcast(table) if lookup.may_broadcast else table.hint("shuffle_hash")
         elif few_rows and _input_bytes(table) >= MIN_THINNING_RATIO * row_bytes:
             table = table.join(F.broadcast(rows.select(*on).distinct()), on, "left_semi")
+        else:
+            table = _hashed_if_it_fits(lookup)
         joined = _salted_join(joined, lookup, hot[lookup]) if lookup in hot else joined.join(table, on, lookup.how)
     return joined.drop("_lot") if hot else joined
 
@@ -167,5 +178,5 @@ def _salted_join(rows: DataFrame, lookup: Lookup, hot: dict[int, list[int]]) ->
     key = _key_hash(lookup.on)
     salts = F.coalesce(*(F.when(key.isin(keys), count) for count, keys in hot.items()), F.lit(1))
     dealt = rows.withColumn("_salt", F.pmod("_lot", salts).cast("int"))
-    repeated = lookup.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    repeated = _hashed_if_it_fits(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*lookup.on, "_salt"], lookup.how).drop("_salt")

@@ -7,34 +7,49 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import MONEY
+from orderloom.operators.joins import is_small
 from orderloom.sources.scratch import materialize, materialize_measured
 
 SortKeys = Sequence[Column | str]
 
 # `monotonically_increasing_id` keeps a row's place in its partition in this many low bits, and the partition above.
 _PLACE_BITS = 33
-# The rows of this many ranges are counted while they are written; any more take a pass of their own.
+# Of a small table, this many ranges are counted while they are written. Otherwise a pass of its own is cheaper.
 _OBSERVED_RANGES = 8
 
 
-def number_rows(rows: DataFrame, name: str, order_by: SortKeys, after: int = 0) -> DataFrame:
-    """Put a gapless key, running from `after` + 1 in the given order, in front of the columns.
+def number_rows(
+    rows: DataFrame, name: str, order_by: SortKeys, after: int = 0, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Put a gapless key, running from `after` + 1 in the given order, in front of all or the named `columns`.
 
     The rows are sorted by ranges and stored with their place in their range. A key is that place plus the rows of
     all earlier ranges. Storing them pins the sampled range bounds, so a lost executor cannot change a key.
     """
+    columns = rows.columns if columns is None else columns
     # The origin lets a range bound fall within a large group of rows that tie.
     in_order = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order_by, "_origin")
     range_id = F.shiftright("_place", _PLACE_BITS).cast("int")
-    placed = in_order.select(*rows.columns, F.monotonically_increasing_id().alias("_place"))
-    counts = {str(n): F.expr(f"count_if(shiftright(_place, {_PLACE_BITS}) = {n})") for n in range(_OBSERVED_RANGES)}
-    placed, seen = materialize_measured(placed, name, last_range=F.zeroifnull(F.max(range_id)), **counts)
+    placed = in_order.select(*columns, F.monotonically_increasing_id().alias("_place"))
+    observed = _OBSERVED_RANGES if is_small(rows) else 0
+    counts = {str(n): F.expr(f"count_if(shiftright(_place, {_PLACE_BITS}) = {n})") for n in range(observed)}
+    placed, seen = materialize_measured(placed, name, plain=True, last_range=F.zeroifnull(F.max(range_id)), **counts)
     sizes = {int(index): seen[index] for index in counts}
-    if seen["last_range"] > _OBSERVED_RANGES:
+    if seen["last_range"] > observed:
         sizes = dict(placed.groupBy(range_id).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(seen["last_range"])), initial=after + 1)
     first_key = F.from_json(F.lit(str(list(firsts))), "array<bigint>")[range_id]
-    return placed.select((first_key + F.col("_place") % (1 << _PLACE_BITS)).alias(name), *rows.columns)
+    return placed.select((first_key + F.col("_place") % (1 << _PLACE_BITS)).alias(name), *columns)
+
+
+def leading_digits(text: Column, digits: int) -> Column:
+    """A number below 10 ** `digits` that never falls as the text sorts later, and tells most numeric texts apart.
+
+    The text's first digits are filled up with nines if the character after them sorts above all digits, else zeros.
+    """
+    start = F.regexp_extract(text, rf"\A[0-9]{{0,{digits}}}", 0)
+    filler = F.when(text >= F.concat(start, F.lit(":")), "9").otherwise("0")
+    return F.rpad(start, digits, filler).cast("long")
 
 
 def running_totals(

@@ -1,7 +1,8 @@
 """The whole refresh from one entry point, able to resume after a stop.
 
 Each stage reads only what earlier stages stored. A stage is skipped while its inputs and outputs are as it left
-them, so running again finishes a stopped run, and redoes a finished one only if the exports have changed.
+them, so running again finishes a stopped run, and redoes a finished one only if the exports have changed. Even
+then, the warehouse stage reads order lines, customers and employees again only if their own files have changed.
 """
 
 import logging
@@ -13,15 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.errors import InputError
 from orderloom.plans.audit_trail import record_run
 from orderloom.plans.extract import ExportedSystem, snapshot
+from orderloom.plans.kept import KeptStar, KeptTables
 from orderloom.plans.publish import publish_dashboard, publish_kpis, stacked_summaries
-from orderloom.plans.refresh import read_stored_sources, refresh_warehouse
+from orderloom.plans.refresh import refresh_warehouse
 from orderloom.plans.stage import stage_access
 from orderloom.session import run_concurrently
 from orderloom.sources import files
 from orderloom.sources.layers import Figures, Layer
 from orderloom.sources.versioned import VersionedTable
 from orderloom.warehouse.dimensions import KeyMode
-from orderloom.warehouse.star import LiveStar
 from orderloom.warehouse.systems import ACCESS, SQL
 
 log = logging.getLogger(__name__)
@@ -33,11 +34,15 @@ STAGE_NAMES = tuple(name for step in STEPS for name in step)
 
 @dataclass(frozen=True)
 class Stage:
-    """A job, the layers that it writes, and a function giving the state of all that its result depends on."""
+    """A job, the layers that it writes, and a function giving the state of all that its result depends on.
+
+    A job that builds on parts of its earlier runs has a `redo` that does not.
+    """
 
     run: Callable[[], object]
     writes: Sequence[Layer]
     depends_on: Callable[[], list]
+    redo: Callable[[], object] | None = None
 
 
 class Refresh:
@@ -64,8 +69,8 @@ class Refresh:
         def systems() -> dict[str, ExportedSystem]:
             return {name: ExportedSystem.warehouse_inputs(spark, input_folder, name) for name in (SQL, ACCESS)}
 
-        def star() -> LiveStar:
-            return LiveStar(spark, read_stored_sources(spark, raw, staged.folder), key_mode)
+        def star(reuse: bool) -> KeptStar:
+            return KeptStar(KeptTables(spark, f"{output_folder}/kept", reuse), raw, staged.folder, key_mode)
 
         self.stages = {
             "extract": Stage(
@@ -79,7 +84,8 @@ class Refresh:
                 depends_on=lambda: [raw_access.stamp()],
             ),
             "warehouse": Stage(
-                run=lambda: refresh_warehouse(star(), warehouse.folder),
+                run=lambda: refresh_warehouse(star(reuse=True), warehouse.folder),
+                redo=lambda: refresh_warehouse(star(reuse=False), warehouse.folder),
                 writes=[warehouse],
                 depends_on=lambda: [raw_sql.stamp(), raw_access.stamp(), staged.stamp(), KeyMode(key_mode).value],
             ),
@@ -132,7 +138,8 @@ class Refresh:
         if not force and files.read_marker(self.spark, receipt_path) == state():
             log.info("Stage '%s' is up to date", name)
             return self._row_counts(name)
-        stage.run()
+        job = stage.redo if force and stage.redo else stage.run
+        job()
         row_counts = self._row_counts(name)
         files.write_marker(self.spark, receipt_path, state())
         log.info("Stage '%s' wrote %s", name, row_counts)

@@ -28,8 +28,9 @@ def find_line_file(spark: SparkSession, folder: str, order_id_header: str) -> Li
     name = layer.find(*LINE_FILE_NAMES)
     if name is None:
         return LineFile(None, {}, small_table(spark, [], ", ".join(f"{column} string" for column in LINE_COLUMNS)))
-    # Order lines hold only numbers and dates, so this largest of the exports can be split between tasks.
-    text = read_csv_text(spark, layer.path(name), multiline=False)
+    # Order lines hold only numbers and dates, so another tool's export of any size can be split between tasks. The
+    # layer's own part files are small enough already, and parsing them whole is cheaper than line by line.
+    text = read_csv_text(spark, layer.path(name), multiline=layer.figures() is not None)
     fragments = {"orderid": order_id_header, "unit_price": "price", "quantity": "quantity"}
     headers = resolve_columns(text.columns, fragments, name)
     rows = text.select(*(header_column(header).alias(column) for column, header in headers.items()))

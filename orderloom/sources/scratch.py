@@ -33,21 +33,25 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{run_folder}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, plain: bool = False) -> DataFrame:
     """Compute `rows` once and cut their lineage.
 
-    Unlike a checkpoint, a Parquet table lets later steps prune columns and know its true size.
+    Unlike a checkpoint, a Parquet table lets later steps prune columns and know its true size. Store it
+    `plain`, without dictionaries, if it consists mostly of ids, for which they cost time and save little.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    (rows.write.option("parquet.enable.dictionary", False) if plain else rows.write).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(
+    rows: DataFrame, label: str, plain: bool = False, **measures: Column
+) -> tuple[DataFrame, dict]:
     """Like `materialize`, and also return some aggregates of the rows, taken while they are written."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())), label)
+    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    stored = materialize(observed, label, plain)
     return stored, observation.get
 
 

@@ -48,7 +48,7 @@ class Feed:
             return _renamed(described if described in present else None, role)
 
         projected = rows.select(*map(player, required + optional))
-        return materialize(projected, "feed") if self.read_once else projected
+        return materialize(projected, "feed", plain=True) if self.read_once else projected
 
     def around(self, role: str, low: int | None, high: int | None) -> "Feed":
         """At least the rows whose `role` is in a range. If an integer column plays it, the scan skips the others."""

@@ -170,12 +170,12 @@ class DimensionBuild:
         ids = self.identities(mode).withColumnRenamed(dim.source_id, dim.order_column)
         on = [dim.order_column, "source"] if mode is KeyMode.SOURCE else [dim.order_column]
         if all(dim.labels[label] == dim.match for label in labels):
-            return Lookup(ids.select(*on, *dim.label_columns(labels)), on, how)
+            return Lookup(ids.select(*on, *dim.label_columns(labels)), on, how, unique=True)
         if members is None:
             members = self.table if dim.key in labels else self.members
         labelled = members.select(F.col(dim.match).alias("_match"), *dim.label_columns(labels))
         table = look_up(ids.withColumnRenamed(dim.match, "_match"), Lookup(labelled, ["_match"], "inner"))
-        return Lookup(table.drop("_match"), on, how)
+        return Lookup(table.drop("_match"), on, how, unique=True)
 
 
 def flag_collisions(crosswalk: DataFrame, dimension: Dimension) -> DataFrame:

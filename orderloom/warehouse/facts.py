@@ -21,7 +21,7 @@ def resolve_orders(
     orders: DataFrame, order_revenue: DataFrame, *members: Lookup, hot_keys: HotKeys | None = None
 ) -> DataFrame:
     """Give orders their `revenue` and their members' labels."""
-    totals = Lookup(order_revenue.select(*ORDER_IDENTITY, "revenue"), ORDER_IDENTITY, may_broadcast=False)
+    totals = Lookup(order_revenue.select(*ORDER_IDENTITY, "revenue"), ORDER_IDENTITY, may_broadcast=False, unique=True)
     return with_earnings(look_up(orders, totals, *members, hot_keys=hot_keys))
 
 

@@ -16,7 +16,7 @@ from orderloom.functions.dates import month_number, month_period
 from orderloom.functions.numbers import money_sum
 from orderloom.operators.groups import union_all
 from orderloom.operators.joins import HotKeys, Lookup, look_up
-from orderloom.operators.ordering import number_rows, top_rows
+from orderloom.operators.ordering import leading_digits, number_rows, top_rows
 from orderloom.session import Result, run_all, run_concurrently
 from orderloom.sources.layers import Layer
 from orderloom.sources.scratch import materialize, materialize_measured
@@ -45,6 +45,9 @@ DERIVED = {
 MEASURE_SUMS = {"total_orders": F.sum, "delivered": F.sum, "total_revenue": money_sum, "not_delivered": F.sum}
 
 _ORDERING_COLUMNS = {"orderid", "date", "shipped"}
+# The number by which facts are sorted first holds this many digits of an order id that is shorter than `_LONG_ID`.
+_LEAD_DIGITS = 13
+_LONG_ID = 99
 
 
 @cache
@@ -193,16 +196,18 @@ class LiveStar(Star):
         first = top_rows(facts, count, order).withColumn("fact_key", F.col("position").cast("long"))
         return StoredStar(first).facts(*columns)
 
-    def numbered(self, facts: DataFrame, after: int = 0, first_by: Sequence[str] = ()) -> DataFrame:
+    def numbered(self, facts: DataFrame, after: int = 0) -> DataFrame:
         """Give facts the `fact_key` values that follow `after`."""
         sortable, order = self._in_fact_order(facts)
-        return number_rows(sortable, "fact_key", [*first_by, *order], after).select("fact_key", *facts.columns)
+        return number_rows(sortable, "fact_key", order, after, facts.columns)
 
     def fact_and_rejects(self) -> tuple[DataFrame, DataFrame]:
         """The `fact_table` and the `rejects` from one pass. The rejects are sorted last, so they take no fact's key."""
         reason = reject_reason(CUSTOMERS.key, EMPLOYEES.key)
         judged = self._resolve(set(FACT_COLUMNS), "left").withColumn("rejected", reason.isNotNull())
-        judged = self.numbered(judged, first_by=["rejected"]).withColumn("reason", reason)
+        sortable, order = self._in_fact_order(judged.withColumn("_lead", self._sort_lead(F.col("rejected"))))
+        judged = number_rows(sortable, "fact_key", ["_lead", *order], columns=judged.columns)
+        judged = judged.withColumn("reason", reason)
         rejects = judged.where("rejected").select(*REJECT_COLUMNS)
         return judged.where("NOT rejected").select("fact_key", *FACT_COLUMNS), rejects
 
@@ -246,6 +251,17 @@ class LiveStar(Star):
         order = [*leading, "orderid", F.asc_nulls_last("date"), F.asc_nulls_last("shipped"), "c_ref", "e_ref"]
         return facts.withColumns(leading), order
 
+    def _sort_lead(self, last: Column) -> Column:
+        """A number that never falls in fact order, and puts the `last` rows behind all others.
+
+        A sort keeps only its first key at hand, and has to fetch both rows whenever that key ties.
+        """
+        names = [source.name for source in sorted(self.sources, key=lambda source: source.rank)]
+        group = last.cast("long") * len(names) + F.array_position(F.lit(names), F.col("source"))
+        length = F.least(F.length("orderid"), F.lit(_LONG_ID))
+        digits = F.when(length < _LONG_ID, leading_digits(F.col("orderid"), _LEAD_DIGITS)).otherwise(0)
+        return (group * (_LONG_ID + 1) + length) * 10**_LEAD_DIGITS + digits
+
 
 @dataclass(frozen=True, eq=False)
 class StoredStar(Star):

@@ -19,6 +19,8 @@ from orderloom.reports.dashboard import preview
 from orderloom.sources.csv_files import read_export
 from orderloom.sources.layers import Layer
 from orderloom.sources.tables import read_table
+from orderloom.sources.versioned import VersionedTable
+from orderloom.warehouse.conform import Feed
 from orderloom.warehouse.star import LiveStar, StoredStar
 from tests.samples import MINIATURE
 from tests.support import Stop, bag_of, physical_plan, rows_of, stopping, stored_plans, write_exports
@@ -141,6 +143,45 @@ def test_an_unreadable_sql_date_fails_the_build_and_leaves_the_previous_warehous
     assert Layer(spark, str(tmp_path / "warehouse")).read("fact_orders").count() == 2
 
 
+def test_a_refresh_reads_lines_and_members_again_only_if_their_files_changed(spark, tmp_path):
+    refresh, warehouse = Refresh(spark, None, str(tmp_path)), str(tmp_path / "warehouse")
+
+    def feeds_read(changed: dict[str, str], force: bool = False) -> set[str]:
+        write_raw(tmp_path, changed)
+        with mock.patch.object(Feed, "project", autospec=True, side_effect=Feed.project) as project:
+            refresh.run(["stage", "warehouse"], force)
+        return {call.args[1] for call in project.call_args_list} - {"sql orders", "access orders"}
+
+    def facts() -> list[tuple]:
+        star = StoredStar.read(spark, warehouse)
+        return sorted(rows_of(star.facts("fact_key", "orderid", "company_norm", "revenue")))
+
+    all_feeds = feeds_read(HAND_MADE_CSV)
+    assert len(all_feeds) == 6
+    assert feeds_read({"sql/Orders.csv": HAND_MADE_CSV["sql/Orders.csv"] + "9,ACME,1,2021-01-01,\n"}) == set()
+    assert facts() == [(1, "9", "acme", 0), (2, "10", "acme", 0), (3, "10", "acme", 10)]
+
+    write_raw(tmp_path, {"sql/OrderDetails.csv": "OrderID,UnitPrice,Quantity\n9,2,3\n"})
+    with stopping(VersionedTable, "replace", at_call=1), pytest.raises(Stop):
+        refresh.run(["warehouse"])
+    renamed = {"sql/Customers.csv": "CustomerID,CompanyName\nACME,Zenith\n"}
+    assert feeds_read(renamed) == {"sql order lines", "sql customers", "access customers"}
+    assert facts() == [(1, "9", "zenith", 6), (2, "10", "zenith", 0), (3, "10", "acme", 10)]
+    assert feeds_read({}, force=True) == all_feeds
+    assert refresh.audit_trail.read().count() == 4 * 8
+
+
+def test_the_stored_fact_is_in_key_order_whatever_the_ids_look_like(spark, tmp_path):
+    ids = ["", "9", "-5", "12-", "120", "129", "12:", "12a", "130", "1é0", "A10", "1" * 13 + "0", "1" * 14, "2" * 14]
+    ids += ["9" * 97 + "x", "9" * 98 + "x", "1" * 99 + "x", "0" * 120 + "x"]
+    headers = "".join(f"{orderid},{customer},1,1/2/2020,\n" for orderid in reversed(ids) for customer in (1, 404))
+    orders = f"Order ID,Customer ID,Employee ID,Order Date,Shipped Date\n{headers}"
+    write_raw(tmp_path, HAND_MADE_CSV | {"access/Orders.csv": orders})
+    Refresh(spark, None, str(tmp_path)).run(["stage", "warehouse"])
+    fact = Layer(spark, str(tmp_path / "warehouse")).read("fact_orders")
+    assert sorted(rows_of(fact.select("fact_key", "orderid"))) == list(enumerate(["10", *ids], 1))
+
+
 def test_staging_goes_on_past_a_missing_file_and_a_missing_column(spark, tmp_path):
     write_raw(tmp_path, {"access/Customers.csv": "ID,City\n1,Boise\n"})
     write_raw(tmp_path, {"access/Orders.csv": HAND_MADE_CSV["access/Orders.csv"]})
