@@ -136,20 +136,23 @@ def _key_hash(on: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(column).cast("string") for column in on))
 
 
+def sample_of(rows: DataFrame) -> DataFrame:
+    """Enough of the rows to tell how their keys spread over the shuffle partitions."""
+    wanted_bytes = shuffle_partitions(rows.sparkSession) * SAMPLE_BYTES_PER_PARTITION
+    return rows.sample(max(wanted_bytes / max(_input_bytes(rows), wanted_bytes), MIN_SAMPLE_FRACTION), seed=0)
+
+
 def find_hot_keys(rows: DataFrame, *joins: Sequence[str]) -> HotKeys:
     """The hot keys of `rows` for each list of join columns, as `look_up` takes them. Small rows have none.
 
     One sampled pass serves all the joins. Only a few keys per shuffle partition can be hot, which bounds the result.
     """
     hot: HotKeys = {tuple(on): {} for on in joins}
-    row_bytes = _input_bytes(rows)
-    if row_bytes <= _broadcast_limit(rows):
+    if _input_bytes(rows) <= _broadcast_limit(rows):
         return hot
     partitions = shuffle_partitions(rows.sparkSession)
-    wanted_bytes = partitions * SAMPLE_BYTES_PER_PARTITION
-    fraction = max(wanted_bytes / max(row_bytes, wanted_bytes), MIN_SAMPLE_FRACTION)
     hashes = F.posexplode(F.array(*map(_key_hash, hot))).alias("lookup", "key")
-    counts = rows.sample(fraction, seed=0).select(hashes).groupBy("lookup", "key").count()
+    counts = sample_of(rows).select(hashes).groupBy("lookup", "key").count()
     share = HOT_SHARE_OF_PARTITION / partitions / len(hot)
     allowance = counts.agg(F.greatest(F.sum("count") * share, F.lit(MIN_SAMPLED))).scalar()
     loads = counts.select("lookup", "key", (F.col("count") / allowance).alias("load"))

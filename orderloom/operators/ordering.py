@@ -1,13 +1,16 @@
 """Numbering, running totals and rankings that never put a whole table or a whole group into one task."""
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import MONEY
-from orderloom.operators.joins import is_small
+from orderloom.operators.joins import is_small, sample_of
+from orderloom.session import shuffle_partitions
 from orderloom.sources.scratch import materialize, materialize_measured
 
 SortKeys = Sequence[Column | str]
@@ -18,17 +21,46 @@ _PLACE_BITS = 33
 _OBSERVED_RANGES = 8
 
 
+def even_bounds(rows: DataFrame, number: Column) -> list[int]:
+    """The values of a number that cut the rows into one range per shuffle partition, going by a sample.
+
+    Small rows have none. Nor have those where one value would fill a whole range, as only further keys can divide it.
+    """
+    ranges = shuffle_partitions(rows.sparkSession)
+    if ranges == 1 or is_small(rows):
+        return []
+    shares = [index / ranges for index in range(ranges + 1)]
+    edges = sample_of(rows).agg(F.percentile_approx(number, shares, 100 * ranges)).first()[0] or []
+    return edges[1:-1] if len(set(edges)) == len(edges) else []
+
+
+def _sorted_in_ranges(rows: DataFrame, order_by: SortKeys, bounds: Sequence[int]) -> DataFrame:
+    if not bounds:
+        # The origin lets a range bound fall within a large group of rows that tie.
+        return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order_by, "_origin")
+    splits = sorted({-math.inf, *map(float, bounds), math.inf})
+    ranged = Bucketizer(splits=splits, inputCol=order_by[0], outputCol="_range").transform(rows)
+    return ranged.repartitionById(len(splits) - 1, F.col("_range").cast("int")).sortWithinPartitions(*order_by)
+
+
 def number_rows(
-    rows: DataFrame, name: str, order_by: SortKeys, after: int = 0, columns: Sequence[str] | None = None
+    rows: DataFrame,
+    name: str,
+    order_by: SortKeys,
+    after: int = 0,
+    columns: Sequence[str] | None = None,
+    bounds: Sequence[int] = (),
 ) -> DataFrame:
     """Put a gapless key, running from `after` + 1 in the given order, in front of all or the named `columns`.
 
     The rows are sorted by ranges and stored with their place in their range. A key is that place plus the rows of
     all earlier ranges. Storing them pins the sampled range bounds, so a lost executor cannot change a key.
+
+    To sample those bounds, Spark computes the rows a second time from their last shuffle. If the first sort key
+    names a numeric column, `bounds` for it save that pass. They decide how even the ranges are, but never a key.
     """
     columns = rows.columns if columns is None else columns
-    # The origin lets a range bound fall within a large group of rows that tie.
-    in_order = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order_by, "_origin")
+    in_order = _sorted_in_ranges(rows, order_by, bounds)
     range_id = F.shiftright("_place", _PLACE_BITS).cast("int")
     placed = in_order.select(*columns, F.monotonically_increasing_id().alias("_place"))
     observed = _OBSERVED_RANGES if is_small(rows) else 0

@@ -16,7 +16,7 @@ from orderloom.functions.dates import month_number, month_period
 from orderloom.functions.numbers import money_sum
 from orderloom.operators.groups import union_all
 from orderloom.operators.joins import HotKeys, Lookup, look_up
-from orderloom.operators.ordering import leading_digits, number_rows, top_rows
+from orderloom.operators.ordering import even_bounds, leading_digits, number_rows, top_rows
 from orderloom.session import Result, run_all, run_concurrently
 from orderloom.sources.layers import Layer
 from orderloom.sources.scratch import materialize, materialize_measured
@@ -206,7 +206,8 @@ class LiveStar(Star):
         reason = reject_reason(CUSTOMERS.key, EMPLOYEES.key)
         judged = self._resolve(set(FACT_COLUMNS), "left").withColumn("rejected", reason.isNotNull())
         sortable, order = self._in_fact_order(judged.withColumn("_lead", self._sort_lead(F.col("rejected"))))
-        judged = number_rows(sortable, "fact_key", ["_lead", *order], columns=judged.columns)
+        bounds = self._lead_bounds()
+        judged = number_rows(sortable, "fact_key", ["_lead", *order], columns=judged.columns, bounds=bounds)
         judged = judged.withColumn("reason", reason)
         rejects = judged.where("rejected").select(*REJECT_COLUMNS)
         return judged.where("NOT rejected").select("fact_key", *FACT_COLUMNS), rejects
@@ -262,6 +263,12 @@ class LiveStar(Star):
         digits = F.when(length < _LONG_ID, leading_digits(F.col("orderid"), _LEAD_DIGITS)).otherwise(0)
         return (group * (_LONG_ID + 1) + length) * 10**_LEAD_DIGITS + digits
 
+    def _lead_bounds(self) -> list[int]:
+        """Bounds for `_sort_lead` from the headers alone. They come twice, since any share of those may be put last."""
+        bounds = even_bounds(self.orders, self._sort_lead(F.lit(False)))
+        behind = len(self.sources) * (_LONG_ID + 1) * 10**_LEAD_DIGITS
+        return [*bounds, *(bound + behind for bound in bounds)]
+
 
 @dataclass(frozen=True, eq=False)
 class StoredStar(Star):

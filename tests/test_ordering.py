@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.groups import group_mode, stratified_sample
-from orderloom.operators.ordering import number_rows, running_totals, top_rows, top_rows_per_group
+from orderloom.operators.ordering import even_bounds, number_rows, running_totals, top_rows, top_rows_per_group
 from orderloom.sources.tables import small_table
 from tests.support import AT_SCALE, bag_of, physical_plan, rows_of, settings
 
@@ -29,6 +29,18 @@ def test_numbering_splits_a_large_group_of_copies(spark):
     assert sorted(key for key, value in rows_of(numbered) if value == 5) == list(range(3, 4004))
 
 
+def test_given_bounds_divide_the_work_and_change_no_key(spark):
+    rows = spark.range(5000, numPartitions=7).select(F.when(F.col("id") > 2, F.xxhash64("id")).alias("value"), "id")
+    with settings(spark, AT_SCALE):
+        expected = bag_of(number_rows(rows, "key", ["value", "id"]))
+        even = number_rows(rows, "key", ["value", "id"], bounds=even_bounds(rows, F.col("value")))
+        uneven = number_rows(rows, "key", ["value", "id"], bounds=[0, 1, 2**62, 2**62 + 1])
+        assert even_bounds(rows, F.greatest("id", F.lit(2000))) == []
+        assert even_bounds(rows.where("id < 0"), F.col("value")) == []
+    assert bag_of(even) == bag_of(uneven) == expected
+    assert max(size for _, size in rows_of(even.groupBy(F.input_file_name()).count())) < 700
+
+
 @pytest.mark.parametrize("group_by", [["customer"], []])
 def test_running_totals_equal_a_plain_window(spark, group_by):
     number = F.col("id")

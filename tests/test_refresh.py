@@ -23,7 +23,17 @@ from orderloom.sources.versioned import VersionedTable
 from orderloom.warehouse.conform import Feed
 from orderloom.warehouse.star import LiveStar, StoredStar
 from tests.samples import MINIATURE
-from tests.support import Stop, bag_of, physical_plan, rows_of, stopping, stored_plans, write_exports
+from tests.support import (
+    AT_SCALE,
+    Stop,
+    bag_of,
+    physical_plan,
+    rows_of,
+    settings,
+    stopping,
+    stored_plans,
+    write_exports,
+)
 
 KPIS = [
     ("country", "France", 2, 2, 35, 0),
@@ -182,6 +192,16 @@ def test_the_stored_fact_is_in_key_order_whatever_the_ids_look_like(spark, tmp_p
     assert sorted(rows_of(fact.select("fact_key", "orderid"))) == list(enumerate(["10", *ids], 1))
 
 
+def test_a_large_fact_is_sorted_without_sampling_its_joins(spark, odd_exports):
+    with settings(spark, AT_SCALE), stored_plans() as plans:
+        fact, rejects = LiveStar.from_exports(spark, odd_exports).fact_and_rejects()
+    assert "Join" in plans[-1]
+    assert "rangepartitioning" not in plans[-1]
+    star = LiveStar.from_exports(spark, odd_exports)
+    assert bag_of(fact) == bag_of(star.fact_table())
+    assert bag_of(rejects) == bag_of(star.rejects())
+
+
 def test_staging_goes_on_past_a_missing_file_and_a_missing_column(spark, tmp_path):
     write_raw(tmp_path, {"access/Customers.csv": "ID,City\n1,Boise\n"})
     write_raw(tmp_path, {"access/Orders.csv": HAND_MADE_CSV["access/Orders.csv"]})
